@@ -1,0 +1,37 @@
+"""A SQL database reached over JDBC."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from milepost.functions.numbers import finite_or_null
+
+_ROWS_PER_INSERT = 10_000
+
+
+@dataclass(frozen=True)
+class SqlDatabase:
+    """Address of a database and how to write to it.
+
+    ``options`` are Spark's JDBC options, such as ``user`` and ``password``; they are kept out of
+    ``repr`` and thus out of logs. ``max_connections`` protects the database from a large cluster.
+    Most databases refuse NaN and infinity, so these are written as null unless ``stores_non_finite``.
+    """
+
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_connections: int = 8
+    stores_non_finite: bool = False
+
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the table with the rows."""
+        if not self.stores_non_finite:
+            doubles = [name for name, kind in rows.dtypes if kind == "double"]
+            rows = rows.withColumns({name: finite_or_null(rows[name]) for name in doubles})
+        options = {"numPartitions": str(self.max_connections), "batchsize": str(_ROWS_PER_INSERT), **self.options}
+        rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table; Spark pushes column choice and filters down to the database."""
+        return spark.read.jdbc(self.url, table, properties=dict(self.options))
