@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         raise ValueError(f"not a database name: {database!r}")
     clause = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{clause}")
-    return spark.catalog.getDatabase(database).locationUri
+    return unquote(spark.catalog.getDatabase(database).locationUri)
 
 
 def refresh_silver(
