@@ -40,5 +40,4 @@ class LoadLog:
     def record(self, run_no: int, drops: Sequence[Drop], is_complete: bool) -> None:
         """Note that the write of these drops has started, or that it is complete."""
         files = {drop.situation_date.isoformat(): drop.file_name for drop in drops}
-        entry = {"run_no": run_no, "is_complete": is_complete, "files": files}
-        self._journal.append("completed" if is_complete else "started", entry)
+        self._journal.append({"run_no": run_no, "is_complete": is_complete, "files": files})

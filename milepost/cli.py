@@ -17,7 +17,7 @@ from milepost.ml import queries as ml_queries
 from milepost.plans import daily_run
 from milepost.reports import queries as report_queries
 from milepost.silver import queries as silver_queries
-from milepost.sources.sql_database import SqlDatabase
+from milepost.sources.targets import SqlDatabase
 from milepost.spatial import queries as spatial_queries
 
 PASSWORD_VARIABLE = "MILEPOST_JDBC_PASSWORD"

@@ -23,6 +23,11 @@ def band_start(value: Column, width: Column | int) -> Column:
     return F.when(is_finite(value), value - remainder - F.when(remainder < 0, width).otherwise(0))
 
 
+def index_of_greatest(numbers: Column | str) -> Column:
+    """The 0-based place of an array's greatest entry, the first among equals."""
+    return (F.array_position(numbers, F.array_max(numbers)) - 1).cast("int")
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum, with 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -122,3 +122,19 @@ MART_RECONCILIATION = " UNION ALL ".join(
         _plain_balance("mart_temporal_analysis", MART_TEMPORAL_ANALYSIS),
     ]
 )
+
+_MART_SIZES = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, count(*) AS n, CAST(coalesce(sum(nb_accidents), 0) AS BIGINT) AS total FROM ({mart})"
+    for name, mart in {
+        "mart_severity_by_city_day_weather": MART_SEVERITY_BY_CITY_DAY_WEATHER,
+        "mart_accidents_by_hour_and_state": MART_ACCIDENTS_BY_HOUR_AND_STATE,
+        "mart_weather_impact_on_severity": MART_WEATHER_IMPACT_ON_SEVERITY,
+        "mart_temporal_analysis": MART_TEMPORAL_ANALYSIS,
+    }.items()
+)
+
+GOLD_MARTS_PUBLISH = f"""
+SELECT run_no, mart, if(run_no = 1 AND mart = 'mart_accidents_by_hour_and_state', 'failed', 'written') AS status,
+    if(status = 'written', n, NULL) AS n_rows, if(status = 'written', total, NULL) AS nb_accidents
+FROM (SELECT unnest([1, 2]) AS run_no, * FROM ({_MART_SIZES}))
+"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.gold.marts import CALENDAR_MART, calendar_mart_of, day_totals
-from milepost.operators.joins import rows_in
 from milepost.operators.totals import add_up
 from milepost.silver.refine import ACCIDENTS
 from milepost.sources.keyed_table import KeyedTable
@@ -14,13 +13,9 @@ from milepost.sources.keyed_table import KeyedTable
 
 def add_totals(table: KeyedTable, keys: Sequence[str], increase: DataFrame, batch: int | str) -> None:
     """Add totals to a table of totals. Only their keys are written, and a replayed batch counts once."""
-    if table.has_batch(batch):
-        return
-    increase.persist()
-    try:
-        table.upsert(add_up(rows_in(table.read(), increase, keys).unionByName(increase), keys), batch)
-    finally:
-        increase.unpersist()
+    added = increase.withColumn("increase_count", F.lit(1))
+    sums = add_up(table.read().unionByName(added, allowMissingColumns=True), keys)
+    table.upsert(sums.where("increase_count > 0").drop("increase_count"), batch)
 
 
 def create_calendar_mart(accidents: DataFrame, path: str) -> KeyedTable:

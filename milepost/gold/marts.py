@@ -6,14 +6,16 @@ incremental and streaming jobs share one definition.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import clearance_seconds, is_weekend, weekday_name
 from milepost.functions.parsing import parse_date, parse_time
-from milepost.operators.totals import id_totals, mean, pair_totals, totals
+from milepost.operators.totals import add_up, id_totals, join_totals, mean, pair_totals, totals
 from milepost.silver.refine import Silver
+from milepost.sources.workspace import materialize
 
 CITY_KEYS = ("city", "event_date", "weather_condition")
 
@@ -55,22 +57,18 @@ def accidents_by_hour_and_state(accidents: DataFrame) -> DataFrame:
     return accidents.groupBy("state", hour).agg(F.count("*").alias("nb_accidents"))
 
 
-def condition_totals(silver: Silver) -> DataFrame:
-    """Totals of the accident-weather pairs per condition."""
-    keys = ["weather_condition"]
-    return pair_totals(id_totals(silver.accidents, values=["severity"]), id_totals(silver.weather, keys), keys)
-
-
 def weather_mart_of(pair_sums: DataFrame) -> DataFrame:
-    """The weather mart from its totals; conditions without any severity are left out."""
-    return pair_sums.where("severity_count > 0").select(
+    """The weather mart from totals per condition or finer; conditions without any severity are left out."""
+    graded = add_up(pair_sums, ["weather_condition"]).where("severity_count > 0")
+    return graded.select(
         "weather_condition", mean("severity").alias("avg_severity"), F.col("n_rows").alias("nb_accidents")
     )
 
 
 def weather_impact_on_severity(silver: Silver) -> DataFrame:
     """Mean severity and count per weather condition."""
-    return weather_mart_of(condition_totals(silver))
+    accidents = id_totals(silver.accidents, values=["severity"])
+    return weather_mart_of(join_totals(accidents, id_totals(silver.weather, ["weather_condition"])))
 
 
 def day_totals(accidents: DataFrame) -> DataFrame:
@@ -102,12 +100,16 @@ def temporal_analysis(accidents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's table name, the route under which it is read, its key in page order, and its recipe."""
+    """A mart's table name, the route under which it is read, its key in page order, and its recipe.
+
+    A mart of accident-weather pairs can also be made ``from_pair_sums``, those of :func:`city_totals`.
+    """
 
     name: str
     route: str
     keys: tuple[str, ...]
     build: Callable[[Silver], DataFrame]
+    from_pair_sums: Callable[[DataFrame], DataFrame] | None = None
 
 
 CITY_MART = Mart(
@@ -115,6 +117,7 @@ CITY_MART = Mart(
     route="/severity-by-city-weather",
     keys=CITY_KEYS,
     build=severity_by_city_day_weather,
+    from_pair_sums=city_mart_of,
 )
 HOURLY_MART = Mart(
     name="mart_accidents_by_hour_and_state",
@@ -127,6 +130,7 @@ WEATHER_MART = Mart(
     route="/weather-impact-severity",
     keys=("weather_condition",),
     build=weather_impact_on_severity,
+    from_pair_sums=weather_mart_of,
 )
 CALENDAR_MART = Mart(
     name="mart_temporal_analysis",
@@ -135,3 +139,19 @@ CALENDAR_MART = Mart(
     build=lambda silver: temporal_analysis(silver.accidents),
 )
 MARTS = (CITY_MART, HOURLY_MART, WEATHER_MART, CALENDAR_MART)
+
+
+@dataclass
+class MartBuilder:
+    """Builds several marts of one Silver, and runs their dearest step, the join, only once."""
+
+    silver: Silver
+
+    @cached_property
+    def pair_sums(self) -> DataFrame:
+        """The stored :func:`city_totals`."""
+        return materialize(city_totals(self.silver))
+
+    def build(self, mart: Mart) -> DataFrame:
+        """The mart's rows."""
+        return mart.from_pair_sums(self.pair_sums) if mart.from_pair_sums else mart.build(self.silver)

@@ -1,42 +1,17 @@
-"""Write the marts to where their readers are: a SQL database or Parquet folders."""
+"""Write the marts to where their readers are."""
 
 import logging
-from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from milepost.functions.numbers import sum_or_zero
-from milepost.gold.marts import MARTS
+from milepost.gold.marts import MARTS, Mart, MartBuilder
 from milepost.silver.refine import Silver
+from milepost.sources.targets import Target
 
 log = logging.getLogger(__name__)
 
-
-class MartTarget(Protocol):
-    """A place that holds named tables, such as :class:`~milepost.sources.sql_database.SqlDatabase`."""
-
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace the table with the rows."""
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table as stored."""
-
-
-@dataclass(frozen=True)
-class ParquetTarget:
-    """One Parquet folder per table under ``path``."""
-
-    path: str
-
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace the table with the rows."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{table}")
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table as stored."""
-        return spark.read.parquet(f"{self.path}/{table}")
+WRITTEN = "written"
+FAILED = "failed"
 
 
 class Publication(NamedTuple):
@@ -49,18 +24,25 @@ class Publication(NamedTuple):
     error: str | None = None
 
 
-def publish_marts(silver: Silver, target: MartTarget) -> list[Publication]:
-    """Overwrite the four marts in the target. One that fails is recorded and the others go on."""
-    outcomes = []
+def publish_marts(
+    silver: Silver, target: Target, before_write: Callable[[Mart], None] | None = None
+) -> list[Publication]:
+    """Overwrite the four marts in the target. One that fails is recorded and the others go on.
+
+    ``before_write`` hears of each mart first, and can hold it back by raising an error.
+    """
+    builder, outcomes = MartBuilder(silver), []
     for mart in MARTS:
         try:
-            target.overwrite(mart.name, mart.build(silver))
-            stored = target.read(silver.accidents.sparkSession, mart.name)
-            n_rows, nb_accidents = stored.agg(F.count("*"), sum_or_zero("nb_accidents")).first()
+            if before_write:
+                before_write(mart)
+            rows = builder.build(mart)
+            target.overwrite(mart.name, rows)
+            n_rows, nb_accidents = target.count_and_sum(rows.sparkSession, mart.name, "nb_accidents")
         except Exception as error:
             log.error("could not publish %s: %s", mart.name, error)
-            outcomes.append(Publication(mart.name, "failed", error=str(error)))
+            outcomes.append(Publication(mart.name, FAILED, error=str(error)))
         else:
             log.info("published %s: %d rows", mart.name, n_rows)
-            outcomes.append(Publication(mart.name, "written", n_rows, nb_accidents))
+            outcomes.append(Publication(mart.name, WRITTEN, n_rows, nb_accidents))
     return outcomes

@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.gold import incremental, paging, serving
-from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, MARTS, WEATHER_MART
-from milepost.gold.publish import ParquetTarget
+from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, WEATHER_MART, Mart
+from milepost.gold.publish import publish_marts
 from milepost.gold.reconciliation import reconcile
+from milepost.silver.catalog import register_silver
 from milepost.silver.refine import Silver
-from milepost.sources.tables import read_table
-from milepost.sources.workspace import new_folder
+from milepost.sources.tables import read_table, small_frame
+from milepost.sources.targets import CatalogDatabase, ParquetFolders, SqlDatabase, Target
+from milepost.sources.workspace import is_local, new_folder, unique_name
 
 
 def mart_severity_by_city_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def page_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_pages_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four marts and answer every valid logged call with its page."""
-    target = ParquetTarget(new_folder(spark, "paged_marts"))
+    target = ParquetFolders(new_folder(spark, "paged_marts"))
     serving.store_numbered_marts(Silver.from_folder(spark, data_dir), target)
     return serving.answer_requests(spark, read_table(spark, data_dir, "page_requests"), target)
 
@@ -71,5 +73,32 @@ def mart_temporal_incremental_refresh(spark: SparkSession, data_dir: str) -> Dat
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each mart's total differs from the number of accident rows; fails if it cannot be explained."""
-    silver = Silver.from_folder(spark, data_dir)
-    return reconcile(silver, {mart.name: mart.build(silver) for mart in MARTS})
+    return reconcile(Silver.from_folder(spark, data_dir))
+
+
+def gold_marts_publish(spark: SparkSession, data_dir: str, database: Target | None = None) -> DataFrame:
+    """Rehearse an outage: publish the marts with the hourly one's write failing, then again in full.
+
+    Shows that the other marts arrive regardless, and that the next run heals the gap and doubles no
+    row. ``database`` carries the address and credentials; by default a throw-away one is used.
+    """
+
+    def outage(mart: Mart) -> None:
+        if mart is HOURLY_MART:
+            raise ConnectionError("rehearsed outage")
+
+    silver_database, database = unique_name("silver"), database or _throw_away_database(spark)
+    register_silver(spark, data_dir, silver_database, new_folder(spark, "silver"))
+    report = [
+        (run_no, outcome.mart, outcome.status, outcome.n_rows, outcome.nb_accidents)
+        for run_no, before_write in enumerate([outage, None], 1)
+        for outcome in publish_marts(Silver.from_catalog(spark, silver_database), database, before_write)
+    ]
+    return small_frame(spark, report, "run_no int, mart string, status string, n_rows long, nb_accidents long")
+
+
+def _throw_away_database(spark: SparkSession) -> Target:
+    """Derby in this process's memory, or the catalog where executors are processes of their own."""
+    if is_local(spark):
+        return SqlDatabase(f"jdbc:derby:memory:{unique_name('marts')};create=true")
+    return CatalogDatabase(unique_name("marts"), new_folder(spark, "marts"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import sum_or_zero
-from milepost.gold.marts import CITY_MART, MARTS, WEATHER_MART, city_totals, condition_totals
+from milepost.gold.marts import MARTS, Mart, MartBuilder
 from milepost.operators.joins import union_all
+from milepost.operators.totals import add_up
 from milepost.silver.refine import Silver
 from milepost.silver.weather_match import match_audit
 from milepost.sources.tables import small_frame
 
-_PAIRED_TOTALS = {CITY_MART.name: city_totals, WEATHER_MART.name: condition_totals}
 _SCHEMA = "mart string, accident_rows long, unmatched long, multiplied long, filtered long, mart_total long"
 
 
@@ -20,30 +20,40 @@ class UnbalancedMartError(RuntimeError):
     """A mart's total differs from what Silver explains."""
 
 
-def reconcile(silver: Silver, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Explain the total of each mart, given by name, from Silver; fail if one does not balance.
+def reconcile(silver: Silver, marts: Mapping[Mart, DataFrame] | None = None) -> DataFrame:
+    """Explain each mart's total from Silver; fail if one does not balance.
 
+    ``marts`` are the rows to check, such as the published ones; by default all four are built anew.
     A mart that pairs accidents with weather loses the ``unmatched`` accident rows, gains the
     ``multiplied`` pairs, and loses the pairs ``filtered`` with groups that have no severity.
     """
-    accident_rows = silver.accidents.count()
-    partnered = match_audit(silver).where("weather_rows > 0")
-    matched, n_pairs = partnered.agg(sum_or_zero(F.expr("n_ids * accident_rows")), sum_or_zero("joined_rows")).first()
-    unmatched, multiplied = accident_rows - matched, n_pairs - matched
-    filtered = _sums({name: build(silver).where("severity_count = 0") for name, build in _PAIRED_TOTALS.items()}, "n_rows")
+    builder = MartBuilder(silver)
+    marts = marts or {mart: builder.build(mart) for mart in MARTS}
+    accident_rows, unmatched, multiplied = _effects_of_pairing(silver)
     mart_totals = _sums(marts, "nb_accidents")
+    paired = {mart: add_up(builder.pair_sums, mart.keys) for mart in MARTS if mart.from_pair_sums}
+    filtered = _sums({mart: groups.where("severity_count = 0") for mart, groups in paired.items()}, "n_rows")
 
     balances = []
-    for name in (mart.name for mart in MARTS):
-        lost, gained, left_out = (unmatched, multiplied, filtered[name]) if name in filtered else (0, 0, 0)
+    for mart, total in mart_totals.items():
+        lost, gained, left_out = (unmatched, multiplied, filtered[mart]) if mart in paired else (0, 0, 0)
         expected = accident_rows - lost + gained - left_out
-        if mart_totals[name] != expected:
-            raise UnbalancedMartError(f"{name} totals {mart_totals[name]} accidents, but Silver explains {expected}")
-        balances.append((name, accident_rows, lost, gained, left_out, mart_totals[name]))
+        if total != expected:
+            raise UnbalancedMartError(f"{mart.name} totals {total} accidents, but Silver explains {expected}")
+        balances.append((mart.name, accident_rows, lost, gained, left_out, total))
     return small_frame(silver.accidents.sparkSession, balances, _SCHEMA)
 
 
-def _sums(frames: Mapping[str, DataFrame], column: str) -> dict[str, int]:
-    """The column's sum in each frame, all in one job."""
-    sums = (rows.agg(F.lit(name).alias("name"), sum_or_zero(column).alias("sum")) for name, rows in frames.items())
-    return dict(union_all(sums).collect())
+def _effects_of_pairing(silver: Silver) -> tuple[int, int, int]:
+    """All accident rows, those without weather, and the pairs beyond each row's first; from the ids alone."""
+    accident_rows = silver.accidents.count()
+    partnered = match_audit(silver).where("weather_rows > 0")
+    matched, n_pairs = partnered.agg(sum_or_zero(F.expr("n_ids * accident_rows")), sum_or_zero("joined_rows")).first()
+    return accident_rows, accident_rows - matched, n_pairs - matched
+
+
+def _sums(frames: Mapping[Mart, DataFrame], column: str) -> dict[Mart, int]:
+    """The column's sum in each frame, all in one query."""
+    parts = [rows.agg(F.lit(mart.name).alias("mart"), sum_or_zero(column).alias("n")) for mart, rows in frames.items()]
+    sums = dict(union_all(parts).collect())
+    return {mart: sums[mart.name] for mart in frames}

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.gold.marts import MARTS
+from milepost.gold.marts import MARTS, MartBuilder
 from milepost.gold.paging import DEFAULT_LIMIT, DEFAULT_OFFSET, MAX_LIMIT, page_order
-from milepost.gold.publish import MartTarget
 from milepost.operators.concurrency import in_parallel
-from milepost.operators.joins import union_all
+from milepost.operators.joins import look_up, union_all
 from milepost.operators.ordering import number_rows
 from milepost.silver.refine import Silver
+from milepost.sources.targets import Target
 
 # Eighteen digits always fit 64 bits, with room to add a limit.
 _PARAMETER = r"\A[0-9]{1,18}\z"
@@ -41,28 +41,42 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def store_numbered_marts(silver: Silver, target: MartTarget) -> None:
+def store_numbered_marts(silver: Silver, target: Target) -> None:
     """Store each mart with its rows' places as ``row_no``, so that serving a page needs no sort."""
+    builder = MartBuilder(silver)
+    rows = {mart: builder.build(mart) for mart in MARTS}
     in_parallel(
         silver.accidents.sparkSession,
-        lambda mart: target.overwrite(mart.name, number_rows(mart.build(silver), page_order(mart.keys))),
+        lambda mart: target.overwrite(mart.name, number_rows(rows[mart], page_order(mart.keys))),
         MARTS,
     )
 
 
-def answer_requests(spark: SparkSession, requests: DataFrame, target: MartTarget) -> DataFrame:
+def answer_requests(spark: SparkSession, requests: DataFrame, target: Target) -> DataFrame:
     """One row per valid call and row of its page, from marts stored by :func:`store_numbered_marts`.
 
-    A call is spelled out as the at most 100 row numbers it wants, which turns a range lookup into
-    an equi-join with at most one partner. Adaptive execution splits the much-wanted first page.
+    The marts are cut into blocks as long as the longest page, so a call needs one block or two. That
+    turns a range lookup into an equi-join, in which adaptive execution splits the much-wanted first
+    block. The pages' rows only come into being after the last shuffle.
     """
+    marts = [target.read(spark, mart.name).withColumn("route", F.lit(mart.route)) for mart in MARTS]
+    blocks = (
+        union_all(marts, allow_missing_columns=True)
+        .groupBy("route", _block_of("row_no").alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("row_no", *_ANSWER_COLUMNS))).alias("rows"))
+    )
     wanted = (
         validate_requests(requests)
         .where("page_limit > 0")
-        .selectExpr("request_id", "route", "explode(sequence(page_offset + 1, page_offset + page_limit)) AS row_no")
-    )
-    marts = union_all(
-        (target.read(spark, mart.name).withColumn("route", F.lit(mart.route)) for mart in MARTS),
-        allow_missing_columns=True,
+        .selectExpr("request_id", "route", "page_offset + 1 AS first_no", "page_offset + page_limit AS last_no")
+        .withColumn("block", F.explode(F.sequence(_block_of("first_no"), _block_of("last_no"))))
     )
-    return wanted.join(marts, ["route", "row_no"]).select("request_id", "row_no", "route", *_ANSWER_COLUMNS)
+    rows_before = F.col("block") * MAX_LIMIT
+    start = F.greatest(F.col("first_no") - rows_before, F.lit(1))
+    part = F.slice("rows", start.cast("int"), (F.col("last_no") - rows_before - start + 1).cast("int"))
+    pages = look_up(wanted, blocks, ["route", "block"]).select("request_id", "route", F.inline(part))
+    return pages.select("request_id", "row_no", "route", *_ANSWER_COLUMNS)
+
+
+def _block_of(row_no: str) -> Column:
+    return F.expr(f"({row_no} - 1) DIV {MAX_LIMIT}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import is_finite
 from milepost.functions.predicates import all_of, all_present
-from milepost.operators.totals import id_totals, pair_totals
+from milepost.operators.totals import id_totals, join_totals
 from milepost.schemas import MEASURES, PLACE_COLUMNS
 from milepost.silver.refine import Silver
 from milepost.sources.workspace import materialize
@@ -37,25 +37,24 @@ def _usable(silver: Silver) -> Silver:
     )
 
 
-def labelled_rows(silver: Silver, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per pair: ``id``, ``severity``, the features, and the further accident columns in ``keep``.
+def labelled_rows(silver: Silver) -> DataFrame:
+    """One row per pair: ``id``, ``severity`` and the features.
 
     The weather grows with the accidents, so it is not broadcast unless Spark finds it small.
     """
     accidents, weather = _usable(silver)
-    return accidents.join(weather.select("id", *MEASURES), "id").select("id", "severity", *FEATURES, *keep)
+    return accidents.join(weather.select("id", *MEASURES), "id").select("id", "severity", *FEATURES)
 
 
-def count_labelled(silver: Silver, accident_keys: Sequence[str], weather_keys: Sequence[str] = ()) -> DataFrame:
-    """The number of labelled rows (``n_rows``) per value of the keys, without building the rows."""
+def count_labelled(silver: Silver, accident_keys: Sequence[str] = (), weather_keys: Sequence[str] = ()) -> DataFrame:
+    """The number of labelled rows (``n_rows``) per id and value of the keys, without building the rows."""
     accidents, weather = _usable(silver)
-    sides = id_totals(accidents, [key for key in accident_keys if key != "id"]), id_totals(weather, weather_keys)
-    return pair_totals(*sides, [*accident_keys, *weather_keys])
+    return join_totals(id_totals(accidents, accident_keys), id_totals(weather, weather_keys))
 
 
 def stored_examples(silver: Silver) -> DataFrame:
     """The examples with ``id`` and ``event_date``, stored once for the many passes of a training run."""
-    return materialize(count_labelled(silver, ["id", "event_date", "severity", *PLACE_COLUMNS], MEASURES))
+    return materialize(count_labelled(silver, ["event_date", "severity", *PLACE_COLUMNS], MEASURES))
 
 
 def split_side(seed: int = SEED, train_share: float = TRAIN_SHARE) -> Column:

@@ -6,15 +6,14 @@ predicted probability minus the probability at the roots.
 """
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.numbers import index_of_greatest
 from milepost.ml.examples import FEATURES
 from milepost.ml.model import SeverityModel
+from milepost.ml.trees import Trees
 from milepost.schemas import MEASURES, PLACE_COLUMNS
-from milepost.sources.workspace import temporary_path
 
 
 def explain(model: SeverityModel, rows: DataFrame) -> DataFrame:
@@ -24,71 +23,41 @@ def explain(model: SeverityModel, rows: DataFrame) -> DataFrame:
     ``place_contribution`` and ``weather_contribution`` sum them by kind, and ``top_feature`` names
     the one that moved the probability most, in either direction.
     """
-    credited = _with_credits(model, model.encoder.encode(rows).where(F.isnotnull("features")))
+    credited = _with_credits(model, model.encoder.encode_known(rows))
     credit = {name: F.col("credits")[index] for index, name in enumerate(FEATURES)}
-    sizes = F.array(*map(F.abs, credit.values()))
+    base = F.col("credits")[len(FEATURES)]
+    strongest = index_of_greatest(F.array(*map(F.abs, credit.values())))
     return credited.select(
         *rows.columns,
         model.severity_of(F.col("class_no")).alias("prediction"),
-        F.array_max("chances").alias("probability"),
-        F.col("credits")[len(FEATURES)].alias("base_probability"),
+        F.col("probability"),
+        base.alias("base_probability"),
         *(value.alias(f"{name.rstrip('_')}_contribution") for name, value in credit.items()),
         sum(credit[name] for name in PLACE_COLUMNS).alias("place_contribution"),
         sum(credit[name] for name in MEASURES).alias("weather_contribution"),
-        F.element_at(F.lit(list(FEATURES)), F.array_position(sizes, F.array_max(sizes)).cast("int")).alias("top_feature"),
+        F.get(F.lit(list(FEATURES)), strongest).alias("top_feature"),
     )
 
 
 def _with_credits(model: SeverityModel, encoded: DataFrame) -> DataFrame:
     if model.forest is None:
-        nothing = F.lit(None).cast("array<double>")
-        return encoded.withColumns({"chances": nothing, "class_no": F.lit(0), "credits": nothing})
-    table = _credits_per_leaf(encoded.sparkSession, model)
-
-    @F.pandas_udf("array<double>")
-    def mean_credits(leaves: pd.Series, class_no: pd.Series) -> pd.Series:
-        leaf_per_tree = np.stack(leaves.to_numpy()).astype(int).T
-        total = sum(tree[leaf, class_no.to_numpy()] for tree, leaf in zip(table, leaf_per_tree))
-        return pd.Series(list(total / len(table)))
-
-    vectors = encoded.withColumn("vector", array_to_vector(F.col("features")))
+        return encoded.selectExpr("*", "0 AS class_no", "0D AS probability", "CAST(NULL AS array<double>) AS credits")
+    trees = Trees.of(encoded.sparkSession, model.forest)
+    # A tree whose bootstrap drew no row casts no vote.
+    n_voters = max(1, int(trees.shares[trees.roots].any(axis=1).sum()))
     return (
-        model.forest.transform(vectors, {model.forest.leafCol: "leaves"})
-        .withColumn("chances", vector_to_array(F.col("votes")))
-        .withColumn("class_no", F.array_position("chances", F.array_max("chances")) - 1)
-        .withColumn("credits", mean_credits(vector_to_array(F.col("leaves")), "class_no"))
+        encoded.withColumn("votes", trees.votes("features"))
+        .withColumns({"class_no": index_of_greatest("votes"), "probability": F.array_max("votes") / n_voters})
+        .withColumn("credits", trees.sum_at_leaves(_credits_so_far(trees) / n_voters, "features", F.col("class_no")))
     )
 
 
-def _credits_per_leaf(spark: SparkSession, model: SeverityModel) -> list[np.ndarray]:
-    """Per tree, an array indexed by leaf, class and feature; a last entry holds the root's probability.
-
-    Its size is set by the forest's depth, not by the data. The nodes are read from the saved form
-    of the forest, the only one that Spark opens to Python.
-    """
-    path = temporary_path(spark)
-    model.forest.save(path)
-    trees = [{} for _ in range(model.forest.getNumTrees)]
-    for tree_no, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
-        trees[tree_no][node.id] = node
-
-    def shares(node) -> np.ndarray:
-        return np.array(node.impurityStats) / (sum(node.impurityStats) or 1.0)
-
-    def leaves_below(nodes: dict, node, credits: np.ndarray) -> list[np.ndarray]:
-        if node.leftChild < 0:
-            return [credits]
-        leaves = []
-        for child in (nodes[node.leftChild], nodes[node.rightChild]):
-            moved = credits.copy()
-            moved[:, node.split.featureIndex] += shares(child) - shares(node)
-            leaves += leaves_below(nodes, child, moved)
-        return leaves
-
-    # A tree whose bootstrap drew no row casts no vote.
-    vote = len(trees) / max(1, sum(any(nodes[0].impurityStats) for nodes in trees))
-    table = []
-    for nodes in trees:
-        at_root = np.column_stack([np.zeros((len(nodes[0].impurityStats), len(FEATURES))), shares(nodes[0])])
-        table.append(vote * np.stack(leaves_below(nodes, nodes[0], at_root)))
-    return table
+def _credits_so_far(trees: Trees) -> np.ndarray:
+    """Per node, class and feature: the credits on the way there. A last entry holds the root's probability."""
+    credits = np.zeros((*trees.shares.shape, len(FEATURES) + 1))
+    credits[trees.roots, :, -1] = trees.shares[trees.roots]
+    for parents in trees.splits_by_depth():
+        for children in trees.children[parents].T:
+            credits[children] = credits[parents]
+            credits[children, :, trees.feature[parents]] += trees.shares[children] - trees.shares[parents]
+    return credits

@@ -1,9 +1,9 @@
 """From place texts and weather measures to the classifier's eight scaled numbers."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import all_present
@@ -17,6 +17,8 @@ from milepost.sources.workspace import materialize
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 64
 
+_INDEX_COLUMNS = tuple(f"_{name}_idx" for name in PLACE_COLUMNS)
+
 
 def index_categories(examples: DataFrame) -> DataFrame:
     """Number each place feature's values from 0 by falling frequency, ties by the text.
@@ -39,40 +41,52 @@ class FeatureEncoder:
 
     categories: DataFrame
     index_bytes: dict[str, int]
-    deviations: tuple[float, ...] = (1.0,) * len(FEATURES)
+    deviations: tuple[float, ...]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "FeatureEncoder":
         """Learn the indexes and the sample standard deviations from these examples alone."""
-        categories = materialize(index_categories(examples))
-        sizes = categories.groupBy("feature").agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY))
-        unscaled = cls(categories, dict(sizes.collect()))
-        return replace(unscaled, deviations=_deviations(unscaled.encode(examples)))
+        sizes = Observation()
+        categories = materialize(index_categories(examples).observe(sizes, *map(_index_bytes, PLACE_COLUMNS)))
+        return cls(categories, dict(sizes.get), _deviations(examples, categories))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features``; it is null if a value is missing or a text unseen. Works on streams too.
 
         Each number is divided by its deviation, without centring, and is 0 where that is 0.
         """
-        indexes = [f"_{name}_idx" for name in PLACE_COLUMNS]
-        indexed = rows
-        for name, index in zip(PLACE_COLUMNS, indexes):
-            indexed = indexed.join(self._index_of(name).toDF(name, index), name, "left")
-        scaled = (
-            F.col(name) / deviation if deviation else F.lit(0.0)
-            for name, deviation in zip((*indexes, *MEASURES), self.deviations)
-        )
-        features = F.when(all_present(*indexes) & has_all_features(), F.array(*scaled))
-        return indexed.select(*rows.columns, features.alias("features"))
-
-    def _index_of(self, name: str) -> DataFrame:
-        """Broadcast while small; beyond that a shuffle join, whose hot values adaptive execution splits."""
-        index = self.categories.where(F.col("feature") == name).select("category", "category_idx")
-        return F.broadcast(index) if self.index_bytes.get(name, 0) <= MAX_BROADCAST_BYTES else index
-
-
-def _deviations(encoded: DataFrame) -> tuple[float, ...]:
-    values = encoded.selectExpr("n_rows AS weight", "posexplode(features) AS (index, x)")
-    sums = centred_sums(values.selectExpr("*", "x AS y", "0D AS x_variance"), ["index"])
-    variances = dict(sums.where("n > 1").selectExpr("index", "xx / (n - 1)").collect())
-    return tuple(stable(math.sqrt(variances.get(index, 0.0))) for index in range(len(FEATURES)))
+        features = F.when(all_present(*_INDEX_COLUMNS) & has_all_features(), self._scaled())
+        return self._with_indexes(rows, "left").select(*rows.columns, features.alias("features"))
+
+    def encode_known(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`encode`, without the rows that get no ``features``."""
+        indexed = self._with_indexes(rows.where(has_all_features()), "inner")
+        return indexed.select(*rows.columns, self._scaled().alias("features"))
+
+    def _with_indexes(self, rows: DataFrame, how: str) -> DataFrame:
+        """An index is broadcast while small; beyond that, adaptive execution splits the join's hot values."""
+        for name, column in zip(PLACE_COLUMNS, _INDEX_COLUMNS):
+            entries = self.categories.where(F.col("feature") == name)
+            index = entries.select("category", "category_idx").toDF(name, column)
+            rows = rows.join(F.broadcast(index) if self.index_bytes[name] <= MAX_BROADCAST_BYTES else index, name, how)
+        return rows
+
+    def _scaled(self) -> Column:
+        scaling = zip((*_INDEX_COLUMNS, *MEASURES), self.deviations)
+        return F.array(*(F.col(name) / deviation if deviation else F.lit(0.0) for name, deviation in scaling))
+
+
+def _index_bytes(name: str) -> Column:
+    entry_bytes = F.when(F.col("feature") == name, F.octet_length("category") + _BYTES_PER_ENTRY)
+    return F.zeroifnull(F.sum(entry_bytes)).alias(name)
+
+
+def _deviations(examples: DataFrame, categories: DataFrame) -> tuple[float, ...]:
+    """0 where a deviation is undefined. Those of the indexes follow from the categories' counts."""
+    values = examples.unpivot("n_rows", list(MEASURES), "feature", "x").unionByName(
+        categories.selectExpr("n_rows", "feature", "double(category_idx) AS x")
+    )
+    points = values.selectExpr("feature", "n_rows AS weight", "x", "0D AS y", "0D AS x_variance")
+    variances = centred_sums(points, ["feature"]).where("n > 1").selectExpr("feature", "xx / (n - 1)").collect()
+    defined = {name: stable(math.sqrt(variance)) for name, variance in variances if math.isfinite(variance)}
+    return tuple(defined.get(name, 0.0) for name in FEATURES)

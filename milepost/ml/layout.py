@@ -1,20 +1,32 @@
 """What makes training repeatable: Spark's seeded algorithms still depend on which row lies where."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _ROWS_PER_PARTITION = 250_000
 # Small inputs are still spread over a few cores, as long as each gets this many rows.
-_MIN_ROWS_PER_PARTITION = 5_000
+_MIN_ROWS_PER_PARTITION = 10_000
 _FEW_PARTITIONS = 8
 
 
-def fixed_layout(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """Partition and order rows by a unique key alone, whatever the input files or the cluster's size."""
-    n_partitions = max(1, min(_FEW_PARTITIONS, n_rows // _MIN_ROWS_PER_PARTITION), math.ceil(n_rows / _ROWS_PER_PARTITION))
-    return rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
+@contextmanager
+def fixed_layout(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """The rows, cached, in partitions and an order that follow from their values alone.
+
+    So they lie the same way whatever the input files or the cluster's size, and after a retry.
+    """
+    for_small_input = min(_FEW_PARTITIONS, n_rows // _MIN_ROWS_PER_PARTITION)
+    n_partitions = max(1, for_small_input, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    row_hash = F.xxhash64(*rows.columns)
+    laid_out = rows.repartition(n_partitions, row_hash).sortWithinPartitions(row_hash, *rows.columns).persist()
+    try:
+        yield laid_out
+    finally:
+        laid_out.unpersist()
 
 
 def stable(statistic: float) -> float:

@@ -15,6 +15,7 @@ from milepost.ml.forecast import holdout_forecast
 from milepost.ml.model import SeverityModel, TrainingSet
 from milepost.ml.regimes import WeatherRegimes, complete_readings
 from milepost.ml.scoring import score_reports
+from milepost.operators.totals import add_up, spell_out
 from milepost.schemas import PLACE_COLUMNS, SEVERITY_LEVELS
 from milepost.silver.refine import Silver
 from milepost.sources.tables import read_table, store
@@ -40,22 +41,23 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """The labelled rows as the classifier sees them, encoded with what the earlier rows teach."""
-    silver = Silver.from_folder(spark, data_dir)
-    earlier, _ = split_by_date(stored_examples(silver), first_test_day)
+    examples = _examples(spark, data_dir)
+    earlier, _ = split_by_date(examples, first_test_day)
     is_fitting = F.coalesce(F.col("event_date") < first_test_day, F.lit(False))
-    encoded = FeatureEncoder.fit(earlier).encode(labelled_rows(silver, keep=["event_date"]))
-    return encoded.where(F.isnotnull("features")).select("id", "severity", is_fitting.alias("is_fitting"), "features")
+    encoded = FeatureEncoder.fit(earlier).encode_known(spell_out(examples))
+    return encoded.select("id", "severity", is_fitting.alias("is_fitting"), "features")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the 80/20 split on which each labelled accident falls."""
-    return count_labelled(Silver.from_folder(spark, data_dir), ["id"]).withColumn("split", split_side())
+    return count_labelled(Silver.from_folder(spark, data_dir)).withColumn("split", split_side())
 
 
 def severity_baseline_f1(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Scores of predicting each condition's usual severity: the mark that a model has to beat."""
     counts = count_labelled(Silver.from_folder(spark, data_dir), ["event_date", "severity"], ["weather_condition"])
-    train, test = split_by_date(materialize(counts), first_test_day)
+    counts = materialize(add_up(counts, ["event_date", "severity", "weather_condition"]))
+    train, test = split_by_date(counts, first_test_day)
     return evaluation.class_scores(evaluation.predict_usual_severity(train, test, "weather_condition"))
 
 
@@ -64,7 +66,7 @@ def severity_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Silver.from_folder(spark, data_dir)
     run = training.train_and_evaluate(silver)
     training.print_summary(silver, run)
-    return training.rows_with_outcome(silver, run)
+    return run.rows_with_outcome()
 
 
 def severity_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +109,8 @@ def severity_model_class_weighted(spark: SparkSession, data_dir: str, first_test
 
 def severity_prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's predicted severity, broken down into what place and weather contributed."""
-    silver = Silver.from_folder(spark, data_dir)
-    return explain(training.train_on_all(silver), labelled_rows(silver))
+    examples = _examples(spark, data_dir)
+    return spell_out(explain(TrainingSet.of(examples).fit(), examples.drop("event_date")))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ class WeatherRegimes:
         if n_points <= n_regimes:
             centres = [row[0] for row in points.select(standardised).collect()]
         else:
-            vectors = fixed_layout(points, MEASURES, n_points).select(array_to_vector(standardised).alias("features"), "weight")
-            centres = _k_means(vectors, n_regimes, seed)
+            with fixed_layout(points, n_points) as laid_out:
+                centres = _k_means(laid_out.withColumn("features", array_to_vector(standardised)), n_regimes, seed)
         return cls(means, deviations, tuple(sorted(map(tuple, centres))))
 
     def _standardised(self) -> Column:

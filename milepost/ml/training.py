@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.ml.evaluation import outcome_counts, weighted_f1
-from milepost.ml.examples import SEED, labelled_rows, split_side, stored_examples
+from milepost.ml.examples import SEED, split_side, stored_examples
 from milepost.ml.model import SeverityModel, TrainingSet
+from milepost.operators.totals import spell_out
 from milepost.schemas import PLACE_COLUMNS
 from milepost.silver.refine import Silver
 from milepost.sources.workspace import materialize
@@ -17,14 +18,26 @@ SAMPLE_SIZE = 10
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A trained model with the sizes of the split, its held-out F1, and a few predictions to look at."""
+    """A trained model with the sizes of the split and its held-out F1.
+
+    ``examples`` are those of both sides, each with its ``split`` and, if it was scored, its ``prediction``.
+    """
 
     model: SeverityModel
-    seed: int
+    examples: DataFrame
     n_train: int
     n_test: int
     f1: float | None
-    sample: DataFrame
+
+    def sample(self, size: int = SAMPLE_SIZE) -> DataFrame:
+        """A few predictions to look at, the same in every run."""
+        shown = ("city", "temperature_f_", "humidity_pct_", "severity", "prediction")
+        return self.examples.where(F.isnotnull("prediction")).orderBy("id", *shown).limit(size).select(*shown)
+
+    def rows_with_outcome(self) -> DataFrame:
+        """Every labelled row with its ``split``, its ``prediction`` if it was scored, and the run's ``f1``."""
+        columns = ("id", *PLACE_COLUMNS, "temperature_f_", "humidity_pct_", "severity", "split", "prediction")
+        return spell_out(self.examples).select(*columns, F.lit(self.f1).cast("double").alias("f1"))
 
 
 def train_on_all(silver: Silver) -> SeverityModel:
@@ -34,15 +47,19 @@ def train_on_all(silver: Silver) -> SeverityModel:
 
 def train_and_evaluate(silver: Silver, seed: int = SEED) -> TrainingRun:
     """Split the labelled rows by id, fit everything on the training side, and score the test side."""
-    examples = stored_examples(silver)
-    training = TrainingSet.of(examples.where(split_side(seed) == "train"))
+    examples = stored_examples(silver).withColumn("split", split_side(seed))
+    train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
+    training = TrainingSet.of(train)
     model = training.fit(seed=seed)
-    tested = materialize(model.predict(examples.where(split_side(seed) == "test")))
+    tested = materialize(model.predict(test))
     outcomes = outcome_counts(tested)
-    shown = ("city", "temperature_f_", "humidity_pct_", "severity", "prediction")
-    sample = tested.where(F.isnotnull("prediction")).orderBy("id", *shown).limit(SAMPLE_SIZE).select(*shown)
-    n_train, n_test = sum(training.class_sizes.values()), sum(outcomes.values())
-    return TrainingRun(model, seed, n_train, n_test, weighted_f1(outcomes), sample)
+    return TrainingRun(
+        model,
+        examples=train.unionByName(tested, allowMissingColumns=True),
+        n_train=training.n_rows,
+        n_test=sum(outcomes.values()),
+        f1=weighted_f1(outcomes),
+    )
 
 
 def print_summary(silver: Silver, run: TrainingRun) -> None:
@@ -50,16 +67,4 @@ def print_summary(silver: Silver, run: TrainingRun) -> None:
     print(f"Silver rows: {silver.accidents.count()} accidents, {silver.weather.count()} weather")
     print(f"Labelled rows: {run.n_train} to train on, {run.n_test} held out")
     print("Weighted F1: " + ("nothing could be scored" if run.f1 is None else f"{run.f1:.4f}"))
-    run.sample.show(SAMPLE_SIZE, truncate=False)
-
-
-def rows_with_outcome(silver: Silver, run: TrainingRun) -> DataFrame:
-    """Every labelled row with its ``split``, its ``prediction`` if it was tested, and the run's ``f1``."""
-    rows = labelled_rows(silver).withColumn("split", split_side(run.seed))
-    predicted = run.model.predict(rows.where("split = 'test'"))
-    return (
-        rows.where("split = 'train'")
-        .unionByName(predicted, allowMissingColumns=True)
-        .select("id", *PLACE_COLUMNS, "temperature_f_", "humidity_pct_", "severity", "split", "prediction")
-        .withColumn("f1", F.lit(run.f1).cast("double"))
-    )
+    run.sample().show(SAMPLE_SIZE, truncate=False)

@@ -1,24 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.sources.workspace import materialize
 
+# A task holds this many Arrow batches of edges at a time: by default a million edges.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(a, b)`` links to another node.
 
-    Nodes may be of any orderable type; a component is named by one of its nodes. In each pass every
-    node merges into the neighbour, itself included, with the least hash. That removes a constant
-    share of the nodes whatever the graph's shape, so a long thin component takes logarithmically
-    many passes, and each pass works on a smaller table than the one before.
+    Nodes are 64-bit integers, and a component is named by one of its nodes. In each pass every node
+    merges into the neighbour, itself included, with the least hash. That removes a constant share
+    of the nodes whatever the graph's shape, so a long thin component takes logarithmically many
+    passes, and each pass works on a smaller table than the one before.
     """
     merges = []
-    edges = _proper_edges(edges)
+    edges = materialize(_as_stars(edges, seed=0))
     while not edges.isEmpty():
         merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
-        edges = _proper_edges(_rename_ends(edges, merges[-1]))
+        edges = materialize(_as_stars(_rename_ends(edges, merges[-1]), seed=len(merges)))
 
     if not merges:
         return edges.toDF("node", "component")
@@ -30,16 +38,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _hash(end: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), end)
+
+
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """The same components with fewer edges: what one task sees connected becomes a star.
+
+    The star's centre is its node with the least hash, so that it contracts in a single pass.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while portion := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(portion).columns)
+            nodes, firsts, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.concatenate([hash_a, hash_b])[firsts])
+            nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+            centre = np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+                while (centre != centre[centre]).any():
+                    centre = centre[centre]
+                ends = centre[ends]
+            yield pa.record_batch([nodes[centre], nodes], names=["a", "b"])
+
+    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    # Nodes with close numbers tend to be linked, so ranges keep most of a component in one task.
+    hashed = distinct.repartitionByRange("a").withColumns({f"hash_{end}": _hash(end, seed) for end in "ab"})
+    return hashed.mapInArrow(stars, "a long, b long").where("a != b")
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lesser_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in "ab"))
+    lesser_end = F.when(_hash("a", seed) < _hash("b", seed), F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(lesser_end.alias("choice"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
-        .agg(F.min("choice")["end"].alias("component"))
+        .agg(F.min_by("choice", _hash("choice", seed)).alias("component"))
     )
 
 

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A row that stands for more copies than this is spelled out by several tasks.
+_COPIES_AT_ONCE = 10_000
+
 
 def totals(rows: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
     """Row count per key, with the sum and the number of non-null entries of each value."""
@@ -22,7 +25,7 @@ def totals(rows: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) ->
 
 
 def id_totals(rows: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ()) -> DataFrame:
-    """Totals per accident id and further keys: one side of :func:`pair_totals`."""
+    """Totals per accident id and further keys: one side of :func:`join_totals`."""
     return totals(rows.where(F.isnotnull("id")), ["id", *keys], values)
 
 
@@ -31,16 +34,35 @@ def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_rows", *_value_totals(parts))))
 
 
-def pair_totals(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals per key of the inner join on ``id``, computed from the totals of its two sides."""
+def join_totals(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Totals of the inner join on ``id`` per all keys of both sides, computed from the sides' totals."""
+    products = {
+        "n_rows": F.col("n_left") * F.col("n_right"),
+        **{name: F.col(name) * F.col("n_right") for name in _value_totals(left)},
+        **{name: F.col(name) * F.col("n_left") for name in _value_totals(right)},
+    }
     joined = left.withColumnRenamed("n_rows", "n_left").join(right.withColumnRenamed("n_rows", "n_right"), "id")
-    products = joined.selectExpr(
-        *keys,
-        "n_left * n_right AS n_rows",
-        *(f"{name} * n_right AS {name}" for name in _value_totals(left)),
-        *(f"{name} * n_left AS {name}" for name in _value_totals(right)),
+    return joined.withColumns(products).drop("n_left", "n_right")
+
+
+def pair_totals(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`join_totals`, added up per key."""
+    return add_up(join_totals(left, right), keys)
+
+
+def spell_out(counted: DataFrame) -> DataFrame:
+    """Each row ``n_rows`` times, without that column."""
+    n_rows = F.col("n_rows")
+    portion_starts = F.sequence(F.lit(0), n_rows - 1, F.lit(_COPIES_AT_ONCE))
+    portions = (
+        counted.where(n_rows > _COPIES_AT_ONCE)
+        .withColumn("_start", F.explode(portion_starts))
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *counted.columns, "_start")
+        .withColumn("n_rows", F.least(n_rows - F.col("_start"), F.lit(_COPIES_AT_ONCE)))
+        .drop("_start")
     )
-    return add_up(products, keys)
+    parts = counted.where(n_rows <= _COPIES_AT_ONCE).unionByName(portions)
+    return parts.withColumn("n_rows", F.explode(F.sequence(F.lit(1), n_rows))).drop("n_rows")
 
 
 def mean(value: str) -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.bronze.cumulative import ingest_cumulative, read_cumulative
 from milepost.bronze.ingest import ingest, read_bronze
-from milepost.gold.publish import MartTarget, ParquetTarget, publish_marts
+from milepost.gold.publish import FAILED, WRITTEN, publish_marts
 from milepost.ml.training import train_and_evaluate
 from milepost.silver.catalog import refresh_silver
 from milepost.silver.refine import SILVER_TABLES, Silver
 from milepost.sources.journal import Journal
+from milepost.sources.targets import ParquetFolders, Target
 from milepost.sources.workspace import unique_name
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ class RunSettings:
     source: str
     lake: str
     silver_database: str = "silver"
-    marts: MartTarget | None = None
+    marts: Target | None = None
     cumulative_bronze: bool = False
 
     @property
@@ -41,14 +42,14 @@ class RunSettings:
         return f"{self.lake}/{'bronze_cumulative' if self.cumulative_bronze else 'bronze'}"
 
     @property
-    def mart_target(self) -> MartTarget:
+    def mart_target(self) -> Target:
         """Where the marts go."""
         return self.marts or lake_marts(self.lake)
 
 
-def lake_marts(lake: str) -> MartTarget:
+def lake_marts(lake: str) -> Target:
     """The marts that a lake folder holds."""
-    return ParquetTarget(f"{lake}/gold")
+    return ParquetFolders(f"{lake}/gold")
 
 
 class Output(NamedTuple):
@@ -94,8 +95,8 @@ def _silver(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
 
 def _gold(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
     outcomes = publish_marts(Silver.from_catalog(spark, settings.silver_database), settings.mart_target)
-    yield from (Output(done.mart, done.n_rows, done.nb_accidents) for done in outcomes if done.status == "written")
-    failed = [outcome.mart for outcome in outcomes if outcome.status == "failed"]
+    yield from (Output(done.mart, done.n_rows, done.nb_accidents) for done in outcomes if done.status == WRITTEN)
+    failed = [outcome.mart for outcome in outcomes if outcome.status == FAILED]
     if failed:
         raise StepError(f"could not publish {', '.join(failed)}")
 
@@ -137,7 +138,7 @@ class _Progress:
     def record(self, step: str, report: StepReport | None) -> None:
         """Note that the step has started, or with a report that it has finished."""
         entry = report._asdict() if report else {"step": step}
-        self._journal.append(f"{step}-{'finished' if report else 'started'}", entry)
+        self._journal.append(entry)
         self._note(entry)
 
     def is_finished(self, step: str) -> bool:

@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import union_all
 from milepost.silver.refine import SILVER_TABLES, SilverTable
+from milepost.sources.tables import create_database, table_path
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +22,11 @@ class RefreshCount(NamedTuple):
     rows_kept: int
 
 
-def create_database(spark: SparkSession, database: str, location: str | None = None) -> str:
-    """Create the database unless it exists, and return its folder."""
-    if not database.isidentifier():
-        raise ValueError(f"not a database name: {database!r}")
-    clause = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{clause}")
-    return unquote(spark.catalog.getDatabase(database).locationUri)
+def register_silver(spark: SparkSession, data_dir: str, database: str, location: str | None = None) -> None:
+    """Make a data folder's Silver tables known to the catalog; their files stay where they are."""
+    create_database(spark, database, location)
+    for table in SILVER_TABLES:
+        spark.catalog.createTable(f"{database}.{table.name}", table_path(data_dir, table.name), "parquet", table.schema)
 
 
 def refresh_silver(

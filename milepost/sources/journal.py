@@ -1,6 +1,7 @@
 """A lasting record of finished work, which lets a job pick up where it stopped."""
 
 import json
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -8,32 +9,38 @@ from milepost.sources.files import Folder
 
 
 class Journal:
-    """Numbered JSON entries in a folder, written by one job at a time.
-
-    An entry's label is part of its file name, so "was this done?" takes a single listing.
-    """
+    """JSON entries in a folder, numbered from 0 without gaps and written by one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.file_names() if name.endswith(".json")]
-
-    def append(self, label: str, entry: dict) -> None:
+    def append(self, entry: dict) -> None:
         """Add an entry; it appears whole or not at all."""
-        if not label.replace("-", "_").isidentifier():
-            raise ValueError(f"a journal label starts with a letter and holds no punctuation: {label!r}")
-        self._folder.write_line(f"{len(self._names()):010d}.{label}.json", json.dumps(entry))
-
-    def labels(self) -> list[str]:
-        """Labels of all entries, oldest first."""
-        return [name.split(".")[1] for name in self._names()]
+        self._folder.write_line(_file_name(self._size()), json.dumps(entry))
 
     def entries(self) -> list[dict]:
         """All entries, oldest first."""
-        return [json.loads(self._folder.first_line(name)) for name in self._names()]
+        return [self._read(no) for no in range(self._size())]
 
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
-        names = self._names()
-        return json.loads(self._folder.first_line(names[-1])) if names else None
+        size = self._size()
+        return self._read(size - 1) if size else None
+
+    def _read(self, no: int) -> dict:
+        return json.loads(self._folder.first_line(_file_name(no)))
+
+    def _size(self) -> int:
+        """Found by bisection: a stream adds an entry with every batch, so a listing would get ever slower."""
+
+        def is_free(no: int) -> bool:
+            return not self._folder.exists(_file_name(no))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_free)
+
+
+def _file_name(no: int) -> str:
+    return f"{no:010d}.json"

@@ -31,19 +31,20 @@ class KeyedTable:
 
     def declare(self, keys: Sequence[str], schema: StructType) -> "KeyedTable":
         """Create the table empty, unless it exists."""
-        if not self._journal.labels():
+        if self._journal.last() is None:
             self._create(keys, schema, base=None)
         return self
 
     def create(self, keys: Sequence[str], rows: DataFrame) -> "KeyedTable":
         """Create the table with these rows, unless it exists. They may repeat a key."""
-        if not self._journal.labels():
+        if self._journal.last() is None:
             self._create(keys, rows.schema, base=self._write(rows, "base"))
         return self
 
     def has_batch(self, batch: int | str) -> bool:
-        """Whether the batch has been applied."""
-        return f"batch-{batch}" in self._journal.labels()
+        """Whether the batch has been applied. Named batches come in any order, numbered ones in theirs."""
+        state = self._state()
+        return batch in state["batch_names"] if isinstance(batch, str) else batch <= state["last_batch_no"]
 
     def upsert(self, rows: DataFrame, batch: int | str, removed: DataFrame | None = None) -> None:
         """Replace the stored rows of each key in ``rows`` and drop those of the keys in ``removed``.
@@ -61,7 +62,11 @@ class KeyedTable:
         state["changes"].append(self._write(changes, "changes"))
         if len(state["changes"]) >= self._compact_after:
             state.update(base=self._write(self._rows(state), "base"), changes=[])
-        self._journal.append(f"batch-{batch}", state)
+        if isinstance(batch, str):
+            state["batch_names"].append(batch)
+        else:
+            state["last_batch_no"] = batch
+        self._journal.append(state)
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not change the returned frame."""
@@ -73,8 +78,8 @@ class KeyedTable:
         return [name for name in (state["base"], *state["changes"]) if name]
 
     def _create(self, keys: Sequence[str], schema: StructType, base: str | None) -> None:
-        state = {"keys": list(keys), "schema": schema.toNullable().jsonValue(), "base": base, "changes": []}
-        self._journal.append("created", state)
+        layout = {"keys": list(keys), "schema": schema.toNullable().jsonValue()}
+        self._journal.append({**layout, "base": base, "changes": [], "batch_names": [], "last_batch_no": -1})
 
     def _state(self) -> dict:
         state = self._journal.last()

@@ -1,6 +1,7 @@
 """Read and write Parquet tables."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet folder with the rows and return them as read back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by) or None
-    )
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> str:
+    """Create a catalog database unless it exists, and return its folder."""
+    if not database.isidentifier():
+        raise ValueError(f"not a database name: {database!r}")
+    clause = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{clause}")
+    return unquote(spark.catalog.getDatabase(database).locationUri)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -9,7 +9,7 @@ from milepost.functions.parsing import parse_number, parse_time
 from milepost.operators.components import connected_components
 from milepost.operators.joins import look_up
 from milepost.sources.workspace import materialize
-from milepost.spatial.neighbours import AXES, BOX, CLIQUE_LEVEL, LEAF_SIZE, box_columns, earlier_neighbours
+from milepost.spatial.neighbours import AXES, BOX, CLIQUE_LEVEL, box_columns, earlier_neighbours
 
 
 def accident_points(accidents: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def accident_points(accidents: DataFrame) -> DataFrame:
     return earliest.withColumns({"second": F.col("at.second"), **cartesian("at.lat", "at.lng")}).drop("at")
 
 
-def find_secondary(accidents: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def find_secondary(accidents: DataFrame) -> DataFrame:
     """Each accident that has earlier ones within reach: how many, and the earliest as its likely cause."""
     points = materialize(accident_points(accidents))
     # Ids at the very same spot and second are searched once. Labels rise with time, then id.
@@ -36,7 +36,7 @@ def find_secondary(accidents: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFram
         .withColumn("label", F.monotonically_increasing_id())
     )
     found = (
-        earlier_neighbours(sites, min_gap=1, leaf_size=leaf_size)
+        earlier_neighbours(sites, min_gap=1)
         .groupBy("label")
         .agg(F.sum("weight").alias("n_candidates"), F.min("neighbour").alias("neighbour"))
     )
@@ -52,7 +52,7 @@ def find_secondary(accidents: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFram
     )
 
 
-def find_chains(accidents: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def find_chains(accidents: DataFrame) -> DataFrame:
     """The accidents that belong to a chain of two or more, each within reach of the next.
 
     Points so close that all of them are linked form one node from the start. The graph thus has a
@@ -65,7 +65,7 @@ def find_chains(accidents: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
         .withColumn("label", F.monotonically_increasing_id())
     )
     sites = points.select(*AXES, *BOX).distinct().join(cliques, BOX).select(*AXES, "label", F.lit(1).alias("weight"))
-    links = earlier_neighbours(materialize(sites), min_gap=0, links_only=True, leaf_size=leaf_size)
+    links = earlier_neighbours(materialize(sites), min_gap=0, links_only=True)
     components = connected_components(links.selectExpr("label AS a", "neighbour AS b")).toDF("label", "component")
 
     chained = materialize(
@@ -78,4 +78,5 @@ def find_chains(accidents: DataFrame, leaf_size: int = LEAF_SIZE) -> DataFrame:
         F.sum("size").alias("chain_size"),
         (F.max("last") - F.min("first")["second"]).alias("chain_seconds"),
     )
-    return points.join(look_up(chained, chains, "component"), BOX).select("id", "chain_id", "chain_size", "chain_seconds")
+    members = points.join(look_up(chained, chains, "component"), BOX)
+    return members.select("id", "chain_id", "chain_size", "chain_seconds")

@@ -1,37 +1,45 @@
 """An exact search for what happened shortly before and close by, which copes with crowded spots.
 
-Space and time are cut into boxes, and each site visits the few boxes within its reach. The sites of
-a box are compared one by one only if there are at most ``leaf_size`` of them. A crowded box is
-judged by its bounds instead: out of reach, it is dropped; wholly within reach, it counts as one
-group; else the visit moves on to its halves. So no visit ever meets more than ``leaf_size``
-partners, and only the rim of a crowd is looked at closely.
+Space and time are cut into boxes, and each site visits the few boxes within its reach. Most boxes
+hold a handful of sites, which a join compares with the visitor. A crowded box is first judged by its
+bounds: out of reach, it is dropped, and wholly within reach, it counts as one group. What is left is
+the rim of a crowd. There a box is halved until it fits a block, which a task reduces to one row per
+visitor without ever putting out the pairs.
 """
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import chord_of_arc
-from milepost.operators.joins import union_all
+from milepost.operators.joins import look_up, union_all
 from milepost.sources.workspace import materialize
 
 REACH_MI = 1.0
 REACH_SECONDS = 1800
-LEAF_SIZE = 256
+
+# A box with more sites than this is crowded.
+CROWD_SIZE = 128
+# A task compares at most this many sites with about as many visitors at a time.
+BLOCK_SIZE = 8192
 
 # Sides of the largest boxes, in miles and seconds. Powers of two, so that halves nest exactly.
-_SIDES = {"x": 4.0, "y": 4.0, "z": 4.0, "second": 4096.0}
+_SIDES = {"x": 8.0, "y": 8.0, "z": 8.0, "second": 8192.0}
 # From this many halvings on, any two sites of a box are within reach of each other.
-CLIQUE_LEVEL = 3
-# By this many halvings a box is as narrow as the precision of its coordinates.
-_LAST_LEVEL = 44
+CLIQUE_LEVEL = 4
 
 AXES = list(_SIDES)
 BOX = [f"box_{axis}" for axis in AXES]
 
 _CHORD = chord_of_arc(REACH_MI)
 _VISITOR = ["label", *(f"from_{axis}" for axis in AXES)]
+_BOUNDS = [f"{end}_{axis}" for end in ("low", "high") for axis in AXES]
+_GROUP = ["label", "neighbour", "weight"]
+# Few enough that their distances to a block's sites stay in the processor's cache.
+_VISITORS_PER_STEP = 32
 
 
 def box_columns(level: int) -> dict[str, Column]:
@@ -43,36 +51,41 @@ def _box_index(value: str, axis: str, level: int) -> str:
     return f"floor(({value}) / {_SIDES[axis] / 2**level!r}D)"
 
 
-def earlier_neighbours(
-    sites: DataFrame, min_gap: int, links_only: bool = False, leaf_size: int = LEAF_SIZE
-) -> DataFrame:
+def earlier_neighbours(sites: DataFrame, min_gap: int, links_only: bool = False) -> DataFrame:
     """For each site, the sites within reach that are at least ``min_gap`` seconds earlier, in groups.
 
     ``sites`` is a stored table with distinct ``AXES``, a whole-number ``label`` and a ``weight``. A
     result row has the site's ``label``, and one group's least label (``neighbour``) and summed
-    ``weight``. A site's groups are disjoint, and each lies in one box of ``CLIQUE_LEVEL``.
+    ``weight``. A site's groups are disjoint.
 
-    ``links_only`` is for labels that name those boxes, when it only matters which of them are
-    linked: the search between two labels then ends at their first link.
+    ``links_only`` is for labels that name the boxes of ``CLIQUE_LEVEL``, when all that matters is
+    which of them are linked. Every linked pair of labels then occurs, and the weights mean nothing.
     """
     visits = _first_visits(sites, min_gap)
-    sites = sites.select(*AXES, F.col("label").alias("neighbour"), "weight")
-    groups = []
+    sites = sites.select(*AXES, F.col("label").alias("neighbour"), "weight").withColumns(box_columns(0))
+    crowded = materialize(sites.groupBy(*BOX).count().where(F.col("count") > CROWD_SIZE))
+    groups = [_compare_by_join(visits, sites.join(crowded, BOX, "left_anti"), min_gap)]
+    if crowded.isEmpty():
+        return groups[0]
+
+    sites = sites.join(crowded, BOX, "left_semi")
     for level in count():
-        boxed = sites.withColumns(box_columns(level))
-        crowded = materialize(_crowded_boxes(boxed, level, leaf_size))
-        if level == _LAST_LEVEL or crowded.isEmpty():
-            return union_all([*groups, _compare(visits, boxed, min_gap)])
-        groups.append(_compare(visits, boxed.join(crowded, BOX, "left_anti"), min_gap))
-        sites = materialize(boxed.join(crowded, BOX, "left_semi").drop(*BOX))
-
-        judged = materialize(_judge(visits.join(crowded, BOX), level, min_gap))
-        whole, partial = judged.where("is_whole"), judged.where("NOT is_whole")
-        groups.append(whole.select("label", "neighbour", "weight"))
-        if links_only and level >= CLIQUE_LEVEL:
-            linked = materialize(whole.select("label", "neighbour").distinct())
-            partial = partial.where("label != neighbour").join(linked, ["label", "neighbour"], "left_anti")
-        visits = _visits_to_halves(partial)
+        sites = materialize(sites)
+        boxes = materialize(_box_summaries(sites))
+        visits = _on_to_halves(visits, boxes) if level else visits.join(boxes, BOX)
+        judged = materialize(_judge(visits, min_gap, links_only))
+        whole, partial = judged.where("is_whole").select(*_GROUP), judged.where("NOT is_whole")
+        if links_only:
+            partial = _not_yet_linked(partial, whole)
+        groups += [whole, _compare_in_blocks(partial.where("fits_block"), sites, min_gap, links_only)]
+
+        visits = partial.where("NOT fits_block")
+        if visits.isEmpty():
+            return union_all(groups)
+        # Links are settled soonest among boxes of one label each, to which the fixed grid leads.
+        halves = box_columns(level + 1) if links_only and level < CLIQUE_LEVEL else _halves_by_bounds()
+        too_large = boxes.where("NOT fits_block").select(*BOX, *_BOUNDS)
+        sites = sites.join(too_large, BOX).withColumns(halves).drop(*_BOUNDS)
 
 
 def _first_visits(sites: DataFrame, min_gap: int) -> DataFrame:
@@ -84,49 +97,98 @@ def _first_visits(sites: DataFrame, min_gap: int) -> DataFrame:
     return sites.selectExpr("label", *(f"{axis} AS from_{axis}" for axis in AXES), *BOX)
 
 
-def _compare(visits: DataFrame, boxed: DataFrame, min_gap: int) -> DataFrame:
-    in_reach = f"from_second - second BETWEEN {min_gap} AND {REACH_SECONDS} AND " + _within_chord("from_{0} - {0}")
-    return visits.join(boxed, BOX).where(in_reach).select("label", "neighbour", "weight")
-
-
 def _within_chord(offset: str) -> str:
     """SQL that tests a distance, given the offset along the axis ``{0}``."""
     squares = (f"({offset}) * ({offset})".format(axis) for axis in "xyz")
     return f"{' + '.join(squares)} <= {_CHORD**2!r}D"
 
 
-def _crowded_boxes(boxed: DataFrame, level: int, leaf_size: int) -> DataFrame:
-    """Bounds and totals of each crowded box; ``halves`` has a bit for each of its 16 parts in use."""
-    part_no = " + ".join(f"int({_box_index(axis, axis, level + 1)} & 1) * {2**bit}" for bit, axis in enumerate(AXES))
-    return (
-        boxed.groupBy(*BOX)
-        .agg(
-            F.count("*").alias("n_sites"),
-            F.min("neighbour").alias("neighbour"),
-            F.sum("weight").alias("weight"),
-            F.expr(f"bit_or(shiftleft(1, {part_no}))").alias("halves"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-        )
-        .where(F.col("n_sites") > leaf_size)
+def _compare_by_join(visits: DataFrame, sites: DataFrame, min_gap: int) -> DataFrame:
+    in_time = f"from_second - second BETWEEN {min_gap} AND {REACH_SECONDS}"
+    return visits.join(sites, BOX).where(in_time).where(_within_chord("from_{0} - {0}")).select(*_GROUP)
+
+
+def _box_summaries(sites: DataFrame) -> DataFrame:
+    return sites.groupBy(*BOX).agg(
+        (F.count("*") <= BLOCK_SIZE).alias("fits_block"),
+        (F.min("neighbour") == F.max("neighbour")).alias("has_one_label"),
+        F.min("neighbour").alias("neighbour"),
+        F.sum("weight").alias("weight"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
 
 
-def _judge(visits: DataFrame, level: int, min_gap: int) -> DataFrame:
-    """Drop the visits to crowded boxes that are out of reach, and mark those wholly within reach."""
+def _halves_by_bounds() -> dict[str, Column]:
+    """Cut a box through the middle of its sites' bounds, along the axes in which they spread widest."""
+    spreads = {axis: f"(high_{axis} - low_{axis}) / {side!r}D" for axis, side in _SIDES.items()}
+    widest = f"greatest({', '.join(spreads.values())})"
+    halves = {}
+    for axis, spread in spreads.items():
+        is_upper = f"2 * {spread} >= {widest} AND {axis} - low_{axis} > high_{axis} - {axis}"
+        halves[f"box_{axis}"] = F.expr(f"shiftleft(box_{axis}, 1) + int({is_upper})")
+    return halves
+
+
+def _on_to_halves(visits: DataFrame, halves: DataFrame) -> DataFrame:
+    """Each visit to a box becomes one to each of its at most sixteen parts."""
+    visits = visits.select(*_VISITOR, *(F.shiftleft(box, 1).alias(f"lower_{box}") for box in BOX))
+    return visits.join(halves, [F.expr(f"lower_{box} = ({box} & ~1)") for box in BOX])
+
+
+def _judge(visits: DataFrame, min_gap: int, links_only: bool) -> DataFrame:
+    """Drop the visits to boxes that are out of reach, and mark those to boxes that make one group."""
     least_gap, greatest_gap = "from_second - high_second", "from_second - low_second"
     nearest = _within_chord("greatest(low_{0} - from_{0}, from_{0} - high_{0}, 0D)")
     farthest = _within_chord("greatest(from_{0} - low_{0}, high_{0} - from_{0})")
     is_touched = f"{greatest_gap} >= {min_gap} AND {least_gap} <= {REACH_SECONDS} AND {nearest}"
     is_whole = f"{least_gap} >= {min_gap} AND {greatest_gap} <= {REACH_SECONDS} AND {farthest}"
+    if links_only:
+        is_whole += " AND has_one_label"
     return visits.where(is_touched).selectExpr(
-        *_VISITOR, *BOX, "neighbour", "weight", "halves", f"{level >= CLIQUE_LEVEL} AND {is_whole} AS is_whole"
+        *_VISITOR, *BOX, "neighbour", "weight", "fits_block", "has_one_label", f"{is_whole} AS is_whole"
     )
 
 
-def _visits_to_halves(visits: DataFrame) -> DataFrame:
-    return (
-        visits.selectExpr("*", f"explode(sequence(0, {2 ** len(AXES) - 1})) AS part_no")
-        .where("getbit(halves, part_no) = 1")
-        .selectExpr(*_VISITOR, *(f"2 * {box} + getbit(part_no, {bit}) AS {box}" for bit, box in enumerate(BOX)))
-    )
+def _not_yet_linked(visits: DataFrame, links: DataFrame) -> DataFrame:
+    """The search between two labels ends at their first link."""
+    linked = materialize(links.selectExpr("label", "neighbour", "true AS has_one_label").distinct())
+    return visits.where("NOT has_one_label OR label != neighbour").join(linked, linked.columns, "left_anti")
+
+
+def _compare_in_blocks(visits: DataFrame, sites: DataFrame, min_gap: int, links_only: bool) -> DataFrame:
+    """Deal each box's visitors into shares of bounded size, and give every share the box's sites."""
+
+    def groups_in_block(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        visitors, residents = visitors.sort_by("from_second"), residents.sort_by("neighbour")
+        label, *origin, now = (visitors[name].to_numpy() for name in _VISITOR)
+        neighbour, weight, *place, then = (residents[name].to_numpy() for name in ("neighbour", "weight", *AXES))
+        # Measured from one of the sites, so that the squares below lose no precision.
+        origin, place = (np.column_stack(points) - [axis[0] for axis in place] for points in (origin, place))
+        slack, squares = _CHORD**2 - (origin**2).sum(axis=1), (place**2).sum(axis=1)
+
+        found = []
+        for start in range(0, len(label), _VISITORS_PER_STEP):
+            step = slice(start, start + _VISITORS_PER_STEP)
+            since, until = now[step, None] - REACH_SECONDS, now[step, None] - min_gap
+            (recent,) = np.nonzero((then >= since[0]) & (then <= until[-1]))
+            hits = squares[recent] - (2 * origin[step]) @ place[recent].T <= slack[step, None]
+            hits &= (then[recent] >= since) & (then[recent] <= until)
+            if not hits.any():
+                continue
+            if links_only:
+                labels, firsts = np.unique(neighbour[recent], return_index=True)
+                rows, columns = np.nonzero(np.logical_or.reduceat(hits, firsts, axis=1))
+                found.append(np.stack([label[step][rows], labels[columns], np.ones_like(rows)]))
+            else:
+                groups = np.stack([label[step], neighbour[recent][hits.argmax(axis=1)], hits @ weight[recent]])
+                found.append(groups[:, hits.any(axis=1)])
+        return pa.table(list(np.hstack([np.empty((len(_GROUP), 0), np.int64), *found])), names=_GROUP)
+
+    shares = visits.groupBy(*BOX).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("n_shares"))
+    share_of_visit = F.pmod(F.xxhash64(*_VISITOR), "n_shares")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    dealt = look_up(visits, shares, BOX).select(*BOX, share_of_visit.alias("share"), *_VISITOR)
+    copied = sites.join(shares, BOX).select(*BOX, every_share.alias("share"), "neighbour", "weight", *AXES)
+    blocks = dealt.groupBy(*BOX, "share").cogroup(copied.groupBy(*BOX, "share"))
+    return blocks.applyInArrow(groups_in_block, "label long, neighbour long, weight long")

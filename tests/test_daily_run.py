@@ -8,9 +8,9 @@ import pytest
 
 from milepost.cli import PASSWORD_VARIABLE, main
 from milepost.gold.marts import CALENDAR_MART, HOURLY_MART, WEATHER_MART
-from milepost.gold.publish import ParquetTarget
 from milepost.ml.model import SeverityModel
 from milepost.plans.daily_run import RunSettings, StepError, run
+from milepost.sources.targets import ParquetFolders
 from milepost.sources.workspace import unique_name
 from tests.awkward_tables import USUAL_HEADER
 from tests.helpers import file_stamps
@@ -76,7 +76,7 @@ def test_resuming_redoes_the_steps_that_a_newer_bronze_has_outdated(spark, tmp_p
 
 
 def test_a_failed_mart_fails_the_step_after_the_others_are_written(spark, tmp_path, settings):
-    class FullDisk(ParquetTarget):
+    class FullDisk(ParquetFolders):
         def overwrite(self, table, rows):
             if table == HOURLY_MART.name:
                 raise OSError("disk full")

@@ -5,15 +5,16 @@ from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from milepost.gold import incremental, paging
 from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, MARTS, WEATHER_MART
-from milepost.gold.publish import ParquetTarget, publish_marts
+from milepost.gold.publish import publish_marts
 from milepost.gold.reconciliation import UnbalancedMartError, reconcile
 from milepost.silver.catalog import refresh_silver
 from milepost.silver.refine import ACCIDENTS, Silver
-from milepost.sources.sql_database import SqlDatabase
 from milepost.sources.tables import small_frame
+from milepost.sources.targets import CatalogDatabase, ParquetFolders, SqlDatabase, Target
 from milepost.sources.workspace import unique_name
 from tests.helpers import assert_same_rows, executed_plan, table_of
 
@@ -44,6 +45,15 @@ def database() -> SqlDatabase:
     return SqlDatabase(f"jdbc:derby:memory:{unique_name('marts')};create=true", {"user": "app", "password": "made-up"})
 
 
+@pytest.fixture(params=["jdbc", "catalog", "folders"])
+def target(request, tmp_path, database) -> Target:
+    return {
+        "jdbc": database,
+        "catalog": CatalogDatabase(unique_name("marts"), str(tmp_path)),
+        "folders": ParquetFolders(str(tmp_path)),
+    }[request.param]
+
+
 def test_the_marts_of_a_worked_example(silver):
     assert_same_rows(CITY_MART.build(silver), [("Névé ", SATURDAY, None, 4.0, 4, 15.0, None)])
     assert_same_rows(WEATHER_MART.build(silver), [(None, 4.0, 4)])
@@ -64,17 +74,29 @@ def test_marts_read_only_their_columns_and_stay_in_the_jvm(spark, sample_data, s
     assert not any("Python" in plan for plan in plans.values())
 
 
-def test_published_marts_come_back_unchanged_and_replace_the_old(spark, silver, database):
-    publish_marts(Silver(silver.accidents.union(silver.accidents), silver.weather), database)
-    outcomes = publish_marts(silver, database)
+def test_published_marts_come_back_unchanged_and_replace_the_old(spark, silver, target):
+    publish_marts(Silver(silver.accidents.union(silver.accidents), silver.weather), target)
+    outcomes = publish_marts(silver, target)
     assert [(outcome.n_rows, outcome.nb_accidents) for outcome in outcomes] == [(1, 4), (2, 4), (1, 4), (2, 4)]
     for mart in MARTS:
-        assert_same_rows(database.read(spark, mart.name), mart.build(silver))
-    assert "made-up" not in repr(database)
+        assert_same_rows(target.read(spark, mart.name), mart.build(silver))
+    assert "made-up" not in repr(target)
+
+
+def test_rows_that_a_retried_task_inserted_twice_are_not_left_in_the_database(spark, database, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, iter([["overwrite", "append"], ["overwrite"]])
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        for mode in next(modes):
+            write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database.overwrite("numbers", spark.range(5))
+    assert database.count_and_sum(spark, "numbers", "id") == (5, 10)
 
 
 def test_marts_that_fail_do_not_stop_the_others(tmp_path, silver):
-    outcomes = publish_marts(Silver(silver.accidents, silver.weather.drop("id")), ParquetTarget(str(tmp_path)))
+    outcomes = publish_marts(Silver(silver.accidents, silver.weather.drop("id")), ParquetFolders(str(tmp_path)))
     assert [outcome.status for outcome in outcomes] == ["failed", "written", "failed", "written"]
     assert "id" in outcomes[0].error
 
@@ -87,10 +109,10 @@ def test_nothing_can_be_published_if_a_silver_table_is_missing(spark, tmp_path):
 
 
 def test_a_mart_that_lost_rows_does_not_balance(silver):
-    marts = {mart.name: mart.build(silver) for mart in MARTS}
+    marts = {mart: mart.build(silver) for mart in MARTS}
     assert reconcile(silver, marts).first() == (CITY_MART.name, 4, 1, 2, 1, 4)
     with pytest.raises(UnbalancedMartError, match=HOURLY_MART.name):
-        reconcile(silver, marts | {HOURLY_MART.name: marts[HOURLY_MART.name].where("hour = 23")})
+        reconcile(silver, marts | {HOURLY_MART: marts[HOURLY_MART].where("hour = 23")})
 
 
 def test_both_kinds_of_paging_visit_every_row_once_in_order(spark):

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators.components import connected_components
-from milepost.operators.joins import look_up, rows_in, rows_not_in
+from milepost.operators.joins import look_up, rows_not_in
 from milepost.operators.moments import centred_sums
 from milepost.operators.ordering import number_rows, running_sum
-from milepost.operators.totals import id_totals, mean, pair_totals
+from milepost.operators.totals import id_totals, mean, pair_totals, spell_out
 from milepost.sources.tables import small_frame
 from tests.helpers import assert_same_rows, executed_plan
 
@@ -47,6 +47,13 @@ def test_a_hot_id_is_multiplied_not_paired(spark):
     assert_same_rows(totals.select("is_wet", "n_rows", mean("severity")), [(True, 2 * 10**12, 2.0), (False, 4 * 10**12, 2.0)])
 
 
+def test_many_copies_of_a_row_are_spelled_out_by_several_tasks(spark):
+    counts = [("once", 1), (None, 10_000), ("just over", 10_001), ("hot", 345_678)]
+    rows = spell_out(small_frame(spark, counts, "key string, n_rows long"))
+    assert_same_rows(rows.groupBy("key").count(), counts)
+    assert rows.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", "32")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -57,10 +64,9 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, set_conf):
     assert "skew=true" in executed_plan(look_up(rows, per_key, "key").agg(F.sum("value"), F.sum("count")))
 
 
-def test_key_filters_match_null_with_null(spark):
+def test_the_key_filter_matches_null_with_null(spark):
     rows = small_frame(spark, [("a", 1), (None, 2), (None, 2), ("b", 3)], "key string, n int")
     other = small_frame(spark, [(None,), (None,), ("b",)], "key string")
-    assert_same_rows(rows_in(rows, other, ["key"]), [(None, 2), (None, 2), ("b", 3)])
     assert_same_rows(rows_not_in(rows, other, ["key"]), [("a", 1)])
 
 

@@ -4,7 +4,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from milepost.functions.duckdb_sql import number_of
@@ -12,8 +15,9 @@ from milepost.functions.parsing import parse_integer
 from milepost.ml import experiments, features, queries
 from milepost.ml.duckdb_sql import LABELLED_ROWS
 from milepost.ml.evaluation import weighted_f1
-from milepost.ml.examples import FEATURES, split_side, stored_examples
+from milepost.ml.examples import FEATURES, labelled_rows, split_side, stored_examples
 from milepost.ml.model import SeverityModel, TrainingSet
+from milepost.ml.trees import Trees
 from milepost.schemas import MEASURES, PLACE_COLUMNS
 from milepost.silver.refine import Silver
 from tests.helpers import assert_same_rows, executed_plan, sql_rows
@@ -80,6 +84,30 @@ def test_the_model_is_the_same_for_any_layout_and_after_saving(spark, tmp_path,
     assert_same_rows(SeverityModel.load(spark, str(tmp_path / "model")).predict(examples), shuffled.predict(examples))
 
 
+def test_the_encoding_equals_that_of_sparks_indexer_and_scaler(spark, sample_data):
+    silver = Silver.from_folder(spark, sample_data)
+    rows, indexes = labelled_rows(silver), [f"{name}_idx" for name in PLACE_COLUMNS]
+    stages = [
+        StringIndexer(inputCols=PLACE_COLUMNS, outputCols=indexes),
+        VectorAssembler(inputCols=[*indexes, *MEASURES], outputCol="numbers"),
+        StandardScaler(inputCol="numbers", outputCol="scaled"),
+    ]
+    expected = Pipeline(stages=stages).fit(rows).transform(rows).select("id", vector_to_array(F.col("scaled")))
+    encoder = features.FeatureEncoder.fit(stored_examples(silver))
+    assert_same_rows(encoder.encode(rows).select("id", "features"), expected)
+
+
+@pytest.mark.parametrize(("num_trees", "cut_depth"), [(1, 3), (7, 6)])
+def test_a_forest_cut_to_a_depth_votes_like_one_grown_to_it(spark, sample_data, num_trees, cut_depth):
+    training = TrainingSet.of(stored_examples(Silver.from_folder(spark, sample_data)))
+    cut = Trees.of(spark, training.fit(num_trees, max_depth=6).forest).cut(num_trees, cut_depth)
+    probability = F.array_max(cut.votes("features")) / num_trees
+    assert_same_rows(
+        training.encoder.encode_known(training.examples).select("id", probability),
+        training.fit(num_trees, cut_depth).predict(training.examples).select("id", "probability"),
+    )
+
+
 def test_a_single_example_makes_a_model(examples):
     example = examples.orderBy(*examples.columns).limit(1)
     predicted = TrainingSet.of(example).fit().predict(example).first()

@@ -60,11 +60,9 @@ def test_a_journal_keeps_its_order_past_ten_entries(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.last() is None
     for no in range(12):
-        journal.append(f"entry-{no}", {"no": no, "text": "two\nlines é"})
-    assert journal.labels() == [f"entry-{no}" for no in range(12)]
-    assert journal.last() == journal.entries()[11] == {"no": 11, "text": "two\nlines é"}
-    with pytest.raises(ValueError):
-        journal.append("../elsewhere", {})
+        journal.append({"no": no, "text": "two\nlines é"})
+        assert journal.last() == {"no": no, "text": "two\nlines é"}
+    assert [entry["no"] for entry in Journal(spark, str(tmp_path / "journal")).entries()] == list(range(12))
 
 
 def test_a_move_never_replaces_a_file(spark, tmp_path):

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from milepost.sources.tables import read_table
-from milepost.spatial import duckdb_sql, queries
+from milepost.spatial import duckdb_sql, neighbours, queries
 from milepost.spatial.emerging import classify_hotspots
 from milepost.spatial.follow_ups import find_chains, find_secondary
 from tests.awkward_tables import write_tables
@@ -37,9 +37,11 @@ def crowded_data(tmp_path_factory) -> str:
     [(find_secondary, duckdb_sql.SECONDARY_ACCIDENTS), (find_chains, duckdb_sql.ACCIDENT_CHAINS)],
     ids=["secondary", "chains"],
 )
-def test_splitting_crowded_boxes_changes_no_result(spark, crowded_data, search, statement):
-    accidents = read_table(spark, crowded_data, "silver_accidents")
-    assert_matches_sql(search(accidents, leaf_size=3), crowded_data, statement)
+@pytest.mark.parametrize("block_size", [3, 200])
+def test_splitting_crowded_boxes_changes_no_result(spark, crowded_data, monkeypatch, search, statement, block_size):
+    monkeypatch.setattr(neighbours, "CROWD_SIZE", 3)
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", block_size)
+    assert_matches_sql(search(read_table(spark, crowded_data, "silver_accidents")), crowded_data, statement)
 
 
 def test_a_huge_pile_up_is_counted_without_its_pairs(spark):
