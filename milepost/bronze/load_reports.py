@@ -15,7 +15,8 @@ from milepost.sources.workspace import materialize
 
 def loaded_days(spark: SparkSession, bronze: str) -> DataFrame:
     """Each complete day, empty ones too: its file, the run that loaded it, and its rows and ids."""
-    complete = [(day.situation_date, day.file_name, day.run_no) for day in LoadLog(spark, bronze).days() if day.is_complete]
+    loads = LoadLog(spark, bronze).days()
+    complete = [(load.situation_date, load.file_name, load.run_no) for load in loads if load.is_complete]
     days = small_frame(spark, complete, "situation_date date, file_name string, loaded_in_run int")
     sizes = (
         read_bronze(spark, bronze)
@@ -54,7 +55,8 @@ def replace_days_and_report(spark: SparkSession, source: str, bronze: str) -> Da
     delivered = small_frame(spark, [(day, True) for day in days], "situation_date date, has_file boolean")
     action = F.when(F.isnull("has_file"), "kept").when(F.isnull("rows_before"), "added").otherwise("replaced")
     counts = ["rows_before", "rows_after", "ids_withdrawn"]
-    return changes.join(delivered, "situation_date", "full").select("situation_date", action.alias("action"), *counts).fillna(0, counts)
+    all_days = changes.join(delivered, "situation_date", "full")
+    return all_days.select("situation_date", action.alias("action"), *counts).fillna(0, counts)
 
 
 def column_coverage(merged: DataFrame, drops: Iterable[Drop]) -> DataFrame:

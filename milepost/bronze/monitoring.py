@@ -53,18 +53,19 @@ def delivery_report(bronze_rows: DataFrame) -> DataFrame:
 
 def column_profile(bronze_rows: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """Nulls, exact variety, greatest length and commonest value of each text column, in one scan."""
-    value_counts = bronze_rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    values = bronze_rows.select(F.posexplode(F.array(*columns)).alias("index", "value"))
+    value_counts = values.groupBy("index", "value").count()
     commonest_first = F.struct((-F.col("count")).alias("negated_count"), "value")
-    profiles = value_counts.groupBy("column_name").agg(
+    profiles = value_counts.groupBy("index").agg(
         F.sum(F.when(F.isnull("value"), F.col("count"))).alias("n_null"),
         F.count("value").alias("n_distinct"),
         F.max(F.length("value")).alias("max_length"),
         F.min(F.when(F.isnotnull("value"), commonest_first)).alias("top"),
     )
     return (
-        small_frame(bronze_rows.sparkSession, zip(columns), "column_name string")
-        .join(profiles, "column_name", "left")
+        small_frame(bronze_rows.sparkSession, enumerate(columns), "index int, column_name string")
+        .join(profiles, "index", "left")
         .withColumns({"top_value": F.col("top.value"), "top_count": -F.col("top.negated_count")})
-        .drop("top")
+        .drop("index", "top")
         .fillna(0, ["n_null", "n_distinct", "top_count"])
     )

@@ -1,4 +1,4 @@
-"""The command line: run the layers, read a page of a mart, or run one query on a data folder."""
+"""The command line: run the layers, read a page of a mart, score reports, or run one query."""
 
 import argparse
 import inspect
@@ -6,15 +6,20 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.bronze import queries as bronze_queries
+from milepost.bronze.ingest import read_bronze
 from milepost.gold import paging
 from milepost.gold import queries as gold_queries
 from milepost.gold.marts import MARTS
 from milepost.ml import queries as ml_queries
-from milepost.plans import daily_run
+from milepost.ml.model import SeverityModel
+from milepost.ml.scoring import score_reports
+from milepost.plans import daily_run, incremental_run
+from milepost.plans.settings import RunSettings, lake_bronze, lake_marts
 from milepost.reports import queries as report_queries
 from milepost.silver import queries as silver_queries
 from milepost.sources.targets import SqlDatabase
@@ -50,27 +55,35 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="milepost", description="Road-accident analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="take the CSV drops through Bronze, Silver, the marts and training")
-    run.set_defaults(command=_run)
-    run.add_argument("--source", required=True, help="folder of the dd-MM-yyyy.csv files")
-    run.add_argument("--lake", required=True, help="folder for the layers, the models and the record of steps")
+    def command(name: str, function: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        options.set_defaults(command=function)
+        return options
+
+    run, catch_up = command("run", _run), command("catch-up", _catch_up)
+    for options in (run, catch_up):
+        options.add_argument("--source", required=True, help="folder of the dd-MM-yyyy.csv files")
+        options.add_argument("--lake", required=True, help="folder for the layers, the models and the record of steps")
+        options.add_argument("--jdbc-url", help="publish the marts to this database instead of the lake")
     run.add_argument("--steps", nargs="+", choices=daily_run.STEP_NAMES, default=daily_run.STEP_NAMES)
     run.add_argument("--resume", action="store_true", help="skip the steps that an earlier run finished")
-    run.add_argument("--silver-database", default="silver")
+    run.add_argument("--silver-database", default="silver", help="catalog database of the Silver tables")
     run.add_argument("--cumulative-bronze", action="store_true", help="let the newest day's folder hold all days")
-    run.add_argument("--jdbc-url", help="publish the marts to this database instead of the lake")
+    run.add_argument("--replace-days", action="store_true", help="let files replace days that are loaded already")
+    run.add_argument("--id-buckets", type=int, metavar="N", help="bucket Silver by id, to join it without a shuffle")
 
-    page = commands.add_parser("page", help="print one page of a stored mart as JSON")
-    page.set_defaults(command=_page)
+    page = command("page", _page)
     page.add_argument("route", choices=[mart.route for mart in MARTS])
-    page.add_argument("--offset", type=int, default=paging.DEFAULT_OFFSET)
     page.add_argument("--limit", type=int, default=paging.DEFAULT_LIMIT)
+    start = page.add_mutually_exclusive_group()
+    start.add_argument("--offset", type=int, default=paging.DEFAULT_OFFSET)
+    start.add_argument("--after", type=json.loads, metavar="KEY", help="the last key seen, as a JSON list")
     place = page.add_mutually_exclusive_group(required=True)
     place.add_argument("--lake", help="read the marts of this lake folder")
     place.add_argument("--jdbc-url", help="read the marts of this database")
 
-    for command in (run, page):
-        command.add_argument(
+    for options in (run, catch_up, page):
+        options.add_argument(
             "--jdbc-option",
             action="append",
             default=[],
@@ -78,19 +91,26 @@ def _parser() -> argparse.ArgumentParser:
             help=f"a JDBC option such as user=NAME; the password is taken from ${PASSWORD_VARIABLE}",
         )
 
-    query = commands.add_parser("query", help="run one query on the Parquet tables of a data folder")
-    query.set_defaults(command=_query)
+    score = command("score", _score)
+    score.add_argument("--lake", required=True, help="lake folder whose Bronze is scored")
+    score.add_argument("--model", required=True, help="folder of a saved model, as printed by the run command")
+    score.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="first delivery day to score")
+    score.add_argument("--output", required=True, help="new Parquet folder for the predictions")
+
+    query = command("query", _query)
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder that holds the tables as NAME.parquet")
     query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
 
-    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    command("list", _list)
     return parser
 
 
 def _session(lasting_catalog: bool = False) -> SparkSession:
     builder = SparkSession.builder.appName("milepost")
-    return SparkSession.getActiveSession() or (builder.enableHiveSupport() if lasting_catalog else builder).getOrCreate()
+    if lasting_catalog:
+        builder = builder.enableHiveSupport()
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def _database(arguments: argparse.Namespace) -> SqlDatabase | None:
@@ -103,21 +123,48 @@ def _database(arguments: argparse.Namespace) -> SqlDatabase | None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    settings = daily_run.RunSettings(
-        arguments.source, arguments.lake, arguments.silver_database, _database(arguments), arguments.cumulative_bronze
+    """Take the CSV drops through Bronze, Silver, the marts and training."""
+    settings = RunSettings(
+        arguments.source,
+        arguments.lake,
+        silver_database=arguments.silver_database,
+        marts=_database(arguments),
+        cumulative_bronze=arguments.cumulative_bronze,
+        replace_days=arguments.replace_days,
+        id_buckets=arguments.id_buckets,
     )
     reports = daily_run.run(_session(lasting_catalog=True), settings, arguments.steps, arguments.resume)
     print(daily_run.describe(reports))
 
 
+def _catch_up(arguments: argparse.Namespace) -> None:
+    """Add only the new drops to Bronze, Silver and the marts."""
+    settings = RunSettings(arguments.source, arguments.lake, marts=_database(arguments))
+    daily_run.require_all_written(incremental_run.catch_up(_session(), settings))
+
+
 def _page(arguments: argparse.Namespace) -> None:
+    """Print one page of a stored mart as JSON."""
     mart = next(mart for mart in MARTS if mart.route == arguments.route)
-    stored = (_database(arguments) or daily_run.lake_marts(arguments.lake)).read(_session(), mart.name)
-    page = paging.page_at_offset(stored, mart.keys, arguments.offset, arguments.limit)
+    stored = (_database(arguments) or lake_marts(arguments.lake)).read(_session(), mart.name)
+    if arguments.after is None:
+        page = paging.page_at_offset(stored, mart.keys, arguments.offset, arguments.limit)
+    else:
+        page = paging.page_after_key(stored, mart.keys, arguments.after, arguments.limit)
     print(json.dumps([row.asDict() for row in page.orderBy("row_no").collect()], default=str, ensure_ascii=False))
 
 
+def _score(arguments: argparse.Namespace) -> None:
+    """Predict the severity of Bronze's reports with a saved model."""
+    spark = _session()
+    reports = read_bronze(spark, lake_bronze(arguments.lake))
+    if arguments.since:
+        reports = reports.where(reports["situation_date"] >= arguments.since)
+    score_reports(SeverityModel.load(spark, arguments.model), reports).write.parquet(arguments.output)
+
+
 def _query(arguments: argparse.Namespace) -> None:
+    """Run one query on the Parquet tables of a data folder."""
     result = available_queries()[arguments.name](_session(), arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -126,5 +173,6 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_arguments: argparse.Namespace) -> None:
+    """List the queries."""
     for name, function in available_queries().items():
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")

@@ -49,9 +49,14 @@ def clean_name(raw_name: Column) -> Column:
     return F.translate(spelled, _BECOME_UNDERSCORE + _REMOVED, "_" * len(_BECOME_UNDERSCORE))
 
 
+def clean_names(header_line: Column) -> Column:
+    """The cleaned names of a header's columns, in their order."""
+    return F.transform(header_fields(header_line), clean_name)
+
+
 def stored_names(header_line: Column) -> Column:
     """The names under which Bronze stores a header's columns: cleaned and in lower case."""
-    return F.transform(header_fields(header_line), lambda field: F.lower(clean_name(field)))
+    return F.transform(clean_names(header_line), F.lower)
 
 
 def field_count(line: Column) -> Column:

@@ -36,6 +36,13 @@ MART_TEMPORAL_ANALYSIS = _calendar_mart("silver_accidents")
 
 MART_TEMPORAL_INCREMENTAL_REFRESH = _calendar_mart(f"(FROM silver_accidents UNION ALL {SILVER_ACCIDENTS_BUILD})")
 
+MART_TEMPORAL_RESTATEMENTS = f"""
+SELECT event_date, old.nb_accidents AS nb_before, new.nb_accidents AS nb_after,
+    old.avg_severity AS avg_severity_before, new.avg_severity AS avg_severity_after
+FROM ({MART_TEMPORAL_ANALYSIS}) old JOIN ({MART_TEMPORAL_INCREMENTAL_REFRESH}) new USING (event_date)
+WHERE new.nb_accidents > old.nb_accidents
+"""
+
 
 def _numbered(mart: str, *keys: str) -> str:
     order = ", ".join(f"{key} NULLS LAST" for key in keys)
@@ -44,7 +51,9 @@ def _numbered(mart: str, *keys: str) -> str:
 
 _CITY_KEYS = ("city", "event_date", "weather_condition")
 
-MART_PAGE_OFFSET = f"SELECT * FROM {_numbered(MART_SEVERITY_BY_CITY_DAY_WEATHER, *_CITY_KEYS)} WHERE row_no BETWEEN 501 AND 600"
+MART_PAGE_OFFSET = f"""
+SELECT * FROM {_numbered(MART_SEVERITY_BY_CITY_DAY_WEATHER, *_CITY_KEYS)} WHERE row_no BETWEEN 501 AND 600
+"""
 
 # The last key is sorted into the mart as a marker row, behind a mart row that equals it.
 _WITH_MARKER = f"""
@@ -123,7 +132,7 @@ MART_RECONCILIATION = " UNION ALL ".join(
     ]
 )
 
-_MART_SIZES = " UNION ALL ".join(
+MART_SIZES = " UNION ALL ".join(
     f"SELECT '{name}' AS mart, count(*) AS n, CAST(coalesce(sum(nb_accidents), 0) AS BIGINT) AS total FROM ({mart})"
     for name, mart in {
         "mart_severity_by_city_day_weather": MART_SEVERITY_BY_CITY_DAY_WEATHER,
@@ -136,5 +145,5 @@ _MART_SIZES = " UNION ALL ".join(
 GOLD_MARTS_PUBLISH = f"""
 SELECT run_no, mart, if(run_no = 1 AND mart = 'mart_accidents_by_hour_and_state', 'failed', 'written') AS status,
     if(status = 'written', n, NULL) AS n_rows, if(status = 'written', total, NULL) AS nb_accidents
-FROM (SELECT unnest([1, 2]) AS run_no, * FROM ({_MART_SIZES}))
+FROM (SELECT unnest([1, 2]) AS run_no, * FROM ({MART_SIZES}))
 """

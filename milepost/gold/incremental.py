@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.gold.marts import CALENDAR_MART, calendar_mart_of, day_totals
-from milepost.operators.totals import add_up
+from milepost.operators.totals import add_up, mean
 from milepost.silver.refine import ACCIDENTS
 from milepost.sources.keyed_table import KeyedTable
 
@@ -36,6 +36,23 @@ def add_months_to_calendar_mart(table: KeyedTable, bronze_rows: DataFrame) -> No
         add_to_calendar_mart(table, bronze_rows.where(delivered.between(first_day, last_day)), f"{first_day:%Y-%m}")
 
 
+def restated_days(accidents: DataFrame, bronze_rows: DataFrame) -> DataFrame:
+    """The days that the calendar mart already reports and that these Bronze rows change, before and after."""
+    reported = day_totals(accidents).select("event_date", "n_rows", "severity_sum", "severity_count")
+    late = day_totals(ACCIDENTS.refine(bronze_rows)).select("event_date", F.struct(*reported.columns).alias("late"))
+
+    def after(total: str) -> Column:
+        return F.col(total) + F.col("late")[total]
+
+    return reported.join(late, "event_date").select(
+        "event_date",
+        F.col("n_rows").alias("nb_before"),
+        after("n_rows").alias("nb_after"),
+        mean("severity").alias("avg_severity_before"),
+        F.try_divide(after("severity_sum"), after("severity_count")).alias("avg_severity_after"),
+    )
+
+
 def read_calendar_mart(table: KeyedTable) -> DataFrame:
     """The mart as it stands."""
     return calendar_mart_of(table.read())

@@ -4,7 +4,7 @@ Each mart is a view of additive totals (see :mod:`milepost.operators.totals`), s
 incremental and streaming jobs share one definition.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,32 +13,33 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import clearance_seconds, is_weekend, weekday_name
 from milepost.functions.parsing import parse_date, parse_time
-from milepost.operators.totals import add_up, id_totals, join_totals, mean, pair_totals, totals
+from milepost.operators.totals import Side, add_up, mean, pair_totals, totals
+from milepost.silver.city_names import with_canonical_names
 from milepost.silver.refine import Silver
 from milepost.sources.workspace import materialize
 
 CITY_KEYS = ("city", "event_date", "weather_condition")
 
 
-def city_accident_side(accidents: DataFrame) -> DataFrame:
-    """What the city mart needs of the accidents, per id."""
-    return id_totals(accidents.withColumn("event_date", parse_date("start_time")), ["city", "event_date"], ["severity"])
+def city_accident_side(accidents: DataFrame) -> Side:
+    """What the city mart needs of the accidents."""
+    return Side(accidents.withColumn("event_date", parse_date("start_time")), ["city", "event_date"], ["severity"])
 
 
-def city_weather_side(weather: DataFrame) -> DataFrame:
-    """What the city mart needs of the weather, per id."""
-    return id_totals(weather, ["weather_condition"], ["temperature_f_", "humidity_pct_"])
+def city_weather_side(weather: DataFrame) -> Side:
+    """What the city mart needs of the weather."""
+    return Side(weather, ["weather_condition"], ["temperature_f_", "humidity_pct_"])
 
 
 def city_totals(silver: Silver) -> DataFrame:
     """Totals of the accident-weather pairs per city, day and condition."""
-    return pair_totals(city_accident_side(silver.accidents), city_weather_side(silver.weather), CITY_KEYS)
+    return pair_totals(city_accident_side(silver.accidents), city_weather_side(silver.weather))
 
 
-def city_mart_of(pair_sums: DataFrame) -> DataFrame:
+def city_mart_of(pair_sums: DataFrame, keys: Sequence[str] = CITY_KEYS) -> DataFrame:
     """The city mart from its totals; groups without any severity are left out."""
     return pair_sums.where("severity_count > 0").select(
-        *CITY_KEYS,
+        *keys,
         mean("severity").alias("avg_severity"),
         F.col("n_rows").alias("nb_accidents"),
         mean("temperature_f_").alias("avg_temp"),
@@ -51,6 +52,17 @@ def severity_by_city_day_weather(silver: Silver) -> DataFrame:
     return city_mart_of(city_totals(silver))
 
 
+def severity_by_place_day_weather(silver: Silver, name_mapping: DataFrame) -> DataFrame:
+    """The city mart per real place: a city's spellings fall together, and namesakes in other states do not.
+
+    The names of :mod:`milepost.silver.city_names` are put on the totals rather than on the rows.
+    """
+    accidents, keys = city_accident_side(silver.accidents), ("state", *CITY_KEYS)
+    by_state_too = Side(accidents.rows, ("state", *accidents.keys), accidents.values)
+    as_written = pair_totals(by_state_too, city_weather_side(silver.weather))
+    return city_mart_of(add_up(with_canonical_names(as_written, name_mapping), keys), keys)
+
+
 def accidents_by_hour_and_state(accidents: DataFrame) -> DataFrame:
     """Accidents per state and local hour of their start. Works on streams too."""
     hour = F.hour(parse_time("start_time")).alias("hour")
@@ -67,8 +79,8 @@ def weather_mart_of(pair_sums: DataFrame) -> DataFrame:
 
 def weather_impact_on_severity(silver: Silver) -> DataFrame:
     """Mean severity and count per weather condition."""
-    accidents = id_totals(silver.accidents, values=["severity"])
-    return weather_mart_of(join_totals(accidents, id_totals(silver.weather, ["weather_condition"])))
+    accidents, weather = Side(silver.accidents, values=["severity"]), Side(silver.weather, ["weather_condition"])
+    return weather_mart_of(pair_totals(accidents, weather))
 
 
 def day_totals(accidents: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from milepost.gold.marts import MARTS, Mart, MartBuilder
 from milepost.silver.refine import Silver
 from milepost.sources.targets import Target
@@ -26,17 +28,24 @@ class Publication(NamedTuple):
 
 def publish_marts(
     silver: Silver, target: Target, before_write: Callable[[Mart], None] | None = None
+) -> list[Publication]:
+    """Build the four marts from Silver and :func:`publish` them."""
+    return publish(MartBuilder(silver).build, target, before_write)
+
+
+def publish(
+    rows_of: Callable[[Mart], DataFrame], target: Target, before_write: Callable[[Mart], None] | None = None
 ) -> list[Publication]:
     """Overwrite the four marts in the target. One that fails is recorded and the others go on.
 
     ``before_write`` hears of each mart first, and can hold it back by raising an error.
     """
-    builder, outcomes = MartBuilder(silver), []
+    outcomes = []
     for mart in MARTS:
         try:
             if before_write:
                 before_write(mart)
-            rows = builder.build(mart)
+            rows = rows_of(mart)
             target.overwrite(mart.name, rows)
             n_rows, nb_accidents = target.count_and_sum(rows.sparkSession, mart.name, "nb_accidents")
         except Exception as error:

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.gold import incremental, paging, serving
-from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, WEATHER_MART, Mart
+from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, WEATHER_MART, Mart, severity_by_place_day_weather
 from milepost.gold.publish import publish_marts
 from milepost.gold.reconciliation import reconcile
 from milepost.silver.catalog import register_silver
+from milepost.silver.city_names import reconcile_city_names
 from milepost.silver.refine import Silver
 from milepost.sources.tables import read_table, small_frame
 from milepost.sources.targets import CatalogDatabase, ParquetFolders, SqlDatabase, Target
@@ -36,6 +37,12 @@ def mart_temporal_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return CALENDAR_MART.build(Silver.from_folder(spark, data_dir))
 
 
+def mart_severity_by_place_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city mart per state and reconciled city name, so that neither typos split nor namesakes merge groups."""
+    silver = Silver.from_folder(spark, data_dir)
+    return severity_by_place_day_weather(silver, reconcile_city_names(silver.accidents))
+
+
 def mart_page_offset(spark: SparkSession, data_dir: str, offset: int = 500, limit: int = 100) -> DataFrame:
     """One page of the city mart by position; by default the sixth page of a hundred rows."""
     return paging.page_at_offset(mart_severity_by_city_day_weather(spark, data_dir), CITY_MART.keys, offset, limit)
@@ -71,6 +78,12 @@ def mart_temporal_incremental_refresh(spark: SparkSession, data_dir: str) -> Dat
     return incremental.read_calendar_mart(table)
 
 
+def mart_temporal_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published days whose figures Bronze's late reports will change, so that readers can be told."""
+    accidents, bronze_rows = (read_table(spark, data_dir, name) for name in ("silver_accidents", "bronze_accidents"))
+    return incremental.restated_days(accidents, bronze_rows)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each mart's total differs from the number of accident rows; fails if it cannot be explained."""
     return reconcile(Silver.from_folder(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import finite_or_null
 from milepost.functions.parsing import parse_time
+from milepost.operators.placement import where_computed
 from milepost.schemas import SEVERITY_LEVELS
 
 # Longer durations are reports that nobody closed, not blocked roads.
@@ -32,8 +33,8 @@ def timed_accidents(accidents: DataFrame) -> DataFrame:
     """The rows with a plausible ``duration_min``, with ``started_at`` and what the model reads."""
     times = accidents.withColumns({"started_at": parse_time("start_time"), "ended_at": parse_time("end_time")})
     minutes = (F.col("ended_at") - F.col("started_at")).cast("long") / 60
-    plausible = F.when((minutes > 0) & (minutes <= MAX_MINUTES), F.array(minutes))
-    return times.select("id", "severity", "distance_mi_", "state", "started_at", F.explode(plausible).alias("duration_min"))
+    timed = times.select("id", "severity", "distance_mi_", "state", "started_at", minutes.alias("duration_min"))
+    return where_computed(timed, (F.col("duration_min") > 0) & (F.col("duration_min") <= MAX_MINUTES))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -33,11 +33,11 @@ def stability_index(weather: DataFrame, bronze_rows: DataFrame) -> DataFrame:
     )
 
 
-def _band_counts(readings: DataFrame, keys: list[str], name: str) -> DataFrame:
-    banded = readings.withColumns({measure: band_start(F.col(measure), width) for measure, width in BAND_WIDTHS.items()})
+def _band_counts(readings: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+    banded = readings.withColumns({name: band_start(F.col(name), width) for name, width in BAND_WIDTHS.items()})
     return (
         banded.unpivot(keys, list(MEASURES), "measure", "band")
         .where(F.isnotnull("band"))
         .groupBy("measure", "band", *keys)
-        .agg(F.count("*").alias(name))
+        .agg(F.count("*").alias(count_name))
     )

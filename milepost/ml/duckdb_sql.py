@@ -67,7 +67,9 @@ SELECT *, sum(class_f1 * support) OVER () / sum(support) OVER () AS weighted_f1
 
 def _drift(name: str, width: int) -> str:
     return f"""(
-    WITH old AS (SELECT floor({name} / {width}) AS band, count(*) AS n FROM silver_weather WHERE isfinite({name}) GROUP BY 1),
+    WITH old AS (
+        SELECT floor({name} / {width}) AS band, count(*) AS n FROM silver_weather WHERE isfinite({name}) GROUP BY 1
+    ),
     new AS (
         SELECT CAST(date_trunc('month', situation_date) AS DATE) AS month_start,
             floor({number_of(name)} / {width}) AS band, count(*) AS n

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import is_finite
 from milepost.functions.predicates import all_of, all_present
-from milepost.operators.totals import id_totals, join_totals
+from milepost.operators.totals import Side, join_totals, pair_totals
 from milepost.schemas import MEASURES, PLACE_COLUMNS
 from milepost.silver.refine import Silver
 from milepost.sources.workspace import materialize
@@ -46,15 +46,23 @@ def labelled_rows(silver: Silver) -> DataFrame:
     return accidents.join(weather.select("id", *MEASURES), "id").select("id", "severity", *FEATURES)
 
 
-def count_labelled(silver: Silver, accident_keys: Sequence[str] = (), weather_keys: Sequence[str] = ()) -> DataFrame:
+def count_labelled(silver: Silver, accident_keys: Sequence[str], weather_keys: Sequence[str] = ()) -> DataFrame:
+    """The number of labelled rows (``n_rows``) per value of the keys."""
+    accidents, weather = _usable(silver)
+    return pair_totals(Side(accidents, accident_keys), Side(weather, weather_keys))
+
+
+def count_labelled_per_id(
+    silver: Silver, accident_keys: Sequence[str] = (), weather_keys: Sequence[str] = ()
+) -> DataFrame:
     """The number of labelled rows (``n_rows``) per id and value of the keys, without building the rows."""
     accidents, weather = _usable(silver)
-    return join_totals(id_totals(accidents, accident_keys), id_totals(weather, weather_keys))
+    return join_totals(Side(accidents, accident_keys).id_totals(), Side(weather, weather_keys).id_totals())
 
 
 def stored_examples(silver: Silver) -> DataFrame:
     """The examples with ``id`` and ``event_date``, stored once for the many passes of a training run."""
-    return materialize(count_labelled(silver, ["event_date", "severity", *PLACE_COLUMNS], MEASURES))
+    return materialize(count_labelled_per_id(silver, ["event_date", "severity", *PLACE_COLUMNS], MEASURES))
 
 
 def split_side(seed: int = SEED, train_share: float = TRAIN_SHARE) -> Column:

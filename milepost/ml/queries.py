@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from milepost.ml import evaluation, experiments, training
 from milepost.ml.clearance import ClearanceModel, timed_accidents
 from milepost.ml.drift import stability_index
-from milepost.ml.examples import count_labelled, labelled_rows, split_by_date, split_side, stored_examples
+from milepost.ml.examples import (
+    count_labelled,
+    count_labelled_per_id,
+    labelled_rows,
+    split_by_date,
+    split_side,
+    stored_examples,
+)
 from milepost.ml.explanations import explain
 from milepost.ml.features import FeatureEncoder, index_categories
 from milepost.ml.forecast import holdout_forecast
 from milepost.ml.model import SeverityModel, TrainingSet
 from milepost.ml.regimes import WeatherRegimes, complete_readings
 from milepost.ml.scoring import score_reports
-from milepost.operators.totals import add_up, spell_out
+from milepost.operators.totals import spell_out
 from milepost.schemas import PLACE_COLUMNS, SEVERITY_LEVELS
 from milepost.silver.refine import Silver
 from milepost.sources.tables import read_table, store
@@ -50,14 +57,13 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str, first_test_day: d
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the 80/20 split on which each labelled accident falls."""
-    return count_labelled(Silver.from_folder(spark, data_dir)).withColumn("split", split_side())
+    return count_labelled_per_id(Silver.from_folder(spark, data_dir)).withColumn("split", split_side())
 
 
 def severity_baseline_f1(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Scores of predicting each condition's usual severity: the mark that a model has to beat."""
     counts = count_labelled(Silver.from_folder(spark, data_dir), ["event_date", "severity"], ["weather_condition"])
-    counts = materialize(add_up(counts, ["event_date", "severity", "weather_condition"]))
-    train, test = split_by_date(counts, first_test_day)
+    train, test = split_by_date(materialize(counts), first_test_day)
     return evaluation.class_scores(evaluation.predict_usual_severity(train, test, "weather_condition"))
 
 
@@ -84,6 +90,12 @@ def severity_model_confusion(spark: SparkSession, data_dir: str, first_test_day:
     return evaluation.confusion_matrix(model.predict(test), model.severities)
 
 
+def severity_model_calibration(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
+    """Whether the classifier's probabilities hold on later accidents, before anyone sets a threshold on them."""
+    train, test = split_by_date(_examples(spark, data_dir), first_test_day)
+    return evaluation.calibration(TrainingSet.of(train).fit().predict(test))
+
+
 def severity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features, ranked by how much the classifier relies on them."""
     return experiments.feature_importance(_examples(spark, data_dir))
@@ -101,7 +113,9 @@ def severity_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.backtest(_examples(spark, data_dir))
 
 
-def severity_model_class_weighted(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
+def severity_model_class_weighted(
+    spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
+) -> DataFrame:
     """What class weights do for the recall of rare, severe accidents."""
     graded = _examples(spark, data_dir).where(F.col("severity").isin(*SEVERITY_LEVELS))
     return experiments.compare_class_weights(*split_by_date(graded, first_test_day))
@@ -115,7 +129,8 @@ def severity_prediction_explanations(spark: SparkSession, data_dir: str) -> Data
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each delivery month's weather has moved from the stored weather, to decide on retraining."""
-    return stability_index(read_table(spark, data_dir, "silver_weather"), read_table(spark, data_dir, "bronze_accidents"))
+    weather, bronze_rows = (read_table(spark, data_dir, name) for name in ("silver_weather", "bronze_accidents"))
+    return stability_index(weather, bronze_rows)
 
 
 def clearance_time_model(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import is_finite
+from milepost.functions.numbers import index_of_greatest, is_finite
 from milepost.functions.predicates import all_of
 from milepost.ml.examples import SEED
 from milepost.ml.layout import fixed_layout, stable
@@ -51,21 +51,28 @@ class WeatherRegimes:
         return cls(means, deviations, tuple(sorted(map(tuple, centres))))
 
     def _standardised(self) -> Column:
-        scaling = zip(MEASURES, self.means, self.deviations)
-        return F.array(*((F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling))
+        scores = (
+            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, mean, deviation in zip(MEASURES, self.means, self.deviations)
+        )
+        return F.array(*scores)
 
     def assign(self, readings: DataFrame) -> DataFrame:
         """Add ``regime``, the number of the nearest centre."""
-        squared = (" + ".join(f"pow(_z[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)) for centre in self.centres)
+
+        def closeness(centre: tuple[float, ...]) -> Column:
+            return -F.expr(" + ".join(f"pow(_scores[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)))
+
         return (
-            readings.withColumn("_z", self._standardised())
-            .withColumn("_distances", F.array(*map(F.expr, squared)).cast("array<double>"))
-            .selectExpr(*readings.columns, "int(array_position(_distances, array_min(_distances)) - 1) AS regime")
+            readings.withColumn("_scores", self._standardised())
+            .withColumn("_closeness", F.array(*map(closeness, self.centres)).cast("array<double>"))
+            .select(*readings.columns, index_of_greatest("_closeness").alias("regime"))
         )
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """One row per regime with its centre in the measures' own units."""
-        rows = [(regime, *(np.array(centre) * self.deviations + self.means)) for regime, centre in enumerate(self.centres)]
+        in_own_units = (np.array(centre) * self.deviations + self.means for centre in self.centres)
+        rows = [(regime, *centre) for regime, centre in enumerate(in_own_units)]
         return small_frame(spark, rows, "regime int, " + ", ".join(f"{name} double" for name in MEASURES))
 
 

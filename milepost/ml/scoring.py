@@ -10,4 +10,5 @@ from milepost.silver.refine import typed_measures
 def score_reports(model: SeverityModel, bronze_rows: DataFrame) -> DataFrame:
     """Each Bronze row with its predicted severity or the reason why it has none. Works on streams too."""
     reports = bronze_rows.withColumns(typed_measures()).select("id", "situation_date", "severity", *FEATURES)
-    return model.predict(reports).select("id", "situation_date", "city", "severity", "status", "prediction", "probability")
+    scored = model.predict(reports)
+    return scored.select("id", "situation_date", "city", "severity", "status", "prediction", "probability")

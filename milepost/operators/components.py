@@ -48,19 +48,23 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     The star's centre is its node with the least hash, so that it contracts in a single pass.
     """
 
+    def least_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+        """For nodes numbered from 0, the least node that each is connected to; ``ends`` has a column per edge."""
+        least = np.arange(n_nodes)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+            while (least != least[least]).any():
+                least = least[least]
+            ends = least[ends]
+        return least
+
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while portion := list(islice(batches, _BATCHES_AT_ONCE)):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(portion).columns)
             nodes, firsts, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
             by_hash = np.argsort(np.concatenate([hash_a, hash_b])[firsts])
             nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-            centre = np.arange(len(nodes))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
-                while (centre != centre[centre]).any():
-                    centre = centre[centre]
-                ends = centre[ends]
-            yield pa.record_batch([nodes[centre], nodes], names=["a", "b"])
+            yield pa.record_batch([nodes[least_connected(ends, len(nodes))], nodes], names=["a", "b"])
 
     distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     # Nodes with close numbers tend to be linked, so ranges keep most of a component in one task.

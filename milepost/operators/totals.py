@@ -1,16 +1,19 @@
 """Additive totals, from which counts and means follow without going back to the rows.
 
 A frame of totals has its keys, ``n_rows``, and ``<value>_sum`` and ``<value>_count`` for each
-value. Totals can be added up across batches and multiplied across a join. The latter is how the
-many-to-many join of accidents and weather is aggregated: an id with a million rows on each side
-costs one multiplication instead of a trillion pairs.
+value. Totals can be added up across batches and multiplied across a join. The latter keeps the
+many-to-many join of accidents and weather in bounds: an id with a million rows on each side costs
+one multiplication instead of a trillion pairs.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import has_hot_key
+
 # A row that stands for more copies than this is spelled out by several tasks.
 _COPIES_AT_ONCE = 10_000
 
@@ -24,18 +27,42 @@ def totals(rows: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) ->
     return rows.groupBy(*keys).agg(*aggregates)
 
 
-def id_totals(rows: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ()) -> DataFrame:
-    """Totals per accident id and further keys: one side of :func:`join_totals`."""
-    return totals(rows.where(F.isnotnull("id")), ["id", *keys], values)
-
-
 def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine rows of totals into one row per key."""
     return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_rows", *_value_totals(parts))))
 
 
+class Side(NamedTuple):
+    """One side of a join on ``id``: its rows, the columns to group by, and the columns to total."""
+
+    rows: DataFrame
+    keys: Sequence[str] = ()
+    values: Sequence[str] = ()
+
+    def needed_columns(self) -> DataFrame:
+        """The rows that have an id, cut down to id, keys and values."""
+        return self.rows.where(F.isnotnull("id")).select("id", *self.keys, *self.values)
+
+    def id_totals(self) -> DataFrame:
+        """Totals per id and keys, as :func:`join_totals` takes them."""
+        return totals(self.needed_columns(), ["id", *self.keys], self.values)
+
+
+def pair_totals(left: Side, right: Side) -> DataFrame:
+    """Totals of all pairs of rows with equal id, per keys of both sides.
+
+    Where ids repeat only a little, the rows are simply joined, which shuffles each side once. If an
+    id is hot, each side is totalled first and the totals are multiplied. Both ways are exact.
+    """
+    keys = [*left.keys, *right.keys]
+    if has_hot_key([left.rows, right.rows], "id"):
+        return add_up(join_totals(left.id_totals(), right.id_totals()), keys)
+    pairs = left.needed_columns().join(right.needed_columns(), "id")
+    return totals(pairs, keys, [*left.values, *right.values])
+
+
 def join_totals(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Totals of the inner join on ``id`` per all keys of both sides, computed from the sides' totals."""
+    """Totals of the inner join on ``id``, per id and keys of both sides, computed from the sides' totals."""
     products = {
         "n_rows": F.col("n_left") * F.col("n_right"),
         **{name: F.col(name) * F.col("n_right") for name in _value_totals(left)},
@@ -45,11 +72,6 @@ def join_totals(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.withColumns(products).drop("n_left", "n_right")
 
 
-def pair_totals(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`join_totals`, added up per key."""
-    return add_up(join_totals(left, right), keys)
-
-
 def spell_out(counted: DataFrame) -> DataFrame:
     """Each row ``n_rows`` times, without that column."""
     n_rows = F.col("n_rows")

@@ -1 +1 @@
-"""The end-to-end run over all layers."""
+"""The end-to-end runs over all layers: rebuilding them, or adding only what is new."""

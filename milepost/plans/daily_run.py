@@ -2,56 +2,24 @@
 
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.bronze.cumulative import ingest_cumulative, read_cumulative
 from milepost.bronze.ingest import ingest, read_bronze
-from milepost.gold.publish import FAILED, WRITTEN, publish_marts
+from milepost.gold.publish import FAILED, WRITTEN, Publication, publish_marts
 from milepost.ml.training import train_and_evaluate
+from milepost.plans.settings import RunSettings
 from milepost.silver.catalog import refresh_silver
 from milepost.silver.refine import SILVER_TABLES, Silver
 from milepost.sources.journal import Journal
-from milepost.sources.targets import ParquetFolders, Target
 from milepost.sources.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RunSettings:
-    """Where a run reads and writes.
-
-    The ``lake`` folder holds Bronze, Silver's files, the saved models and the record of finished
-    steps, and the marts too unless ``marts`` names another target. ``cumulative_bronze`` chooses the
-    layout of :mod:`milepost.bronze.cumulative`, in which Silver gets every older day twice.
-    """
-
-    source: str
-    lake: str
-    silver_database: str = "silver"
-    marts: Target | None = None
-    cumulative_bronze: bool = False
-
-    @property
-    def bronze(self) -> str:
-        """The Bronze folder."""
-        return f"{self.lake}/{'bronze_cumulative' if self.cumulative_bronze else 'bronze'}"
-
-    @property
-    def mart_target(self) -> Target:
-        """Where the marts go."""
-        return self.marts or lake_marts(self.lake)
-
-
-def lake_marts(lake: str) -> Target:
-    """The marts that a lake folder holds."""
-    return ParquetFolders(f"{lake}/gold")
-
-
 class Output(NamedTuple):
     """One thing that a step has written. ``path`` is set for the saved model."""
 
@@ -76,8 +44,10 @@ class StepError(RuntimeError):
 
 
 def _bronze(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
-    load = ingest_cumulative if settings.cumulative_bronze else ingest
-    load(spark, settings.source, settings.bronze)
+    if settings.cumulative_bronze:
+        ingest_cumulative(spark, settings.source, settings.bronze)
+    else:
+        ingest(spark, settings.source, settings.bronze, replace=settings.replace_days)
     yield Output("bronze", _bronze_rows(spark, settings).count())
 
 
@@ -87,15 +57,20 @@ def _bronze_rows(spark: SparkSession, settings: RunSettings) -> DataFrame:
 
 
 def _silver(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
-    bronze_rows = _bronze_rows(spark, settings)
+    bronze_rows, location = _bronze_rows(spark, settings), f"{settings.lake}/silver"
     for table in SILVER_TABLES:
-        (count,) = refresh_silver(bronze_rows, settings.silver_database, f"{settings.lake}/silver", [table])
+        (count,) = refresh_silver(bronze_rows, settings.silver_database, location, [table], settings.id_buckets)
         yield Output(table.name, count.rows_kept)
 
 
 def _gold(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
     outcomes = publish_marts(Silver.from_catalog(spark, settings.silver_database), settings.mart_target)
     yield from (Output(done.mart, done.n_rows, done.nb_accidents) for done in outcomes if done.status == WRITTEN)
+    require_all_written(outcomes)
+
+
+def require_all_written(outcomes: Sequence[Publication]) -> None:
+    """Fail the run if a mart could not be published."""
     failed = [outcome.mart for outcome in outcomes if outcome.status == FAILED]
     if failed:
         raise StepError(f"could not publish {', '.join(failed)}")

@@ -115,7 +115,9 @@ WHERE minutes IS NOT NULL GROUP BY ALL
 """
 
 PEAK_OPEN_ACCIDENTS = f"""
-WITH spans AS MATERIALIZED (SELECT state, id, began, ended FROM {_TIMED} WHERE id || state IS NOT NULL AND ended > began),
+WITH spans AS MATERIALIZED (
+    SELECT state, id, began, ended FROM {_TIMED} WHERE id || state IS NOT NULL AND ended > began
+),
 moments AS (
     SELECT m.state, m.began AS moment, count(DISTINCT s.id) AS n_open
     FROM spans m JOIN spans s ON s.state = m.state AND s.began <= m.began AND m.began < s.ended GROUP BY ALL
@@ -124,3 +126,23 @@ SELECT state, (SELECT count(DISTINCT id) FROM spans s WHERE s.state = m.state) A
     n_open AS peak_open, moment AS peak_at
 FROM moments m QUALIFY row_number() OVER (PARTITION BY state ORDER BY n_open DESC, moment) = 1
 """
+
+WEATHER_SEVERITY_ODDS = f"""
+WITH graded AS (
+    SELECT state, weather_condition, severity >= 3 AS is_severe FROM {PAIRS} WHERE severity BETWEEN 1 AND 4
+),
+compared AS (
+    SELECT c.weather_condition, state, is_severe, g.weather_condition IS NOT DISTINCT FROM c.weather_condition AS is_own
+    FROM graded g, (SELECT DISTINCT weather_condition FROM graded) c
+),
+fourfold AS (
+    SELECT weather_condition, count(*) AS n,
+        count(*) FILTER (is_own AND is_severe) AS a, count(*) FILTER (is_own AND NOT is_severe) AS b,
+        count(*) FILTER (NOT is_own AND is_severe) AS c, count(*) FILTER (NOT is_own AND NOT is_severe) AS d
+    FROM compared GROUP BY weather_condition, state
+)
+SELECT weather_condition, CAST(sum(a + b) AS BIGINT) AS nb_accidents, CAST(sum(a) AS BIGINT) AS nb_severe,
+    sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS odds_ratio,
+    sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio_within_states
+FROM fourfold GROUP BY weather_condition
+"""

@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import is_finite
+from milepost.functions.numbers import finite_or_null
 from milepost.functions.predicates import all_present
 from milepost.schemas import MEASURES
 
@@ -39,14 +39,23 @@ def distinct_ids_by_month(sketches: DataFrame) -> DataFrame:
 
 
 def weather_quantiles(weather: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
-    """Percentiles of each measure per condition; each is a real value, within 0.1 % of its rank."""
-    shares = [percent / 100 for percent in percents]
+    """Percentiles of each measure per condition; each is a real value, within 0.1 % of its rank.
+
+    The measures become rows only after the aggregate: with few groups, Spark keeps the sketches in a
+    hash table instead of sorting the readings.
+    """
+
+    def summary(measure: str) -> Column:
+        value = finite_or_null(F.col(measure))
+        quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+        return F.struct(F.count(value).alias("n_values"), quantiles.alias("quantiles")).alias(measure)
+
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "summary.quantiles"))
     return (
-        weather.unpivot("weather_condition", list(MEASURES), "measure", "value")
-        .where(is_finite("value"))
-        .groupBy("weather_condition", "measure")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("values"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("percentile", "approx_value"))
+        weather.groupBy("weather_condition")
+        .agg(*map(summary, MEASURES))
+        .unpivot("weather_condition", list(MEASURES), "measure", "summary")
+        .select("weather_condition", "measure", "summary.n_values", by_percent.alias("percentile", "approx_value"))
         .select("weather_condition", "measure", "percentile", "n_values", "approx_value")
     )
 

@@ -42,6 +42,11 @@ def severity_distribution_by_weather(spark: SparkSession, data_dir: str) -> Data
     return weather_effects.severity_distribution(Silver.from_folder(spark, data_dir))
 
 
+def weather_severity_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each condition raises the odds of a severe accident, once differences between states are removed."""
+    return weather_effects.severe_odds(Silver.from_folder(spark, data_dir))
+
+
 def severity_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How count and severity vary with temperature, humidity, visibility and wind."""
     return weather_effects.severity_by_band(Silver.from_folder(spark, data_dir))

@@ -1,26 +1,24 @@
-"""How severity goes with the weather. All figures count accident-weather pairs; none builds them."""
+"""How severity goes with the weather. All figures count accident-weather pairs."""
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import band_start, is_finite, sum_or_zero
 from milepost.operators.joins import look_up
 from milepost.operators.moments import centred_sums
-from milepost.operators.totals import add_up, id_totals, mean, pair_totals
+from milepost.operators.totals import Side, add_up, mean, pair_totals
 from milepost.schemas import BAND_WIDTHS, MEASURES, SEVERE_LEVELS, SEVERITY_LEVELS
 from milepost.silver.refine import Silver
 from milepost.sources.tables import small_frame
+from milepost.sources.workspace import materialize
 
 
 def severity_distribution(silver: Silver) -> DataFrame:
     """Severity levels per condition, the share of severe ones, and its lift over the overall share."""
-    counts = pair_totals(
-        id_totals(silver.accidents.withColumn("level", _level()), ["level"]),
-        id_totals(silver.weather, ["weather_condition"]),
-        ["weather_condition", "level"],
-    )
+    accidents = Side(silver.accidents.withColumn("level", _level()), ["level"])
+    counts = pair_totals(accidents, Side(silver.weather, ["weather_condition"]))
     level = F.col("level")
     severe_share = F.try_divide(_pairs_where(level.isin(*SEVERE_LEVELS)), _pairs_where(level.isNotNull()))
     return (
@@ -34,6 +32,42 @@ def severity_distribution(silver: Silver) -> DataFrame:
     )
 
 
+def severe_odds(silver: Silver) -> DataFrame:
+    """By what factor each condition changes the odds that an accident is severe, against all other weather.
+
+    States differ both in their weather and in how they grade, which distorts ``odds_ratio``.
+    ``odds_ratio_within_states`` compares only accidents of the same state and pools the states by
+    the method of Mantel and Haenszel. Severities outside the scale are left out.
+    """
+    graded = silver.accidents.withColumn("level", _level()).where(F.isnotnull("level"))
+    counts = pair_totals(Side(graded, ["state", "level"]), Side(silver.weather, ["weather_condition"]))
+    is_severe = F.col("level").isin(*SEVERE_LEVELS)
+    cells = materialize(
+        counts.groupBy("state", "weather_condition").agg(
+            _pairs_where(is_severe).alias("severe"), _pairs_where(~is_severe).alias("mild")
+        )
+    )
+    state, severe, mild = Window.partitionBy("state"), F.col("severe"), F.col("mild")
+    state_size = F.sum(severe + mild).over(state)
+    terms = {
+        "raising": severe / state_size * (F.sum(mild).over(state) - mild),
+        "lowering": mild / state_size * (F.sum(severe).over(state) - severe),
+    }
+    pooled = (
+        cells.withColumns(terms)
+        .groupBy("weather_condition")
+        .agg(*(F.sum(name).alias(name) for name in ("severe", "mild", *terms)))
+    )
+    all_severe, all_mild = (cells.agg(F.sum(count).cast("double")).scalar() for count in (severe, mild))
+    return pooled.select(
+        "weather_condition",
+        (severe + mild).alias("nb_accidents"),
+        severe.alias("nb_severe"),
+        F.try_divide(severe * (all_mild - mild), mild * (all_severe - severe)).alias("odds_ratio"),
+        F.try_divide("raising", "lowering").alias("odds_ratio_within_states"),
+    )
+
+
 def _level() -> Column:
     return F.when(F.col("severity").isin(*SEVERITY_LEVELS), F.col("severity"))
 
@@ -45,7 +79,7 @@ def _pairs_where(condition: Column) -> Column:
 def severity_by_band(silver: Silver) -> DataFrame:
     """Count and mean severity per band of each measure; missing values form a null band."""
     banded = silver.weather.withColumns({name: band_start(F.col(name), width) for name, width in BAND_WIDTHS.items()})
-    combined = pair_totals(id_totals(silver.accidents, values=["severity"]), id_totals(banded, MEASURES), MEASURES)
+    combined = pair_totals(Side(silver.accidents, values=["severity"]), Side(banded, MEASURES))
     per_measure = combined.unpivot(["n_rows", "severity_sum", "severity_count"], list(MEASURES), "measure", "band_from")
     return add_up(per_measure, ["measure", "band_from"]).select(
         "measure", "band_from", F.col("n_rows").alias("nb_accidents"), mean("severity").alias("avg_severity")

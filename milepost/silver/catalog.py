@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.concurrency import in_parallel
 from milepost.operators.joins import union_all
 from milepost.silver.refine import SILVER_TABLES, SilverTable
 from milepost.sources.tables import create_database, table_path
@@ -45,8 +46,9 @@ def refresh_silver(
     absent = sorted({name for table in SILVER_TABLES for name in table.bronze_columns} - present)
     if absent:
         raise ValueError(f"Bronze lacks columns that Silver needs: {', '.join(absent)}")
-    folder = create_database(bronze_rows.sparkSession, database, location)
-    return [_overwrite(bronze_rows, table, database, folder, id_buckets) for table in tables]
+    spark = bronze_rows.sparkSession
+    folder = create_database(spark, database, location)
+    return in_parallel(spark, lambda table: _overwrite(bronze_rows, table, database, folder, id_buckets), tables)
 
 
 def _overwrite(

@@ -86,7 +86,8 @@ def _spellings(reports: DataFrame) -> DataFrame:
     """One row per spelling with its median position, which swapped or zero coordinates do not move."""
     is_located = on_globe("lat", "lng") & F.expr("lat != 0 OR lng != 0")
     medians = (
-        F.percentile_approx(F.when(is_located, F.col(axis)), 0.5, _MEDIAN_ACCURACY).alias(axis) for axis in ("lat", "lng")
+        F.percentile_approx(F.when(is_located, F.col(axis)), 0.5, _MEDIAN_ACCURACY).alias(axis)
+        for axis in ("lat", "lng")
     )
     position = F.struct(*(value.alias(axis) for axis, value in cartesian("lat", "lng").items()))
     return (
@@ -105,7 +106,8 @@ def _corrections(names: DataFrame) -> DataFrame:
     one letter. Only the commonest name of each variant and neighbourhood is offered as a
     correction, so names are never compared all against all.
     """
-    without_a_letter = F.transform(F.sequence(F.lit(1), F.length("name") + 1), lambda at: F.overlay("name", F.lit(""), at, 1))
+    places = F.sequence(F.lit(1), F.length("name") + 1)
+    without_a_letter = F.transform(places, lambda place: F.overlay("name", F.lit(""), place, 1))
     variants = names.where((F.length("name") >= MIN_NAME_LENGTH) & F.isnotnull("position.x")).withColumn(
         "variant", F.explode(F.array_distinct(without_a_letter))
     )
@@ -118,7 +120,8 @@ def _corrections(names: DataFrame) -> DataFrame:
     squared_distance = sum((F.col("position")[axis] - F.col("offer.position")[axis]) ** 2 for axis in "xyz")
     corrections = (
         variants.join(offers, ["state_key", "variant"])
-        .where((F.col("offer.n_rows") >= RARER_BY * F.col("n_rows")) & (squared_distance <= chord_of_arc(SAME_PLACE_MI) ** 2))
+        .where(F.col("offer.n_rows") >= RARER_BY * F.col("n_rows"))
+        .where(squared_distance <= chord_of_arc(SAME_PLACE_MI) ** 2)
         .groupBy(*_NAME)
         .agg(F.max("offer").alias("offer"))
         .select(*_NAME, F.col("offer.name").alias("target"), F.col("offer.written").alias("meant"))

@@ -1,7 +1,7 @@
 """What the Silver queries return, in plain DuckDB SQL."""
 
 from milepost.functions.duckdb_sql import date_of, for_each, integer_of, number_of, time_of
-from milepost.schemas import MEASURES
+from milepost.schemas import MEASURES, REPORT_COLUMNS
 
 _TYPED_ACCIDENTS = f"""(
     SELECT id, {integer_of("b.severity")} AS severity, start_time, end_time, start_lat, start_lng,
@@ -68,6 +68,34 @@ UNION ALL
 {_failures(number_of("<name>"), "start_lat", "start_lng", "distance_mi_", *MEASURES)}
 """
 
+
+def _fault(table: str, fault: str, condition: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{fault}' AS fault, count(is_faulty) AS n_checked,
+        count(*) FILTER (is_faulty) AS n_faulty, min(id) FILTER (is_faulty) AS example_id,
+        n_faulty / nullif(n_checked, 0) AS faulty_share
+    FROM (SELECT id, {condition} AS is_faulty FROM {table})
+    """
+
+
+_START, _END = time_of("start_time"), time_of("end_time")
+_LAT, _LNG = number_of("start_lat"), number_of("start_lng")
+
+SILVER_PLAUSIBILITY_REPORT = " UNION ALL ".join(
+    [
+        _fault("silver_accidents", "severity_off_scale", "severity NOT BETWEEN 1 AND 4"),
+        _fault("silver_accidents", "end_not_after_start", f"{_END} <= {_START}"),
+        _fault("silver_accidents", "open_over_a_day", f"{_END} > {_START} + INTERVAL 1 DAY"),
+        _fault("silver_accidents", "negative_distance", "distance_mi_ < 0"),
+        _fault("silver_accidents", "position_off_globe", f"abs({_LAT}) > 90 OR abs({_LNG}) > 180"),
+        _fault("silver_accidents", "position_at_zero", f"{_LAT} = 0 AND {_LNG} = 0"),
+        _fault("silver_weather", "temperature_f_out_of_range", "temperature_f_ NOT BETWEEN -80 AND 140"),
+        _fault("silver_weather", "humidity_pct_out_of_range", "humidity_pct_ NOT BETWEEN 0 AND 100"),
+        _fault("silver_weather", "visibility_mi_out_of_range", "visibility_mi_ NOT BETWEEN 0 AND 100"),
+        _fault("silver_weather", "wind_speed_mph_out_of_range", "wind_speed_mph_ NOT BETWEEN 0 AND 200"),
+    ]
+)
+
 ACCIDENT_LATEST_VERSION = """
 SELECT id, situation_date, end_time, severity, start_time, distance_mi_, city, state, weather_condition,
     count(*) OVER (PARTITION BY id) AS n_deliveries, min(situation_date) OVER (PARTITION BY id) AS first_delivered
@@ -82,7 +110,8 @@ QUALIFY row_number() OVER (
 ACCIDENT_SEVERITY_HISTORY = f"""
 WITH graded AS (SELECT id, situation_date, {integer_of("severity")} AS grade FROM bronze_accidents),
 daily AS (
-    SELECT id, situation_date, max(grade) AS severity FROM graded WHERE id IS NOT NULL AND grade IS NOT NULL GROUP BY ALL
+    SELECT id, situation_date, max(grade) AS severity
+    FROM graded WHERE id IS NOT NULL AND grade IS NOT NULL GROUP BY ALL
 ),
 changes AS (
     SELECT * FROM daily QUALIFY severity IS DISTINCT FROM lag(severity) OVER (PARTITION BY id ORDER BY situation_date)
@@ -92,6 +121,18 @@ SELECT id, CAST(row_number() OVER days AS INTEGER) AS version_no, severity, situ
 FROM changes WINDOW days AS (PARTITION BY id ORDER BY situation_date)
 """
 
+ACCIDENT_FIELD_CORRECTIONS = for_each(
+    """
+    SELECT '<name>' AS column_name, count(*) AS n_redelivered, count(*) FILTER (n_values > 1) AS n_corrected,
+        n_corrected / nullif(n_redelivered, 0) AS corrected_share
+    FROM (
+        SELECT count(DISTINCT [<name>]) AS n_values
+        FROM bronze_accidents WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+    )
+    """,
+    REPORT_COLUMNS[1:],
+)
+
 SILVER_ACCIDENTS_UPSERT = f"""
 WITH winners AS (
     SELECT * EXCLUDE (situation_date) FROM {_TYPED_ACCIDENTS} WHERE id IS NOT NULL
@@ -133,7 +174,8 @@ WITH starts AS (
     WHERE id || state || city IS NOT NULL AND started_at IS NOT NULL
 ),
 means AS (
-    SELECT id, avg(temperature_f_) AS temperature_f_, avg(humidity_pct_) AS humidity_pct_ FROM silver_weather GROUP BY id
+    SELECT id, avg(temperature_f_) AS temperature_f_, avg(humidity_pct_) AS humidity_pct_
+    FROM silver_weather GROUP BY id
 ),
 donors AS (SELECT * FROM starts JOIN means USING (id)),
 in_need AS (SELECT * FROM starts ANTI JOIN means USING (id))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.silver import catalog, incremental, quality, versions, weather_match
 from milepost.silver.city_names import reconcile_city_names
+from milepost.silver.plausibility import implausible_values
 from milepost.silver.refine import ACCIDENTS, WEATHER, Silver
 from milepost.sources.tables import read_table, store
 from milepost.sources.workspace import new_folder, unique_name
@@ -44,6 +45,11 @@ def silver_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unreadable_values(_bronze(spark, data_dir))
 
 
+def silver_plausibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values cannot be true, such as an end before the start or a humidity above 100."""
+    return implausible_values(Silver.from_folder(spark, data_dir))
+
+
 def accident_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accident: its most recently delivered version."""
     return versions.current_versions_with_deliveries(_bronze(spark, data_dir))
@@ -54,6 +60,11 @@ def accident_severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.severity_history(_bronze(spark, data_dir))
 
 
+def accident_field_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields change when an accident is delivered again, and so should not be trusted at first."""
+    return versions.corrected_fields(_bronze(spark, data_dir))
+
+
 def silver_accidents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge Bronze's new and corrected reports into a stored copy of the accident table."""
     accidents = read_table(spark, data_dir, ACCIDENTS.name)

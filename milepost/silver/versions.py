@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.parsing import parse_integer
 from milepost.operators.ordering import greatest_row
+from milepost.schemas import REPORT_COLUMNS
 
 # The latest delivery wins; the further columns settle ties, so row order never matters.
 VERSION_ORDER = (
@@ -51,3 +52,24 @@ def severity_history(bronze_rows: DataFrame) -> DataFrame:
         "valid_from",
         F.lead("valid_from").over(by_day).alias("valid_to"),
     ).withColumn("is_current", F.isnull("valid_to"))
+
+
+def corrected_fields(bronze_rows: DataFrame) -> DataFrame:
+    """Per field of a report: for how many of the ids that came more than once it did not stay the same.
+
+    Null counts as a value. Texts are compared by their 64-bit hashes, so that what a task keeps of
+    an id has a fixed size, however long its descriptions are and however often it comes.
+    """
+    fields = [name for name in REPORT_COLUMNS if name != "id"]
+    hashed = bronze_rows.where(F.isnotnull("id")).withColumns({name: F.xxhash64(name) for name in fields})
+    redelivered = (
+        hashed.groupBy("id")
+        .agg(F.count("*").alias("n_rows"), *((F.min(name) != F.max(name)).alias(name) for name in fields))
+        .where("n_rows > 1")
+    )
+    return (
+        redelivered.agg(F.count("*").alias("n_redelivered"), *(F.count_if(name).alias(name) for name in fields))
+        .unpivot("n_redelivered", fields, "column_name", "n_corrected")
+        .select("column_name", "n_redelivered", "n_corrected")
+        .withColumn("corrected_share", F.try_divide("n_corrected", "n_redelivered"))
+    )

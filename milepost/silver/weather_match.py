@@ -7,6 +7,7 @@ from milepost.functions.clock import DAY, from_seconds, to_seconds
 from milepost.functions.parsing import parse_time
 from milepost.functions.predicates import all_present
 from milepost.operators.joins import look_up
+from milepost.operators.placement import where_computed
 from milepost.silver.refine import Silver
 from milepost.sources.workspace import materialize
 
@@ -38,11 +39,9 @@ def match_audit(silver: Silver) -> DataFrame:
 
 def borrow_missing_weather(silver: Silver, max_age_seconds: int = DAY) -> DataFrame:
     """Give each accident without weather that of the latest accident before it in the same city."""
-    starts = (
-        silver.accidents.select("id", "state", "city", to_seconds(parse_time("start_time")).alias("second"))
-        .where(all_present("id", "state", "city", "second"))
-        .distinct()
-    )
+    placed = silver.accidents.where(all_present("id", "state", "city"))
+    timed = placed.select("id", "state", "city", to_seconds(parse_time("start_time")).alias("second"))
+    starts = where_computed(timed, F.isnotnull("second")).distinct()
     means = F.struct(F.avg("temperature_f_").alias("temperature_f_"), F.avg("humidity_pct_").alias("humidity_pct_"))
     weather = silver.weather.groupBy("id").agg(means.alias("weather"))
     starts = materialize(look_up(starts, weather, "id", "left"))
@@ -76,10 +75,8 @@ def _latest_donors(starts: DataFrame, max_age_seconds: int) -> DataFrame:
         .agg(F.min(as_donor).alias("donor"), F.bool_or(F.isnull("weather")).alias("in_need"))
         .withColumn("period", F.floor(F.col("second") / max_age_seconds))
     )
-    carried = (
-        seconds.groupBy("state", "city", (F.col("period") + 1).alias("period"))
-        .agg(F.max("donor").alias("donor"))
-    )
+    next_period = (F.col("period") + 1).alias("period")
+    carried = seconds.groupBy("state", "city", next_period).agg(F.max("donor").alias("donor"))
     so_far = Window.partitionBy("state", "city", "period").orderBy(F.asc_nulls_first("second"))
     return (
         seconds.unionByName(carried, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from milepost.functions.csv_text import delivery_date, file_name_status, stored_names
+from milepost.functions.csv_text import clean_names, delivery_date, file_name_status
 from milepost.operators.joins import union_all
 from milepost.sources.files import Folder
 from milepost.sources.tables import small_frame
@@ -66,7 +66,9 @@ def inspect_drops(
 def _read_headers(spark: SparkSession, folder: Folder, file_names: list[str]) -> dict[str, list[str]]:
     lines = [(name, folder.first_line(name)) for name in file_names]
     headers = small_frame(spark, lines, "file_name string, header_line string")
-    return dict(headers.select("file_name", stored_names(F.col("header_line"))).collect())
+    cleaned = headers.select("file_name", clean_names(F.col("header_line"))).collect()
+    # Spark's own ``lower`` takes seconds to load its case tables.
+    return {file_name: [name.lower() for name in names] for file_name, names in cleaned}
 
 
 def _with_header(drop: Drop, columns: list[str]) -> Drop:

@@ -23,12 +23,15 @@ around AS (
         a.severity_sum / a.n_graded AS avg_severity
     FROM cells a JOIN cells b ON {_TOUCH} GROUP BY ALL
 )
-SELECT CAST(row_number() OVER (ORDER BY nb_around DESC, nb_accidents DESC, cell_y, cell_x) AS INTEGER) AS hotspot_rank, *
+SELECT CAST(row_number() OVER (ORDER BY nb_around DESC, nb_accidents DESC, cell_y, cell_x) AS INTEGER)
+    AS hotspot_rank, *
 FROM around QUALIFY hotspot_rank <= 100
 """
 
 HOTSPOT_REGIONS = f"""
-WITH RECURSIVE dense AS MATERIALIZED (SELECT row_number() OVER (ORDER BY cell_y, cell_x) AS node, * FROM {_CELLS} WHERE n >= 3),
+WITH RECURSIVE dense AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY cell_y, cell_x) AS node, * FROM {_CELLS} WHERE n >= 3
+),
 links AS MATERIALIZED (SELECT a.node AS a, b.node AS b FROM dense a JOIN dense b ON {_TOUCH}),
 reach(node, other) AS (SELECT node, node FROM dense UNION SELECT node, b FROM reach JOIN links ON other = a),
 regions AS (SELECT node, min(other) AS region FROM reach GROUP BY node)

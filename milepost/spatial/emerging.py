@@ -9,6 +9,7 @@ nationwide growth make no trend.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.placement import where_computed
 from milepost.sources.workspace import materialize
 from milepost.spatial.grid import CELL, cell_totals, shifted
 
@@ -29,13 +30,14 @@ def classify_hotspots(accidents: DataFrame, recent_months: int = 6) -> DataFrame
     """
     dated = accidents.where(F.isnotnull("event_date")).withColumn("month", F.trunc("event_date", "month"))
     series = _monthly_scores(materialize(cell_totals(dated, ["month"])))
-    hot = series.withColumns(
+    hot = where_computed(series, F.array_contains("months.is_hot", True)).withColumns(
         {
             "hot": F.expr("filter(months, m -> m.is_hot).month"),
             "recent": F.slice(F.reverse("months"), 1, recent_months),
+            "scores": F.col("months.z"),
         }
-    ).where("exists(months, m -> m.is_hot)")
-    figures = hot.select(
+    )
+    figures = hot.withColumn("net_rises", _net_rises(F.col("scores"))).select(
         *CELL,
         "nb_accidents",
         F.size("months").alias("n_months"),
@@ -44,7 +46,7 @@ def classify_hotspots(accidents: DataFrame, recent_months: int = 6) -> DataFrame
         F.array_min("hot").alias("first_hot_month"),
         F.array_max("hot").alias("last_hot_month"),
         F.col("recent")[0]["z"].alias("latest_z"),
-        _trend_z(F.col("months.z")).alias("trend_z"),
+        _trend_z(F.col("net_rises"), F.size("scores").cast("double")).alias("trend_z"),
     )
     return figures.select(*CELL, _pattern(recent_months).alias("pattern"), *figures.columns[len(CELL) :])
 
@@ -63,7 +65,10 @@ def _monthly_scores(counts: DataFrame) -> DataFrame:
         .groupBy(*CELL, "month")
         .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy(*CELL)
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "n_rows"))).alias("around"), F.max("n_rows").alias("most"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("month", "n_rows"))).alias("around"),
+            F.max("n_rows").alias("most"),
+        )
         .where(F.col("most") >= MIN_HOT_ACCIDENTS)
     )
     calendar = (
@@ -88,14 +93,17 @@ def _score(month: Column) -> Column:
     return F.struct(month["month"].alias("month"), z.alias("z"), is_hot.alias("is_hot"))
 
 
-def _trend_z(scores: Column) -> Column:
-    """Mann-Kendall score with continuity correction; ties are not corrected for, which is cautious."""
+def _net_rises(scores: Column) -> Column:
+    """How many more of the pairs of months show a rise than a fall."""
 
     def rises_before(score: Column, index: Column) -> Column:
         return F.aggregate(F.slice(scores, 1, index), F.lit(0.0), lambda net, earlier: net + F.signum(score - earlier))
 
-    net_rises = F.aggregate(F.transform(scores, rises_before), F.lit(0.0), lambda net, rises: net + rises)
-    n = F.size(scores).cast("double")
+    return F.aggregate(F.transform(scores, rises_before), F.lit(0.0), lambda net, rises: net + rises)
+
+
+def _trend_z(net_rises: Column, n: Column) -> Column:
+    """Mann-Kendall score of n months with continuity correction; leaving ties uncorrected is cautious."""
     deviation = F.sqrt(n * (n - 1) * (2 * n + 5) / 18)
     return F.when(n > 1, (net_rises - F.signum(net_rises)) / deviation).otherwise(0.0)
 

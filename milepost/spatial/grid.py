@@ -7,31 +7,28 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geo import cell_index, on_globe, parse_degrees
 from milepost.operators.components import connected_components
+from milepost.operators.placement import where_computed
 from milepost.operators.totals import mean, totals
 from milepost.sources.workspace import materialize
 
 CELL = ["cell_y", "cell_x"]
 
-_AROUND = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+_AROUND = tuple((dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1))
 
 
 def cell_totals(accidents: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ()) -> DataFrame:
     """Totals per map cell and further keys, of the rows that have a position on the globe."""
     degrees = accidents.withColumns({"lat": parse_degrees("start_lat"), "lng": parse_degrees("start_lng")})
-    is_placed = on_globe("lat", "lng")
-    cell = F.struct(cell_index(F.col("lat")).alias("cell_y"), cell_index(F.col("lng")).alias("cell_x"))
-    # A filter would be pushed below the parsing and repeat it; inlining zero or one cell is not.
-    return totals(degrees.select("*", F.inline(F.when(is_placed, F.array(cell)))), [*CELL, *keys], values)
+    placed = where_computed(degrees, on_globe("lat", "lng"))
+    in_cells = placed.withColumns({"cell_y": cell_index(F.col("lat")), "cell_x": cell_index(F.col("lng"))})
+    return totals(in_cells, [*CELL, *keys], values)
 
 
-def shifted(cells: DataFrame, steps: Sequence[tuple[int, int]] = tuple(_AROUND)) -> DataFrame:
+def shifted(cells: DataFrame, steps: Sequence[tuple[int, int]] = _AROUND) -> DataFrame:
     """A copy of each row per step on the grid, by default in its own cell (``is_own``) and the eight around."""
     moves = ", ".join(f"struct({dy} AS dy, {dx} AS dx)" for dy, dx in steps)
-    return (
-        cells.selectExpr("*", f"inline(array({moves}))")
-        .withColumns({"cell_y": F.expr("cell_y + dy"), "cell_x": F.expr("cell_x + dx"), "is_own": F.expr("dy = 0 AND dx = 0")})
-        .drop("dy", "dx")
-    )
+    moved = {"cell_y": F.expr("cell_y + dy"), "cell_x": F.expr("cell_x + dx"), "is_own": F.expr("dy = 0 AND dx = 0")}
+    return cells.selectExpr("*", f"inline(array({moves}))").withColumns(moved).drop("dy", "dx")
 
 
 def busiest_cells(accidents: DataFrame, count: int = 100) -> DataFrame:

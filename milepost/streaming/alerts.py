@@ -72,7 +72,8 @@ def _slots(starts: DataFrame, quiet_seconds: int) -> DataFrame:
 
 def _within_reach(episodes: DataFrame, slots: DataFrame, quiet_seconds: int) -> DataFrame:
     pause = F.lit(quiet_seconds).cast("interval second")
-    reach = slots.groupBy(*_CITY).agg((F.min("first_start") - pause).alias("since"), (F.max("last_start") + pause).alias("until"))
+    since, until = F.min("first_start") - pause, F.max("last_start") + pause
+    reach = slots.groupBy(*_CITY).agg(since.alias("since"), until.alias("until"))
     return episodes.join(reach, _CITY).where("last_start >= since AND first_start <= until").drop("since", "until")
 
 
@@ -101,4 +102,4 @@ def _changed_episodes(spans: DataFrame) -> DataFrame:
 def score_stream(bronze_stream: DataFrame, model_path: str, path: str) -> StreamJob:
     """Append to ``path`` the saved model's predicted severity for each report that it can score."""
     scored = score_reports(SeverityModel.load(bronze_stream.sparkSession, model_path), bronze_stream)
-    return append_job(scored.where("status = 'scored'").drop("status", "probability"), path)
+    return append_job(scored.where(F.col("status") == "scored").drop("status", "probability"), path)

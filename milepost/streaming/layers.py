@@ -11,7 +11,7 @@ from milepost.schemas import REPORT_COLUMNS
 from milepost.silver.refine import SILVER_TABLES, Silver
 from milepost.silver.versions import current_versions
 from milepost.sources.files import Folder
-from milepost.streaming.jobs import StreamJob, append_job, upsert_job
+from milepost.streaming.jobs import StreamJob, append_job, parquet_stream, upsert_job
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 # By default a file stream passes over files that are a week older than the newest it has seen.
@@ -49,12 +49,8 @@ def feed_silver(bronze_stream: DataFrame, path: str) -> StreamJob:
         Folder(spark, f"{path}/{table.name}").create()
 
     def append(bronze_rows: DataFrame, batch: int) -> None:
-        bronze_rows.persist()
-        try:
-            for table in SILVER_TABLES:
-                table.refine(bronze_rows).write.mode("overwrite").parquet(f"{path}/{table.name}/batch={batch}")
-        finally:
-            bronze_rows.unpersist()
+        for table in SILVER_TABLES:
+            table.refine(bronze_rows).write.mode("overwrite").parquet(f"{path}/{table.name}/batch={batch}")
 
     needed = dict.fromkeys(name for table in SILVER_TABLES for name in table.bronze_columns)
     writer = bronze_stream.select(*needed).writeStream.foreachBatch(append)
@@ -63,7 +59,18 @@ def feed_silver(bronze_stream: DataFrame, path: str) -> StreamJob:
 
 def read_fed_silver(spark: SparkSession, path: str) -> Silver:
     """The tables that :func:`feed_silver` has written so far."""
-    return Silver(*(spark.read.schema(table.schema).parquet(f"{path}/{table.name}").drop("batch") for table in SILVER_TABLES))
+    stored = (spark.read.schema(table.schema).parquet(f"{path}/{table.name}") for table in SILVER_TABLES)
+    return Silver(*(rows.drop("batch") for rows in stored))
+
+
+def stream_fed_silver(spark: SparkSession, path: str) -> Silver:
+    """The tables of :func:`feed_silver` as streams.
+
+    Run their readers only once the feed has caught up: a replayed batch gets new files, whose rows a
+    reader that has seen the first attempt would take twice.
+    """
+    streams = (parquet_stream(spark, f"{path}/{table.name}", table.schema) for table in SILVER_TABLES)
+    return Silver(*(rows.drop("batch") for rows in streams))
 
 
 def keep_current_versions(bronze_stream: DataFrame, path: str) -> StreamJob:

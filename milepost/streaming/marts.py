@@ -1,12 +1,15 @@
 """Keep marts current as Silver rows stream in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.gold import marts
 from milepost.gold.incremental import add_totals
-from milepost.gold.marts import CITY_KEYS, HOURLY_MART
-from milepost.operators.totals import pair_totals
+from milepost.gold.marts import CALENDAR_MART, CITY_KEYS, HOURLY_MART
+from milepost.operators.joins import union_all
+from milepost.operators.totals import Side, add_up, join_totals
 from milepost.silver.refine import Silver
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.tables import store
@@ -18,6 +21,12 @@ def keep_hourly_mart(accident_stream: DataFrame, path: str) -> StreamJob:
     return upsert_job(marts.accidents_by_hour_and_state(accident_stream), HOURLY_MART.keys, path)
 
 
+def keep_calendar_mart(accident_stream: DataFrame, path: str) -> StreamJob:
+    """Keep the calendar mart's totals in the keyed table at ``path``; a late row updates its own day only."""
+    job = upsert_job(marts.day_totals(accident_stream), CALENDAR_MART.keys, path)
+    return replace(job, read=lambda: marts.calendar_mart_of(job.read()))
+
+
 def keep_city_mart(streams: Silver, path: str) -> StreamJob:
     """Keep the city mart from an accident and a weather stream; either side of a pair may come first.
 
@@ -26,33 +35,36 @@ def keep_city_mart(streams: Silver, path: str) -> StreamJob:
     all weather so far, plus the earlier accidents times the new weather.
     """
     spark = streams.accidents.sparkSession
-    table = KeyedTable(spark, f"{path}/totals").declare(CITY_KEYS, marts.city_totals(streams).schema)
+    accidents, weather = marts.city_accident_side(streams.accidents), marts.city_weather_side(streams.weather)
+    schema = add_up(join_totals(accidents.id_totals(), weather.id_totals()), CITY_KEYS).schema
+    table = KeyedTable(spark, f"{path}/totals").declare(CITY_KEYS, schema)
 
     def add_batch(rows: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
             return
-        accident_side = marts.city_accident_side(rows.where("is_accident"))
-        weather_side = marts.city_weather_side(rows.where("NOT is_accident"))
-        new_accidents, earlier_accidents = _remember(accident_side, f"{path}/accidents", batch)
-        new_weather, earlier_weather = _remember(weather_side, f"{path}/weather", batch)
-        increase = pair_totals(new_accidents, earlier_weather.union(new_weather), CITY_KEYS).union(
-            pair_totals(earlier_accidents, new_weather, CITY_KEYS)
-        )
-        add_totals(table, CITY_KEYS, increase, batch)
-
-    accidents = streams.accidents.selectExpr("id", "city", "start_time", "severity", "true AS is_accident")
-    weather = streams.weather.selectExpr("id", "weather_condition", "temperature_f_", "humidity_pct_", "false AS is_accident")
-    both = accidents.unionByName(weather, allowMissingColumns=True)
-    return StreamJob(spark, both.writeStream.foreachBatch(add_batch), path, lambda: read_city_mart(spark, path))
-
-
-def _remember(side: DataFrame, path: str, batch: int) -> tuple[DataFrame, DataFrame]:
-    """Store one side's totals for this batch; return them and those of all earlier batches."""
-    new = store(side, f"{path}/batch={batch}")
-    history = side.sparkSession.read.schema(new.schema).parquet(path)
+        new_accidents, earlier_accidents = _remember(accidents, rows.where("is_accident"), f"{path}/accidents", batch)
+        new_weather, earlier_weather = _remember(weather, rows.where("NOT is_accident"), f"{path}/weather", batch)
+        of_new_accidents = join_totals(new_accidents, earlier_weather.union(new_weather))
+        of_new_weather = join_totals(earlier_accidents, new_weather)
+        add_totals(table, CITY_KEYS, of_new_accidents.union(of_new_weather), batch)
+
+    both = union_all(
+        [
+            accidents.needed_columns().withColumn("is_accident", F.lit(True)),
+            weather.needed_columns().withColumn("is_accident", F.lit(False)),
+        ],
+        allow_missing_columns=True,
+    )
+    return StreamJob(spark, both.writeStream.foreachBatch(add_batch), path, lambda: marts.city_mart_of(table.read()))
+
+
+def _remember(side: Side, new_rows: DataFrame, path: str, batch: int) -> tuple[DataFrame, DataFrame]:
+    """Store the totals of one side's new rows; return them and those of all earlier batches."""
+    new = store(Side(new_rows, side.keys, side.values).id_totals(), f"{path}/batch={batch}")
+    history = new.sparkSession.read.schema(new.schema).parquet(path)
     return new, history.where(F.col("batch") < batch).drop("batch")
 
 
-def read_city_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The mart that :func:`keep_city_mart` maintains."""
-    return marts.city_mart_of(KeyedTable(spark, f"{path}/totals").read())
+def read_weather_mart(spark: SparkSession, city_mart_path: str) -> DataFrame:
+    """The weather mart, which follows from the totals that :func:`keep_city_mart` maintains."""
+    return marts.weather_mart_of(KeyedTable(spark, f"{city_mart_path}/totals").read())

@@ -31,14 +31,35 @@ _BUSY_MOMENTS = [
     datetime(2023, 3, 12, 1),
     datetime(2023, 6, 20, 22),
 ]
-_BAD_TIMES = ["", "unknown", "2023-02-30 08:15:00", "31/12/22 5pm", "0000-00-00 00:00:00", "2023-01-01 24:00:00", "2023"]
+_BAD_TIMES = [
+    "",
+    "unknown",
+    "2023-02-30 08:15:00",
+    "31/12/22 5pm",
+    "0000-00-00 00:00:00",
+    "2023-01-01 24:00:00",
+    "2023",
+]
 _BAD_NUMBERS = ["", " ", "calm", "80%", "0.4 mi", "38,5", "61F", "1d", "--", "0x10", "٣"]
 # A city, both sides of the date line, a pole, the origin, and a cell edge that floats miss.
-_SPOTS = [(40.0, -75.0), (-16.5, 179.995), (-16.5, -179.995), (89.995, 10.0), (89.995, -170.0), (0.0, 0.0), (0.58, 1.14)]
+_SPOTS = [
+    (40.0, -75.0),
+    (-16.5, 179.995),
+    (-16.5, -179.995),
+    (89.995, 10.0),
+    (89.995, -170.0),
+    (0.0, 0.0),
+    (0.58, 1.14),
+]
 _CITIES = ["Vorquellin"] * 6 + ["vorquellin", "Vorquellin ", "Élan", "Élan", "Zed", "Ａber", "🚧 Works", "", None]
-_ZONES = ["America/New_York"] * 5 + ["America/Chicago", "Asia/Kathmandu", "Etc/GMT+5", "america/chicago", "UTC", "A/B", None]
+_UNKNOWN_ZONES = ["america/chicago", "UTC", "A/B", None]
+_ZONES = ["America/New_York"] * 5 + ["America/Chicago", "Asia/Kathmandu", "Etc/GMT+5", *_UNKNOWN_ZONES]
 _CONDITIONS = ["Clear"] * 4 + ["clear", "Clear ", "Hail, Small", 'So-called "fog"', "Névé", "", None]
-_SEVERITY_TEXTS = ["1", "2", "2", "3", "4", "2.7", " 3 ", "-0.5", "+4", "007", "2147483647.9", "2147483648", "high", None]
+_ODD_SEVERITY_TEXTS = ["2.7", " 3 ", "-0.5", "+4", "007", "2147483647.9", "2147483648", "high", None]
+_SEVERITY_TEXTS = ["1", "2", "2", "3", "4", *_ODD_SEVERITY_TEXTS]
+_DESCRIPTIONS = ['say "hi", twice', "N\\S ramp\\", '"', " padded ", "#1", "", "🚧 long, " * 2000]
+_STRAY_FILES = ["30-02-2024.csv", "2024-01-09.csv", "6-1-2024.csv", "06-01-2024.CSV", "06-01-2024 (1).csv", "notes.txt"]
+_ROUTES = ["/severity-by-city-weather", "/accidents-hourly-state", "/weather-impact-severity", "/temporal-analysis"]
 
 
 class _Maker(random.Random):
@@ -85,12 +106,13 @@ class _Maker(random.Random):
             **self.accident(),
             **{name: self.number_text(self.randrange(-24, 60) / 2) for name in ("distance_mi_", *MEASURES)},
             "severity": self.choice(_SEVERITY_TEXTS),
-            "description": self.choice(['say "hi", twice', "N\\S ramp\\", '"', " padded ", "#1", "", "🚧 long, " * 2000]),
+            "description": self.choice(_DESCRIPTIONS),
             "street": self.choice(["Main St", "Main St", "Ørm Rd", '"A"', ""]),
             "weather_condition": self.choice(_CONDITIONS),
         }
         day = date(2023, 9, 28) + timedelta(self.choice([0, 1, 2, 3, 40]))
-        return {**{name: None if self.random() < 0.04 else texts[name] for name in REPORT_COLUMNS}, "situation_date": day}
+        with_gaps = {name: None if self.random() < 0.04 else texts[name] for name in REPORT_COLUMNS}
+        return {**with_gaps, "situation_date": day}
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 8) + rows[:1] * 20
@@ -103,7 +125,8 @@ class _Maker(random.Random):
             report, buffer = self.report(), io.StringIO()
             fields = [report.get(name, "further") for name in columns]
             fields = self.choices([fields, fields[:-3], [*fields, "surplus"]], [8, 1, 1])[0]
-            csv.writer(buffer, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
+            quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(buffer, quoting=quoting, lineterminator="").writerow(fields)
             lines.append(buffer.getvalue())
         return ["", *lines, "   ", header, lines[0], ",,,"]
 
@@ -119,18 +142,21 @@ class _Maker(random.Random):
             "05-01-2024.csv": (f"{USUAL_HEADER},", (*REPORT_COLUMNS, "")),
             "01-03-2024.csv": (f"{USUAL_HEADER},start.time", (*REPORT_COLUMNS, "")),
         }
-        strays = ["30-02-2024.csv", "2024-01-09.csv", "6-1-2024.csv", "06-01-2024.CSV", "06-01-2024 (1).csv", "notes.txt"]
-        layouts |= dict.fromkeys(strays, (USUAL_HEADER, REPORT_COLUMNS))
+        layouts |= dict.fromkeys(_STRAY_FILES, (USUAL_HEADER, REPORT_COLUMNS))
         drops = {name: (header, self.lines(header, columns)) for name, (header, columns) in layouts.items()}
-        return drops | {"30-09-2023.csv": (USUAL_HEADER, [" "]), "29-02-2024.csv": ("ID,Only Here", []), "07-01-2024.csv": ("", [])}
+        without_rows = {
+            "30-09-2023.csv": (USUAL_HEADER, [" "]),
+            "29-02-2024.csv": ("ID,Only Here", []),
+            "07-01-2024.csv": ("", []),
+        }
+        return drops | without_rows
 
     def request(self, request_id: int) -> dict:
-        routes = ["/severity-by-city-weather", "/accidents-hourly-state", "/weather-impact-severity", "/temporal-analysis"]
         bad = ["", "-1", "+1", " 1", "1\n", "1.0", "ten", "٣", "9" * 19]
         return {
             "request_id": request_id,
             "requested_at": datetime(2024, 1, 1),
-            "route": self.choice([*routes * 3, "/Temporal-Analysis", ""]),
+            "route": self.choice([*_ROUTES * 3, "/Temporal-Analysis", ""]),
             "offset_text": self.choice([None, None, "0", "007", "95", "500", "9" * 18, self.choice(bad)]),
             "limit_text": self.choice([None, None, "0", "1", "0100", "101", "9" * 18, self.choice(bad)]),
         }
@@ -148,8 +174,13 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             {"file_name": name, "header_line": header, "arrived_at": datetime(2024, 1, maker.randrange(1, 9))}
             for name, (header, _) in drops.items()
         ],
-        "drop_lines": [{"line_id": 3 * no, "file_name": name, "line_text": line} for no, (name, line) in enumerate(lines)][::-1],
-        "bronze_accidents": maker.with_repeats([*(maker.report() for _ in range(700)), {**resent, "situation_date": date(2023, 10, 1)}]),
+        "drop_lines": [
+            {"line_id": 3 * no, "file_name": name, "line_text": line}
+            for no, (name, line) in reversed(list(enumerate(lines)))
+        ],
+        "bronze_accidents": maker.with_repeats(
+            [*(maker.report() for _ in range(700)), {**resent, "situation_date": date(2023, 10, 1)}]
+        ),
         "silver_accidents": maker.with_repeats([maker.accident() for _ in range(800)]),
         "silver_weather": maker.with_repeats([*(maker.reading() for _ in range(600)), stored]),
         "page_requests": [maker.request(no) for no in range(400)],

@@ -41,19 +41,29 @@ def test_values_follow_their_names_not_their_positions(spark, source, bronze, dr
     drop(DAY_2, '﻿"humidity(%)",[CITY],ID,Lanes [closed]', "20,Rome,b,2", newline="\r\n")
     drop(DAY_3, "ID", "c")
     ingest(spark, source, bronze)
+    merged = read_bronze(spark, bronze, merge_schema=True)
     assert_same_rows(
-        read_bronze(spark, bronze, merge_schema=True).select("id", "city", "humidity_pct_", "lanes_closed", "situation_date"),
+        merged.select("id", "city", "humidity_pct_", "lanes_closed", "situation_date"),
         [("a", "Oslo", "10", None, DAY_1), ("b", "Rome", "20", "2", DAY_2), ("c", None, None, None, DAY_3)],
     )
 
 
 def test_every_non_blank_line_is_a_row_with_its_text_unchanged(spark, source, bronze, drop):
-    drop(DAY_1, "ID,City", 'a,"say ""hi"", x"', "", "  ", ' b ,N\\S\\', '"",', "c", "d,Rome,surplus", "ID,City", "#e,Oslo")
+    rows_by_line = {
+        'a,"say ""hi"", x"': [("a", 'say "hi", x')],
+        "": [],
+        "  ": [],
+        " b ,N\\S\\": [(" b ", "N\\S\\")],
+        '"",': [(None, None)],
+        "c": [("c", None)],
+        "d,Rome,surplus": [("d", "Rome")],
+        "ID,City": [("ID", "City")],
+        "#e,Oslo": [("#e", "Oslo")],
+    }
+    drop(DAY_1, "ID,City", *rows_by_line)
     ingest(spark, source, bronze)
-    assert_same_rows(
-        read_bronze(spark, bronze).select("id", "city"),
-        [("a", 'say "hi", x'), (" b ", "N\\S\\"), (None, None), ("c", None), ("d", "Rome"), ("ID", "City"), ("#e", "Oslo")],
-    )
+    expected = [row for rows in rows_by_line.values() for row in rows]
+    assert_same_rows(read_bronze(spark, bronze).select("id", "city"), expected)
 
 
 def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, source, drop, set_conf):
@@ -99,7 +109,8 @@ def test_a_repeated_load_adds_only_late_files(spark, tmp_path, source, bronze, d
     drop(DAY_1, "ID", "a")
     assert [file.status for file in ingest(spark, source, bronze)] == ["loadable", "already_loaded", "already_loaded"]
     assert before.items() <= file_stamps(tmp_path).items()
-    assert_same_rows(loaded_days(spark, bronze).drop("file_name"), [(DAY_1, 2, 1, 1), (DAY_2, 1, 2, 1), (DAY_3, 1, 0, 0)])
+    days = loaded_days(spark, bronze).drop("file_name")
+    assert_same_rows(days, [(DAY_1, 2, 1, 1), (DAY_2, 1, 2, 1), (DAY_3, 1, 0, 0)])
 
 
 def test_a_half_written_day_is_hidden_and_then_redone(spark, source, bronze, drop, monkeypatch):

@@ -1,4 +1,4 @@
-"""The end-to-end run and the command line."""
+"""The end-to-end runs and the command line."""
 
 import json
 from dataclasses import replace
@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 
 from milepost.cli import PASSWORD_VARIABLE, main
-from milepost.gold.marts import CALENDAR_MART, HOURLY_MART, WEATHER_MART
+from milepost.gold.marts import CALENDAR_MART, HOURLY_MART, MARTS, WEATHER_MART
 from milepost.ml.model import SeverityModel
-from milepost.plans.daily_run import RunSettings, StepError, run
+from milepost.plans.daily_run import StepError, run
+from milepost.plans.incremental_run import catch_up
+from milepost.plans.settings import RunSettings
 from milepost.sources.targets import ParquetFolders
 from milepost.sources.workspace import unique_name
 from tests.awkward_tables import USUAL_HEADER
-from tests.helpers import file_stamps
+from tests.helpers import assert_same_rows, file_stamps
 
 LAYERS = ["bronze", "silver", "gold"]
 
@@ -39,12 +41,44 @@ def _outputs(reports) -> dict:
     return {output.name: output for report in reports for output in report.outputs}
 
 
-def test_a_run_writes_every_layer_and_a_usable_model(spark, settings):
+def test_a_run_writes_every_layer_and_a_usable_model(spark, tmp_path, settings):
     outputs = _outputs(run(spark, settings))
     assert [output.n_rows for output in outputs.values()] == [60, 60, 60, 2, 1, 1, 2, 60]
     assert outputs["training_frame"].f1 == 1.0
     assert SeverityModel.load(spark, outputs["training_frame"].path).severities == (2, 3)
 
+    model, predictions = outputs["training_frame"].path, str(tmp_path / "predictions")
+    main(["score", "--lake", settings.lake, "--model", model, "--since", "2024-01-02", "--output", predictions])
+    outcomes = spark.read.parquet(predictions).groupBy("severity", "prediction").count()
+    assert_same_rows(outcomes, [("2", 2, 15), ("3", 3, 15)])
+
+
+def test_a_day_sent_again_is_taken_only_on_request(spark, tmp_path, settings):
+    run(spark, settings, ["bronze"])
+    (tmp_path / "source" / "01-01-2024.csv").write_text("ID\nthe only one left")
+    assert _outputs(run(spark, settings, ["bronze"]))["bronze"].n_rows == 60
+    assert _outputs(run(spark, replace(settings, replace_days=True), ["bronze"]))["bronze"].n_rows == 31
+
+
+def test_catching_up_gives_the_marts_of_a_full_run_and_rewrites_no_layer(spark, tmp_path, settings):
+    main(["catch-up", "--source", settings.source, "--lake", settings.lake])
+    before = file_stamps(tmp_path / "lake" / "bronze") | file_stamps(tmp_path / "lake" / "incremental")
+    _deliver(tmp_path / "source", 3)
+    (tmp_path / "source" / "04-01-2024.csv").write_text((tmp_path / "source" / "01-01-2024.csv").read_text())
+    catch_up(spark, settings)
+    assert before.items() <= file_stamps(tmp_path / "lake").items()
+
+    rebuilt = replace(settings, lake=str(tmp_path / "rebuilt"))
+    run(spark, rebuilt, LAYERS)
+    for mart in MARTS:
+        assert_same_rows(settings.mart_target.read(spark, mart.name), rebuilt.mart_target.read(spark, mart.name))
+
+
+@pytest.mark.parametrize("option", ["cumulative_bronze", "replace_days"])
+def test_catching_up_refuses_to_rewrite_days(spark, settings, option):
+    with pytest.raises(ValueError, match="only adds days"):
+        catch_up(spark, replace(settings, **{option: True}))
+
 
 def test_a_cumulative_bronze_counts_the_older_day_twice_and_its_pairs_four_times(spark, settings):
     outputs = _outputs(run(spark, replace(settings, cumulative_bronze=True), LAYERS))
@@ -98,6 +132,8 @@ def test_the_command_line_publishes_to_a_database_and_reads_a_page(settings, cap
     main(["page", "/temporal-analysis", *database, "--offset", "1"])
     (row,) = json.loads(capsys.readouterr().out)
     assert (row["row_no"], row["event_date"], row["avg_duration_min"]) == (2, "2024-01-02", 60.0)
+    main(["page", "/temporal-analysis", *database, "--after", '["2024-01-01"]'])
+    assert json.loads(capsys.readouterr().out) == [{**row, "row_no": 1}]
     with pytest.raises(SystemExit, match="limit"):
         main(["page", "/temporal-analysis", *database, "--limit", "101"])
 

@@ -44,13 +44,14 @@ def test_seconds_lead_back_to_the_same_time(check):
 
 
 def test_weekend_is_false_for_a_missing_date(check):
-    days = {date(2024, 1, 5): False, date(2024, 1, 6): True, date(2024, 1, 7): True, date(2024, 1, 8): False, None: False}
-    check(clock.is_weekend, days, "date")
+    days = {date(2024, 1, 5): False, date(2024, 1, 6): True, date(2024, 1, 7): True, date(2024, 1, 8): False}
+    check(clock.is_weekend, days | {None: False}, "date")
 
 
 def test_bands_start_at_or_below_the_value(check):
     bands = {-3.0: -10.0, -10.0: -10.0, 9.99: 0.0, -1e-20: -10.0, 2.0**70 * 10: 2.0**70 * 10}
-    check(lambda value: numbers.band_start(value, 10), bands | dict.fromkeys([float("nan"), float("-inf"), None]), "double")
+    without_band = dict.fromkeys([float("nan"), float("-inf"), None])
+    check(lambda value: numbers.band_start(value, 10), bands | without_band, "double")
 
 
 def test_a_point_on_a_cell_edge_belongs_to_the_upper_cell(check):

@@ -6,17 +6,27 @@ from itertools import product
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
-
-from milepost.gold import incremental, paging
-from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, MARTS, WEATHER_MART
+from pyspark.sql import functions as F
+
+from milepost.functions.duckdb_sql import PAIRS, date_of
+from milepost.gold import incremental, paging, queries
+from milepost.gold.marts import (
+    CALENDAR_MART,
+    CITY_MART,
+    HOURLY_MART,
+    MARTS,
+    WEATHER_MART,
+    severity_by_place_day_weather,
+)
 from milepost.gold.publish import publish_marts
 from milepost.gold.reconciliation import UnbalancedMartError, reconcile
 from milepost.silver.catalog import refresh_silver
+from milepost.silver.city_names import reconcile_city_names
 from milepost.silver.refine import ACCIDENTS, Silver
 from milepost.sources.tables import small_frame
 from milepost.sources.targets import CatalogDatabase, ParquetFolders, SqlDatabase, Target
 from milepost.sources.workspace import unique_name
-from tests.helpers import assert_same_rows, executed_plan, table_of
+from tests.helpers import assert_matches_sql, assert_same_rows, executed_plan, table_of
 
 SATURDAY = date(2023, 1, 7)
 
@@ -64,6 +74,41 @@ def test_the_marts_of_a_worked_example(silver):
     )
 
 
+def test_the_place_mart_unites_spellings_and_parts_namesakes(spark):
+    places = [("JF", "Elverton")] * 3 + [("JF", "ELVERTON "), ("jf", "Elvetron"), ("QB", "Elverton"), (None, "Zed")]
+    rows = [
+        {"id": str(no), "state": state, "city": city, "severity": no, "start_lat": "40", "start_lng": "-75"}
+        for no, (state, city) in enumerate(places)
+    ]
+    silver = Silver(table_of(spark, "silver_accidents", rows), table_of(spark, "silver_weather", rows))
+    mart = severity_by_place_day_weather(silver, reconcile_city_names(silver.accidents))
+    assert_same_rows(
+        mart.select("state", "city", "nb_accidents", "avg_severity"),
+        [("JF", "Elverton", 5, 2.0), ("QB", "Elverton", 1, 5.0), (None, "Zed", 1, 6.0)],
+    )
+
+
+def test_the_place_mart_equals_a_mart_of_the_renamed_rows(spark, tmp_path, any_data):
+    reconcile_city_names(Silver.from_folder(spark, any_data).accidents).write.parquet(str(tmp_path / "names"))
+    renamed_first = f"""
+        SELECT coalesce(canonical_state, state) AS state, coalesce(canonical_city, city) AS city,
+            {date_of("start_time")} AS event_date, weather_condition, avg(severity) AS avg_severity,
+            count(*) AS nb_accidents, avg(temperature_f_) AS avg_temp, avg(humidity_pct_) AS avg_humidity
+        FROM {PAIRS} LEFT JOIN '{tmp_path}/names/*.parquet' USING (state, city)
+        GROUP BY 1, 2, 3, 4 HAVING count(severity) > 0
+    """
+    assert_matches_sql(queries.mart_severity_by_place_day_weather(spark, any_data), any_data, renamed_first)
+
+
+def test_the_city_mart_shuffles_each_table_once_unless_an_id_is_hot(spark, sample_data, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    silver = Silver.from_folder(spark, sample_data)
+    with_hot_id = Silver(*(rows.withColumn("id", F.expr("if(hash(id) % 3 = 0, 'hot', id)")) for rows in silver))
+    plain, hot = (executed_plan(CITY_MART.build(tables)) for tables in (silver, with_hot_id))
+    assert plain.count("Exchange") == 3 and "HashAggregate(keys=[id" not in plain
+    assert "HashAggregate(keys=[id" in hot
+
+
 def test_marts_read_only_their_columns_and_stay_in_the_jvm(spark, sample_data, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     plans = {mart: executed_plan(mart.build(Silver.from_folder(spark, sample_data))) for mart in MARTS}

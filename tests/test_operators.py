@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.functions.parsing import parse_time
 from milepost.operators.components import connected_components
-from milepost.operators.joins import look_up, rows_not_in
+from milepost.operators.joins import has_hot_key, look_up, rows_not_in
 from milepost.operators.moments import centred_sums
 from milepost.operators.ordering import number_rows, running_sum
-from milepost.operators.totals import id_totals, mean, pair_totals, spell_out
-from milepost.sources.tables import small_frame
+from milepost.operators.placement import on_all_cores, where_computed
+from milepost.operators.totals import Side, mean, pair_totals, spell_out
+from milepost.sources.tables import read_table, small_frame
 from tests.helpers import assert_same_rows, executed_plan
 
 
@@ -43,8 +45,42 @@ def test_running_sums_carry_over_stretches(spark):
 def test_a_hot_id_is_multiplied_not_paired(spark):
     left = spark.range(2_000_000).selectExpr("'hot' AS id", "nullif(id % 4, 0) AS severity")
     right = spark.range(3_000_000).selectExpr("'hot' AS id", "id % 3 = 0 AS is_wet")
-    totals = pair_totals(id_totals(left, values=["severity"]), id_totals(right, ["is_wet"]), ["is_wet"])
-    assert_same_rows(totals.select("is_wet", "n_rows", mean("severity")), [(True, 2 * 10**12, 2.0), (False, 4 * 10**12, 2.0)])
+    totals = pair_totals(Side(left, values=["severity"]), Side(right, ["is_wet"]))
+    expected = [(True, 2 * 10**12, 2.0), (False, 4 * 10**12, 2.0)]
+    assert_same_rows(totals.select("is_wet", "n_rows", mean("severity")), expected)
+
+
+def test_joined_rows_and_multiplied_totals_agree(spark, awkward_data, monkeypatch):
+    accidents = Side(read_table(spark, awkward_data, "silver_accidents"), ["city"], ["severity"])
+    weather = Side(read_table(spark, awkward_data, "silver_weather"), ["weather_condition"], ["temperature_f_"])
+    results = []
+    for is_hot in (False, True):
+        monkeypatch.setattr("milepost.operators.totals.has_hot_key", lambda *_, answer=is_hot: answer)
+        results.append(pair_totals(accidents, weather))
+    assert results[0].dtypes == results[1].dtypes
+    assert_same_rows(*results)
+
+
+@pytest.mark.parametrize(
+    ("key", "is_hot"), [("id DIV 4", False), ("if(id % 3 = 0, null, id)", False), ("if(id % 50 = 0, -1, id)", True)]
+)
+def test_only_a_key_with_thousands_of_rows_is_hot(spark, key, is_hot):
+    assert has_hot_key([spark.range(200_000).selectExpr(f"{key} AS key")], "key") == is_hot
+
+
+def test_filtering_on_a_parsed_column_parses_once(spark, awkward_data):
+    timed = read_table(spark, awkward_data, "silver_accidents").select(parse_time("start_time").alias("at"))
+    kept = where_computed(timed, F.year("at") > 2022)
+    assert executed_plan(kept).count("RLIKE") == 1
+    assert_same_rows(kept, timed.where(F.year("at") > 2022))
+
+
+def test_only_the_rows_of_few_files_are_dealt_out(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    spark.range(1000, numPartitions=n_cores).write.parquet(str(tmp_path / "rows"))
+    spread = spark.read.parquet(str(tmp_path / "rows"))
+    assert on_all_cores(spread) is spread
+    assert on_all_cores(spark.read.parquet(spread.inputFiles()[0])).rdd.getNumPartitions() == n_cores
 
 
 def test_many_copies_of_a_row_are_spelled_out_by_several_tasks(spark):

@@ -30,15 +30,19 @@ def test_every_later_accident_gets_a_positive_duration(spark, any_data):
 def test_predicted_durations_beat_the_median_and_repeat(spark, sample_data):
     rows = queries.clearance_time_model(spark, sample_data).collect()
     [(median,)] = sql_rows(sample_data, f"SELECT median(minutes) FROM {DURATIONS} WHERE NOT is_later")
-    assert sum(abs(row.predicted_min - row.duration_min) for row in rows) < sum(abs(median - row.duration_min) for row in rows)
+    model_error = sum(abs(row.predicted_min - row.duration_min) for row in rows)
+    assert model_error < sum(abs(median - row.duration_min) for row in rows)
     assert_same_rows(queries.clearance_time_model(spark, sample_data), rows)
 
 
 def test_the_forecast_covers_four_weeks_of_every_known_state(spark, any_data):
     expected = """
-        WITH dated AS (SELECT state, event_date FROM silver_accidents WHERE state IS NOT NULL AND event_date IS NOT NULL),
+        WITH dated AS (FROM silver_accidents WHERE state IS NOT NULL AND event_date IS NOT NULL),
         spanned AS (SELECT *, min(event_date) OVER () AS first_day, max(event_date) OVER () - 27 AS cut FROM dated),
-        states AS (SELECT state, cut, count(*) / any_value(cut - first_day) AS mean FROM spanned WHERE event_date < cut GROUP BY ALL),
+        states AS (
+            SELECT state, cut, count(*) / any_value(cut - first_day) AS mean
+            FROM spanned WHERE event_date < cut GROUP BY ALL
+        ),
         days AS (SELECT state, cut + CAST(unnest(range(28)) AS INTEGER) AS day, mean FROM states)
         SELECT state, day, (SELECT count(*) FROM dated a WHERE a.state = d.state AND event_date = day), mean FROM days d
     """
@@ -50,14 +54,15 @@ def test_the_forecast_covers_four_weeks_of_every_known_state(spark, any_data):
 @pytest.mark.parametrize(("data", "greatest_ratio"), [("sample_data", 1.1), ("large_sample_data", 1.0)])
 def test_the_forecast_holds_up_against_the_plain_mean(spark, request, data, greatest_ratio):
     rows = queries.state_daily_forecast(spark, request.getfixturevalue(data)).collect()
-    forecast_error, mean_error = (sum((row[name] - row.actual) ** 2 for row in rows) for name in ("forecast", "baseline"))
-    assert forecast_error < greatest_ratio * mean_error
+    errors = {name: sum((row[name] - row.actual) ** 2 for row in rows) for name in ("forecast", "baseline")}
+    assert errors["forecast"] < greatest_ratio * errors["baseline"]
 
 
 def test_the_forecast_does_not_see_the_held_out_days(spark):
-    rows = [{"state": "JF", "event_date": date(2023, 1, 1) + timedelta(day)} for day in range(70) for _ in range(day % 7 + 1)]
-    forecasts = (holdout_forecast(table_of(spark, "silver_accidents", rows + rows[-100:] * copies)) for copies in (0, 9))
-    assert_same_rows(*(forecast.drop("actual") for forecast in forecasts))
+    days = [date(2023, 1, 1) + timedelta(day) for day in range(70) for _ in range(day % 7 + 1)]
+    rows = [{"state": "JF", "event_date": day} for day in days]
+    tables = (table_of(spark, "silver_accidents", rows + rows[-100:] * copies) for copies in (0, 9))
+    assert_same_rows(*(holdout_forecast(accidents).drop("actual") for accidents in tables))
 
 
 def test_regimes_are_tight_and_settled(spark, any_data):

@@ -54,13 +54,19 @@ def _assert_frequent(found: list, truth: dict) -> None:
 
 
 def test_frequent_streets_of_the_tables(spark, any_data):
-    exact = "SELECT state, city, street, count(*) FROM bronze_accidents WHERE state || city || street IS NOT NULL GROUP BY ALL"
+    exact = """
+        SELECT state, city, street, count(*)
+        FROM bronze_accidents WHERE state || city || street IS NOT NULL GROUP BY ALL
+    """
     truth = {row[:3]: row[3] for row in sql_rows(any_data, exact)}
     _assert_frequent(queries.approx_frequent_streets(spark, any_data).collect(), truth)
 
 
 def test_a_street_just_at_the_mark_is_found_among_far_more_than_the_sketch_holds(spark):
-    street = "CASE WHEN id % 1000 = 1 THEN 'mark' WHEN id % 1500 = 2 THEN 'below' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    street = """
+        CASE WHEN id % 1000 = 1 THEN 'mark' WHEN id % 1500 = 2 THEN 'below' WHEN id % 3 = 0 THEN 'hot'
+        ELSE string(id) END
+    """
     rows = spark.range(0, 600_000, numPartitions=6).selectExpr("'JF' AS state", "'Oslo' AS city", f"{street} AS street")
     truth = {row[:3]: row[3] for row in rows.groupBy(*rows.columns).count().where("count > 1").collect()}
     found = estimates.frequent_streets(rows).collect()
@@ -81,7 +87,8 @@ def test_overlapping_versions_count_once_and_an_end_is_not_open(spark):
         {"id": name, "state": "JF", "start_time": f"2023-01-0{start} 00:00:00", "end_time": f"2023-01-0{end} 00:00:00"}
         for name, start, end in spans
     ]
-    assert_same_rows(workload.peak_open(table_of(spark, "silver_accidents", rows)), [("JF", 3, 2, datetime(2023, 1, 7))])
+    peaks = workload.peak_open(table_of(spark, "silver_accidents", rows))
+    assert_same_rows(peaks, [("JF", 3, 2, datetime(2023, 1, 7))])
 
 
 def test_a_constant_or_single_value_has_no_correlation(spark):
@@ -91,5 +98,23 @@ def test_a_constant_or_single_value_has_no_correlation(spark):
     silver = Silver(table_of(spark, "silver_accidents", accidents), table_of(spark, "silver_weather", weather))
     assert_same_rows(
         weather_effects.correlations(silver).where("variable_a = 'severity'").drop("variable_a"),
-        [("temperature_f_", 6, -1.0), ("humidity_pct_", 6, None), ("visibility_mi_", 1, None), ("wind_speed_mph_", 0, None)],
+        [
+            ("temperature_f_", 6, -1.0),
+            ("humidity_pct_", 6, None),
+            ("visibility_mi_", 1, None),
+            ("wind_speed_mph_", 0, None),
+        ],
     )
+
+
+def test_weather_that_only_goes_with_a_strict_state_has_no_effect_within_states(spark):
+    # Per state and condition: how many accidents are severe, and how many are not.
+    counts = {("JF", "Snow"): (8, 8), ("JF", "Clear"): (1, 1), ("QB", "Snow"): (1, 4), ("QB", "Clear"): (4, 16)}
+    groups = [(*key, grade) for key, (severe, mild) in counts.items() for grade in [4] * severe + [2] * mild]
+    rows = [
+        {"id": str(no), "state": state, "weather_condition": condition, "severity": grade}
+        for no, (state, condition, grade) in enumerate(groups)
+    ]
+    silver = Silver(table_of(spark, "silver_accidents", rows), table_of(spark, "silver_weather", rows))
+    snow = weather_effects.severe_odds(silver).where("weather_condition = 'Snow'")
+    assert_same_rows(snow, [("Snow", 21, 9, 2.55, 1.0)])

@@ -14,12 +14,13 @@ from milepost.functions.duckdb_sql import number_of
 from milepost.functions.parsing import parse_integer
 from milepost.ml import experiments, features, queries
 from milepost.ml.duckdb_sql import LABELLED_ROWS
-from milepost.ml.evaluation import weighted_f1
+from milepost.ml.evaluation import calibration, weighted_f1
 from milepost.ml.examples import FEATURES, labelled_rows, split_side, stored_examples
 from milepost.ml.model import SeverityModel, TrainingSet
 from milepost.ml.trees import Trees
 from milepost.schemas import MEASURES, PLACE_COLUMNS
 from milepost.silver.refine import Silver
+from milepost.sources.tables import small_frame
 from tests.helpers import assert_same_rows, executed_plan, sql_rows
 
 EARLIER = f"(FROM {LABELLED_ROWS} WHERE event_date < DATE '2023-01-01')"
@@ -50,7 +51,8 @@ def examples(spark, awkward_data):
 
 def test_the_split_keeps_ids_whole_and_near_four_fifths(spark, any_data):
     ids = queries.train_test_split(spark, any_data).collect()
-    assert_same_rows((row[:2] for row in ids), sql_rows(any_data, f"SELECT id, count(*) FROM {LABELLED_ROWS} GROUP BY id"))
+    expected = sql_rows(any_data, f"SELECT id, count(*) FROM {LABELLED_ROWS} GROUP BY id")
+    assert_same_rows((row[:2] for row in ids), expected)
     assert abs(sum(row.split == "train" for row in ids) - 0.8 * len(ids)) <= 2 * math.sqrt(len(ids))
 
 
@@ -65,7 +67,8 @@ def test_training_returns_every_row_and_predicts_the_seen_test_rows(spark, any_d
     result = queries.severity_model_train(spark, any_data)
     rows = result.collect()
     assert "Weighted F1" in capsys.readouterr().out
-    assert_same_rows((row[:8] for row in rows), sql_rows(any_data, f"SELECT {', '.join(result.columns[:8])} FROM {LABELLED_ROWS}"))
+    expected = sql_rows(any_data, f"SELECT {', '.join(result.columns[:8])} FROM {LABELLED_ROWS}")
+    assert_same_rows((row[:8] for row in rows), expected)
 
     seen = {name: {row[name] for row in rows if row.split == "train"} for name in (*PLACE_COLUMNS, "severity")}
     for row in rows:
@@ -138,7 +141,8 @@ def test_batch_scoring_says_why_a_row_is_not_scored(spark, any_data, is_informat
     for row in scored.collect():
         assert 0 < row.probability <= 1 if row.status == "scored" else row.prediction is row.probability is None
     if is_informative:
-        outcomes = Counter(map(tuple, scored.select(parse_integer("severity").alias("truth"), "prediction").dropna().collect()))
+        graded = scored.select(parse_integer("severity").alias("truth"), "prediction").dropna()
+        outcomes = Counter(map(tuple, graded.collect()))
         assert weighted_f1(outcomes) > _f1_of_best_guess(outcomes)
 
 
@@ -149,15 +153,31 @@ def test_the_confusion_matrix_has_every_cell(spark, any_data, is_informative):
         FROM (SELECT severity, count(*) AS support FROM {LATER} WHERE {_seen_in(EARLIER)} GROUP BY 1)
     """
     assert_same_rows((cell[:3] for cell in cells), sql_rows(any_data, expected))
-    assert all(cell.support == sum(other.n_rows for other in cells if other.severity == cell.severity) for cell in cells)
+    for cell in cells:
+        assert cell.support == sum(other.n_rows for other in cells if other.severity == cell.severity)
     if is_informative:
         outcomes = {cell[:2]: cell.n_rows for cell in cells}
         assert weighted_f1(outcomes) > _f1_of_best_guess(outcomes)
 
 
+def test_calibration_weighs_rows_and_leaves_out_the_unscored(spark):
+    rows = [(2, 2, 0.5, 3), (3, 2, 0.58, 1), (2, 2, 1.0, 1), (2, 3, 0.6, 2), (2, None, None, 9)]
+    predicted = small_frame(spark, rows, "severity int, prediction int, probability double, n_rows long")
+    assert_same_rows(calibration(predicted), [(2, 0.5, 4, 0.52, 0.75), (2, 0.9, 1, 1.0, 1.0), (3, 0.6, 2, 0.6, 0.0)])
+
+
+def test_the_probabilities_hold_on_later_accidents(spark, any_data, is_informative):
+    bands = queries.severity_model_calibration(spark, any_data).collect()
+    [(n_scored,)] = sql_rows(any_data, f"SELECT count(*) FROM {LATER} WHERE {_seen_in(EARLIER)}")
+    assert sum(band.n_rows for band in bands) == n_scored
+    error = sum(band.n_rows * abs(band.avg_probability - band.share_correct) for band in bands)
+    assert not is_informative or error < 0.1 * n_scored
+
+
 def test_importances_sum_to_one_and_a_constant_has_none(spark, any_data):
     ranked = queries.severity_feature_importance(spark, any_data).orderBy("importance_rank").collect()
-    (counts,) = sql_rows(any_data, f"SELECT {', '.join(f'count(DISTINCT {name})' for name in FEATURES)} FROM {LABELLED_ROWS}")
+    distinct_counts = ", ".join(f"count(DISTINCT {name})" for name in FEATURES)
+    (counts,) = sql_rows(any_data, f"SELECT {distinct_counts} FROM {LABELLED_ROWS}")
     assert_same_rows((row[:2] for row in ranked), zip(FEATURES, counts))
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in ranked) == pytest.approx(1 if any(counts) else 0)
@@ -177,17 +197,19 @@ def test_tuning_marks_and_refits_the_best_setting(spark, sample_data):
 
 def test_tuning_without_rows_prefers_the_smallest_forest(spark, empty_data):
     settings = queries.severity_model_tuning(spark, empty_data).select("max_depth", "num_trees", "mean_f1", "is_best")
-    assert_same_rows(settings, [(5, 50, None, True), (5, 100, None, False), (8, 50, None, False), (8, 100, None, False)])
+    expected = [(5, 50, None, True), (5, 100, None, False), (8, 50, None, False), (8, 100, None, False)]
+    assert_same_rows(settings, expected)
 
 
 def test_each_year_is_tested_on_a_model_of_the_years_before(spark, any_data, is_informative):
-    years = sql_rows(any_data, f"SELECT DISTINCT year(event_date) FROM {LABELLED_ROWS} WHERE event_date IS NOT NULL ORDER BY 1")
+    dated = f"(FROM {LABELLED_ROWS} WHERE event_date IS NOT NULL)"
+    years = sql_rows(any_data, f"SELECT DISTINCT year(event_date) FROM {dated} ORDER BY 1")
     expected = []
     for (year,) in years[1:]:
         before = f"(FROM {LABELLED_ROWS} WHERE year(event_date) < {year})"
         tested = f"(SELECT {_seen_in(before)} AS is_seen FROM {LABELLED_ROWS} WHERE year(event_date) = {year})"
-        sizes = f"SELECT {year}, (SELECT count(*) FROM {before}), count_if(is_seen), count_if(NOT is_seen) FROM {tested}"
-        expected += sql_rows(any_data, sizes)
+        sizes = f"(SELECT count(*) FROM {before}), count_if(is_seen), count_if(NOT is_seen)"
+        expected += sql_rows(any_data, f"SELECT {year}, {sizes} FROM {tested}")
     report = queries.severity_model_backtest(spark, any_data).collect()
     assert_same_rows((row[:4] for row in report), expected)
     assert not is_informative or all(row.f1 > row.baseline_f1 for row in report)
@@ -196,7 +218,8 @@ def test_each_year_is_tested_on_a_model_of_the_years_before(spark, any_data, is_
 def test_class_weights_raise_the_mean_recall(spark, any_data, is_informative):
     graded = f"(FROM {EARLIER} WHERE severity BETWEEN 1 AND 4)"
     expected = f"""
-        SELECT severity, count(*), (SELECT count(*) FROM {LATER} l WHERE l.severity = g.severity AND {_seen_in(graded)}),
+        SELECT severity, count(*),
+            (SELECT count(*) FROM {LATER} l WHERE l.severity = g.severity AND {_seen_in(graded)}),
             sum(count(*)) OVER () / (count(*) * count(*) OVER ())
         FROM {graded} g GROUP BY severity
     """
@@ -209,6 +232,7 @@ def test_contributions_add_up_to_the_predicted_probability(spark, any_data, is_i
     rows = queries.severity_prediction_explanations(spark, any_data).collect()
     assert [(len(rows),)] == sql_rows(any_data, f"SELECT count(*) FROM {LABELLED_ROWS}")
     for row in rows:
-        assert row.base_probability + row.place_contribution + row.weather_contribution == pytest.approx(row.probability)
+        contributions = row.place_contribution + row.weather_contribution
+        assert row.base_probability + contributions == pytest.approx(row.probability)
         assert row.country_contribution == 0
     assert not is_informative or Counter(row.top_feature for row in rows).most_common(1)[0][0] in MEASURES

@@ -77,7 +77,12 @@ def test_weather_is_borrowed_for_exactly_one_day(spark):
     silver = Silver(table_of(spark, "silver_accidents", accidents), table_of(spark, "silver_weather", weather))
     assert_same_rows(
         borrow_missing_weather(silver).select("id", "donor_id", "age_seconds", "temperature_f_"),
-        [("before", None, None, None), ("with", "donor a", 0, 1.5), ("last", "donor a", 86400, 1.5), ("late", None, None, None)],
+        [
+            ("before", None, None, None),
+            ("with", "donor a", 0, 1.5),
+            ("last", "donor a", 86400, 1.5),
+            ("late", None, None, None),
+        ],
     )
 
 

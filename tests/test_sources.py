@@ -79,7 +79,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
 
 def test_a_cluster_session_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert work_root(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared/milepost"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
