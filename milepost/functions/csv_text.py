@@ -8,7 +8,7 @@ _BECOME_UNDERSCORE = "(). "
 _REMOVED = "[];:{}"
 _PERCENT_SPELLED = "pct"
 
-_DATED_NAME = r"\A(\d\d)-(\d\d)-(?!0000)(\d{4})\.csv\z"
+_DATED_NAME = r"\A\d\d-\d\d-(?!0000)\d{4}\.csv\z"
 _DATED_NAME_LENGTH = len("dd-MM-yyyy.csv")
 
 # A quote that is never closed runs to the end of the line.
@@ -18,18 +18,19 @@ _FIELD_AFTER_COMMA = rf',((?:[^,"]++|{_QUOTED_RUN})*+)'
 
 def delivery_date(file_name: Column) -> Column:
     """The day in a name of exactly the form ``dd-MM-yyyy.csv``; null for any other name."""
-    iso_date = F.regexp_replace(file_name, _DATED_NAME, "$3-$2-$1")
-    return F.when(file_name.rlike(_DATED_NAME), iso_date.try_cast("date"))
+    return F.when(file_name.rlike(_DATED_NAME), date_of_checked_name(file_name))
+
+
+def date_of_checked_name(file_name: Column) -> Column:
+    """:func:`delivery_date` without the check of the name's form, and so cheap enough for every row."""
+    day, month, year = (F.substring(file_name, start, length) for start, length in ((1, 2), (4, 2), (7, 4)))
+    return F.concat_ws("-", year, month, day).try_cast("date")
 
 
 def file_name_status(file_name: Column) -> Column:
     """``dated``; ``bad_name`` for a file that looks meant as a drop but is not; else ``ignored``."""
     meant_as_drop = file_name.endswith(".csv") & (F.length(file_name) >= _DATED_NAME_LENGTH)
-    return (
-        F.when(delivery_date(file_name).isNotNull(), "dated")
-        .when(meant_as_drop, "bad_name")
-        .otherwise("ignored")
-    )
+    return F.when(delivery_date(file_name).isNotNull(), "dated").when(meant_as_drop, "bad_name").otherwise("ignored")
 
 
 def header_fields(header_line: Column) -> Column:

@@ -42,7 +42,7 @@ def restated_days(accidents: DataFrame, bronze_rows: DataFrame) -> DataFrame:
     late = day_totals(ACCIDENTS.refine(bronze_rows)).select("event_date", F.struct(*reported.columns).alias("late"))
 
     def after(total: str) -> Column:
-        return F.col(total) + F.col("late")[total]
+        return F.zeroifnull(total) + F.zeroifnull(f"late.{total}")
 
     return reported.join(late, "event_date").select(
         "event_date",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import is_finite
 from milepost.functions.predicates import all_of, all_present
+from milepost.operators.hot_ids import join_on_id
 from milepost.operators.totals import Side, join_totals, pair_totals
 from milepost.schemas import MEASURES, PLACE_COLUMNS
 from milepost.silver.refine import Silver
@@ -43,7 +44,7 @@ def labelled_rows(silver: Silver) -> DataFrame:
     The weather grows with the accidents, so it is not broadcast unless Spark finds it small.
     """
     accidents, weather = _usable(silver)
-    return accidents.join(weather.select("id", *MEASURES), "id").select("id", "severity", *FEATURES)
+    return join_on_id(accidents.select("id", "severity", *PLACE_COLUMNS), weather.select("id", *MEASURES))
 
 
 def count_labelled(silver: Silver, accident_keys: Sequence[str], weather_keys: Sequence[str] = ()) -> DataFrame:

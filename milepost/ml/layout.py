@@ -11,6 +11,8 @@ _ROWS_PER_PARTITION = 250_000
 # Small inputs are still spread over a few cores, as long as each gets this many rows.
 _MIN_ROWS_PER_PARTITION = 10_000
 _FEW_PARTITIONS = 8
+# Each partition sends its own statistics in every pass, so beyond this number they grow in size instead.
+_MAX_PARTITIONS = 50_000
 
 
 @contextmanager
@@ -20,7 +22,8 @@ def fixed_layout(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
     So they lie the same way whatever the input files or the cluster's size, and after a retry.
     """
     for_small_input = min(_FEW_PARTITIONS, n_rows // _MIN_ROWS_PER_PARTITION)
-    n_partitions = max(1, for_small_input, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    for_large_input = min(_MAX_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    n_partitions = max(1, for_small_input, for_large_input)
     row_hash = F.xxhash64(*rows.columns)
     laid_out = rows.repartition(n_partitions, row_hash).sortWithinPartitions(row_hash, *rows.columns).persist()
     try:

@@ -6,26 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot if it occurs this often in this share of the rows: from about a thousand rows on.
-_HOT_IN_PROBE = 10
-_PROBE_SHARE = 0.01
-
 
 def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     """All rows of one or more frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right, allow_missing_columns), frames)
 
 
-def has_hot_key(frames: Iterable[DataFrame], key: str) -> bool:
-    """Whether some non-null key has so many rows in these frames that a plain join would suffer.
-
-    Reads just the key column and shuffles a hundredth of it. The answer is an estimate, good for
-    choosing between two exact plans: a key with 4,000 rows is missed less than once in 10**8 runs.
-    """
-    probe = union_all(rows.select(key) for rows in frames).where(F.isnotnull(key)).sample(_PROBE_SHARE, seed=0)
-    return not probe.groupBy(key).count().where(F.col("count") >= _HOT_IN_PROBE).isEmpty()
-
-
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key, in a way that lets Spark split hot keys.
 

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import has_hot_key
+from milepost.operators.hot_ids import MAX_HOT_IDS, find_hot_ids
+from milepost.sources.workspace import materialize
 
 # A row that stands for more copies than this is spelled out by several tasks.
 _COPIES_AT_ONCE = 10_000
@@ -39,6 +40,10 @@ class Side(NamedTuple):
     keys: Sequence[str] = ()
     values: Sequence[str] = ()
 
+    def where(self, condition: Column) -> "Side":
+        """The same side with only the rows that meet the condition."""
+        return self._replace(rows=self.rows.where(condition))
+
     def needed_columns(self) -> DataFrame:
         """The rows that have an id, cut down to id, keys and values."""
         return self.rows.where(F.isnotnull("id")).select("id", *self.keys, *self.values)
@@ -51,14 +56,23 @@ class Side(NamedTuple):
 def pair_totals(left: Side, right: Side) -> DataFrame:
     """Totals of all pairs of rows with equal id, per keys of both sides.
 
-    Where ids repeat only a little, the rows are simply joined, which shuffles each side once. If an
-    id is hot, each side is totalled first and the totals are multiplied. Both ways are exact.
+    The rows of ordinary ids are simply joined, which shuffles each side once. Those of hot ids are
+    totalled first, and the totals are multiplied; so are all, if the hot ids are too many to name.
     """
-    keys = [*left.keys, *right.keys]
-    if has_hot_key([left.rows, right.rows], "id"):
-        return add_up(join_totals(left.id_totals(), right.id_totals()), keys)
+    hot_ids = [hot.id for hot in find_hot_ids(left.rows, right.rows)]
+    if not hot_ids:
+        return _totals_of_joined_rows(left, right)
+    is_hot = F.col("id").isin(hot_ids) if len(hot_ids) < MAX_HOT_IDS else F.lit(True)
+    ordinary = _totals_of_joined_rows(left.where(~is_hot), right.where(~is_hot))
+    # Stored, so that Spark can see if they are few enough to broadcast. The left totals then stay spread out.
+    right_totals = materialize(right.where(is_hot).id_totals())
+    multiplied = join_totals(left.where(is_hot).id_totals(), right_totals).drop("id")
+    return add_up(ordinary.unionByName(multiplied), [*left.keys, *right.keys])
+
+
+def _totals_of_joined_rows(left: Side, right: Side) -> DataFrame:
     pairs = left.needed_columns().join(right.needed_columns(), "id")
-    return totals(pairs, keys, [*left.values, *right.values])
+    return totals(pairs, [*left.keys, *right.keys], [*left.values, *right.values])
 
 
 def join_totals(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from milepost.silver import catalog, incremental, quality, versions, weather_mat
 from milepost.silver.city_names import reconcile_city_names
 from milepost.silver.plausibility import implausible_values
 from milepost.silver.refine import ACCIDENTS, WEATHER, Silver
-from milepost.sources.tables import read_table, store
+from milepost.sources.tables import read_as_stored, read_table, store
 from milepost.sources.workspace import new_folder, unique_name
 
 
@@ -29,7 +29,8 @@ def silver_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both tables in a new catalog database, refresh them in place, and report what they kept."""
-    bronze, database, location = _bronze(spark, data_dir), unique_name("silver"), new_folder(spark, "silver")
+    bronze = read_as_stored(spark, data_dir, "bronze_accidents")
+    database, location = unique_name("silver"), new_folder(spark, "silver")
     catalog.refresh_silver(bronze, database, location)
     return catalog.refresh_report(spark, database, catalog.refresh_silver(bronze, database, location))
 

@@ -6,28 +6,34 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import DAY, from_seconds, to_seconds
 from milepost.functions.parsing import parse_time
 from milepost.functions.predicates import all_present
+from milepost.operators.hot_ids import join_on_id
 from milepost.operators.joins import look_up
 from milepost.operators.placement import where_computed
 from milepost.silver.refine import Silver
 from milepost.sources.workspace import materialize
 
+_MOMENT = ["state", "city", "second"]
 
-def accidents_with_weather(silver: Silver) -> DataFrame:
-    """One wide row per accident row and weather row of equal id.
 
-    Both sides reach the join straight from their scans, so adaptive execution can split a hot id.
-    """
+def accidents_with_weather(silver: Silver) -> DataFrame:
+    """One wide row per accident row and weather row of equal id."""
     accidents = silver.accidents.withColumnRenamed("start_time", "start_time_acc")
-    return accidents.join(silver.weather.withColumnRenamed("start_time", "start_time_weather"), "id")
+    return join_on_id(accidents, silver.weather.withColumnRenamed("start_time", "start_time_weather"))
 
 
-def match_audit(silver: Silver) -> DataFrame:
-    """How many ids have how many rows on each side, and the pairs they make, without making them."""
+def _rows_per_id(silver: Silver) -> DataFrame:
     sides = silver.accidents.selectExpr("id", "true AS is_accident").union(silver.weather.selectExpr("id", "false"))
     return (
         sides.where(F.isnotnull("id"))
         .groupBy("id")
         .agg(F.count_if("is_accident").alias("accident_rows"), F.count_if(~F.col("is_accident")).alias("weather_rows"))
+    )
+
+
+def match_audit(silver: Silver) -> DataFrame:
+    """How many ids have how many rows on each side, and the pairs they make, without making them."""
+    return (
+        _rows_per_id(silver)
         .groupBy("accident_rows", "weather_rows")
         .agg(
             F.count("*").alias("n_ids"),
@@ -39,48 +45,51 @@ def match_audit(silver: Silver) -> DataFrame:
 
 def borrow_missing_weather(silver: Silver, max_age_seconds: int = DAY) -> DataFrame:
     """Give each accident without weather that of the latest accident before it in the same city."""
+    lacking = materialize(_rows_per_id(silver).where("weather_rows = 0").selectExpr("id", "true AS in_need"))
     placed = silver.accidents.where(all_present("id", "state", "city"))
     timed = placed.select("id", "state", "city", to_seconds(parse_time("start_time")).alias("second"))
-    starts = where_computed(timed, F.isnotnull("second")).distinct()
-    means = F.struct(F.avg("temperature_f_").alias("temperature_f_"), F.avg("humidity_pct_").alias("humidity_pct_"))
-    weather = silver.weather.groupBy("id").agg(means.alias("weather"))
-    starts = materialize(look_up(starts, weather, "id", "left"))
+    starts = materialize(where_computed(timed, F.isnotnull("second")).join(lacking, "id", "left").fillna(False))
 
-    donors = _latest_donors(starts, max_age_seconds)
-    return (
-        starts.where(F.isnull("weather"))
-        .join(donors, ["state", "city", "second"], "left")
-        .select(
-            "id",
-            "state",
-            "city",
-            from_seconds(F.col("second")).alias("started_at"),
-            F.col("donor.id").alias("donor_id"),
-            (F.col("second") - F.col("donor.second")).alias("age_seconds"),
-            "donor.weather.*",
-        )
+    in_need = starts.where("in_need").distinct()
+    matched = materialize(look_up(in_need, _latest_donors(starts, max_age_seconds), _MOMENT, "left"))
+    readings = silver.weather.withColumnRenamed("id", "donor_id")
+    means = (
+        readings.join(matched, "donor_id", "left_semi")
+        .groupBy("donor_id")
+        .agg(F.avg("temperature_f_").alias("temperature_f_"), F.avg("humidity_pct_").alias("humidity_pct_"))
+    )
+    return look_up(matched, means, "donor_id", "left").select(
+        "id",
+        "state",
+        "city",
+        from_seconds(F.col("second")).alias("started_at"),
+        "donor_id",
+        "age_seconds",
+        "temperature_f_",
+        "humidity_pct_",
     )
 
 
 def _latest_donors(starts: DataFrame, max_age_seconds: int) -> DataFrame:
-    """An as-of match: the latest ``donor`` for each second at which a city has an accident in need.
+    """An as-of match: the latest donor for each second at which a city has an accident in need.
 
     A city's timeline is reduced to one row per second and cut into periods of the greatest age, so
-    even the largest city spreads over many small windows. The last donor of each period is carried
-    into the next.
+    even the largest city spreads over many small windows. A second in need asks in its own period
+    and in the one before.
     """
-    as_donor = F.when(F.isnotnull("weather"), F.struct("second", "id", "weather"))
+    period = F.floor(F.col("second") / max_age_seconds)
     seconds = (
-        starts.groupBy("state", "city", "second")
-        .agg(F.min(as_donor).alias("donor"), F.bool_or(F.isnull("weather")).alias("in_need"))
-        .withColumn("period", F.floor(F.col("second") / max_age_seconds))
+        starts.withColumn("period", F.explode(F.sequence(period - F.col("in_need").cast("long"), period)))
+        .groupBy(*_MOMENT, "period")
+        .agg(F.expr("min(id) FILTER (WHERE NOT in_need)").alias("id"), F.bool_or("in_need").alias("in_need"))
     )
-    next_period = (F.col("period") + 1).alias("period")
-    carried = seconds.groupBy("state", "city", next_period).agg(F.max("donor").alias("donor"))
-    so_far = Window.partitionBy("state", "city", "period").orderBy(F.asc_nulls_first("second"))
+    so_far = Window.partitionBy("state", "city", "period").orderBy("second")
+    as_donor = F.when(F.isnotnull("id"), F.struct("second", "id"))
     return (
-        seconds.unionByName(carried, allowMissingColumns=True)
-        .withColumn("donor", F.last("donor", ignorenulls=True).over(so_far))
-        .where(F.col("in_need") & (F.col("second") - F.col("donor.second") <= max_age_seconds))
-        .select("state", "city", "second", "donor")
+        seconds.withColumn("donor", F.last(as_donor, ignorenulls=True).over(so_far))
+        .where("in_need")
+        .groupBy(*_MOMENT)
+        .agg(F.max("donor").alias("donor"))
+        .selectExpr(*_MOMENT, "donor.id AS donor_id", "second - donor.second AS age_seconds")
+        .where(F.col("age_seconds") <= max_age_seconds)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from milepost.functions.csv_text import clean_names, delivery_date, file_name_status
+from milepost.functions.csv_text import clean_names, date_of_checked_name, delivery_date, file_name_status
 from milepost.operators.joins import union_all
 from milepost.sources.files import Folder
 from milepost.sources.tables import small_frame
@@ -95,4 +95,4 @@ def _scan(spark: SparkSession, columns: tuple[str, ...], paths: list[str]) -> Da
     names = columns if set(columns) - {"situation_date"} else (*columns, "id")
     schema = StructType([StructField(name, StringType()) for name in names])
     rows = spark.read.csv(paths, schema=schema, header=True, escape='"')
-    return rows.withColumn("situation_date", delivery_date(rows.metadataColumn("_metadata")["file_name"]))
+    return rows.withColumn("situation_date", date_of_checked_name(rows.metadataColumn("_metadata")["file_name"]))

@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table under the union of its files' columns, so that an absent column does not pass for nulls."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet folder with the rows and return them as read back."""
     rows.write.mode("overwrite").parquet(path)

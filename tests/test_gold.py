@@ -199,3 +199,10 @@ def test_a_batch_updates_only_its_days_and_counts_once(spark, tmp_path, silver):
     mart = incremental.read_calendar_mart(table).select("event_date", "nb_accidents", "avg_severity")
     assert_same_rows(mart, [(SATURDAY, 3, 2.5), (None, 2, 3.0)])
     assert spark.read.parquet(f"{tmp_path}/{table.folders_in_use()[-1]}").count() == 1
+
+
+def test_a_late_report_without_severity_restates_the_count_but_not_the_mean(spark, silver):
+    report = dict.fromkeys(ACCIDENTS.required, "unknown")
+    late = [{**report, "start_time": start} for start in ("2023-01-07 08:00:00", "2023-01-08 08:00:00", "unknown")]
+    restated = incremental.restated_days(silver.accidents, table_of(spark, "bronze_accidents", late))
+    assert_same_rows(restated, [(SATURDAY, 3, 4, 2.5, 2.5)])

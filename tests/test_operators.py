@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.parsing import parse_time
 from milepost.operators.components import connected_components
-from milepost.operators.joins import has_hot_key, look_up, rows_not_in
+from milepost.operators.hot_ids import find_hot_ids, join_on_id
+from milepost.operators.joins import look_up, rows_not_in
 from milepost.operators.moments import centred_sums
 from milepost.operators.ordering import number_rows, running_sum
 from milepost.operators.placement import on_all_cores, where_computed
-from milepost.operators.totals import Side, mean, pair_totals, spell_out
+from milepost.operators.totals import Side, mean, pair_totals, spell_out, totals
+from milepost.schemas import MEASURES
 from milepost.sources.tables import read_table, small_frame
 from tests.helpers import assert_same_rows, executed_plan
 
@@ -45,27 +47,44 @@ def test_running_sums_carry_over_stretches(spark):
 def test_a_hot_id_is_multiplied_not_paired(spark):
     left = spark.range(2_000_000).selectExpr("'hot' AS id", "nullif(id % 4, 0) AS severity")
     right = spark.range(3_000_000).selectExpr("'hot' AS id", "id % 3 = 0 AS is_wet")
-    totals = pair_totals(Side(left, values=["severity"]), Side(right, ["is_wet"]))
+    sums = pair_totals(Side(left, values=["severity"]), Side(right, ["is_wet"]))
     expected = [(True, 2 * 10**12, 2.0), (False, 4 * 10**12, 2.0)]
-    assert_same_rows(totals.select("is_wet", "n_rows", mean("severity")), expected)
+    assert_same_rows(sums.select("is_wet", "n_rows", mean("severity")), expected)
 
 
-def test_joined_rows_and_multiplied_totals_agree(spark, awkward_data, monkeypatch):
-    accidents = Side(read_table(spark, awkward_data, "silver_accidents"), ["city"], ["severity"])
-    weather = Side(read_table(spark, awkward_data, "silver_weather"), ["weather_condition"], ["temperature_f_"])
-    results = []
-    for is_hot in (False, True):
-        monkeypatch.setattr("milepost.operators.totals.has_hot_key", lambda *_, answer=is_hot: answer)
-        results.append(pair_totals(accidents, weather))
-    assert results[0].dtypes == results[1].dtypes
-    assert_same_rows(*results)
+@pytest.mark.parametrize("max_hot_ids", [1, 1000], ids=["too_many_to_name", "named"])
+def test_multiplied_totals_equal_those_of_the_joined_rows(spark, awkward_data, monkeypatch, max_hot_ids):
+    monkeypatch.setattr("milepost.operators.hot_ids._PROBE_SHARE", 1.0)
+    monkeypatch.setattr("milepost.operators.totals.MAX_HOT_IDS", max_hot_ids)
+    accidents, weather = (read_table(spark, awkward_data, name) for name in ("silver_accidents", "silver_weather"))
+    assert find_hot_ids(accidents, weather)
+    result = pair_totals(Side(accidents, ["city"], ["severity"]), Side(weather, ["weather_condition"], MEASURES))
+    expected = totals(accidents.join(weather, "id"), ["city", "weather_condition"], ["severity", *MEASURES])
+    assert result.dtypes == expected.dtypes
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
-    ("key", "is_hot"), [("id DIV 4", False), ("if(id % 3 = 0, null, id)", False), ("if(id % 50 = 0, -1, id)", True)]
+    ("key", "hot_ids"), [("id DIV 4", []), ("if(id % 3 = 0, null, id)", []), ("if(id % 50 = 0, -1, id)", ["-1"])]
 )
-def test_only_a_key_with_thousands_of_rows_is_hot(spark, key, is_hot):
-    assert has_hot_key([spark.range(200_000).selectExpr(f"{key} AS key")], "key") == is_hot
+def test_only_an_id_with_thousands_of_rows_is_hot(spark, key, hot_ids):
+    rows = spark.range(200_000).selectExpr(f"string({key}) AS id")
+    assert [hot.id for hot in find_hot_ids(rows, rows)] == hot_ids
+
+
+def test_a_join_in_parts_makes_every_pair_once(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("milepost.operators.hot_ids._PROBE_SHARE", 1.0)
+    monkeypatch.setattr("milepost.operators.hot_ids._ROWS_PER_PART", 7)
+    accidents, weather = (read_table(spark, awkward_data, name) for name in ("silver_accidents", "silver_weather"))
+    joined, expected = join_on_id(accidents, weather), accidents.join(weather, "id")
+    assert joined.dtypes == expected.dtypes
+    assert_same_rows(joined, expected)
+
+
+def test_the_pairs_of_equal_rows_are_made_by_many_tasks(spark):
+    copies = spark.range(12_000, numPartitions=1).selectExpr("if(id < 0, 'other', 'hot') AS id")
+    per_task = [row["count"] for row in join_on_id(copies, copies).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 12_000**2 and max(per_task) < sum(per_task) / 3
 
 
 def test_filtering_on_a_parsed_column_parses_once(spark, awkward_data):

@@ -11,7 +11,7 @@ from milepost.silver.catalog import refresh_silver
 from milepost.silver.city_names import reconcile_city_names, with_canonical_names
 from milepost.silver.refine import Silver
 from milepost.silver.weather_match import borrow_missing_weather
-from milepost.sources.tables import read_table
+from milepost.sources.tables import read_table, table_path
 from milepost.sources.workspace import unique_name
 from tests.helpers import assert_same_rows, executed_plan, file_stamps, sql_rows, table_of
 
@@ -36,6 +36,12 @@ def test_a_refresh_writes_nothing_if_a_column_is_absent(spark, tmp_path, bronze)
     assert not spark.catalog.databaseExists(database)
 
 
+def test_a_column_that_no_bronze_file_has_is_not_taken_for_nulls(spark, tmp_path, bronze):
+    bronze.drop("end_time").write.parquet(table_path(str(tmp_path), "bronze_accidents"))
+    with pytest.raises(ValueError, match="end_time"):
+        queries.silver_refresh(spark, str(tmp_path))
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path, bronze, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     database = unique_name("silver")
