@@ -8,6 +8,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.bronze import queries as bronze_queries
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("milepost").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (daily_run.StepError, FileNotFoundError, ValueError) as error:
+    except (daily_run.StepError, AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"milepost: {error}") from error
 
 

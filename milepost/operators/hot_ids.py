@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.placement import full_width
 from milepost.sources.tables import small_frame
 
 # No more hot ids than this are named, which bounds what is collected and broadcast.
@@ -59,7 +60,7 @@ def join_on_id(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, "id")
 
     spark = left.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n_tasks = full_width(spark)
 
     def n_parts(n_rows: float) -> int:
         return min(math.ceil(n_rows / _ROWS_PER_PART), 4 * n_tasks) or 1

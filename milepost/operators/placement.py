@@ -1,6 +1,6 @@
 """Where in a plan costly per-row work happens: once per row, and on all cores."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,8 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     is_spread = not rows.isStreaming and len(rows.inputFiles()) >= n_cores
     return rows if is_spread else rows.repartition(n_cores)
+
+
+def full_width(spark: SparkSession) -> int:
+    """A number of partitions to insist on where few bytes make much work, and Spark would merge them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.hot_ids import MAX_HOT_IDS, find_hot_ids
+from milepost.operators.placement import full_width
 from milepost.sources.workspace import materialize
 
 # A row that stands for more copies than this is spelled out by several tasks.
@@ -64,9 +65,7 @@ def pair_totals(left: Side, right: Side) -> DataFrame:
         return _totals_of_joined_rows(left, right)
     is_hot = F.col("id").isin(hot_ids) if len(hot_ids) < MAX_HOT_IDS else F.lit(True)
     ordinary = _totals_of_joined_rows(left.where(~is_hot), right.where(~is_hot))
-    # Stored, so that Spark can see if they are few enough to broadcast. The left totals then stay spread out.
-    right_totals = materialize(right.where(is_hot).id_totals())
-    multiplied = join_totals(left.where(is_hot).id_totals(), right_totals).drop("id")
+    multiplied = _products_of_totals(left.where(is_hot), right.where(is_hot))
     return add_up(ordinary.unionByName(multiplied), [*left.keys, *right.keys])
 
 
@@ -75,6 +74,12 @@ def _totals_of_joined_rows(left: Side, right: Side) -> DataFrame:
     return totals(pairs, [*left.keys, *right.keys], [*left.values, *right.values])
 
 
+def _products_of_totals(left: Side, right: Side) -> DataFrame:
+    """The right totals are stored, so that Spark can see if they are small and take them to the left ones."""
+    spread_out = left.id_totals().repartition(full_width(left.rows.sparkSession))
+    return join_totals(spread_out, materialize(right.id_totals())).drop("id")
+
+
 def join_totals(left: DataFrame, right: DataFrame) -> DataFrame:
     """Totals of the inner join on ``id``, per id and keys of both sides, computed from the sides' totals."""
     products = {

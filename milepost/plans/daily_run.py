@@ -136,7 +136,7 @@ def run(
     settings: RunSettings,
     steps: Collection[str] = STEP_NAMES,
     resume: bool = False,
-    on_output: Callable[[Output], None] = lambda output: log.info("wrote %s", output),
+    on_output: Callable[[Output], None] | None = None,
 ) -> list[StepReport]:
     """Run the chosen steps in layer order, each reading what the one before has stored.
 
@@ -161,7 +161,8 @@ def run(
         started, outputs = time.monotonic(), []
         for output in step.write(spark, settings):
             outputs.append(output)
-            on_output(output)
+            if on_output:
+                on_output(output)
         reports.append(StepReport(name, outputs, time.monotonic() - started))
         progress.record(name, reports[-1])
         log.info("step %s took %.1f s", name, reports[-1].seconds)

@@ -21,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path from the root, with its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder, unless it exists."""
         self._fs.mkdirs(self._root)

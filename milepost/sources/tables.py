@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.schemas import TABLES
+from milepost.sources.files import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,8 +37,12 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     """Create a catalog database unless it exists, and return its folder."""
     if not database.isidentifier():
         raise ValueError(f"not a database name: {database!r}")
-    clause = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{clause}")
+    statement = f"CREATE DATABASE IF NOT EXISTS `{database}`"
+    if location:
+        # The catalog would look for a relative path in its warehouse folder.
+        escaped = Folder(spark, location).full_path().replace("\\", "\\\\").replace("'", "\\'")
+        statement += f" LOCATION '{escaped}'"
+    spark.sql(statement)
     return unquote(spark.catalog.getDatabase(database).locationUri)
 
 

@@ -1,15 +1,13 @@
 """How hotspots develop over time.
 
 For each month, the Getis-Ord Gi* score tells how far the accidents in and around a cell exceed
-what is usual among the cells that ever had one. A Mann-Kendall test on a cell's monthly scores then
-tells whether it is heating up or cooling down. Scores are relative to their month, so seasons and
-nationwide growth make no trend.
+what is usual among the cells that ever had one. A Cochran-Armitage test then tells whether their
+share of each month's accidents rises or falls, so seasons and nationwide growth make no trend.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.placement import where_computed
 from milepost.sources.workspace import materialize
 from milepost.spatial.grid import CELL, cell_totals, shifted
 
@@ -24,88 +22,84 @@ def classify_hotspots(accidents: DataFrame, recent_months: int = 6) -> DataFrame
 
     - ``new``: hot in at least half of the recent months, and in at most a tenth of the earlier ones;
     - ``growing``: hot in at least half of the recent months, with a rising trend;
-    - ``fading``: a falling trend, or hot in half of the earlier months and in no recent one;
+    - ``fading``: hot in at least a quarter of the earlier months, with a falling trend;
     - ``lasting``: hot in at least half of all months;
     - ``sporadic``: hot now and then.
     """
     dated = accidents.where(F.isnotnull("event_date")).withColumn("month", F.trunc("event_date", "month"))
-    series = _monthly_scores(materialize(cell_totals(dated, ["month"])))
-    hot = where_computed(series, F.array_contains("months.is_hot", True)).withColumns(
-        {
-            "hot": F.expr("filter(months, m -> m.is_hot).month"),
-            "recent": F.slice(F.reverse("months"), 1, recent_months),
-            "scores": F.col("months.z"),
-        }
-    )
-    figures = hot.withColumn("net_rises", _net_rises(F.col("scores"))).select(
-        *CELL,
-        "nb_accidents",
-        F.size("months").alias("n_months"),
-        F.size("hot").alias("n_hot_months"),
-        F.expr("size(filter(recent, m -> m.is_hot))").alias("n_recent_hot_months"),
-        F.array_min("hot").alias("first_hot_month"),
-        F.array_max("hot").alias("last_hot_month"),
-        F.col("recent")[0]["z"].alias("latest_z"),
-        _trend_z(F.col("net_rises"), F.size("scores").cast("double")).alias("trend_z"),
+    counts = materialize(cell_totals(dated, ["month"]))
+    hot_month = F.when(F.col("is_hot"), F.col("month"))
+    is_recent = F.col("month_no") > F.col("n_months") - recent_months
+    figures = (
+        _monthly_scores(counts)
+        .groupBy(*CELL)
+        .agg(
+            F.max("nb_accidents").alias("nb_accidents"),
+            F.max("n_months").alias("n_months"),
+            F.count_if("is_hot").alias("n_hot_months"),
+            F.count_if(F.col("is_hot") & is_recent).alias("n_recent_hot_months"),
+            F.min(hot_month).alias("first_hot_month"),
+            F.max(hot_month).alias("last_hot_month"),
+            F.max("z").alias("peak_z"),
+            _trend_z().alias("trend_z"),
+        )
+        .where("n_hot_months > 0")
     )
     return figures.select(*CELL, _pattern(recent_months).alias("pattern"), *figures.columns[len(CELL) :])
 
 
 def _monthly_scores(counts: DataFrame) -> DataFrame:
-    """Per cell: ``months``, an array of (month, z, is_hot) with an entry for every month of the data."""
+    """``z`` and ``is_hot`` for each cell and each month in which there were accidents in or around it."""
     cells = counts.groupBy(*CELL).agg(F.sum("n_rows").alias("n_rows"))
     neighbourhoods = (
         shifted(cells)
         .groupBy(*CELL)
         .agg(F.expr("max(n_rows) FILTER (WHERE is_own)").alias("nb_accidents"), F.count("*").alias("n_near"))
         .where(F.isnotnull("nb_accidents"))
+        .withColumn("n_cells", cells.agg(F.count("*")).scalar())
     )
-    around = (
-        shifted(counts)
-        .groupBy(*CELL, "month")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .groupBy(*CELL)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("month", "n_rows"))).alias("around"),
-            F.max("n_rows").alias("most"),
-        )
-        .where(F.col("most") >= MIN_HOT_ACCIDENTS)
-    )
-    calendar = (
-        counts.groupBy("month")
-        .agg(F.sum("n_rows").alias("total"), F.sum(F.col("n_rows") ** 2).alias("squares"))
-        .agg(F.sort_array(F.collect_list(F.struct("month", "total", "squares"))))
-    )
-    return (
-        neighbourhoods.join(around, CELL)
-        .withColumns({"n_cells": cells.agg(F.count("*")).scalar(), "calendar": calendar.scalar()})
-        .select(*CELL, "nb_accidents", F.transform("calendar", _score).alias("months"))
-    )
+    around = shifted(counts).groupBy(*CELL, "month").agg(F.sum("n_rows").alias("observed"))
+    # The calendar has one row per month.
+    months = around.join(neighbourhoods, CELL).join(F.broadcast(_calendar(counts)), "month")
 
+    observed, n_cells, n_near = F.col("observed"), F.col("n_cells"), F.col("n_near")
+    per_cell = F.col("total") / n_cells
+    expected = per_cell * n_near
+    variance = (F.col("squares") / n_cells - per_cell**2) * F.try_divide(n_near * (n_cells - n_near), n_cells - 1)
+    z = F.when(variance > 0, (observed - expected) / F.sqrt(variance)).otherwise(0.0)
+    # Gi* overrates small counts. Twice the root of a count has about unit variance, however small it is.
+    is_beyond_chance = 2 * (F.sqrt(observed) - F.sqrt(expected)) >= SIGNIFICANT_Z
+    is_hot = (F.col("z") >= SIGNIFICANT_Z) & is_beyond_chance & (observed >= MIN_HOT_ACCIDENTS)
+    return months.withColumn("z", z).withColumn("is_hot", is_hot)
 
-def _score(month: Column) -> Column:
-    n_cells, n_near = F.col("n_cells"), F.col("n_near")
-    observed = F.coalesce(F.try_element_at("around", month["month"]), F.lit(0))
-    average = month["total"] / n_cells
-    variance = (month["squares"] / n_cells - average**2) * F.try_divide(n_near * (n_cells - n_near), n_cells - 1)
-    z = F.when(variance > 0, (observed - average * n_near) / F.sqrt(variance)).otherwise(0.0)
-    is_hot = (z >= SIGNIFICANT_Z) & (observed >= MIN_HOT_ACCIDENTS)
-    return F.struct(month["month"].alias("month"), z.alias("z"), is_hot.alias("is_hot"))
 
+def _calendar(counts: DataFrame) -> DataFrame:
+    """The months that have accidents, numbered from 1; ``lateness`` is that number less the mean accident's."""
+    all_months = Window.partitionBy()
 
-def _net_rises(scores: Column) -> Column:
-    """How many more of the pairs of months show a rise than a fall."""
+    def mean_over_accidents(value: Column) -> Column:
+        return F.sum(value * F.col("total")).over(all_months) / F.sum("total").over(all_months)
 
-    def rises_before(score: Column, index: Column) -> Column:
-        return F.aggregate(F.slice(scores, 1, index), F.lit(0.0), lambda net, earlier: net + F.signum(score - earlier))
-
-    return F.aggregate(F.transform(scores, rises_before), F.lit(0.0), lambda net, rises: net + rises)
+    return (
+        counts.groupBy("month")
+        .agg(F.sum("n_rows").alias("total"), F.sum(F.col("n_rows") ** 2).alias("squares"))
+        .withColumn("month_no", F.row_number().over(all_months.orderBy("month")))
+        .withColumn("lateness", F.col("month_no") - mean_over_accidents(F.col("month_no")))
+        .withColumns(
+            {
+                "n_months": F.count("*").over(all_months),
+                "grand_total": F.sum("total").over(all_months),
+                "lateness_variance": mean_over_accidents(F.col("lateness") ** 2),
+            }
+        )
+    )
 
 
-def _trend_z(net_rises: Column, n: Column) -> Column:
-    """Mann-Kendall score of n months with continuity correction; leaving ties uncorrected is cautious."""
-    deviation = F.sqrt(n * (n - 1) * (2 * n + 5) / 18)
-    return F.when(n > 1, (net_rises - F.signum(net_rises)) / deviation).otherwise(0.0)
+def _trend_z() -> Column:
+    """Aggregate: how much later a neighbourhood's accidents are than as many drawn at random from all."""
+    n = F.sum("observed")
+    variance = n * (1 - n / F.max("grand_total")) * F.max("lateness_variance")
+    return F.when(variance > 0, F.sum(F.col("observed") * F.col("lateness")) / F.sqrt(variance)).otherwise(0.0)
 
 
 def _pattern(recent_months: int) -> Column:
@@ -116,7 +110,7 @@ def _pattern(recent_months: int) -> Column:
     return (
         F.when(is_hot_now & (earlier_share <= 0.1), "new")
         .when(is_hot_now & (F.col("trend_z") >= SIGNIFICANT_Z), "growing")
-        .when((F.col("trend_z") <= -SIGNIFICANT_Z) | ((earlier_share >= 0.5) & (n_recent_hot == 0)), "fading")
+        .when((earlier_share >= 0.25) & (F.col("trend_z") <= -SIGNIFICANT_Z), "fading")
         .when(2 * n_hot >= n_months, "lasting")
         .otherwise("sporadic")
     )

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from milepost.cli import PASSWORD_VARIABLE, main
+from milepost.cli import PASSWORD_VARIABLE, available_queries, main
 from milepost.gold.marts import CALENDAR_MART, HOURLY_MART, MARTS, WEATHER_MART
 from milepost.ml.model import SeverityModel
 from milepost.plans.daily_run import StepError, run
@@ -138,6 +138,16 @@ def test_the_command_line_publishes_to_a_database_and_reads_a_page(settings, cap
         main(["page", "/temporal-analysis", *database, "--limit", "101"])
 
 
+def test_a_missing_mart_ends_the_command_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main(["page", "/temporal-analysis", "--lake", str(tmp_path)])
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in available_queries() if f"`{name}`" not in readme] == []
+
+
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, awkward_data, capsys):
     main(["list"])
     assert "bronze_column_profile: " in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Building, merging and tidying Silver. The misspelled names are made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
@@ -29,6 +30,11 @@ def test_a_refresh_counts_what_it_reads_and_keeps(spark, tmp_path, bronze):
     assert file_stamps(tmp_path / "it's silver" / "silver_weather")
 
 
+def test_a_relative_location_starts_at_the_working_folder(tmp_path, bronze):
+    refresh_silver(bronze, unique_name("silver"), os.path.relpath(tmp_path))
+    assert file_stamps(tmp_path / "silver_accidents")
+
+
 def test_a_refresh_writes_nothing_if_a_column_is_absent(spark, tmp_path, bronze):
     database = unique_name("silver")
     with pytest.raises(ValueError, match="weather_condition"):

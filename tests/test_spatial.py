@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 
 from milepost.sources.tables import read_table
@@ -75,6 +76,23 @@ def test_planted_hotspots_get_their_pattern(spark):
     assert_same_rows(found, [(50 * lat, pattern) for lat, pattern in enumerate(planted)])
 
 
+def test_the_trend_is_that_of_a_cells_share_and_not_of_nationwide_growth(spark):
+    accidents = []
+    for month in range(1, 13):
+        # Latitude 0 keeps a third of a growing total; latitude 1 grows too, but more slowly.
+        steady, slower = [0] * 40 * month, [1] * (30 + 10 * month)
+        elsewhere = [10 + no / 10 for no in range(70 * month - 30)]
+        accidents += [(month, lat) for lat in steady + slower + elsewhere]
+    rows = [
+        {"event_date": date(2023, month, 1), "start_lat": f"{lat / 2:.2f}", "start_lng": "0"}
+        for month, lat in accidents
+    ]
+    months, lats = np.array(accidents).T
+    slower_z = np.corrcoef(months, lats == 1)[0, 1] * np.sqrt(len(accidents))
+    found = classify_hotspots(table_of(spark, "silver_accidents", rows)).select("cell_y", "trend_z")
+    assert_same_rows(found, [(0, 0.0), (25, slower_z)])
+
+
 def test_every_emerging_hotspot_was_hot_and_is_listed_once(spark, any_data):
     cells = queries.emerging_hotspots(spark, any_data).collect()
     assert len({(cell.cell_y, cell.cell_x) for cell in cells}) == len(cells)
