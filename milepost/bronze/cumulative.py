@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.bronze.ingest import warn_of_unloadable
 from milepost.functions.predicates import all_present
+from milepost.operators.totals import Side, pair_totals
 from milepost.schemas import BRONZE
 from milepost.silver.refine import ACCIDENTS, WEATHER
 from milepost.sources.drops import LOADABLE, Drop, inspect_drops, read_drops
@@ -67,28 +68,18 @@ def folder_counts(spark: SparkSession, bronze: str) -> DataFrame:
 def double_count_audit(bronze_rows: DataFrame) -> DataFrame:
     """Accident-weather pairs per condition, with each day held once and in the cumulative layout.
 
-    Neither the doubled rows nor the pairs are built: each row weighs 1 or 2, and the weights are
-    added per id and then multiplied.
+    The doubled rows are not built: each row weighs 1 or 2, and a pair the product of its two weights.
     """
     newest_day = bronze_rows.agg(F.max("situation_date")).scalar()
     copies = F.when(F.col("situation_date") < newest_day, 2).otherwise(1)
-    weighted = bronze_rows.where(F.isnotnull("id")).withColumn("copies", copies)
-    accidents = (
-        weighted.where(all_present(*ACCIDENTS.required))
-        .groupBy("id")
-        .agg(F.count("*").alias("accident_rows"), F.sum("copies").alias("accident_copies"))
-    )
-    weather = (
-        weighted.where(all_present(*WEATHER.required))
-        .groupBy("id", "weather_condition")
-        .agg(F.count("*").alias("weather_rows"), F.sum("copies").alias("weather_copies"))
-    )
+    accidents = bronze_rows.where(all_present(*ACCIDENTS.required)).withColumn("accident_copies", copies)
+    weather = bronze_rows.where(all_present(*WEATHER.required)).withColumn("weather_copies", copies)
     return (
-        weather.join(accidents, "id")
+        pair_totals(Side(accidents, ["accident_copies"]), Side(weather, ["weather_condition", "weather_copies"]))
         .groupBy("weather_condition")
         .agg(
-            F.expr("sum(accident_rows * weather_rows)").alias("nb_plain"),
-            F.expr("sum(accident_copies * weather_copies)").alias("nb_cumulative"),
+            F.sum("n_rows").alias("nb_plain"),
+            F.expr("sum(n_rows * accident_copies * weather_copies)").alias("nb_cumulative"),
         )
         .withColumn("inflation", F.col("nb_cumulative") / F.col("nb_plain"))
     )

@@ -26,13 +26,14 @@ def _dated(files: DataFrame) -> DataFrame:
 def load_plan(files: DataFrame, lines: DataFrame, bronze_rows: DataFrame) -> DataFrame:
     """Each file's status and size; for dated files also their turn and whether Bronze has the day."""
     stored_days = bronze_rows.select("situation_date").distinct().withColumn("is_stored", F.lit(True))
+    by_day = Window.orderBy("situation_date")  # one row per calendar day
     queue = (
         _dated(files)
         .join(stored_days, "situation_date", "left")
         .select(
             "file_name",
             "situation_date",
-            F.row_number().over(Window.orderBy("situation_date")).alias("load_order"),
+            F.row_number().over(by_day).alias("load_order"),
             F.translate(F.col("situation_date").cast("string"), "-", "/").alias("folder"),
             F.isnotnull("is_stored").alias("already_loaded"),
         )

@@ -31,13 +31,13 @@ class LoadLog:
 
     def days(self) -> list[DayLoad]:
         """Every day that a load has touched, oldest first."""
-        latest = {}
-        for entry in self._journal.entries():
-            for day, file_name in entry["files"].items():
-                latest[day] = DayLoad(date.fromisoformat(day), file_name, entry["run_no"], entry["is_complete"])
-        return sorted(latest.values())
+        loads = self._journal.last() or {}
+        return sorted(DayLoad(date.fromisoformat(day), **load) for day, load in loads.items())
 
     def record(self, run_no: int, drops: Sequence[Drop], is_complete: bool) -> None:
         """Note that the write of these drops has started, or that it is complete."""
-        files = {drop.situation_date.isoformat(): drop.file_name for drop in drops}
-        self._journal.append({"run_no": run_no, "is_complete": is_complete, "files": files})
+        loads = self._journal.last() or {}
+        for drop in drops:
+            load = {"file_name": drop.file_name, "run_no": run_no, "is_complete": is_complete}
+            loads[drop.situation_date.isoformat()] = load
+        self._journal.append(loads)

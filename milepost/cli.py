@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--source", required=True, help="folder of the dd-MM-yyyy.csv files")
         options.add_argument("--lake", required=True, help="folder for the layers, the models and the record of steps")
         options.add_argument("--jdbc-url", help="publish the marts to this database instead of the lake")
+        options.add_argument("--numbered-marts", action="store_true", help="store row_no, to read pages without a sort")
     run.add_argument("--steps", nargs="+", choices=daily_run.STEP_NAMES, default=daily_run.STEP_NAMES)
     run.add_argument("--resume", action="store_true", help="skip the steps that an earlier run finished")
     run.add_argument("--silver-database", default="silver", help="catalog database of the Silver tables")
@@ -133,6 +134,7 @@ def _run(arguments: argparse.Namespace) -> None:
         cumulative_bronze=arguments.cumulative_bronze,
         replace_days=arguments.replace_days,
         id_buckets=arguments.id_buckets,
+        numbered_marts=arguments.numbered_marts,
     )
     reports = daily_run.run(_session(lasting_catalog=True), settings, arguments.steps, arguments.resume)
     print(daily_run.describe(reports))
@@ -140,7 +142,9 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _catch_up(arguments: argparse.Namespace) -> None:
     """Add only the new drops to Bronze, Silver and the marts."""
-    settings = RunSettings(arguments.source, arguments.lake, marts=_database(arguments))
+    settings = RunSettings(
+        arguments.source, arguments.lake, marts=_database(arguments), numbered_marts=arguments.numbered_marts
+    )
     daily_run.require_all_written(incremental_run.catch_up(_session(), settings))
 
 

@@ -20,17 +20,27 @@ def page_order(keys: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(key) for key in keys]
 
 
+def with_row_numbers(mart: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mart with each row's place in page order as ``row_no``, from 1."""
+    return number_rows(mart, page_order(keys))
+
+
 def page_at_offset(
     mart: DataFrame, keys: Sequence[str], offset: int = DEFAULT_OFFSET, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """The rows at places ``offset + 1`` to ``offset + limit``, with that place as ``row_no``."""
+    """The rows at places ``offset + 1`` to ``offset + limit``, with that place as ``row_no``.
+
+    If the mart was stored :func:`with_row_numbers`, its store is asked for just the page's rows.
+    """
     _check_limit(limit)
     if offset < 0:
         raise ValueError(f"offset must not be negative, got {offset}")
-    if offset + limit <= MAX_TOP_K_DEPTH:
+    if "row_no" in mart.columns:
+        numbered = mart
+    elif offset + limit <= MAX_TOP_K_DEPTH:
         numbered = _first_rows(mart, keys, offset + limit)
     else:
-        numbered = number_rows(mart, page_order(keys))
+        numbered = with_row_numbers(mart, keys)
     return numbered.where(F.col("row_no").between(offset + 1, offset + limit))
 
 
@@ -47,7 +57,7 @@ def page_after_key(mart: DataFrame, keys: Sequence[str], last_key: Sequence, lim
             follows = column.isNull() & follows
         else:
             follows = column.isNull() | (column > value) | ((column == value) & follows)
-    return _first_rows(mart.where(follows), keys, limit)
+    return _first_rows(mart.drop("row_no").where(follows), keys, limit)
 
 
 def _check_limit(limit: int) -> None:
@@ -56,6 +66,7 @@ def _check_limit(limit: int) -> None:
 
 
 def _first_rows(mart: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """A top-k; the window that numbers the rows sees no more than these."""
     order = page_order(keys)
     row_no = F.row_number().over(Window.orderBy(*order)).cast("long")
     return mart.orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")

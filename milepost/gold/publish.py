@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from milepost.gold.marts import MARTS, Mart, MartBuilder
+from milepost.gold.paging import with_row_numbers
 from milepost.silver.refine import Silver
 from milepost.sources.targets import Target
 
@@ -27,18 +28,22 @@ class Publication(NamedTuple):
 
 
 def publish_marts(
-    silver: Silver, target: Target, before_write: Callable[[Mart], None] | None = None
+    silver: Silver, target: Target, before_write: Callable[[Mart], None] | None = None, numbered: bool = False
 ) -> list[Publication]:
     """Build the four marts from Silver and :func:`publish` them."""
-    return publish(MartBuilder(silver).build, target, before_write)
+    return publish(MartBuilder(silver).build, target, before_write, numbered)
 
 
 def publish(
-    rows_of: Callable[[Mart], DataFrame], target: Target, before_write: Callable[[Mart], None] | None = None
+    rows_of: Callable[[Mart], DataFrame],
+    target: Target,
+    before_write: Callable[[Mart], None] | None = None,
+    numbered: bool = False,
 ) -> list[Publication]:
     """Overwrite the four marts in the target. One that fails is recorded and the others go on.
 
-    ``before_write`` hears of each mart first, and can hold it back by raising an error.
+    ``before_write`` hears of each mart first, and can hold it back by raising an error. ``numbered``
+    adds each row's place as ``row_no``, so that a page can be read without sorting the mart.
     """
     outcomes = []
     for mart in MARTS:
@@ -46,7 +51,7 @@ def publish(
             if before_write:
                 before_write(mart)
             rows = rows_of(mart)
-            target.overwrite(mart.name, rows)
+            target.overwrite(mart.name, with_row_numbers(rows, mart.keys) if numbered else rows)
             n_rows, nb_accidents = target.count_and_sum(rows.sparkSession, mart.name, "nb_accidents")
         except Exception as error:
             log.error("could not publish %s: %s", mart.name, error)

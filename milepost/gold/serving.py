@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.gold.marts import MARTS, MartBuilder
-from milepost.gold.paging import DEFAULT_LIMIT, DEFAULT_OFFSET, MAX_LIMIT, page_order
+from milepost.gold.paging import DEFAULT_LIMIT, DEFAULT_OFFSET, MAX_LIMIT, with_row_numbers
 from milepost.operators.concurrency import in_parallel
 from milepost.operators.joins import look_up, union_all
-from milepost.operators.ordering import number_rows
 from milepost.silver.refine import Silver
 from milepost.sources.targets import Target
 
@@ -47,7 +46,7 @@ def store_numbered_marts(silver: Silver, target: Target) -> None:
     rows = {mart: builder.build(mart) for mart in MARTS}
     in_parallel(
         silver.accidents.sparkSession,
-        lambda mart: target.overwrite(mart.name, number_rows(rows[mart], page_order(mart.keys))),
+        lambda mart: target.overwrite(mart.name, with_row_numbers(rows[mart], mart.keys)),
         MARTS,
     )
 

@@ -16,7 +16,8 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows of few files, or of a stream's batch, out ahead of work that dwarfs a shuffle."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_spread = not rows.isStreaming and len(rows.inputFiles()) >= n_cores
+    # Counted in the JVM, from where Python would fetch a large table's file names one by one.
+    is_spread = not rows.isStreaming and len(rows._jdf.inputFiles()) >= n_cores
     return rows if is_spread else rows.repartition(n_cores)
 
 

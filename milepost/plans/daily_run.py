@@ -64,7 +64,8 @@ def _silver(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
 
 
 def _gold(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
-    outcomes = publish_marts(Silver.from_catalog(spark, settings.silver_database), settings.mart_target)
+    silver = Silver.from_catalog(spark, settings.silver_database)
+    outcomes = publish_marts(silver, settings.mart_target, numbered=settings.numbered_marts)
     yield from (Output(done.mart, done.n_rows, done.nb_accidents) for done in outcomes if done.status == WRITTEN)
     require_all_written(outcomes)
 
@@ -98,37 +99,31 @@ STEP_NAMES = tuple(_STEPS)
 
 
 class _Progress:
-    """Each step's newest journal entry, kept in the order in which they were written."""
+    """Each step's latest report, or None while it is unfinished, in the order in which the steps ran."""
 
     def __init__(self, spark: SparkSession, lake: str):
         self._journal = Journal(spark, f"{lake}/steps")
-        self._latest: dict[str, dict] = {}
-        for entry in self._journal.entries():
-            self._note(entry)
-
-    def _note(self, entry: dict) -> None:
-        self._latest.pop(entry["step"], None)
-        self._latest[entry["step"]] = entry
+        self._reports: dict[str, dict | None] = self._journal.last() or {}
 
     def record(self, step: str, report: StepReport | None) -> None:
         """Note that the step has started, or with a report that it has finished."""
-        entry = report._asdict() if report else {"step": step}
-        self._journal.append(entry)
-        self._note(entry)
+        self._reports.pop(step, None)
+        self._reports[step] = report._asdict() if report else None
+        self._journal.append(self._reports)
 
     def is_finished(self, step: str) -> bool:
-        return "outputs" in self._latest.get(step, {})
+        return self._reports.get(step) is not None
 
     def is_up_to_date(self, step: str) -> bool:
         """Finished, and after all the layers below it."""
-        reads, order = _STEPS[step].reads, list(self._latest)
+        reads, order = _STEPS[step].reads, list(self._reports)
         return self.is_finished(step) and (
             reads is None or (self.is_up_to_date(reads) and order.index(reads) < order.index(step))
         )
 
     def earlier_report(self, step: str) -> StepReport:
-        entry = self._latest[step]
-        return StepReport(step, [Output(*output) for output in entry["outputs"]], entry["seconds"], skipped=True)
+        report = self._reports[step]
+        return StepReport(step, [Output(*output) for output in report["outputs"]], report["seconds"], skipped=True)
 
 
 def run(

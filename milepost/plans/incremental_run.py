@@ -1,9 +1,9 @@
 """Take only the new CSV drops through Bronze and Silver into the four marts.
 
 :mod:`milepost.plans.daily_run` refines and joins the whole history each time. Here every layer is a
-stream that handles what has arrived since the last run and then stops. The layers run one after
-another, so none reads what the one below has left half written, and a run that was stopped is
-healed by the next.
+stream that handles what has arrived since the last run and then stops; of the history, only the
+totals per id are read again, to find the new rows' partners. The layers run one after another, so
+none reads what the one below has left half written, and a stopped run is healed by the next.
 """
 
 from pyspark.sql import SparkSession
@@ -34,4 +34,4 @@ def catch_up(spark: SparkSession, settings: RunSettings) -> list[Publication]:
         job.catch_up()
     rows = {mart: job.read() for mart, job in jobs.items()}
     rows[WEATHER_MART] = marts.read_weather_mart(spark, jobs[CITY_MART].output)
-    return publish(rows.get, settings.mart_target)
+    return publish(rows.get, settings.mart_target, numbered=settings.numbered_marts)

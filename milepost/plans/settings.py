@@ -16,6 +16,7 @@ class RunSettings:
       gets every older day twice.
     - ``replace_days`` lets each file of the source folder replace its day even if that is loaded.
     - ``id_buckets`` buckets Silver by id; see :func:`milepost.silver.catalog.refresh_silver`.
+    - ``numbered_marts`` stores each mart row's place, so that reading a page needs no sort.
     """
 
     source: str
@@ -25,6 +26,7 @@ class RunSettings:
     cumulative_bronze: bool = False
     replace_days: bool = False
     id_buckets: int | None = None
+    numbered_marts: bool = False
 
     def __post_init__(self):
         if self.cumulative_bronze and self.replace_days:

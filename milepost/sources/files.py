@@ -40,11 +40,12 @@ class Folder:
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._root) if item.isFile())
 
     def first_line(self, name: str) -> str:
-        """The first line of a UTF-8 file, without reading the rest; empty for an empty file."""
+        """The first line of a UTF-8 file that is not blank, without reading the rest; empty if there is none."""
         with closing(self._fs.open(self._child(name))) as stream:
             characters = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            line = getattr(self._jvm, "java.io.BufferedReader")(characters).readLine()
-        return (line or "").removeprefix(_BYTE_ORDER_MARK)
+            lines = iter(getattr(self._jvm, "java.io.BufferedReader")(characters).readLine, None)
+            unmarked = (line.removeprefix(_BYTE_ORDER_MARK) for line in lines)
+            return next((line for line in unmarked if line.strip(" \t")), "")
 
     def write_line(self, name: str, line: str) -> None:
         """Create a one-line file that appears whole or not at all."""

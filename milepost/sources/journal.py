@@ -9,26 +9,22 @@ from milepost.sources.files import Folder
 
 
 class Journal:
-    """JSON entries in a folder, numbered from 0 without gaps and written by one job at a time."""
+    """A job's successive states as JSON files, numbered from 0 without gaps and written by one job at a time.
+
+    Each entry holds the whole state, so a restart reads one file however long the job has been running.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def append(self, entry: dict) -> None:
+    def append(self, state: dict) -> None:
         """Add an entry; it appears whole or not at all."""
-        self._folder.write_line(_file_name(self._size()), json.dumps(entry))
-
-    def entries(self) -> list[dict]:
-        """All entries, oldest first."""
-        return [self._read(no) for no in range(self._size())]
+        self._folder.write_line(_file_name(self._size()), json.dumps(state))
 
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
         size = self._size()
-        return self._read(size - 1) if size else None
-
-    def _read(self, no: int) -> dict:
-        return json.loads(self._folder.first_line(_file_name(no)))
+        return json.loads(self._folder.first_line(_file_name(size - 1))) if size else None
 
     def _size(self) -> int:
         """Found by bisection: a stream adds an entry with every batch, so a listing would get ever slower."""

@@ -106,8 +106,14 @@ class SqlDatabase(Target):
         raise OSError(f"{table} is not exact after {_WRITE_ATTEMPTS} attempts to write it")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table; Spark pushes column choice and filters down to the database."""
-        return spark.read.jdbc(self.url, table, properties=dict(self.options))
+        """The table. Spark pushes column choice and filters down to the database, but none on text.
+
+        A database orders text by its own collation, so a page after a key could lose rows there. The
+        detour through bytes keeps such comparisons in Spark.
+        """
+        rows = spark.read.jdbc(self.url, table, properties=dict(self.options))
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: rows[name].cast("binary").cast("string") for name in texts})
 
     def count_and_sum(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
         """Worked out by the database, so the rows do not travel back through one connection."""

@@ -32,7 +32,7 @@ def shifted(cells: DataFrame, steps: Sequence[tuple[int, int]] = _AROUND) -> Dat
 
 
 def busiest_cells(accidents: DataFrame, count: int = 100) -> DataFrame:
-    """The cells with the most accidents in and around them."""
+    """The cells with the most accidents in and around them; only these few meet in the ranking window."""
     cells = cell_totals(accidents, values=["severity"]).withColumn("avg_severity", mean("severity"))
     order = [F.desc("nb_around"), F.desc("nb_accidents"), *CELL]
     return (

@@ -66,6 +66,12 @@ def test_every_non_blank_line_is_a_row_with_its_text_unchanged(spark, source, br
     assert_same_rows(read_bronze(spark, bronze).select("id", "city"), expected)
 
 
+def test_blank_lines_above_the_header_are_passed_over(spark, source, bronze, drop):
+    drop(DAY_1, "", "  ", "City,ID", "Oslo,a")
+    ingest(spark, source, bronze)
+    assert_same_rows(read_bronze(spark, bronze).select("id", "city"), [("a", "Oslo")])
+
+
 def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, source, drop, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "10000")
     drop(DAY_1, "ID,City", *(f"{no},Oslo" for no in range(5000)))

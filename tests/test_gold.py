@@ -172,6 +172,16 @@ def test_both_kinds_of_paging_visit_every_row_once_in_order(spark):
     assert by_key[1:] == in_order
 
 
+def test_a_page_of_a_numbered_mart_is_fetched_without_a_sort(spark, silver, target, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    publish_marts(silver, target, numbered=True)
+    stored = target.read(spark, HOURLY_MART.name)
+    page = paging.page_at_offset(stored, HOURLY_MART.keys, offset=1, limit=5)
+    assert "GreaterThanOrEqual(row_no,2)" in executed_plan(page) and "Window" not in executed_plan(page)
+    assert_same_rows(page, [(2, None, 23, 3)])
+    assert_same_rows(paging.page_after_key(stored, HOURLY_MART.keys, ["JF", None]), [(1, None, 23, 3)])
+
+
 def test_a_deep_page_is_no_top_k(spark):
     page = paging.page_at_offset(spark.range(50_000).selectExpr("-id AS key"), ["key"], offset=49_995)
     assert_same_rows(page, [(no, no - 50_000) for no in range(49_996, 50_001)])

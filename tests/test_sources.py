@@ -1,5 +1,6 @@
 """The keyed table, the journal and the work folder."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -62,7 +63,9 @@ def test_a_journal_keeps_its_order_past_ten_entries(spark, tmp_path):
     for no in range(12):
         journal.append({"no": no, "text": "two\nlines é"})
         assert journal.last() == {"no": no, "text": "two\nlines é"}
-    assert [entry["no"] for entry in Journal(spark, str(tmp_path / "journal")).entries()] == list(range(12))
+    assert Journal(spark, str(tmp_path / "journal")).last()["no"] == 11
+    stored = [json.loads(path.read_text()) for path in sorted((tmp_path / "journal").glob("*.json"))]
+    assert [entry["no"] for entry in stored] == list(range(12))
 
 
 def test_a_move_never_replaces_a_file(spark, tmp_path):
