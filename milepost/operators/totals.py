@@ -98,7 +98,7 @@ def spell_out(counted: DataFrame) -> DataFrame:
     portions = (
         counted.where(n_rows > _COPIES_AT_ONCE)
         .withColumn("_start", F.explode(portion_starts))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *counted.columns, "_start")
+        .repartition(full_width(counted.sparkSession), *counted.columns, "_start")
         .withColumn("n_rows", F.least(n_rows - F.col("_start"), F.lit(_COPIES_AT_ONCE)))
         .drop("_start")
     )

@@ -1,6 +1,6 @@
 """What all streaming jobs share: the file source, the upsert sink, and how they are run."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Generic, TypeVar
@@ -16,12 +16,14 @@ Result = TypeVar("Result")
 FILES_PER_BATCH = 10_000
 
 # State that grows with the data belongs on disk, and only its changes in the checkpoint.
-_STATE_ON_DISK = {
+GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every partition keeps a store and writes files in each batch, which a few thousand groups do not repay.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 
 def parquet_stream(
@@ -36,19 +38,20 @@ class StreamJob(Generic[Result]):
     """A stream that is ready to run and writes to ``output``; ``read()`` gives what it has written.
 
     Its checkpoint lives inside the output, so that the two are kept, moved or discarded together.
+    ``settings`` are Spark settings that hold for this stream alone.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     output: str
     read: Callable[[], Result]
-    has_large_state: bool = False
+    settings: Mapping[str, str] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background. Takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.option("checkpointLocation", f"{self.output}/_checkpoint")
         # A query copies the session's settings as it starts.
-        with _settings(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
+        with _settings(self.spark, self.settings or {}):
             return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
     def catch_up(self) -> None:
@@ -57,7 +60,7 @@ class StreamJob(Generic[Result]):
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -71,7 +74,9 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def upsert_job(aggregated: DataFrame, keys: Sequence[str], path: str, has_large_state: bool = False) -> StreamJob:
+def upsert_job(
+    aggregated: DataFrame, keys: Sequence[str], path: str, settings: Mapping[str, str] | None = None
+) -> StreamJob:
     """Upsert the groups that each batch changes into the :class:`KeyedTable` at ``path``."""
     spark = aggregated.sparkSession
     table = KeyedTable(spark, path).declare(keys, aggregated.schema)
@@ -84,10 +89,10 @@ def upsert_job(aggregated: DataFrame, keys: Sequence[str], path: str, has_large_
             table.upsert(changed, batch)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(spark, writer, path, table.read, has_large_state)
+    return StreamJob(spark, writer, path, table.read, settings)
 
 
-def append_job(rows: DataFrame, path: str, has_large_state: bool = False) -> StreamJob:
+def append_job(rows: DataFrame, path: str, settings: Mapping[str, str] | None = None) -> StreamJob:
     """Append the rows to a Parquet folder, whose log shows readers each batch exactly once."""
     spark, writer = rows.sparkSession, rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, path, lambda: spark.read.schema(rows.schema).parquet(path), has_large_state)
+    return StreamJob(spark, writer, path, lambda: spark.read.schema(rows.schema).parquet(path), settings)

@@ -11,7 +11,7 @@ from milepost.schemas import REPORT_COLUMNS
 from milepost.silver.refine import SILVER_TABLES, Silver
 from milepost.silver.versions import current_versions
 from milepost.sources.files import Folder
-from milepost.streaming.jobs import StreamJob, append_job, parquet_stream, upsert_job
+from milepost.streaming.jobs import GROWING_STATE, StreamJob, append_job, parquet_stream, upsert_job
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 # By default a file stream passes over files that are a week older than the newest it has seen.
@@ -75,7 +75,7 @@ def stream_fed_silver(spark: SparkSession, path: str) -> Silver:
 
 def keep_current_versions(bronze_stream: DataFrame, path: str) -> StreamJob:
     """Keep a keyed table of each accident's current version; an older one that comes later loses."""
-    return upsert_job(current_versions(bronze_stream), ["id"], path, has_large_state=True)
+    return upsert_job(current_versions(bronze_stream), ["id"], path, GROWING_STATE)
 
 
 def drop_redeliveries(bronze_stream: DataFrame, path: str) -> StreamJob:
@@ -93,4 +93,4 @@ def drop_redeliveries(bronze_stream: DataFrame, path: str) -> StreamJob:
     digest = F.unhex(F.sha2(F.to_json(F.array(*REPORT_COLUMNS)), 256))
     reports = bronze_stream.select(*REPORT_COLUMNS, digest.alias("digest"))
     firsts = reports.mapInArrow(first_copies, reports.schema).dropDuplicates(["digest"])
-    return append_job(firsts.drop("digest"), path, has_large_state=True)
+    return append_job(firsts.drop("digest"), path, GROWING_STATE)

@@ -13,17 +13,17 @@ from milepost.operators.totals import Side, add_up, join_totals
 from milepost.silver.refine import Silver
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.tables import store
-from milepost.streaming.jobs import StreamJob, upsert_job
+from milepost.streaming.jobs import SMALL_STATE, StreamJob, upsert_job
 
 
 def keep_hourly_mart(accident_stream: DataFrame, path: str) -> StreamJob:
     """Keep the hour-and-state mart in the keyed table at ``path``."""
-    return upsert_job(marts.accidents_by_hour_and_state(accident_stream), HOURLY_MART.keys, path)
+    return upsert_job(marts.accidents_by_hour_and_state(accident_stream), HOURLY_MART.keys, path, SMALL_STATE)
 
 
 def keep_calendar_mart(accident_stream: DataFrame, path: str) -> StreamJob:
     """Keep the calendar mart's totals in the keyed table at ``path``; a late row updates its own day only."""
-    job = upsert_job(marts.day_totals(accident_stream), CALENDAR_MART.keys, path)
+    job = upsert_job(marts.day_totals(accident_stream), CALENDAR_MART.keys, path, SMALL_STATE)
     return replace(job, read=lambda: marts.calendar_mart_of(job.read()))
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from milepost.gold.marts import CITY_MART, HOURLY_MART
+from milepost.gold.marts import CITY_MART, HOURLY_MART, temporal_analysis
 from milepost.ml.scoring import score_reports
 from milepost.ml.training import train_on_all
 from milepost.schemas import REPORT_COLUMNS, TABLES
@@ -45,10 +45,11 @@ def catch_up_twice(job: StreamJob) -> None:
     ("table", "make_job", "in_one_go"),
     [
         ("silver_accidents", marts.keep_hourly_mart, lambda rows: HOURLY_MART.build(Silver(rows, None))),
+        ("silver_accidents", marts.keep_calendar_mart, temporal_analysis),
         ("bronze_accidents", layers.keep_current_versions, current_versions),
         ("bronze_accidents", layers.drop_redeliveries, lambda rows: rows.select(*REPORT_COLUMNS).distinct()),
     ],
-    ids=["hourly_mart", "current_versions", "redeliveries"],
+    ids=["hourly_mart", "calendar_mart", "current_versions", "redeliveries"],
 )
 def test_replayed_batches_change_nothing(spark, tmp_path, awkward_data, table, make_job, in_one_go):
     rows, inbox = read_table(spark, awkward_data, table), Inbox(spark, tmp_path, table)
@@ -61,6 +62,15 @@ def test_replayed_batches_change_nothing(spark, tmp_path, awkward_data, table, m
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
 
 
+def test_a_small_mart_keeps_few_state_stores_on_a_wide_cluster(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "2000")
+    inbox = Inbox(spark, tmp_path, "silver_accidents")
+    inbox.add(_accidents_at(spark, "01:00:00"))
+    marts.keep_hourly_mart(inbox.stream, str(tmp_path / "mart")).catch_up()
+    assert len(list((tmp_path / "mart").glob("_checkpoint/state/0/[0-9]*"))) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_either_side_of_a_pair_may_come_first(spark, tmp_path, awkward_data):
     silver = Silver.from_folder(spark, awkward_data)
     accidents, weather = (Inbox(spark, tmp_path, table.name) for table in (ACCIDENTS, WEATHER))
