@@ -1,10 +1,10 @@
 """What makes training repeatable: Spark's seeded algorithms still depend on which row lies where."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROWS_PER_PARTITION = 250_000
@@ -16,16 +16,17 @@ _MAX_PARTITIONS = 50_000
 
 
 @contextmanager
-def fixed_layout(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+def fixed_layout(rows: DataFrame, n_rows: int, order: Sequence[Column | str] = ()) -> Iterator[DataFrame]:
     """The rows, cached, in partitions and an order that follow from their values alone.
 
     So they lie the same way whatever the input files or the cluster's size, and after a retry.
+    Each partition is sorted by ``order`` first.
     """
     for_small_input = min(_FEW_PARTITIONS, n_rows // _MIN_ROWS_PER_PARTITION)
     for_large_input = min(_MAX_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
     n_partitions = max(1, for_small_input, for_large_input)
     row_hash = F.xxhash64(*rows.columns)
-    laid_out = rows.repartition(n_partitions, row_hash).sortWithinPartitions(row_hash, *rows.columns).persist()
+    laid_out = rows.repartition(n_partitions, row_hash).sortWithinPartitions(*order, row_hash, *rows.columns).persist()
     try:
         yield laid_out
     finally:
