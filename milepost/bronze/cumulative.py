@@ -16,7 +16,7 @@ from milepost.operators.totals import Side, pair_totals
 from milepost.schemas import BRONZE
 from milepost.silver.refine import ACCIDENTS, WEATHER
 from milepost.sources.drops import LOADABLE, Drop, inspect_drops, read_drops
-from milepost.sources.files import Folder
+from milepost.sources.files import Folder, OwnFolder
 
 _FOLDER_OF_FILE = r"(\d{4}/\d\d/\d\d)/[^/]+\z"
 
@@ -43,7 +43,7 @@ def ingest_cumulative(spark: SparkSession, source: str, bronze: str) -> list[Dro
 
 def _add_day_folders(spark: SparkSession, root: Folder, drops: Sequence[Drop]) -> None:
     """Write all days in one job, then move each into place: a folder that exists is complete."""
-    staging = f"{root.new_temporary('_staging')}/days"
+    staging = f"{OwnFolder(spark, root.path, '_staging', is_temporary=True).name}/days"
     rows = read_drops(spark, drops).withColumn("folder_date", F.col("situation_date"))
     rows.write.partitionBy("folder_date").parquet(f"{root.path}/{staging}")
     for drop in drops:

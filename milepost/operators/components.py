@@ -1,36 +1,43 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
-from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.sources.workspace import materialize
+from milepost.sources.workspace import materialize, release
 
-# A task holds this many Arrow batches of edges at a time: by default a million edges.
-_BATCHES_AT_ONCE = 100
+# About how many edges a task holds at a time.
+EDGES_AT_ONCE = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(a, b)`` links to another node.
 
     Nodes are 64-bit integers, and a component is named by one of its nodes. In each pass every node
     merges into the neighbour, itself included, with the least hash. That removes a constant share
     of the nodes whatever the graph's shape, so a long thin component takes logarithmically many
-    passes, and each pass works on a smaller table than the one before.
+    passes, and each pass works on a smaller table than the one before. The passes end when no more
+    than ``edges_at_once`` edges are left.
     """
     merges = []
-    edges = materialize(_as_stars(edges, seed=0))
-    while not edges.isEmpty():
-        merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
-        edges = materialize(_as_stars(_rename_ends(edges, merges[-1]), seed=len(merges)))
-
-    if not merges:
-        return edges.toDF("node", "component")
-    labels = merges.pop()
+    edges = materialize(edges.where("a != b").select("a", "b"))
+    while (n_edges := edges.count()) > edges_at_once:
+        n_tasks = max(ceil(n_edges / edges_at_once), edges.sparkSession.sparkContext.defaultParallelism)
+        # Nodes with close numbers tend to be linked, so ranges keep most of a component in one task.
+        ranged = _undirected(edges).repartitionByRange(n_tasks, "a", "b")
+        stars = materialize(_as_stars(ranged, len(merges), edges_at_once).where("a != b"))
+        merges.append(materialize(_least_neighbours(stars, len(merges))))
+        contracted = materialize(_undirected(_rename_ends(stars, merges[-1])))
+        release(edges, stars)
+        edges = contracted
+
+    stars = _as_stars(edges.coalesce(1), len(merges), edges_at_once)
+    labels = materialize(stars.selectExpr("b AS node", "a AS component"))
+    release(edges)
     for merge in reversed(merges):
         labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
@@ -42,10 +49,15 @@ def _hash(end: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), end)
 
 
-def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _as_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """The same components with fewer edges: what one task sees connected becomes a star.
 
-    The star's centre is its node with the least hash, so that it contracts in a single pass.
+    The centre ``a`` is the node with the least hash, so that the star contracts in a single pass.
+    It has an edge to itself too.
     """
 
     def least_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -58,18 +70,27 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             ends = least[ends]
         return least
 
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        portion, n_held = [], 0
+        for batch in batches:
+            if n_held >= edges_at_once:
+                yield portion
+                portion, n_held = [], 0
+            portion.append(batch)
+            n_held += len(batch)
+        if portion:
+            yield portion
+
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while portion := list(islice(batches, _BATCHES_AT_ONCE)):
+        for portion in portions(batches):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(portion).columns)
             nodes, firsts, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
             by_hash = np.argsort(np.concatenate([hash_a, hash_b])[firsts])
             nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
             yield pa.record_batch([nodes[least_connected(ends, len(nodes))], nodes], names=["a", "b"])
 
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    # Nodes with close numbers tend to be linked, so ranges keep most of a component in one task.
-    hashed = distinct.repartitionByRange("a").withColumns({f"hash_{end}": _hash(end, seed) for end in "ab"})
-    return hashed.mapInArrow(stars, "a long, b long").where("a != b")
+    hashed = edges.withColumns({f"hash_{end}": _hash(end, seed) for end in "ab"})
+    return hashed.mapInArrow(stars, "a long, b long")
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

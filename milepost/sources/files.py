@@ -63,10 +63,19 @@ class Folder:
         if not self._fs.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def new_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends; return its name."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._child(name)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return name
+
+class OwnFolder(Folder):
+    """A folder that this application makes under a name of its own. The library removes no other kind."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, is_temporary: bool = False):
+        """A temporary folder is removed when the application ends, if not before."""
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self.create()
+        if is_temporary:
+            self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.sources.files import Folder
+from milepost.sources.files import OwnFolder
 from milepost.sources.tables import store
 
 _SETTING = "spark.checkpoint.dir"
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -19,14 +22,15 @@ def is_local(spark: SparkSession) -> bool:
 
 def work_root(spark: SparkSession) -> str:
     """This library's part of the shared folder. Only a local session may leave the setting out."""
-    context = spark.sparkContext
-    shared = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/milepost"
+    shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+    return f"{(shared or _single_process_root()).rstrip('/')}/milepost"
+
+
+@cache
+def _single_process_root() -> str:
+    return tempfile.mkdtemp(prefix="milepost-")
 
 
 def unique_name(label: str) -> str:
@@ -41,8 +45,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def temporary_path(spark: SparkSession) -> str:
     """A fresh path whose content is removed when the application ends."""
-    root = Folder(spark, work_root(spark))
-    return f"{root.path}/{root.new_temporary('intermediate')}/data"
+    return f"{_temporary_folder(spark).path}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,4 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike ``checkpoint()`` it also
     gives Spark the true size for choosing joins, and lets later steps read single columns.
     """
-    return store(rows, temporary_path(rows.sparkSession))
+    folder = _temporary_folder(rows.sparkSession)
+    table = store(rows, f"{folder.path}/data")
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _TABLE_FOLDERS.pop(table).remove()
+
+
+def _temporary_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, work_root(spark), "intermediate", is_temporary=True)
