@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import owners, run_bounds
 from milepost.llm.frames import ROW_KEY, annotate, attach, keyed_texts, per_text, with_fields
 from milepost.llm.suffix_automaton import SuffixAutomaton
-from milepost.llm.text import SPANS, Spans, Texts, Words
+from milepost.llm.text import PUNCTUATION, SPANS, Spans, Texts, Words
 from milepost.operators.joins import union_all
 from milepost.sources.workspace import materialize
 
-# Every ASCII character but letters and digits separates words.
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _FINDINGS = f"n_words long, n_hit long, hit_spans {SPANS}, items array<string>, longest_match int, clean_text string"
 _VOCABULARY_FLAGS = 1 << 20
 
@@ -98,7 +96,7 @@ class _Matcher:
 
 
 def _normal_words(column: pa.Array) -> Words:
-    return Words.of(Texts.of(column).lower(), _SEPARATORS)
+    return Words.of(Texts.of(column).lower(), PUNCTUATION)
 
 
 def _flag_of(words: Words) -> np.ndarray:

@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from milepost.llm.batches import PORTION_BYTES, text_portions
+from milepost.operators.components import connected_components
+from milepost.operators.joins import look_up
 from milepost.operators.placement import on_all_cores
 from milepost.sources.workspace import materialize
 
@@ -54,9 +56,9 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return _unfold(computed, name, computed.schema[name].dataType.names)
 
 
-def annotate(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
+def annotate(docs: DataFrame, compute: Callable, schema: str, portion_bytes: int = PORTION_BYTES) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from the texts alone."""
-    return with_fields(on_all_cores(docs), per_text(compute, schema)("text"))
+    return with_fields(on_all_cores(docs), per_text(compute, schema, portion_bytes)("text"))
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -67,6 +69,14 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return _unfold(joined, name, [column for column in findings.columns if column not in ROW_KEY])
 
 
+def least_of_component(nodes: DataFrame, links: DataFrame, column: str) -> DataFrame:
+    """Replace a column by its least value among all rows whose ``node`` the links ``(a, b)`` connect."""
+    components = connected_components(links)
+    least = nodes.join(components, "node").groupBy("component").agg(F.min(column).alias("least"))
+    per_node = look_up(components, least, "component").select("node", "least")
+    return nodes.join(per_node, "node", "left").withColumn(column, F.coalesce("least", column)).drop("least")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store the small outcome of a large shuffle in the shared folder, and let go of the shuffle's files.
 

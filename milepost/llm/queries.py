@@ -2,14 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.decontamination import decontaminate
+from milepost.llm.language_id import identify_language, train_language_model
 from milepost.llm.mixing import in_rotation, plan_mix
+from milepost.llm.near_duplicates import near_duplicate_classes
+from milepost.llm.pii.detector import redact_personal_data, train_detector
 from milepost.llm.repeated_bytes import remove_repeated_bytes
 from milepost.llm.repeated_words import remove_repeated_words
+from milepost.llm.similar_vectors import similar_vector_classes
 from milepost.llm.token_counts import count_tokens
+from milepost.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 from milepost.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -22,6 +27,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class among those of its label that a cosine of 0.98 connects."""
+    classes = similar_vector_classes(read_corpus_table(spark, data_dir, "embeddings"))
+    return classes.select("vec_id", "n_links", "component_id", "kept")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the model's context."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -41,6 +52,37 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the certain spans of personal data, and a list of all its spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("pii_spans", lambda span: span.is_certain)
+    return redact_personal_data(read_corpus_table(spark, data_dir), train_detector()).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share three quarters of their five-word shingles."""
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir))
+    return classes.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that never saw the held-out quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir), _is_in_fold(2, of=4)
+    identified = identify_language(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from the benchmark, and from which items."""
     return decontaminate(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
@@ -62,8 +104,24 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir), _is_in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix as large as the corpus, with sources weighted 5, 2, 1 in turn."""
     return plan_mix(read_corpus_table(spark, data_dir), SOURCE_WEIGHTS).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def _is_in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

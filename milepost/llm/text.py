@@ -1,5 +1,6 @@
 """A column of texts as flat arrays: its bytes, its words and spans of either."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,8 +12,12 @@ from milepost.llm.arrays import bounds_of, chain_hashes, group_sums, owners, ran
 
 SPANS = "array<struct<start: int, end: int>>"
 BLANKS = b" \t\n\v\f\r"
+# Every ASCII character but letters and digits.
+PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# Two to the 32nd over the golden ratio, the usual multiplier of multiplicative hashing.
+_GOLDEN = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -160,3 +165,12 @@ def strings(column: pa.Array) -> list[str]:
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def gram_hashes(characters: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For n from 1 to ``longest``, the 32-bit hashes of all n consecutive characters. Use their high bits."""
+    hashes = np.ones(len(characters) + 1, np.uint32)
+    for n_before in range(longest):
+        shorter = hashes[:-1]
+        hashes = (shorter ^ shorter >> 15 ^ characters[n_before:]) * _GOLDEN
+        yield hashes

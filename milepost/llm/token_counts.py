@@ -20,9 +20,8 @@ from tokenizers import Tokenizer
 
 from milepost.llm.arrays import bounds_of, group_sums
 from milepost.llm.batches import text_portions
-from milepost.llm.frames import per_text, with_fields
+from milepost.llm.frames import annotate
 from milepost.llm.text import strings
-from milepost.operators.placement import on_all_cores
 
 # How many characters from a cut its effect on normalisation and word breaks is taken to reach.
 _MARGIN = 16
@@ -126,8 +125,7 @@ def count_tokens(
             n_tokens[row], n_chunks[row] = count_in_chunks(encoder, text, chunk_chars, overlap)
         return n_bytes, n_tokens, n_chunks
 
-    counts = per_text(count, "n_bytes long, n_tokens long, n_chunks int", portion_bytes=1 << 25)
-    return with_fields(on_all_cores(docs), counts("text"))
+    return annotate(docs, count, "n_bytes long, n_tokens long, n_chunks int", portion_bytes=1 << 24)
 
 
 def count_in_chunks(encoder: Encoder, text: str, chunk_chars: int, overlap: int) -> tuple[int, int]:
