@@ -21,6 +21,8 @@ from milepost.sources.workspace import materialize
 
 ROW_KEY = ["id", "tag"]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def row_key() -> list[Column]:
     """``id`` and ``tag`` of a document. A null id gets a stand-in from the top of the 64-bit range."""
@@ -80,12 +82,16 @@ def least_of_component(nodes: DataFrame, links: DataFrame, column: str) -> DataF
 def settle(rows: DataFrame) -> DataFrame:
     """Store the small outcome of a large shuffle in the shared folder, and let go of the shuffle's files.
 
-    Spark deletes those files only after a garbage collection has found their plan unused, which can
-    take half an hour. Asking for one now keeps the steps' disk needs from adding up.
+    By default they stay until a garbage collection finds their plan unused, which can take half an hour,
+    so the steps' disk needs would add up. The setting that changes this has no bearing on any result.
     """
-    stored = materialize(rows)
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def unused_name(rows: DataFrame) -> str:
