@@ -19,8 +19,8 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
     n_classes = max(classes.count(), 1)
     row_quota, byte_quota = max(max_rows // n_classes, 1), max_bytes // n_classes
 
-    # A generous draw first, so that the exact cut sorts little more than it keeps.
-    chance = 1.5 * F.least(row_quota / F.col("n_rows"), byte_quota / (F.col("n_bytes") + 1))
+    # Twice the quota is drawn first, which leaves enough after copies go and little for the exact cut to sort.
+    chance = 2 * F.least(row_quota / F.col("n_rows"), byte_quota / (F.col("n_bytes") + 1))
     drawn = (
         rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
         .join(classes, "label")
