@@ -51,9 +51,11 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, shard_bytes: in
     )
     contested = settle(_with_bytes(_contested(distinct, shard_bytes), texts))
 
+    # Each of a text's repeated rows has brought its pieces, and one set is enough.
     in_shards = (
         contested.where("NOT is_crowded")
         .repartition(full_width(docs.sparkSession), "anchor")
+        .distinct()
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_search_shards, min_bytes, shard_bytes), "id long, tag int, start int, end int")
     )
