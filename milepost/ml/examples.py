@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import is_finite
 from milepost.functions.predicates import all_of, all_present
-from milepost.operators.hot_ids import join_on_id
+from milepost.operators.hot_ids import find_hot_ids, join_on_id
 from milepost.operators.totals import Side, join_totals, pair_totals
 from milepost.schemas import MEASURES, PLACE_COLUMNS
 from milepost.silver.refine import Silver
@@ -58,7 +58,8 @@ def count_labelled_per_id(
 ) -> DataFrame:
     """The number of labelled rows (``n_rows``) per id and value of the keys, without building the rows."""
     accidents, weather = _usable(silver)
-    return join_totals(Side(accidents, accident_keys).id_totals(), Side(weather, weather_keys).id_totals())
+    hot_ids = find_hot_ids(silver.accidents, silver.weather)
+    return join_totals(Side(accidents, accident_keys).id_totals(), Side(weather, weather_keys).id_totals(), hot_ids)
 
 
 def stored_examples(silver: Silver) -> DataFrame:

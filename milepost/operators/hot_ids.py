@@ -4,35 +4,25 @@ Adaptive execution splits a join partition by the bytes that go in. It does not
 megabytes of one id on each side make billions of pairs.
 """
 
-import math
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.placement import full_width
 from milepost.sources.tables import small_frame
+from milepost.sources.workspace import materialize
 
-# No more hot ids than this are named, which bounds what is collected and broadcast.
-MAX_HOT_IDS = 1_000
+# Up to this many hot ids are broadcast; more are kept in a table and joined.
+_MAX_BROADCAST_IDS = 10_000
 
 # An id counts as hot if it occurs this often in this share of the rows: from about a thousand rows on.
 _HOT_IN_PROBE = 10
 _PROBE_SHARE = 0.01
 # A hot id's rows are cut into parts of about this size.
-_ROWS_PER_PART = 2_000
-
-
-class HotId(NamedTuple):
-    """An id with its estimated number of rows on either side of a join."""
+_ROWS_PER_PART = 1_000
 
-    id: str
-    n_left: float
-    n_right: float
 
-
-def find_hot_ids(left: DataFrame, right: DataFrame) -> list[HotId]:
-    """The ids under which a plain join would suffer, the hottest first.
+def find_hot_ids(left: DataFrame, right: DataFrame) -> DataFrame | None:
+    """Every ``id`` under which a plain join would suffer, with its ``n_left`` and ``n_right`` rows; or None.
 
     Reads just the id column and shuffles a hundredth of it. The answer is an estimate, which only
     ever chooses among exact plans: an id with 4,000 rows is missed less than once in 10**8 runs.
@@ -44,40 +34,49 @@ def find_hot_ids(left: DataFrame, right: DataFrame) -> list[HotId]:
         .groupBy("id")
         .agg(F.count("*").alias("n"), F.count_if("is_left").alias("n_left"))
     )
-    hottest = counts.where(F.col("n") >= _HOT_IN_PROBE).orderBy(F.desc("n")).take(MAX_HOT_IDS)
-    return [HotId(row.id, row.n_left / _PROBE_SHARE, (row.n - row.n_left) / _PROBE_SHARE) for row in hottest]
+    hot = counts.where(F.col("n") >= _HOT_IN_PROBE).select(
+        "id", (F.col("n_left") / _PROBE_SHARE).alias("n_left"), (F.expr("n - n_left") / _PROBE_SHARE).alias("n_right")
+    )
+    found = hot.orderBy("id").take(_MAX_BROADCAST_IDS + 1)
+    if len(found) > _MAX_BROADCAST_IDS:
+        return materialize(hot)
+    return F.broadcast(small_frame(left.sparkSession, found, hot.schema)) if found else None
 
 
 def join_on_id(left: DataFrame, right: DataFrame) -> DataFrame:
     """The inner join on ``id`` of two frames that are read from stored tables.
 
-    The rows of a hot id are dealt into parts on each side, and every left part meets every right
-    part under a join key of its own. Equal rows must be told apart, so they are dealt by their place
-    in the scan, which a retried task finds unchanged.
+    Equal rows must be told apart, so they are dealt by their place in the scan, which a retried task
+    finds unchanged.
     """
-    hot_ids = find_hot_ids(left, right)
-    if not hot_ids:
-        return left.join(right, "id")
+    place = F.monotonically_increasing_id()
+    return join_in_parts(left, right, find_hot_ids(left, right), place, place)
+
 
-    spark = left.sparkSession
-    n_tasks = full_width(spark)
+def join_in_parts(
+    left: DataFrame, right: DataFrame, hot_ids: DataFrame | None, left_identity: Column, right_identity: Column
+) -> DataFrame:
+    """The inner join on ``id``, with the pairs of the hot ids spread over many tasks.
 
-    def n_parts(n_rows: float) -> int:
-        return min(math.ceil(n_rows / _ROWS_PER_PART), 4 * n_tasks) or 1
+    Their rows are dealt into parts on each side, by a value that tells the rows of an id apart, and
+    every left part meets every right part under a join key of its own.
+    """
+    if hot_ids is None:
+        return left.join(right, "id")
+    n_tasks, block = full_width(left.sparkSession), ["id", "_left", "_right"]
 
-    sizes = [(hot.id, n_parts(hot.n_left), n_parts(hot.n_right)) for hot in hot_ids]
-    parts = F.broadcast(small_frame(spark, sizes, "id string, _n_left int, _n_right int"))
-    block = ["id", "_left", "_right"]
+    def n_parts(side: str) -> Column:
+        return F.least(F.ceil(F.col(f"n{side}") / _ROWS_PER_PART), F.lit(4 * n_tasks)).alias(f"_n{side}")
 
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def in_blocks(rows: DataFrame, identity: Column, own: str, other: str) -> DataFrame:
         return (
-            rows.withColumn("_place", F.monotonically_increasing_id())
-            .join(parts, "id", "left")
-            .withColumn(own, F.expr(f"int(pmod(xxhash64(_place), coalesce(_n{own}, 1)))"))
-            .withColumn(other, F.expr(f"explode(sequence(0, coalesce(_n{other}, 1) - 1))"))
-            .drop("_place", "_n_left", "_n_right")
+            rows.withColumn("_identity", identity)
+            .join(hot_ids.select("id", n_parts(own), n_parts(other)), "id", "left")
+            .withColumn(own, F.expr(f"pmod(xxhash64(_identity), greatest(_n{own}, 1))"))
+            .withColumn(other, F.expr(f"explode(sequence(0, greatest(_n{other}, 1) - 1))"))
+            .drop("_identity", "_n_left", "_n_right")
             .repartition(n_tasks, *block)
         )
 
-    pairs = in_blocks(left, "_left", "_right").join(in_blocks(right, "_right", "_left"), block)
-    return pairs.drop("_left", "_right")
+    left_parts = in_blocks(left, left_identity, "_left", "_right")
+    return left_parts.join(in_blocks(right, right_identity, "_right", "_left"), block).drop("_left", "_right")

@@ -22,7 +22,16 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return rows.join(per_key.hint("rebalance"), on, how)
 
 
+def rows_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``other``; null equals null."""
+    return _filter_by_keys(rows, other, keys, "left_semi")
+
+
 def rows_not_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``other``; null equals null."""
+    return _filter_by_keys(rows, other, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other_keys = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(other_keys, [F.equal_null(key, f"_other_{key}") for key in keys], "left_anti")
+    return rows.join(other_keys, [F.equal_null(key, f"_other_{key}") for key in keys], how)

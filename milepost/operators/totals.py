@@ -12,9 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.hot_ids import MAX_HOT_IDS, find_hot_ids
+from milepost.operators.hot_ids import find_hot_ids, join_in_parts
 from milepost.operators.placement import full_width
-from milepost.sources.workspace import materialize
 
 # A row that stands for more copies than this is spelled out by several tasks.
 _COPIES_AT_ONCE = 10_000
@@ -41,9 +40,9 @@ class Side(NamedTuple):
     keys: Sequence[str] = ()
     values: Sequence[str] = ()
 
-    def where(self, condition: Column) -> "Side":
-        """The same side with only the rows that meet the condition."""
-        return self._replace(rows=self.rows.where(condition))
+    def restricted(self, ids: DataFrame, how: str) -> "Side":
+        """The same side with only the rows of these ids (``semi``), or only the others (``anti``)."""
+        return self._replace(rows=self.rows.join(ids, "id", how))
 
     def needed_columns(self) -> DataFrame:
         """The rows that have an id, cut down to id, keys and values."""
@@ -58,14 +57,14 @@ def pair_totals(left: Side, right: Side) -> DataFrame:
     """Totals of all pairs of rows with equal id, per keys of both sides.
 
     The rows of ordinary ids are simply joined, which shuffles each side once. Those of hot ids are
-    totalled first, and the totals are multiplied; so are all, if the hot ids are too many to name.
+    totalled first, and the totals are multiplied.
     """
-    hot_ids = [hot.id for hot in find_hot_ids(left.rows, right.rows)]
-    if not hot_ids:
+    hot_ids = find_hot_ids(left.rows, right.rows)
+    if hot_ids is None:
         return _totals_of_joined_rows(left, right)
-    is_hot = F.col("id").isin(hot_ids) if len(hot_ids) < MAX_HOT_IDS else F.lit(True)
-    ordinary = _totals_of_joined_rows(left.where(~is_hot), right.where(~is_hot))
-    multiplied = _products_of_totals(left.where(is_hot), right.where(is_hot))
+    ordinary = _totals_of_joined_rows(left.restricted(hot_ids, "anti"), right.restricted(hot_ids, "anti"))
+    hot_left, hot_right = (side.restricted(hot_ids, "semi").id_totals() for side in (left, right))
+    multiplied = join_totals(hot_left, hot_right, hot_ids).drop("id")
     return add_up(ordinary.unionByName(multiplied), [*left.keys, *right.keys])
 
 
@@ -74,20 +73,19 @@ def _totals_of_joined_rows(left: Side, right: Side) -> DataFrame:
     return totals(pairs, [*left.keys, *right.keys], [*left.values, *right.values])
 
 
-def _products_of_totals(left: Side, right: Side) -> DataFrame:
-    """The right totals are stored, so that Spark can see if they are small and take them to the left ones."""
-    spread_out = left.id_totals().repartition(full_width(left.rows.sparkSession))
-    return join_totals(spread_out, materialize(right.id_totals())).drop("id")
+def join_totals(left: DataFrame, right: DataFrame, hot_ids: DataFrame | None) -> DataFrame:
+    """Totals of the inner join on ``id``, per id and keys of both sides, computed from the sides' totals.
 
-
-def join_totals(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Totals of the inner join on ``id``, per id and keys of both sides, computed from the sides' totals."""
+    Totalling merges only rows with equal keys, so the ``hot_ids`` are still dealt over many tasks.
+    """
     products = {
         "n_rows": F.col("n_left") * F.col("n_right"),
         **{name: F.col(name) * F.col("n_right") for name in _value_totals(left)},
         **{name: F.col(name) * F.col("n_left") for name in _value_totals(right)},
     }
-    joined = left.withColumnRenamed("n_rows", "n_left").join(right.withColumnRenamed("n_rows", "n_right"), "id")
+    identities = (F.xxhash64(*side.drop("n_rows", *_value_totals(side)).columns) for side in (left, right))
+    renamed = left.withColumnRenamed("n_rows", "n_left"), right.withColumnRenamed("n_rows", "n_right")
+    joined = join_in_parts(*renamed, hot_ids, *identities)
     return joined.withColumns(products).drop("n_left", "n_right")
 
 

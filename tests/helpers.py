@@ -1,14 +1,16 @@
 """Small tools that the tests share."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.schemas import TABLES
 from milepost.sources.tables import small_frame, table_path
+from milepost.sources.workspace import unique_name
 
 _SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -85,3 +87,22 @@ def executed_plan(result: DataFrame) -> str:
     """Run the frame and return the physical plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many of the rows each task of the last stage makes."""
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], None]) -> int:
+    """The number of rows that all jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, unique_name("measured")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))

@@ -17,7 +17,7 @@ from milepost.operators.placement import on_all_cores, where_computed
 from milepost.operators.totals import Side, mean, pair_totals, spell_out, totals
 from milepost.schemas import MEASURES
 from milepost.sources.tables import read_table, small_frame
-from tests.helpers import assert_same_rows, executed_plan
+from tests.helpers import assert_same_rows, executed_plan, rows_per_task
 
 
 def test_row_numbers_run_on_across_ranges_and_restart_per_group(spark, set_conf):
@@ -52,12 +52,12 @@ def test_a_hot_id_is_multiplied_not_paired(spark):
     assert_same_rows(sums.select("is_wet", "n_rows", mean("severity")), expected)
 
 
-@pytest.mark.parametrize("max_hot_ids", [1, 1000], ids=["too_many_to_name", "named"])
+@pytest.mark.parametrize("max_hot_ids", [0, 1000], ids=["joined", "broadcast"])
 def test_multiplied_totals_equal_those_of_the_joined_rows(spark, awkward_data, monkeypatch, max_hot_ids):
     monkeypatch.setattr("milepost.operators.hot_ids._PROBE_SHARE", 1.0)
-    monkeypatch.setattr("milepost.operators.totals.MAX_HOT_IDS", max_hot_ids)
+    monkeypatch.setattr("milepost.operators.hot_ids._MAX_BROADCAST_IDS", max_hot_ids)
     accidents, weather = (read_table(spark, awkward_data, name) for name in ("silver_accidents", "silver_weather"))
-    assert find_hot_ids(accidents, weather)
+    assert find_hot_ids(accidents, weather) is not None
     result = pair_totals(Side(accidents, ["city"], ["severity"]), Side(weather, ["weather_condition"], MEASURES))
     expected = totals(accidents.join(weather, "id"), ["city", "weather_condition"], ["severity", *MEASURES])
     assert result.dtypes == expected.dtypes
@@ -69,7 +69,17 @@ def test_multiplied_totals_equal_those_of_the_joined_rows(spark, awkward_data, m
 )
 def test_only_an_id_with_thousands_of_rows_is_hot(spark, key, hot_ids):
     rows = spark.range(200_000).selectExpr(f"string({key}) AS id")
-    assert [hot.id for hot in find_hot_ids(rows, rows)] == hot_ids
+    found = find_hot_ids(rows, rows)
+    assert ([] if found is None else [hot.id for hot in found.collect()]) == hot_ids
+
+
+def test_every_one_of_many_hot_ids_is_spread_over_tasks(spark, monkeypatch):
+    for name, value in {"_PROBE_SHARE": 1.0, "_ROWS_PER_PART": 3, "_MAX_BROADCAST_IDS": 1000}.items():
+        monkeypatch.setattr(f"milepost.operators.hot_ids.{name}", value)
+    rows = spark.range(1500 * 20).selectExpr("string(id % 1500) AS id")
+    pairs = join_on_id(rows, rows).withColumn("task", F.spark_partition_id())
+    per_id = pairs.groupBy("id").agg(F.count("*"), F.count_distinct("task") > 1).drop("id")
+    assert_same_rows(per_id, [(400, True)] * 1500)
 
 
 def test_a_join_in_parts_makes_every_pair_once(spark, awkward_data, monkeypatch):
@@ -83,7 +93,7 @@ def test_a_join_in_parts_makes_every_pair_once(spark, awkward_data, monkeypatch)
 
 def test_the_pairs_of_equal_rows_are_made_by_many_tasks(spark):
     copies = spark.range(12_000, numPartitions=1).selectExpr("if(id < 0, 'other', 'hot') AS id")
-    per_task = [row["count"] for row in join_on_id(copies, copies).groupBy(F.spark_partition_id()).count().collect()]
+    per_task = rows_per_task(join_on_id(copies, copies))
     assert sum(per_task) == 12_000**2 and max(per_task) < sum(per_task) / 3
 
 
@@ -135,11 +145,13 @@ def test_centred_sums_hold_up_far_from_zero(spark):
     assert sums.xx == pytest.approx(np.repeat(x, weights).var() * weights.sum(), rel=1e-6)
 
 
-def test_components_of_a_long_path_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_at_once", [100, 1_000_000])
+def test_components_of_a_long_path_a_star_and_a_ring(spark, edges_at_once):
     path = [(n, n + 1) for n in range(999)]
     star = [(1000, n) for n in range(1001, 2000)]
     ring = [(2000 + n, 2000 + (n + 1) % 5) for n in range(5)] * 2
-    labels = connected_components(small_frame(spark, [*path, *star, *ring, (3000, 3000)], "a long, b long")).collect()
+    edges = small_frame(spark, [*path, *star, *ring, (3000, 3000)], "a long, b long")
+    labels = connected_components(edges, edges_at_once).collect()
     assert sorted(node for node, _ in labels) == list(range(2005))
     assert all(node // 1000 == component // 1000 for node, component in labels)
     assert sorted(Counter(component for _, component in labels).values()) == [5, 1000, 1000]
