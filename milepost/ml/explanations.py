@@ -6,24 +6,27 @@ predicted probability minus the probability at the roots.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import index_of_greatest
 from milepost.ml.examples import FEATURES
 from milepost.ml.model import SeverityModel
 from milepost.ml.trees import Trees
+from milepost.operators.placement import on_all_cores
 from milepost.schemas import MEASURES, PLACE_COLUMNS
+from milepost.sources.tables import small_frame
 
 
 def explain(model: SeverityModel, rows: DataFrame) -> DataFrame:
-    """Add to each row that can be scored its prediction and what every feature contributed to it.
+    """Add to each example that can be scored its prediction and what every feature contributed to it.
 
     ``probability`` equals ``base_probability`` plus the eight ``<feature>_contribution`` columns.
     ``place_contribution`` and ``weather_contribution`` sum them by kind, and ``top_feature`` names
     the one that moved the probability most, in either direction.
     """
-    credited = _with_credits(model, model.encoder.encode_known(rows))
+    credited = _with_credits(model, rows)
     credit = {name: F.col("credits")[index] for index, name in enumerate(FEATURES)}
     base = F.col("credits")[len(FEATURES)]
     strongest = index_of_greatest(F.array(*map(F.abs, credit.values())))
@@ -39,19 +42,40 @@ def explain(model: SeverityModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_credits(model: SeverityModel, encoded: DataFrame) -> DataFrame:
+def _with_credits(model: SeverityModel, examples: DataFrame) -> DataFrame:
+    """The forest names the leaves that an example reaches. Their credits are added up before any shuffle."""
+    encoded = model.encoder.encode_known(on_all_cores(examples))
     if model.forest is None:
         return encoded.selectExpr("*", "0 AS class_no", "0D AS probability", "CAST(NULL AS array<double>) AS credits")
-    trees = Trees.of(encoded.sparkSession, model.forest)
-    # A tree whose bootstrap drew no row casts no vote.
-    n_voters = max(1, int(trees.shares[trees.roots].any(axis=1).sum()))
+    n_trees, chances = model.forest.getNumTrees, vector_to_array(F.col("votes"))
+    forest = model.forest.copy().setLeafCol("leaves")
+    visits = (
+        forest.transform(encoded.withColumn("vector", array_to_vector(F.col("features"))))
+        .withColumns({"class_no": index_of_greatest(chances), "probability": F.array_max(chances)})
+        .select("*", F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>")).alias("tree", "leaf"))
+    )
+    sums = (F.avg(F.col("credits")[index]) * n_trees for index in range(len(FEATURES) + 1))
     return (
-        encoded.withColumn("votes", trees.votes("features"))
-        .withColumns({"class_no": index_of_greatest("votes"), "probability": F.array_max("votes") / n_voters})
-        .withColumn("credits", trees.sum_at_leaves(_credits_so_far(trees) / n_voters, "features", F.col("class_no")))
+        visits.join(F.broadcast(_leaf_credits(examples.sparkSession, model)), ["tree", "leaf", "class_no"])
+        .groupBy(*examples.drop("n_rows").columns, "class_no", "probability")
+        .agg(F.sum(F.when(F.col("tree") == 0, F.col("n_rows"))).alias("n_rows"), F.array(*sums).alias("credits"))
     )
 
 
+def _leaf_credits(spark: SparkSession, model: SeverityModel) -> DataFrame:
+    """A row per leaf and class, so the forest's size bounds the table."""
+    trees = Trees.of(spark, model.forest)
+    # A tree whose bootstrap drew no row casts no vote.
+    credits = _credits_so_far(trees) / max(1, trees.shares[trees.roots].any(axis=1).sum())
+    rows = [
+        (tree, leaf, class_no, of_class)
+        for tree, nodes in enumerate(trees.leaves())
+        for leaf, node in enumerate(nodes)
+        for class_no, of_class in enumerate(credits[node].tolist())
+    ]
+    return small_frame(spark, rows, "tree int, leaf int, class_no int, credits array<double>")
+
+
 def _credits_so_far(trees: Trees) -> np.ndarray:
     """Per node, class and feature: the credits on the way there. A last entry holds the root's probability."""
     credits = np.zeros((*trees.shares.shape, len(FEATURES) + 1))

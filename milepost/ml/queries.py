@@ -20,6 +20,7 @@ from milepost.ml.explanations import explain
 from milepost.ml.features import FeatureEncoder, index_categories
 from milepost.ml.forecast import holdout_forecast
 from milepost.ml.model import SeverityModel, TrainingSet
+from milepost.ml.promotion import ModelVersions, promote_if_better
 from milepost.ml.regimes import WeatherRegimes, complete_readings
 from milepost.ml.scoring import score_reports
 from milepost.operators.totals import spell_out
@@ -108,6 +109,15 @@ def severity_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def severity_model_promotion(
+    spark: SparkSession, data_dir: str, first_held_out_day: date = date(2023, 12, 1)
+) -> DataFrame:
+    """Retrain the classifier with Bronze's deliveries, and let it replace the live one only if it does better."""
+    versions = ModelVersions(spark, new_folder(spark, "severity_models"))
+    silver, bronze_rows = Silver.from_folder(spark, data_dir), read_table(spark, data_dir, "bronze_accidents")
+    return promote_if_better(versions, silver, bronze_rows, first_held_out_day)
+
+
 def severity_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the classifier would have done in each year, had it been trained on the years before."""
     return experiments.backtest(_examples(spark, data_dir))

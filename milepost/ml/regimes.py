@@ -1,5 +1,6 @@
 """Weather regimes: k-means on the standardised measures, a steadier grouping than the condition's text."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,6 @@ from milepost.sources.workspace import materialize
 _MAX_ITERATIONS = 50
 # Iteration ends when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
-_ATTEMPTS = 5
 
 
 def complete_readings(weather: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ class WeatherRegimes:
             centres = [row[0] for row in points.select(standardised).collect()]
         else:
             with fixed_layout(points, n_points) as laid_out:
-                centres = _k_means(laid_out.withColumn("features", array_to_vector(standardised)), n_regimes, seed)
+                centres = _k_means(laid_out.withColumn("_scores", standardised), n_regimes, seed)
         return cls(means, deviations, tuple(sorted(map(tuple, centres))))
 
     def _standardised(self) -> Column:
@@ -59,15 +59,8 @@ class WeatherRegimes:
 
     def assign(self, readings: DataFrame) -> DataFrame:
         """Add ``regime``, the number of the nearest centre."""
-
-        def closeness(centre: tuple[float, ...]) -> Column:
-            return -F.expr(" + ".join(f"pow(_scores[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)))
-
-        return (
-            readings.withColumn("_scores", self._standardised())
-            .withColumn("_closeness", F.array(*map(closeness, self.centres)).cast("array<double>"))
-            .select(*readings.columns, index_of_greatest("_closeness").alias("regime"))
-        )
+        scored = _with_closeness(readings.withColumn("_scores", self._standardised()), self.centres)
+        return scored.select(*readings.columns, index_of_greatest("_closeness").alias("regime"))
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """One row per regime with its centre in the measures' own units."""
@@ -76,13 +69,29 @@ class WeatherRegimes:
         return small_frame(spark, rows, "regime int, " + ", ".join(f"{name} double" for name in MEASURES))
 
 
-def _k_means(vectors: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """Among few points, k-means|| can leave a regime empty; further attempts start from k of the points."""
-    for attempt in range(_ATTEMPTS):
-        start = "random" if attempt else "k-means||"
-        model = KMeans(
-            k=k, weightCol="weight", initMode=start, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed + attempt
-        ).fit(vectors)
-        if np.count_nonzero(model.summary.clusterSizes) == k:
-            break
-    return [[stable(value) for value in centre] for centre in model.clusterCenters()]
+def _with_closeness(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    def closeness(centre: Sequence[float]) -> Column:
+        return -F.expr(" + ".join(f"pow(_scores[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)))
+
+    return points.withColumn("_closeness", F.array(*map(closeness, centres)).cast("array<double>"))
+
+
+def _k_means(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    learner = KMeans(k=k, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed)
+    model = learner.fit(points.withColumn("features", array_to_vector(F.col("_scores"))))
+    centres = [[stable(value) for value in centre] for centre in model.clusterCenters()]
+    # Among few points, k-means|| can leave a regime empty. It starts anew at the point that is served worst.
+    while len(means := _regime_means(points, centres)) < k:
+        distances = _with_closeness(points, means).select(-F.array_max("_closeness"), "_scores")
+        distance, farthest = distances.agg(F.max(F.struct("*"))).first()[0]
+        if not distance or farthest in centres:
+            return means
+        centres = [*means, farthest]
+    return centres
+
+
+def _regime_means(points: DataFrame, centres: Sequence[Sequence[float]]) -> list[list[float]]:
+    """The mean of each centre's points, for the centres that have any."""
+    means = (F.expr(f"sum(_scores[{axis}] * weight) / sum(weight)") for axis in range(len(MEASURES)))
+    regimes = _with_closeness(points, centres).groupBy(index_of_greatest("_closeness")).agg(*means)
+    return sorted([stable(value) for value in row[1:]] for row in regimes.collect())

@@ -1,12 +1,10 @@
 """A look inside a fitted forest, for what Spark's model does not tell: the nodes above the leaves."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from milepost.sources.workspace import temporary_path
 
@@ -15,14 +13,13 @@ from milepost.sources.workspace import temporary_path
 class Trees:
     """A forest's nodes as arrays, whose length is set by its size and depth and not by the data.
 
-    A row goes to the second of a node's ``children`` if its ``feature`` exceeds the ``threshold``, and
-    else to the first. A leaf has itself for both. ``shares`` are the node's class probabilities.
+    The nodes of each tree come in preorder. A node splits on ``feature`` into two ``children``; a leaf
+    has itself for both. ``shares`` are the node's class probabilities.
     """
 
     roots: np.ndarray
     children: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
     shares: np.ndarray
 
     @classmethod
@@ -36,7 +33,6 @@ class Trees:
             "id",
             "if(leftChild < 0, array(0, 0), array(leftChild - id, rightChild - id)) AS steps",
             "greatest(split.featureIndex, 0) AS feature",
-            "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
             "impurityStats AS counts",
         )
         nodes = table.toArrow().to_pandas().sort_values(["treeID", "id"])
@@ -46,7 +42,6 @@ class Trees:
             roots=np.flatnonzero(nodes["id"] == 0),
             children=np.arange(len(nodes))[:, None] + np.stack(nodes["steps"]),
             feature=nodes["feature"].to_numpy(np.int64),
-            threshold=nodes["threshold"].to_numpy(),
             shares=counts / np.where(sizes > 0, sizes, 1),
         )
 
@@ -58,40 +53,10 @@ class Trees:
             nodes = self.children[splits].ravel()
         return levels
 
-    def cut(self, num_trees: int, max_depth: int) -> "Trees":
-        """The smaller forest within this one: its first trees, as they stood at a lesser depth.
-
-        As in Spark's training, two leaves that predict the same class are merged into their parent.
-        """
-        children = self.children.copy()
-        for depth, nodes in reversed(list(enumerate(self.splits_by_depth()))):
-            votes = self.shares[children[nodes]].argmax(axis=2)
-            is_idle = _is_leaf(children[nodes], children).all(axis=1) & (votes[:, 0] == votes[:, 1])
-            new_leaves = nodes[is_idle | (depth >= max_depth)]
-            children[new_leaves] = new_leaves[:, None]
-        return replace(self, roots=self.roots[:num_trees], children=children)
-
-    def sum_at_leaves(self, values: np.ndarray, features: Column | str, choice: Column) -> Column:
-        """The sum over all trees of the vector ``values[leaf, choice]``, at the leaf that the row reaches."""
-        roots, feature, threshold = self.roots, self.feature, self.threshold
-        children, depth = self.children.ravel(), len(self.splits_by_depth())
-
-        @F.arrow_udf("array<double>")
-        def walk(vectors: pa.Array, choices: pa.Array) -> pa.Array:
-            numbers, offsets, choices = vectors.values.to_numpy(), vectors.offsets.to_numpy()[:-1], choices.to_numpy()
-            total = np.zeros((len(vectors), values.shape[2]))
-            for root in roots:
-                node = np.full(len(vectors), root)
-                for _ in range(depth):
-                    node = children[2 * node + (numbers[offsets + feature[node]] > threshold[node])]
-                total += values[node, choices]
-            return pa.ListArray.from_arrays(np.arange(0, total.size + 1, total.shape[1]), total.ravel())
-
-        return walk(features, choice)
-
-    def votes(self, features: Column | str) -> Column:
-        """Per class, the sum of the trees' probabilities for the row."""
-        return self.sum_at_leaves(self.shares[:, None], features, F.lit(0))
+    def leaves(self) -> list[np.ndarray]:
+        """Each tree's leaves, in the order in which the forest's leaf column numbers them."""
+        trees = np.split(np.arange(len(self.children)), self.roots[1:])
+        return [nodes[_is_leaf(nodes, self.children)] for nodes in trees]
 
 
 def _is_leaf(nodes: np.ndarray, children: np.ndarray) -> np.ndarray:

@@ -83,6 +83,11 @@ class Silver(NamedTuple):
         """The tables of a data folder."""
         return cls(*(read_table(spark, data_dir, table.name) for table in SILVER_TABLES))
 
+    @classmethod
+    def from_bronze(cls, bronze_rows: DataFrame) -> "Silver":
+        """The rows that these Bronze rows give."""
+        return cls(*(table.refine(bronze_rows) for table in SILVER_TABLES))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Silver":
         """The tables of a catalog database; fails at once if one is missing."""

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.ml import Pipeline
@@ -14,14 +15,17 @@ from milepost.functions.duckdb_sql import number_of
 from milepost.functions.parsing import parse_integer
 from milepost.ml import experiments, features, queries
 from milepost.ml.duckdb_sql import LABELLED_ROWS
-from milepost.ml.evaluation import calibration, weighted_f1
-from milepost.ml.examples import FEATURES, labelled_rows, split_side, stored_examples
+from milepost.ml.evaluation import calibration, outcome_counts, weighted_f1
+from milepost.ml.examples import FEATURES, count_labelled_per_id, fold_no, labelled_rows, split_side, stored_examples
+from milepost.ml.explanations import explain
 from milepost.ml.model import SeverityModel, TrainingSet
-from milepost.ml.trees import Trees
+from milepost.ml.promotion import ModelVersions, promote_if_better
 from milepost.schemas import MEASURES, PLACE_COLUMNS
+from milepost.silver.duckdb_sql import SILVER_ACCIDENTS_BUILD, SILVER_WEATHER_BUILD
 from milepost.silver.refine import Silver
-from milepost.sources.tables import small_frame
-from tests.helpers import assert_same_rows, executed_plan, sql_rows
+from milepost.sources.journal import Journal
+from milepost.sources.tables import read_table, small_frame
+from tests.helpers import assert_same_rows, executed_plan, rows_per_task, sql_rows
 
 EARLIER = f"(FROM {LABELLED_ROWS} WHERE event_date < DATE '2023-01-01')"
 LATER = f"(FROM {LABELLED_ROWS} WHERE event_date >= DATE '2023-01-01')"
@@ -100,17 +104,25 @@ def test_the_encoding_equals_that_of_sparks_indexer_and_scaler(spark, sample_dat
     assert_same_rows(encoder.encode(rows).select("id", "features"), expected)
 
 
-@pytest.mark.parametrize(("num_trees", "cut_depth"), [(1, 3), (7, 6)])
-def test_a_forest_cut_to_a_depth_votes_like_one_grown_to_it(spark, sample_data, num_trees, cut_depth):
-    training = TrainingSet.of(stored_examples(Silver.from_folder(spark, sample_data)))
-    cut = Trees.of(spark, training.fit(num_trees, max_depth=6).forest).cut(num_trees, cut_depth)
-    probability = F.array_max(cut.votes("features")) / num_trees
+def test_the_examples_of_a_hot_id_are_made_by_several_tasks(spark, sample_data, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    hot_id = F.expr("if(pmod(hash(id), 3) = 0, 'hot', id)")
+    silver = Silver(*(rows.withColumn("id", hot_id) for rows in Silver.from_folder(spark, sample_data)))
+    examples = count_labelled_per_id(silver, ["event_date", "severity", *PLACE_COLUMNS], MEASURES)
+    per_task = rows_per_task(examples)
+    assert max(per_task) < sum(per_task) / 2
+    checksum = F.hash("id", "severity", *FEATURES).cast("long")
     assert_same_rows(
-        training.encoder.encode_known(training.examples).select("id", probability),
-        training.fit(num_trees, cut_depth).predict(training.examples).select("id", "probability"),
+        examples.agg(F.sum("n_rows"), F.sum(checksum * F.col("n_rows"))),
+        labelled_rows(silver).agg(F.count("*"), F.sum(checksum)),
     )
 
 
+def test_a_limit_on_the_classes_is_optional(examples):
+    with pytest.raises(ValueError, match="more than 1 values"):
+        TrainingSet.of(examples, max_classes=1)
+
+
 def test_a_single_example_makes_a_model(examples):
     example = examples.orderBy(*examples.columns).limit(1)
     predicted = TrainingSet.of(example).fit().predict(example).first()
@@ -195,6 +207,41 @@ def test_tuning_marks_and_refits_the_best_setting(spark, sample_data):
     assert [(best.n_rows,)] == sql_rows(sample_data, f"SELECT count(*) FROM {LABELLED_ROWS}")
 
 
+def test_each_setting_is_scored_by_a_forest_of_its_own(spark, sample_data):
+    report = queries.severity_model_tuning(spark, sample_data).collect()
+    examples, fold = stored_examples(Silver.from_folder(spark, sample_data)), fold_no(3)
+    for place, setting in enumerate(report):
+        no = 1 + place % 3
+        model = TrainingSet.of(examples.where(fold != no)).fit(setting.num_trees, setting.max_depth)
+        f1 = weighted_f1(outcome_counts(model.predict(examples.where(fold == no))))
+        assert setting[f"f1_fold{no}"] == pytest.approx(f1)
+    assert len(report) == 4 and sum(setting.is_best for setting in report) == 1
+
+
+def test_the_candidate_goes_live_only_if_it_scores_better(spark, tmp_path, any_data, is_informative):
+    versions = ModelVersions(spark, str(tmp_path))
+    silver, bronze = Silver.from_folder(spark, any_data), read_table(spark, any_data, "bronze_accidents")
+    current, candidate = promote_if_better(versions, silver, bronze, date(2023, 12, 1)).collect()
+    sizes = f"""
+        WITH new_pairs AS (
+            WITH silver_accidents AS ({SILVER_ACCIDENTS_BUILD}), silver_weather AS ({SILVER_WEATHER_BUILD})
+            FROM {LABELLED_ROWS}
+        ), seen AS (
+            SELECT id FROM {LABELLED_ROWS}
+            UNION SELECT id FROM bronze_accidents WHERE situation_date < DATE '2023-12-01' AND id IS NOT NULL
+        )
+        SELECT (SELECT count(*) FROM {LABELLED_ROWS}), count(*) FILTER (id IN (FROM seen)),
+            count(*) FILTER (id NOT IN (FROM seen) AND {_seen_in(LABELLED_ROWS)})
+        FROM new_pairs
+    """
+    [(n_old, n_learned, n_scored)] = sql_rows(any_data, sizes)
+    assert (current[:3], candidate[:3]) == (("current", n_old, n_scored), ("candidate", n_old + n_learned, n_scored))
+    assert candidate.is_live == (not current.is_live) == (n_scored > 0 and candidate.f1 > current.f1)
+    assert not is_informative or all(model.f1 > model.baseline_f1 for model in (current, candidate))
+    record = Journal(spark, str(tmp_path / "_live")).last()
+    assert record["f1"][versions.live()] == (candidate if candidate.is_live else current).f1
+
+
 def test_tuning_without_rows_prefers_the_smallest_forest(spark, empty_data):
     settings = queries.severity_model_tuning(spark, empty_data).select("max_depth", "num_trees", "mean_f1", "is_best")
     expected = [(5, 50, None, True), (5, 100, None, False), (8, 50, None, False), (8, 100, None, False)]
@@ -236,3 +283,10 @@ def test_contributions_add_up_to_the_predicted_probability(spark, any_data, is_i
         assert row.base_probability + contributions == pytest.approx(row.probability)
         assert row.country_contribution == 0
     assert not is_informative or Counter(row.top_feature for row in rows).most_common(1)[0][0] in MEASURES
+
+
+def test_explanations_are_the_forests_own_predictions_and_stay_in_the_jvm(examples):
+    model = TrainingSet.of(examples).fit(num_trees=10)
+    explained, shown = explain(model, examples), ["id", "n_rows", "prediction", "probability"]
+    assert "Python" not in executed_plan(explained)
+    assert_same_rows(explained.select(*shown), model.predict(examples).select(*shown))
