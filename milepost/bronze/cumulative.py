@@ -52,9 +52,20 @@ def _add_day_folders(spark: SparkSession, root: Folder, drops: Sequence[Drop]) -
             root.move(staged, _day_folder(drop.situation_date))
 
 
-def read_cumulative(spark: SparkSession, bronze: str) -> DataFrame:
-    """The rows of all folders, each with the date of the folder it lies in as ``folder_date``."""
-    rows = spark.read.schema(BRONZE).option("recursiveFileLookup", True).parquet(bronze)
+def stored_days(spark: SparkSession, bronze: str) -> list[date]:
+    """The days that have a folder, oldest first."""
+    folders = Folder(spark, bronze).matching("[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]")
+    return [date(*map(int, folder.split("/"))) for folder in folders]
+
+
+def read_cumulative(spark: SparkSession, bronze: str, merge_schema: bool = False) -> DataFrame:
+    """The rows of all folders, each with the date of the folder it lies in as ``folder_date``.
+
+    They have the declared columns, or with ``merge_schema`` those that any folder stores.
+    """
+    merges = merge_schema and stored_days(spark, bronze)
+    reader = spark.read.option("mergeSchema", True) if merges else spark.read.schema(BRONZE)
+    rows = reader.option("recursiveFileLookup", True).parquet(bronze)
     folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
     return rows.withColumn("folder_date", F.translate(folder, "/", "-").try_cast("date"))
 

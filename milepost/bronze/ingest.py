@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.bronze.load_log import LoadLog
+from milepost.bronze.load_log import DAY_FOLDER, LoadLog
 from milepost.schemas import BRONZE
 from milepost.sources.drops import BAD_NAME, LOADABLE, REFUSED, Drop, inspect_drops, read_drops
 from milepost.sources.files import Folder
@@ -32,8 +32,8 @@ def ingest(
 ) -> list[Drop]:
     """Load the source folder's drops and return what became of each file.
 
-    Complete days are skipped, so the load can be repeated at will: it picks up late files and
-    redoes a day that a stopped run left half written. With ``replace``, a file replaces its day
+    Days that are stored in full are skipped, so the load can be repeated at will: it picks up late files
+    and redoes a day that a stopped run left half written. With ``replace``, a file replaces its day
     even if that is complete. Other days' files are never touched, and no row is shuffled.
 
     Days are written under the declared report columns plus any further ones that the files bring.
@@ -52,7 +52,8 @@ def ingest(
         load_log.record(run_no, portion, is_complete=False)
         n_rows = _replace_days(rows if own_columns else with_report_columns(rows), bronze, portion)
         load_log.record(run_no, portion, is_complete=True)
-        log.info("loaded %d rows of %d days into %s", n_rows, len(portion), bronze)
+        for drop, count in zip(portion, n_rows):
+            log.info("loaded %d rows of %s", count, drop.file_name)
     return drops
 
 
@@ -79,14 +80,18 @@ def _portions(drops: Sequence[Drop], by_columns: bool) -> Iterator[list[Drop]]:
             yield group[start : start + DAYS_PER_WRITE]
 
 
-def _replace_days(rows: DataFrame, bronze: str, drops: Sequence[Drop]) -> int:
+def _replace_days(rows: DataFrame, bronze: str, drops: Sequence[Drop]) -> list[int]:
+    """Write the drops' rows and return how many each had, counted during the write."""
     written = Observation()
-    store_days(rows.observe(written, F.count("*").alias("n"), F.collect_set("situation_date").alias("days")), bronze)
+    counts = ", ".join(f"count_if(situation_date = DATE '{drop.situation_date}')" for drop in drops)
+    store_days(rows.observe(written, F.expr(f"array({counts}) AS n_rows")), bronze)
+    n_rows = list(written.get["n_rows"])
     # A partition overwrite only sees days that have rows; a day sent again empty must lose its own.
-    for day in {drop.situation_date for drop in drops} - set(written.get["days"]):
-        no_rows = small_frame(rows.sparkSession, [], "id string")
-        no_rows.write.mode("overwrite").parquet(f"{bronze}/situation_date={day.isoformat()}")
-    return written.get["n"]
+    for drop, count in zip(drops, n_rows):
+        if not count:
+            no_rows = small_frame(rows.sparkSession, [], "id string")
+            no_rows.write.mode("overwrite").parquet(f"{bronze}/{DAY_FOLDER.format(drop.situation_date)}")
+    return n_rows
 
 
 def store_days(rows: DataFrame, bronze: str) -> None:
@@ -108,10 +113,19 @@ def read_bronze(spark: SparkSession, bronze: str, merge_schema: bool = False) ->
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return small_frame(spark, [], BRONZE)
-    unfinished = [day.situation_date for day in LoadLog(spark, bronze).days() if not day.is_complete]
+    unfinished = [day.situation_date for day in LoadLog(spark, bronze).logged_days() if not day.is_complete]
     return rows.where(~F.col("situation_date").isin(unfinished)) if unfinished else rows
 
 
+def read_as_delivered(spark: SparkSession, bronze: str) -> DataFrame:
+    """Bronze without the declared columns that no day has brought, which would else pass for nulls."""
+    rows, days = read_bronze(spark, bronze), [day for day in LoadLog(spark, bronze).days() if day.is_complete]
+    delivered = {"situation_date", *(name for day in days for name in day.columns or ())}
+    if unknown := [f"{bronze}/{DAY_FOLDER.format(day.situation_date)}" for day in days if day.columns is None]:
+        delivered.update(name.lower() for name in spark.read.parquet(*unknown, mergeSchema=True).columns)
+    return rows.drop(*set(rows.columns) - delivered) if days else rows
+
+
 def write_snapshot(bronze_rows: DataFrame, as_of: date, snapshot: str) -> DataFrame:
     """Overwrite the snapshot folder with all that was delivered up to a day; later days are not read."""
     return store(bronze_rows.where(F.col("situation_date") <= as_of), snapshot)

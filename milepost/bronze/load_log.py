@@ -7,37 +7,51 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from milepost.sources.drops import Drop
+from milepost.sources.files import Folder
 from milepost.sources.journal import Journal
 
+DAY_FOLDER = "situation_date={}"
+
 
 class DayLoad(NamedTuple):
-    """The latest attempt to load one day."""
+    """The latest attempt to load one day. A day that came from elsewhere has no file and no known ``columns``."""
 
     situation_date: date
-    file_name: str
+    file_name: str | None
     run_no: int
     is_complete: bool
+    columns: Sequence[str] | None = None
 
 
 class LoadLog:
     """Notes each write before it starts and after it ends.
 
-    A folder proves nothing: it may be half written, and a day without rows has none. The log lives
-    inside Bronze under a name that Spark's readers skip.
+    Only the log can tell that a folder is half written, or that a day without rows was loaded. A day
+    folder that it does not know was stored by other means and counts as complete. The log lives inside
+    Bronze under a name that Spark's readers skip.
     """
 
     def __init__(self, spark: SparkSession, bronze: str):
+        self._bronze = Folder(spark, bronze)
         self._journal = Journal(spark, f"{bronze}/_loads")
 
     def days(self) -> list[DayLoad]:
-        """Every day that a load has touched, oldest first."""
-        loads = self._journal.last() or {}
-        return sorted(DayLoad(date.fromisoformat(day), **load) for day, load in loads.items())
+        """Every day that is stored or that a load has touched, oldest first."""
+        stored = (folder.partition("=")[2] for folder in self._bronze.matching(DAY_FOLDER.format("????-??-??")))
+        unlogged = {day: DayLoad(day, None, 0, True) for day in map(date.fromisoformat, stored)}
+        return sorted((unlogged | {load.situation_date: load for load in self.logged_days()}).values())
+
+    def logged_days(self) -> list[DayLoad]:
+        """Every day that a load has touched."""
+        return [DayLoad(date.fromisoformat(day), **load) for day, load in (self._journal.last() or {}).items()]
 
     def record(self, run_no: int, drops: Sequence[Drop], is_complete: bool) -> None:
         """Note that the write of these drops has started, or that it is complete."""
+        self.note([DayLoad(drop.situation_date, drop.file_name, run_no, is_complete, drop.columns) for drop in drops])
+
+    def note(self, days: Sequence[DayLoad]) -> None:
+        """Replace the entries of these days."""
         loads = self._journal.last() or {}
-        for drop in drops:
-            load = {"file_name": drop.file_name, "run_no": run_no, "is_complete": is_complete}
-            loads[drop.situation_date.isoformat()] = load
+        for load in map(DayLoad._asdict, days):
+            loads[load.pop("situation_date").isoformat()] = load
         self._journal.append(loads)

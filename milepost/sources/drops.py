@@ -83,16 +83,29 @@ def read_drops(spark: SparkSession, drops: Iterable[Drop], strict: bool = False)
     So there is one scan per distinct header, and the scans are united by name. A column that a
     file lacks is null, or an error if ``strict``.
     """
-    paths_by_header = defaultdict(list)
+    paths_by_header, paths_by_first_column = defaultdict(list), defaultdict(list)
     for drop in drops:
         paths_by_header[drop.columns].append(drop.path)
+        for name in drop.columns[:1]:
+            paths_by_first_column[name].append(drop.path)
     scans = [_scan(spark, columns, paths) for columns, paths in paths_by_header.items()]
-    return union_all(scans, allow_missing_columns=not strict)
+    skipped = [_invisible_lines(spark, name, paths) for name, paths in paths_by_first_column.items()]
+    return union_all([union_all(scans, allow_missing_columns=not strict), *skipped], allow_missing_columns=True)
 
 
 def _scan(spark: SparkSession, columns: tuple[str, ...], paths: list[str]) -> DataFrame:
     # Parquet needs a column to store, which an empty file does not bring.
     names = columns if set(columns) - {"situation_date"} else (*columns, "id")
     schema = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.csv(paths, schema=schema, header=True, escape='"')
+    return _with_day(spark.read.csv(paths, schema=schema, header=True, escape='"'))
+
+
+def _invisible_lines(spark: SparkSession, first_column: str, paths: list[str]) -> DataFrame:
+    """The lines of nothing but tabs or control characters, which Spark's CSV reader takes for blank."""
+    line = F.col("value")
+    lines = spark.read.text(paths).where((line < "!") & line.rlike(r"\A *+[\x00-\x20]+\z"))
+    return _with_day(lines.select(line.alias(first_column)))
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("situation_date", date_of_checked_name(rows.metadataColumn("_metadata")["file_name"]))

@@ -39,6 +39,16 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._root) if item.isFile())
 
+    def matching(self, pattern: str) -> list[str]:
+        """Sorted paths, from this folder on, that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+
+    def n_bytes(self, name: str) -> int:
+        """The size of all files under ``name``."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def first_line(self, name: str) -> str:
         """The first line of a UTF-8 file that is not blank, without reading the rest; empty if there is none."""
         with closing(self._fs.open(self._child(name))) as stream:

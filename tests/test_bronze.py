@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from milepost.bronze import ingest as ingest_module
 from milepost.bronze.cumulative import folder_counts, ingest_cumulative, read_cumulative
 from milepost.bronze.drop_checks import faulty_lines
-from milepost.bronze.ingest import ingest, read_bronze, write_snapshot
+from milepost.bronze.ingest import ingest, read_as_delivered, read_bronze, store_days, write_snapshot
 from milepost.bronze.load_reports import column_coverage, loaded_days, replace_days_and_report
+from milepost.bronze.takeover import take_over
 from milepost.sources.drops import inspect_drops, read_drops
 from tests.helpers import assert_same_rows, file_stamps, table_of
 
@@ -53,6 +54,7 @@ def test_every_non_blank_line_is_a_row_with_its_text_unchanged(spark, source, br
         'a,"say ""hi"", x"': [("a", 'say "hi", x')],
         "": [],
         "  ": [],
+        " \t": [(" \t", None)],
         " b ,N\\S\\": [(" b ", "N\\S\\")],
         '"",': [(None, None)],
         "c": [("c", None)],
@@ -119,6 +121,31 @@ def test_a_repeated_load_adds_only_late_files(spark, tmp_path, source, bronze, d
     assert_same_rows(days, [(DAY_1, 2, 1, 1), (DAY_2, 1, 2, 1), (DAY_3, 1, 0, 0)])
 
 
+def test_a_stored_day_that_no_load_recorded_is_left_alone(spark, tmp_path, source, bronze, drop):
+    stored = table_of(spark, "bronze_accidents", [{"id": "old", "situation_date": DAY_1}] * 5)
+    store_days(stored.select("id", "city", "situation_date"), bronze)
+    before = file_stamps(tmp_path)
+    for day in (DAY_1, DAY_2):
+        drop(day, "ID,State", "new,JF")
+    assert [file.status for file in ingest(spark, source, bronze)] == ["already_loaded", "loadable"]
+    assert before.items() <= file_stamps(tmp_path).items()
+    assert_same_rows(read_as_delivered(spark, bronze), [("old", None, None, DAY_1)] * 5 + [("new", None, "JF", DAY_2)])
+
+
+def test_a_takeover_keeps_each_old_day_once_and_loads_only_the_missing(spark, tmp_path, source, bronze, drop):
+    drop(DAY_1, "ID,Lanes", "a,1", "a,1", ",2")
+    drop(DAY_2, "ID", "b")
+    ingest_cumulative(spark, source, str(tmp_path / "old"))
+    drop(DAY_1, "ID", "sent again")
+    drop(DAY_3, "ID", "c", "d")
+    expected = [(DAY_1, "adopted", 3, 3, 1), (DAY_2, "adopted", 0, 1, 1), (DAY_3, "loaded", 0, 2, 2)]
+    assert_same_rows(take_over(spark, str(tmp_path / "old"), source, bronze).drop("file_name"), expected)
+    before = file_stamps(tmp_path)
+    assert_same_rows(take_over(spark, str(tmp_path / "old"), source, bronze).drop("file_name"), expected)
+    assert file_stamps(tmp_path) == before
+    assert read_bronze(spark, bronze, merge_schema=True).where("lanes = '1'").count() == 2
+
+
 def test_a_half_written_day_is_hidden_and_then_redone(spark, source, bronze, drop, monkeypatch):
     drop(DAY_1, "ID", "a")
     drop(DAY_2, "ID", "b", "c")
