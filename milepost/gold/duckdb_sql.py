@@ -86,8 +86,7 @@ SELECT request_id, route,
 FROM filled
 """
 
-MART_PAGES_SERVE = f"""
-WITH marts AS (
+_NUMBERED_MARTS = f"""(
     SELECT '/severity-by-city-weather' AS route, * FROM {_numbered(MART_SEVERITY_BY_CITY_DAY_WEATHER, *_CITY_KEYS)}
     UNION ALL BY NAME
     SELECT '/accidents-hourly-state' AS route, * FROM {_numbered(MART_ACCIDENTS_BY_HOUR_AND_STATE, "state", "hour")}
@@ -95,7 +94,24 @@ WITH marts AS (
     SELECT '/weather-impact-severity' AS route, * FROM {_numbered(MART_WEATHER_IMPACT_ON_SEVERITY, "weather_condition")}
     UNION ALL BY NAME
     SELECT '/temporal-analysis' AS route, * FROM {_numbered(MART_TEMPORAL_ANALYSIS, "event_date")}
+)"""
+
+DATABASE_PAGE_READ = f"""
+WITH marts AS (SELECT *, count(*) OVER (PARTITION BY route) AS n FROM {_NUMBERED_MARTS}),
+paged AS (
+    SELECT *, unnest(['first', 'middle', 'next', 'last']) AS page,
+        unnest([0, n // 2, n // 2 + 10, greatest(n - 50, 0)]) AS skipped, unnest([10, 10, 100, 100]) AS size
+    FROM marts
 )
+SELECT route, page, row_no - skipped AS row_no, city, event_date, weather_condition, state, hour, year, month, day,
+    day_of_week, is_weekend, nb_accidents, avg_severity,
+    if(isfinite(avg_temp), avg_temp, NULL) AS avg_temp, if(isfinite(avg_humidity), avg_humidity, NULL) AS avg_humidity,
+    if(isfinite(total_distance), total_distance, NULL) AS total_distance, avg_duration_min
+FROM paged WHERE paged.row_no BETWEEN skipped + 1 AND skipped + size
+"""
+
+MART_PAGES_SERVE = f"""
+WITH marts AS {_NUMBERED_MARTS}
 SELECT request_id, row_no, m.route, city, event_date, weather_condition, state, hour, nb_accidents, avg_severity
 FROM ({PAGE_REQUEST_VALIDATION}) r
 JOIN marts m ON r.route = m.route AND row_no > page_offset AND row_no <= page_offset + page_limit

@@ -2,20 +2,98 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.gold.marts import CALENDAR_MART, calendar_mart_of, day_totals
-from milepost.operators.totals import add_up, mean
-from milepost.silver.refine import ACCIDENTS
+from milepost.gold import marts
+from milepost.gold.marts import CALENDAR_MART, CITY_KEYS, HOURLY_MART, Mart, calendar_mart_of, day_totals
+from milepost.operators.concurrency import in_parallel
+from milepost.operators.hot_ids import find_hot_ids
+from milepost.operators.totals import Side, add_up, join_totals, mean
+from milepost.silver.refine import ACCIDENTS, SILVER_TABLES, Silver
 from milepost.sources.keyed_table import KeyedTable
+from milepost.sources.tables import small_frame
+from milepost.sources.workspace import materialize, release
 
 
 def add_totals(table: KeyedTable, keys: Sequence[str], increase: DataFrame, batch: int | str) -> None:
-    """Add totals to a table of totals. Only their keys are written, and a replayed batch counts once."""
-    added = increase.withColumn("increase_count", F.lit(1))
-    sums = add_up(table.read().unionByName(added, allowMissingColumns=True), keys)
-    table.upsert(sums.where("increase_count > 0").drop("increase_count"), batch)
+    """Add totals to a table of totals. Only their keys are regrouped and written; a replayed batch counts once."""
+    if table.has_batch(batch):
+        return
+    increase = materialize(add_up(increase, keys))
+    table.upsert(add_up(table.read_matching(increase.select(*keys)).unionByName(increase), keys), batch)
+    release(increase)
+
+
+class PairTotals:
+    """The city mart's totals, kept current when either side of a pair may come first.
+
+    Beside them lie each side's totals per id. A batch looks up just its own ids there, and adds to the
+    mart the new accidents times all weather so far, plus the earlier accidents times the new weather.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        empty = _no_silver(spark)
+        sides = marts.city_accident_side(empty.accidents), marts.city_weather_side(empty.weather)
+        pairs = join_totals(*(side.id_totals() for side in sides), hot_ids=None)
+        self._spark = spark
+        self._pairs = KeyedTable(spark, f"{path}/totals").declare(CITY_KEYS, add_up(pairs, CITY_KEYS).schema)
+        self._histories = [
+            KeyedTable(spark, f"{path}/{name}").declare(["id", *side.keys], side.id_totals().schema)
+            for name, side in zip(("accident_totals", "weather_totals"), sides)
+        ]
+
+    def add(self, accidents: Side, weather: Side, batch: int) -> None:
+        """Count a batch in. The mart goes first, so a replay never finds the batch among the earlier rows."""
+        if all(history.has_batch(batch) for history in self._histories):
+            return
+        new = in_parallel(self._spark, lambda side: materialize(side.id_totals()), (accidents, weather))
+        ids = new[0].select("id").union(new[1].select("id"))
+        earlier = in_parallel(self._spark, lambda history: materialize(history.read_matching(ids)), self._histories)
+        so_far = [before.unionByName(added) for before, added in zip(earlier, new)]
+
+        hot_ids = find_hot_ids(*so_far)
+        pairs = join_totals(new[0], so_far[1], hot_ids).unionByName(join_totals(earlier[0], new[1], hot_ids))
+        add_totals(self._pairs, CITY_KEYS, pairs, batch)
+        for history, side, rows in zip(self._histories, (accidents, weather), so_far):
+            history.upsert(add_up(rows, ["id", *side.keys]), batch)
+        release(*new, *earlier)
+
+    def read(self) -> DataFrame:
+        """The totals per city, day and condition."""
+        return self._pairs.read()
+
+
+class MartTotals:
+    """The stored totals from which all four marts follow."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        accidents = _no_silver(spark).accidents
+        self._pairs = PairTotals(spark, f"{path}/pairs")
+        self._hours = KeyedTable(spark, f"{path}/hours").declare(HOURLY_MART.keys, _hour_totals(accidents).schema)
+        self._days = KeyedTable(spark, f"{path}/days").declare(CALENDAR_MART.keys, day_totals(accidents).schema)
+
+    def add(self, silver: Silver, batch: int) -> None:
+        """Count new Silver rows in. Batches are numbered from 0, and one that is repeated counts once."""
+        self._pairs.add(marts.city_accident_side(silver.accidents), marts.city_weather_side(silver.weather), batch)
+        add_totals(self._hours, HOURLY_MART.keys, _hour_totals(silver.accidents), batch)
+        add_totals(self._days, CALENDAR_MART.keys, day_totals(silver.accidents), batch)
+
+    def read(self, mart: Mart) -> DataFrame:
+        """The mart as it stands."""
+        if mart.from_pair_sums:
+            return mart.from_pair_sums(self._pairs.read())
+        if mart is HOURLY_MART:
+            return self._hours.read().withColumnRenamed("n_rows", "nb_accidents")
+        return read_calendar_mart(self._days)
+
+
+def _no_silver(spark: SparkSession) -> Silver:
+    return Silver(*(small_frame(spark, [], table.schema) for table in SILVER_TABLES))
+
+
+def _hour_totals(accidents: DataFrame) -> DataFrame:
+    return marts.accidents_by_hour_and_state(accidents).withColumnRenamed("nb_accidents", "n_rows")
 
 
 def create_calendar_mart(accidents: DataFrame, path: str) -> KeyedTable:

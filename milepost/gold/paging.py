@@ -1,5 +1,6 @@
 """Stable pages of a mart. Rows are ordered by the mart's key, ascending with nulls last."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,9 @@ MAX_LIMIT = 100
 # Up to this depth a page is a top-k, for which every task keeps all rows down to the page's end.
 MAX_TOP_K_DEPTH = 2_000
 
+# The search for a key in a numbered mart cuts the range into this many parts at a time.
+_SEARCH_PARTS = 8
+
 
 def page_order(keys: Sequence[str]) -> list[Column]:
     """The order in which pages walk through a mart."""
@@ -47,7 +51,8 @@ def page_at_offset(
 def page_after_key(mart: DataFrame, keys: Sequence[str], last_key: Sequence, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The rows that follow ``last_key``, numbered from 1. The key may hold nulls and need not exist.
 
-    Costs the same at any depth, and on a stored mart the condition reaches the scan.
+    Costs the same at any depth, and on a stored mart the condition reaches the scan. A mart with row
+    numbers is asked by number alone, for a few rows, so it does not matter how its store compares text.
     """
     _check_limit(limit)
     follows = F.lit(False)
@@ -57,7 +62,22 @@ def page_after_key(mart: DataFrame, keys: Sequence[str], last_key: Sequence, lim
             follows = column.isNull() & follows
         else:
             follows = column.isNull() | (column > value) | ((column == value) & follows)
-    return _first_rows(mart.drop("row_no").where(follows), keys, limit)
+    if "row_no" not in mart.columns:
+        return _first_rows(mart.where(follows), keys, limit)
+    offset = _rows_before(mart, follows)
+    return page_at_offset(mart, keys, offset, limit).withColumn("row_no", F.col("row_no") - offset)
+
+
+def _rows_before(numbered: DataFrame, follows: Column) -> int:
+    """Close in on the last row that does not follow the key. A number past the end counts as following."""
+    low, high = 0, 2**62
+    probes = [_SEARCH_PARTS**power for power in range(20)]
+    while probes:
+        answers = numbered.where(F.col("row_no").isin(probes)).select("row_no", follows).collect()
+        low = max([low, *(row_no for row_no, is_after in answers if not is_after)])
+        high = min([high, *(row_no for row_no in probes if row_no > low)])
+        probes = list(range(low, high, math.ceil((high - low) / _SEARCH_PARTS)))[1:]
+    return low
 
 
 def _check_limit(limit: int) -> None:

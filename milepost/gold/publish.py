@@ -43,9 +43,10 @@ def publish(
     """Overwrite the four marts in the target. One that fails is recorded and the others go on.
 
     ``before_write`` hears of each mart first, and can hold it back by raising an error. ``numbered``
-    adds each row's place as ``row_no``, so that a page can be read without sorting the mart.
+    adds each row's place as ``row_no``, so that a page can be read without sorting the mart. A target
+    that hides this column from other readers always gets it.
     """
-    outcomes = []
+    outcomes, numbered = [], numbered or target.hides_row_numbers
     for mart in MARTS:
         try:
             if before_write:

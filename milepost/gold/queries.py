@@ -1,14 +1,25 @@
 """Mart jobs over the tables of a data folder. Outputs go to a fresh part of the work folder."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.gold import incremental, paging, serving
-from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, WEATHER_MART, Mart, severity_by_place_day_weather
+from milepost.gold.marts import (
+    CALENDAR_MART,
+    CITY_MART,
+    HOURLY_MART,
+    MARTS,
+    WEATHER_MART,
+    Mart,
+    severity_by_place_day_weather,
+)
 from milepost.gold.publish import publish_marts
 from milepost.gold.reconciliation import reconcile
+from milepost.operators.concurrency import in_parallel
+from milepost.operators.joins import union_all
 from milepost.silver.catalog import register_silver
 from milepost.silver.city_names import reconcile_city_names
 from milepost.silver.refine import Silver
@@ -16,6 +27,14 @@ from milepost.sources.tables import read_table, small_frame
 from milepost.sources.targets import CatalogDatabase, ParquetFolders, SqlDatabase, Target
 from milepost.sources.workspace import is_local, new_folder, unique_name
 
+log = logging.getLogger(__name__)
+
+_PAGE_COLUMNS = (
+    *("route", "page", "row_no", "city", "event_date", "weather_condition", "state", "hour", "year", "month", "day"),
+    *("day_of_week", "is_weekend", "nb_accidents", "avg_severity", "avg_temp", "avg_humidity"),
+    *("total_distance", "avg_duration_min"),
+)
+
 
 def mart_severity_by_city_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart: mean severity, accidents, temperature and humidity per city, day and weather."""
@@ -110,8 +129,20 @@ def gold_marts_publish(spark: SparkSession, data_dir: str, database: Target | No
     return small_frame(spark, report, "run_no int, mart string, status string, n_rows long, nb_accidents long")
 
 
+def database_page_read(spark: SparkSession, data_dir: str, database: Target | None = None) -> DataFrame:
+    """Publish the marts to a database and read four pages of each back, fetching little more than their rows."""
+    database = database or _throw_away_database(spark)
+    outcomes = publish_marts(Silver.from_folder(spark, data_dir), database, numbered=True)
+    if errors := [outcome.error for outcome in outcomes if outcome.error]:
+        raise OSError(errors[0])
+    n_rows = {outcome.mart: outcome.n_rows for outcome in outcomes}
+    pages = in_parallel(spark, lambda mart: serving.walk_through(spark, database, mart, n_rows[mart.name]), MARTS)
+    return union_all(pages, allow_missing_columns=True).select(*_PAGE_COLUMNS)
+
+
 def _throw_away_database(spark: SparkSession) -> Target:
     """Derby in this process's memory, or the catalog where executors are processes of their own."""
     if is_local(spark):
         return SqlDatabase(f"jdbc:derby:memory:{unique_name('marts')};create=true")
+    log.warning("no database was given and executors cannot reach one in this process; publishing to the catalog")
     return CatalogDatabase(unique_name("marts"), new_folder(spark, "marts"))

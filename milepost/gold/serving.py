@@ -1,10 +1,19 @@
-"""Answer calls for mart pages in bulk. A call has a ``route``, an ``offset_text`` and a ``limit_text``."""
+"""Answer calls for mart pages, singly or in bulk. A logged call has ``route``, ``offset_text`` and ``limit_text``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.gold.marts import MARTS, MartBuilder
-from milepost.gold.paging import DEFAULT_LIMIT, DEFAULT_OFFSET, MAX_LIMIT, with_row_numbers
+from milepost.gold.marts import MARTS, Mart, MartBuilder
+from milepost.gold.paging import (
+    DEFAULT_LIMIT,
+    DEFAULT_OFFSET,
+    MAX_LIMIT,
+    page_after_key,
+    page_at_offset,
+    with_row_numbers,
+)
 from milepost.operators.concurrency import in_parallel
 from milepost.operators.joins import look_up, union_all
 from milepost.silver.refine import Silver
@@ -16,6 +25,37 @@ _PARAMETER = r"\A[0-9]{1,18}\z"
 _ANSWER_COLUMNS = ("city", "event_date", "weather_condition", "state", "hour", "nb_accidents", "avg_severity")
 
 
+def read_page(
+    spark: SparkSession,
+    target: Target,
+    route: str,
+    limit: int = DEFAULT_LIMIT,
+    offset: int = DEFAULT_OFFSET,
+    last_key: Sequence | None = None,
+) -> DataFrame:
+    """One page of the published mart behind a route: that after ``last_key`` if one is given, else by offset."""
+    mart = next((mart for mart in MARTS if mart.route == route), None)
+    if mart is None:
+        raise ValueError(f"unknown route {route!r}")
+    stored = target.read_for_paging(spark, mart.name)
+    if last_key is None:
+        return page_at_offset(stored, mart.keys, offset, limit)
+    return page_after_key(stored, mart.keys, last_key, limit)
+
+
+def walk_through(spark: SparkSession, target: Target, mart: Mart, n_rows: int) -> DataFrame:
+    """What a client sees of a mart with so many rows: its first, middle and last page and the one after the middle."""
+    pages = {
+        "first": read_page(spark, target, mart.route),
+        "middle": read_page(spark, target, mart.route, offset=n_rows // 2),
+        "last": read_page(spark, target, mart.route, MAX_LIMIT, offset=max(n_rows - MAX_LIMIT // 2, 0)),
+    }
+    if last_key := pages["middle"].orderBy(F.desc("row_no")).select(*mart.keys).first():
+        pages["next"] = read_page(spark, target, mart.route, MAX_LIMIT, last_key=last_key)
+    route = F.lit(mart.route).alias("route")
+    return union_all(rows.select(route, F.lit(name).alias("page"), "*") for name, rows in pages.items())
+
+
 def _parameter(name: str, default: int) -> Column:
     text = F.col(name)
     return F.when(text.isNull(), default).when(text.rlike(_PARAMETER), text.try_cast("long"))

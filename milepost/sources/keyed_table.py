@@ -1,33 +1,44 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.operators.joins import rows_not_in
+from milepost.operators.joins import rows_in, rows_not_in
+from milepost.sources.files import Folder
 from milepost.sources.journal import Journal
+from milepost.sources.segments import RETENTION, Segments
 from milepost.sources.tables import small_frame
 
 COMPACT_AFTER = 16
 
+# A folder is rewritten only when the newer ones have reached this share of its size.
+_WORTH_MERGING = 0.25
+# Up to this many values of the leading key are handed to the scan, which then skips files without them.
+_MAX_PUSHED_VALUES = 1_000
+
 
 class KeyedTable:
     """A base folder plus one folder of changed rows per batch; the newest change of a key wins.
 
     An upsert writes only its own rows. It takes effect when its journal entry appears, so a stop
     leaves the old table or the new one, and a batch that is in the journal is never applied again.
-    Every ``compact_after`` batches the changes are folded into a new base. Superseded folders are
-    left in place for running readers; :meth:`folders_in_use` tells which ones are still needed.
+    At ``compact_after`` folders of changes the newest are merged into files sorted by key. Older folders
+    and the base join in only if the changes are large beside them, so a row is rewritten logarithmically
+    often. Superseded folders go after ``retention``; see :class:`Segments`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER, retention: timedelta = RETENTION
+    ):
         self.path = path
         self._spark = spark
         self._compact_after = compact_after
         self._journal = Journal(spark, f"{path}/_journal")
+        self._segments = Segments(spark, path, retention)
 
     def declare(self, keys: Sequence[str], schema: StructType) -> "KeyedTable":
         """Create the table empty, unless it exists."""
@@ -58,24 +69,41 @@ class KeyedTable:
         if removed is not None:
             markers = removed.select(*state["keys"], F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        changes = changes.withColumn("_change_no", F.lit(len(state["changes"])))
+        state["last_change_no"] = state.get("last_change_no", len(state["changes"])) + 1
+        changes = changes.withColumn("_change_no", F.lit(state["last_change_no"]))
         state["changes"].append(self._write(changes, "changes"))
+        before = _folders(state)
         if len(state["changes"]) >= self._compact_after:
-            state.update(base=self._write(self._rows(state), "base"), changes=[])
+            self._compact(state)
         if isinstance(batch, str):
             state["batch_names"].append(batch)
         else:
             state["last_batch_no"] = batch
         self._journal.append(state)
+        self._segments.supersede(set(before) - set(_folders(state)))
 
     def read(self) -> DataFrame:
-        """The table as it is now; later upserts do not change the returned frame."""
+        """The table as it is now. Later upserts do not change the frame, which is good for the retention period."""
         return self._rows(self._state())
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a stored frame of the leading key columns. If it is small, no other is shuffled."""
+        state = self._state()
+        if not _folders(state):
+            return self._rows(state)
+        leading = F.col(state["keys"][0])
+        values = [value for (value,) in wanted.select(leading).distinct().take(_MAX_PUSHED_VALUES + 1)]
+
+        def matching(rows: DataFrame) -> DataFrame:
+            if len(values) <= _MAX_PUSHED_VALUES:
+                rows = rows.where(leading.isin(values) | leading.isNull())
+            return rows_in(rows, wanted, wanted.columns)
+
+        return self._rows(state, matching)
+
     def folders_in_use(self) -> list[str]:
         """Names of the data folders that make up the current table."""
-        state = self._state()
-        return [name for name in (state["base"], *state["changes"]) if name]
+        return _folders(self._state())
 
     def _create(self, keys: Sequence[str], schema: StructType, base: str | None) -> None:
         layout = {"keys": list(keys), "schema": schema.toNullable().jsonValue()}
@@ -88,23 +116,45 @@ class KeyedTable:
         return state
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        name = f"{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
+        name = self._segments.new(kind)
+        rows.write.mode("append").parquet(f"{self.path}/{name}")
         return name
 
-    def _rows(self, state: dict) -> DataFrame:
+    def _compact(self, state: dict) -> None:
+        def in_key_order(rows: DataFrame) -> DataFrame:
+            return rows.orderBy(*state["keys"], F.xxhash64(*rows.columns))
+
+        sizes = list(map(Folder(self._spark, self.path).n_bytes, _folders(state)))
+        n_merged = 2
+        while n_merged < len(sizes) and sum(sizes[-n_merged:]) >= _WORTH_MERGING * sizes[-n_merged - 1]:
+            n_merged += 1
+        if n_merged >= len(sizes):
+            state.update(base=self._write(in_key_order(self._rows(state)), "base"), changes=[])
+        else:
+            newest = _newest(self._changes(state, state["changes"][-n_merged:]), state["keys"])
+            state["changes"][-n_merged:] = [self._write(in_key_order(newest), "changes")]
+
+    def _changes(self, state: dict, names: Sequence[str]) -> DataFrame:
+        marked = StructType.fromJson(state["schema"]).add("_removed", "boolean").add("_change_no", "integer")
+        return self._spark.read.schema(marked).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _rows(self, state: dict, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         keys, schema = state["keys"], StructType.fromJson(state["schema"])
         if state["base"]:
-            base = self._spark.read.schema(schema).parquet(f"{self.path}/{state['base']}")
+            base = narrowed(self._spark.read.schema(schema).parquet(f"{self.path}/{state['base']}"))
         else:
             base = small_frame(self._spark, [], schema)
         if not state["changes"]:
             return base
-
-        marked = StructType(list(schema)).add("_removed", "boolean").add("_change_no", "integer")
-        changes = self._spark.read.schema(marked).parquet(*(f"{self.path}/{name}" for name in state["changes"]))
-        newest = changes
-        if len(state["changes"]) > 1:
-            values = [name for name in (*schema.names, "_removed") if name not in keys]
-            newest = changes.groupBy(*keys).agg(*(F.max_by(name, "_change_no").alias(name) for name in values))
+        changes = narrowed(self._changes(state, state["changes"]))
+        newest = _newest(changes, keys) if len(state["changes"]) > 1 else changes
         return rows_not_in(base, changes, keys).unionByName(newest.where("NOT _removed").select(*schema.names))
+
+
+def _folders(state: dict) -> list[str]:
+    return [name for name in (state["base"], *state["changes"]) if name]
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in changes.columns if name not in keys]
+    return changes.groupBy(*keys).agg(*(F.max_by(name, "_change_no").alias(name) for name in values))

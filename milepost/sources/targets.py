@@ -3,14 +3,19 @@
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from typing import ClassVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import finite_or_null, sum_or_zero
+from milepost.functions.numbers import finite_or_null, is_finite, sum_or_zero
 from milepost.sources.tables import create_database
+from milepost.sources.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +28,9 @@ _WRITE_ATTEMPTS = 3
 class Target(ABC):
     """A place that holds named tables."""
 
+    # Whether a table's ``row_no`` column shows only to readers of pages, so that every mart can carry it.
+    hides_row_numbers: ClassVar[bool] = False
+
     @abstractmethod
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace the table with the rows."""
@@ -31,6 +39,10 @@ class Target(ABC):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as stored."""
 
+    def read_for_paging(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table with its ``row_no``, if it was stored with one."""
+        return self.read(spark, table)
+
     def count_and_sum(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
         """The stored table's number of rows and the sum of a whole-number column, 0 if it is empty."""
         return tuple(self.read(spark, table).agg(F.count("*"), sum_or_zero(column)).first())
@@ -71,8 +83,13 @@ class SqlDatabase(Target):
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``; they are kept out of
     ``repr`` and thus out of logs. ``max_connections`` protects the database from a large cluster.
     Most databases refuse NaN and infinity, so these are written as null unless ``stores_non_finite``.
+
+    Rows with a ``row_no`` go into the table ``NAME_pages``, indexed by it, and ``NAME`` becomes a view of
+    their other columns.
     """
 
+    hides_row_numbers: ClassVar[bool] = True
+
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
@@ -81,45 +98,101 @@ class SqlDatabase(Target):
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace the table with the rows.
 
-        They are computed first, by the whole cluster and while the old table still serves its
-        readers. An executor that is lost just after its commit has its rows inserted a second time,
-        so the table is counted afterwards and written anew if need be.
+        They are written beside the old table, which serves its readers until one transaction swaps the
+        two. An executor that is lost just after its commit has its rows inserted a second time, so the
+        new table is counted first and written anew if need be.
         """
-        if not self.stores_non_finite:
-            doubles = [name for name, kind in rows.dtypes if kind == "double"]
-            rows = rows.withColumns({name: finite_or_null(rows[name]) for name in doubles})
+        doubles = [name for name, kind in rows.dtypes if kind == "double" and not self.stores_non_finite]
         rows.persist()
         try:
-            self._write_until_exact(table, rows, rows.count())
+            n_rows, *n_lost = rows.agg(F.count("*"), *(F.count_if(~is_finite(name)) for name in doubles)).first()
+            if any(n_lost):
+                log.warning("%s: %d values that are NaN or infinite are stored as null", table, sum(n_lost))
+            storable = rows.withColumns({name: finite_or_null(rows[name]) for name in doubles})
+            self._write_until_exact(f"{table}_draft", storable, n_rows)
         finally:
             rows.unpersist()
+        self._put_in_place(rows.sparkSession, f"{table}_draft", table, rows.columns)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table; a large one is read through several connections if its rows are numbered."""
+        rows = self.read_for_paging(spark, table)
+        if "row_no" not in rows.columns:
+            return rows
+        (n_rows,) = self._ask(spark, f"SELECT MAX({self._quoted('row_no')}) AS n_rows FROM {table}_pages")
+        bounds = {"lowerBound": "0", "upperBound": str(n_rows), "numPartitions": str(self._n_connections(n_rows))}
+        return self._scan(spark, f"{table}_pages", partitionColumn="row_no", **bounds).drop("row_no")
+
+    def read_for_paging(self, spark: SparkSession, table: str) -> DataFrame:
+        try:
+            return self._scan(spark, f"{table}_pages")
+        except (Py4JJavaError, PySparkException):
+            # Databases share no code for a missing table. Any other fault is raised again by this read.
+            return self._scan(spark, table)
+
+    def count_and_sum(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
+        """Worked out by the database, so the rows do not travel back."""
+        return self._ask(spark, f"SELECT COUNT(*) AS n_rows, SUM({self._quoted(column)}) AS total FROM {table}")
+
+    def _n_connections(self, n_rows: int) -> int:
+        return min(self.max_connections, math.ceil(n_rows / _ROWS_PER_CONNECTION) or 1)
+
+    def _quoted(self, column: str) -> str:
+        return f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
 
     def _write_until_exact(self, table: str, rows: DataFrame, n_rows: int) -> None:
-        n_connections = min(self.max_connections, math.ceil(n_rows / _ROWS_PER_CONNECTION) or 1)
-        options = {"numPartitions": str(n_connections), "batchsize": str(_ROWS_PER_INSERT), **self.options}
+        options = {"numPartitions": str(self._n_connections(n_rows)), "batchsize": str(_ROWS_PER_INSERT)}
         for _ in range(_WRITE_ATTEMPTS):
-            rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
+            rows.write.jdbc(self.url, table, mode="overwrite", properties={**options, **self.options})
             (n_stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n_rows FROM {table}")
             if n_stored == n_rows:
                 return
             log.warning("%s holds %d rows instead of %d", table, n_stored, n_rows)
         raise OSError(f"{table} is not exact after {_WRITE_ATTEMPTS} attempts to write it")
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table. Spark pushes column choice and filters down to the database, but none on text.
+    def _put_in_place(self, spark: SparkSession, draft: str, table: str, columns: Sequence[str]) -> None:
+        """Spark's writer cannot index or rename, so these statements go through a connection of their own."""
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        pages, preparing, placing = f"{table}_pages", [], [rename.format(draft, table)]
+        if "row_no" in columns:
+            shown = ", ".join(self._quoted(name) for name in columns if name != "row_no")
+            preparing = [f"CREATE INDEX {unique_name('by_row_no')} ON {draft} ({self._quoted('row_no')})"]
+            placing = [rename.format(draft, pages), f"CREATE VIEW {table} AS SELECT {shown} FROM {pages}"]
+
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        properties.update(self.options)
+        manager = getattr(spark._jvm, "java.sql.DriverManager")
+        with closing(manager.getConnection(self.url, properties)) as connection:
+            dropping = [f"DROP {kind} {name}" for name in (table, pages) if (kind := _kind(connection, name))]
+            connection.setAutoCommit(False)
+            try:
+                for statement in (*preparing, *dropping, *placing):
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _scan(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
+        """Spark pushes column choice and filters down to the database, but none on text.
 
         A database orders text by its own collation, so a page after a key could lose rows there. The
         detour through bytes keeps such comparisons in Spark.
         """
-        rows = spark.read.jdbc(self.url, table, properties=dict(self.options))
+        rows = spark.read.jdbc(self.url, table, properties={**self.options, **options})
         texts = [name for name, kind in rows.dtypes if kind == "string"]
         return rows.withColumns({name: rows[name].cast("binary").cast("string") for name in texts})
 
-    def count_and_sum(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
-        """Worked out by the database, so the rows do not travel back through one connection."""
-        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        return self._ask(spark, f"SELECT COUNT(*) AS n_rows, SUM({quote}{column}{quote}) AS total FROM {table}")
-
     def _ask(self, spark: SparkSession, query: str) -> tuple[int, ...]:
-        (answer,) = self.read(spark, f"({query}) answer").collect()
+        (answer,) = self._scan(spark, f"({query}) answer").collect()
         return tuple(int(number or 0) for number in answer)
+
+
+def _kind(connection, name: str) -> str | None:
+    """``TABLE`` or ``VIEW`` for a name in the connection's own schema; None if it is free."""
+    catalog = connection.getMetaData()
+    name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
+        while found.next():
+            if found.getString("TABLE_NAME") == name:
+                return "VIEW" if found.getString("TABLE_TYPE") == "VIEW" else "TABLE"
+    return None

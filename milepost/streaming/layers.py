@@ -11,7 +11,7 @@ from milepost.schemas import REPORT_COLUMNS
 from milepost.silver.refine import SILVER_TABLES, Silver
 from milepost.silver.versions import current_versions
 from milepost.sources.files import Folder
-from milepost.streaming.jobs import GROWING_STATE, StreamJob, append_job, parquet_stream, upsert_job
+from milepost.streaming.jobs import GROWING_STATE, StreamJob, append_job, upsert_job
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 # By default a file stream passes over files that are a week older than the newest it has seen.
@@ -63,16 +63,6 @@ def read_fed_silver(spark: SparkSession, path: str) -> Silver:
     return Silver(*(rows.drop("batch") for rows in stored))
 
 
-def stream_fed_silver(spark: SparkSession, path: str) -> Silver:
-    """The tables of :func:`feed_silver` as streams.
-
-    Run their readers only once the feed has caught up: a replayed batch gets new files, whose rows a
-    reader that has seen the first attempt would take twice.
-    """
-    streams = (parquet_stream(spark, f"{path}/{table.name}", table.schema) for table in SILVER_TABLES)
-    return Silver(*(rows.drop("batch") for rows in streams))
-
-
 def keep_current_versions(bronze_stream: DataFrame, path: str) -> StreamJob:
     """Keep a keyed table of each accident's current version; an older one that comes later loses."""
     return upsert_job(current_versions(bronze_stream), ["id"], path, GROWING_STATE)

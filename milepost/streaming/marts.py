@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.gold import marts
-from milepost.gold.incremental import add_totals
-from milepost.gold.marts import CALENDAR_MART, CITY_KEYS, HOURLY_MART
+from milepost.gold.incremental import PairTotals
+from milepost.gold.marts import CALENDAR_MART, HOURLY_MART
 from milepost.operators.joins import union_all
-from milepost.operators.totals import Side, add_up, join_totals
 from milepost.silver.refine import Silver
-from milepost.sources.keyed_table import KeyedTable
-from milepost.sources.tables import store
 from milepost.streaming.jobs import SMALL_STATE, StreamJob, upsert_job
 
 
@@ -31,22 +28,15 @@ def keep_city_mart(streams: Silver, path: str) -> StreamJob:
     """Keep the city mart from an accident and a weather stream; either side of a pair may come first.
 
     A stream-to-stream join without a watermark would hold every row in its state and emit every
-    pair. Instead each batch stores its totals per id, and adds to the mart the new accidents times
-    all weather so far, plus the earlier accidents times the new weather.
+    pair. Instead each batch is counted into :class:`PairTotals`.
     """
     spark = streams.accidents.sparkSession
     accidents, weather = marts.city_accident_side(streams.accidents), marts.city_weather_side(streams.weather)
-    schema = add_up(join_totals(accidents.id_totals(), weather.id_totals()), CITY_KEYS).schema
-    table = KeyedTable(spark, f"{path}/totals").declare(CITY_KEYS, schema)
+    totals = PairTotals(spark, path)
 
     def add_batch(rows: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
-            return
-        new_accidents, earlier_accidents = _remember(accidents, rows.where("is_accident"), f"{path}/accidents", batch)
-        new_weather, earlier_weather = _remember(weather, rows.where("NOT is_accident"), f"{path}/weather", batch)
-        of_new_accidents = join_totals(new_accidents, earlier_weather.union(new_weather))
-        of_new_weather = join_totals(earlier_accidents, new_weather)
-        add_totals(table, CITY_KEYS, of_new_accidents.union(of_new_weather), batch)
+        new_accidents, new_weather = rows.where("is_accident"), rows.where("NOT is_accident")
+        totals.add(accidents._replace(rows=new_accidents), weather._replace(rows=new_weather), batch)
 
     both = union_all(
         [
@@ -55,16 +45,9 @@ def keep_city_mart(streams: Silver, path: str) -> StreamJob:
         ],
         allow_missing_columns=True,
     )
-    return StreamJob(spark, both.writeStream.foreachBatch(add_batch), path, lambda: marts.city_mart_of(table.read()))
-
-
-def _remember(side: Side, new_rows: DataFrame, path: str, batch: int) -> tuple[DataFrame, DataFrame]:
-    """Store the totals of one side's new rows; return them and those of all earlier batches."""
-    new = store(Side(new_rows, side.keys, side.values).id_totals(), f"{path}/batch={batch}")
-    history = new.sparkSession.read.schema(new.schema).parquet(path)
-    return new, history.where(F.col("batch") < batch).drop("batch")
+    return StreamJob(spark, both.writeStream.foreachBatch(add_batch), path, lambda: marts.city_mart_of(totals.read()))
 
 
 def read_weather_mart(spark: SparkSession, city_mart_path: str) -> DataFrame:
     """The weather mart, which follows from the totals that :func:`keep_city_mart` maintains."""
-    return marts.weather_mart_of(KeyedTable(spark, f"{city_mart_path}/totals").read())
+    return marts.weather_mart_of(PairTotals(spark, city_mart_path).read())

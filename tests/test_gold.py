@@ -9,13 +9,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from milepost.functions.duckdb_sql import PAIRS, date_of
-from milepost.gold import incremental, paging, queries
+from milepost.gold import incremental, paging, queries, serving
 from milepost.gold.marts import (
     CALENDAR_MART,
     CITY_MART,
     HOURLY_MART,
     MARTS,
     WEATHER_MART,
+    city_accident_side,
+    city_weather_side,
     severity_by_place_day_weather,
 )
 from milepost.gold.publish import publish_marts
@@ -26,7 +28,7 @@ from milepost.silver.refine import ACCIDENTS, Silver
 from milepost.sources.tables import small_frame
 from milepost.sources.targets import CatalogDatabase, ParquetFolders, SqlDatabase, Target
 from milepost.sources.workspace import unique_name
-from tests.helpers import assert_matches_sql, assert_same_rows, executed_plan, table_of
+from tests.helpers import assert_matches_sql, assert_same_rows, executed_plan, shuffled_rows, table_of
 
 SATURDAY = date(2023, 1, 7)
 
@@ -160,9 +162,11 @@ def test_a_mart_that_lost_rows_does_not_balance(silver):
         reconcile(silver, marts | {HOURLY_MART: marts[HOURLY_MART].where("hour = 23")})
 
 
-def test_both_kinds_of_paging_visit_every_row_once_in_order(spark):
+@pytest.mark.parametrize("is_numbered", [False, True])
+def test_both_kinds_of_paging_visit_every_row_once_in_order(spark, is_numbered):
     in_order = list(product(["B", "a", "Ａ", "\U0001f6a7", None], [SATURDAY, None]))
     mart, keys = small_frame(spark, in_order[::-1], "city string, day date"), ["city", "day"]
+    mart = paging.with_row_numbers(mart, keys) if is_numbered else mart
     by_offset = [row for offset in range(0, 15, 3) for row in paging.page_at_offset(mart, keys, offset, 3).collect()]
     assert by_offset == [(no, *key) for no, key in enumerate(in_order, 1)]
 
@@ -175,13 +179,79 @@ def test_both_kinds_of_paging_visit_every_row_once_in_order(spark):
 def test_a_page_of_a_numbered_mart_is_fetched_without_a_sort(spark, silver, target, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     publish_marts(silver, target, numbered=True)
-    stored = target.read(spark, HOURLY_MART.name)
+    stored = target.read_for_paging(spark, HOURLY_MART.name)
     page = paging.page_at_offset(stored, HOURLY_MART.keys, offset=1, limit=5)
     assert "GreaterThanOrEqual(row_no,2)" in executed_plan(page) and "Window" not in executed_plan(page)
     assert_same_rows(page, [(2, None, 23, 3)])
     assert_same_rows(paging.page_after_key(stored, HOURLY_MART.keys, ["JF", None]), [(1, None, 23, 3)])
 
 
+def test_by_default_a_database_is_asked_only_for_the_page(spark, sample_data, database, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    silver = Silver.from_folder(spark, sample_data)
+    publish_marts(silver, database)
+    by_offset = serving.read_page(spark, database, CITY_MART.route, offset=4000)
+    by_key = serving.read_page(spark, database, CITY_MART.route, last_key=by_offset.orderBy("row_no").tail(1)[0][1:4])
+    assert "GreaterThanOrEqual(row_no,4001)" in executed_plan(by_offset)
+    assert "GreaterThanOrEqual(row_no,4011)" in executed_plan(by_key)
+    expected = paging.page_at_offset(CITY_MART.build(silver), CITY_MART.keys, 4010)
+    assert_same_rows(by_key.drop("row_no"), expected.drop("row_no"))
+    seen_by_others = spark.read.jdbc(database.url, CITY_MART.name, properties=dict(database.options))
+    assert seen_by_others.columns == CITY_MART.build(silver).columns
+    with pytest.raises(ValueError, match="unknown route"):
+        serving.read_page(spark, database, "/nothing")
+
+
+def test_a_failed_write_leaves_the_published_table_in_place(spark, database, caplog):
+    database.overwrite("numbers", spark.range(3).selectExpr("id", "if(id = 0, double('NaN'), 1) AS share"))
+    assert "1 values that are NaN" in caplog.text
+    too_narrow = SqlDatabase(database.url, {**database.options, "createTableColumnTypes": "id SMALLINT"})
+    with pytest.raises(Exception, match="SMALLINT"):
+        too_narrow.overwrite("numbers", spark.range(10**6, 10**6 + 1))
+    assert_same_rows(database.read(spark, "numbers"), [(0, None), (1, 1.0), (2, 1.0)])
+
+
+def test_logged_calls_are_checked_and_answered(spark, tmp_path, silver):
+    route = HOURLY_MART.route
+    calls = {
+        (route, None, None): ("ok", 0, 10),
+        (route, "1", "100"): ("ok", 1, 100),
+        (route, "2", "5"): ("ok", 2, 5),
+        (route, "0", "0"): ("ok", 0, 0),
+        (route, "-1", "101"): ("bad_offset", None, None),
+        (route, "0", "101"): ("bad_limit", None, None),
+        ("/nothing", "x", None): ("unknown_route", None, None),
+    }
+    logged = [(no, *call) for no, call in enumerate(calls)]
+    requests = small_frame(spark, logged, "request_id long, route string, offset_text string, limit_text string")
+    verdicts = [(no, *verdict) for no, verdict in enumerate(calls.values())]
+    assert_same_rows(serving.validate_requests(requests).drop("route"), verdicts)
+    serving.store_numbered_marts(silver, ParquetFolders(str(tmp_path)))
+    answers = serving.answer_requests(spark, requests, ParquetFolders(str(tmp_path)))
+    assert_same_rows(
+        answers.select("request_id", "row_no", "state", "hour", "nb_accidents"),
+        [(0, 1, "JF", None, 1), (0, 2, None, 23, 3), (1, 2, None, 23, 3)],
+    )
+
+
+def test_a_small_batch_shuffles_as_little_after_a_tenfold_history(spark, tmp_path, set_conf):
+    def reports(first: int, stop: int) -> Silver:
+        shared = {"start_time": "2023-01-07 08:00:00", "severity": 2, "temperature_f_": 1.0, "humidity_pct_": 1.0}
+        rows = spark.range(first, stop).selectExpr("string(id) AS id", "string(id) AS city", "'' AS weather_condition")
+        return Silver(*[rows.withColumns({name: F.lit(value) for name, value in shared.items()})] * 2)
+
+    def cost_after(n_earlier: int) -> int:
+        def add(silver: Silver, batch: int) -> None:
+            totals.add(city_accident_side(silver.accidents), city_weather_side(silver.weather), batch)
+
+        totals = incremental.PairTotals(spark, str(tmp_path / str(n_earlier)))
+        add(reports(0, n_earlier), 0)
+        return shuffled_rows(spark, lambda: add(reports(n_earlier - 5, n_earlier + 5), 1))
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert 0 < cost_after(50_000) <= 1.2 * cost_after(5_000) < 1_000
+
+
 def test_a_deep_page_is_no_top_k(spark):
     page = paging.page_at_offset(spark.range(50_000).selectExpr("-id AS key"), ["key"], offset=49_995)
     assert_same_rows(page, [(no, no - 50_000) for no in range(49_996, 50_001)])

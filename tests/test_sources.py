@@ -1,6 +1,7 @@
 """The keyed table, the journal and the work folder."""
 
 import json
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from milepost.sources.files import Folder
 from milepost.sources.journal import Journal
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.tables import small_frame
-from milepost.sources.workspace import materialize, work_root
+from milepost.sources.workspace import materialize, release, work_root
 from tests.helpers import assert_same_rows, file_stamps
 
 
@@ -52,6 +53,38 @@ def test_a_failed_upsert_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
     assert_same_rows(table.read(), [("a", 2)])
 
 
+def test_small_batches_neither_rewrite_a_large_base_nor_fill_the_disk(spark, tmp_path, rows):
+    base = spark.range(100_000).selectExpr("md5(string(id)) AS key", "int(id) AS n")
+    table = KeyedTable(spark, str(tmp_path), retention=timedelta(0)).create(["key"], base)
+    before = file_stamps(tmp_path)
+    for batch in range(50):
+        table.upsert(rows((f"new {batch % 2}", batch)), batch, removed=base.where("n = 7") if batch == 0 else None)
+        assert len(list(tmp_path.glob("changes-*"))) <= 16
+    assert before.items() <= file_stamps(tmp_path).items()
+    assert table.read().count() == 100_001
+    wanted = rows(("new 0", 0), ("new 1", 0)).select("key")
+    assert_same_rows(table.read_matching(wanted), [("new 0", 48), ("new 1", 49)])
+
+
+def test_superseded_folders_stay_for_their_retention_and_if_an_earlier_run_made_them(spark, tmp_path, rows):
+    first_run = KeyedTable(spark, str(tmp_path), compact_after=1).create(["key"], rows(("a", 1)))
+    snapshot = first_run.read()
+    first_run.upsert(rows(("a", 2)), batch=0)
+    before = file_stamps(tmp_path)
+    KeyedTable(spark, str(tmp_path), compact_after=1, retention=timedelta(0)).upsert(rows(("a", 3)), batch=1)
+    assert before.items() <= file_stamps(tmp_path).items()
+    assert_same_rows(snapshot, [("a", 1)])
+
+
+def test_only_intermediate_tables_can_be_released(spark, rows):
+    table = materialize(rows(("a", 1)))
+    folder = Folder(spark, table.inputFiles()[0])
+    release(table)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        release(rows(("a", 1)))
+
+
 def test_reading_a_table_that_was_never_created_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path)).read()
