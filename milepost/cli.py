@@ -16,8 +16,10 @@ from milepost.bronze.ingest import read_bronze
 from milepost.gold import paging
 from milepost.gold import queries as gold_queries
 from milepost.gold.marts import MARTS
+from milepost.gold.serving import read_page
 from milepost.ml import queries as ml_queries
 from milepost.ml.model import SeverityModel
+from milepost.ml.promotion import ModelVersions
 from milepost.ml.scoring import score_reports
 from milepost.plans import daily_run, incremental_run
 from milepost.plans.settings import RunSettings, lake_bronze, lake_marts
@@ -67,11 +69,11 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--lake", required=True, help="folder for the layers, the models and the record of steps")
         options.add_argument("--jdbc-url", help="publish the marts to this database instead of the lake")
         options.add_argument("--numbered-marts", action="store_true", help="store row_no, to read pages without a sort")
+        options.add_argument("--silver-database", default="silver", help="catalog database of the Silver tables")
+        options.add_argument("--replace-days", action="store_true", help="let files replace stored days")
     run.add_argument("--steps", nargs="+", choices=daily_run.STEP_NAMES, default=daily_run.STEP_NAMES)
     run.add_argument("--resume", action="store_true", help="skip the steps that an earlier run finished")
-    run.add_argument("--silver-database", default="silver", help="catalog database of the Silver tables")
     run.add_argument("--cumulative-bronze", action="store_true", help="let the newest day's folder hold all days")
-    run.add_argument("--replace-days", action="store_true", help="let files replace days that are loaded already")
     run.add_argument("--id-buckets", type=int, metavar="N", help="bucket Silver by id, to join it without a shuffle")
 
     page = command("page", _page)
@@ -95,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
     score = command("score", _score)
     score.add_argument("--lake", required=True, help="lake folder whose Bronze is scored")
-    score.add_argument("--model", required=True, help="folder of a saved model, as printed by the run command")
+    score.add_argument("--model", required=True, help="folder of a saved model, or of versions of which one is live")
     score.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="first delivery day to score")
     score.add_argument("--output", required=True, help="new Parquet folder for the predictions")
 
@@ -143,19 +145,20 @@ def _run(arguments: argparse.Namespace) -> None:
 def _catch_up(arguments: argparse.Namespace) -> None:
     """Add only the new drops to Bronze, Silver and the marts."""
     settings = RunSettings(
-        arguments.source, arguments.lake, marts=_database(arguments), numbered_marts=arguments.numbered_marts
+        arguments.source,
+        arguments.lake,
+        silver_database=arguments.silver_database,
+        marts=_database(arguments),
+        replace_days=arguments.replace_days,
+        numbered_marts=arguments.numbered_marts,
     )
-    daily_run.require_all_written(incremental_run.catch_up(_session(), settings))
+    print(daily_run.describe(incremental_run.catch_up(_session(lasting_catalog=True), settings)))
 
 
 def _page(arguments: argparse.Namespace) -> None:
     """Print one page of a stored mart as JSON."""
-    mart = next(mart for mart in MARTS if mart.route == arguments.route)
-    stored = (_database(arguments) or lake_marts(arguments.lake)).read(_session(), mart.name)
-    if arguments.after is None:
-        page = paging.page_at_offset(stored, mart.keys, arguments.offset, arguments.limit)
-    else:
-        page = paging.page_after_key(stored, mart.keys, arguments.after, arguments.limit)
+    target = _database(arguments) or lake_marts(arguments.lake)
+    page = read_page(_session(), target, arguments.route, arguments.limit, arguments.offset, arguments.after)
     print(json.dumps([row.asDict() for row in page.orderBy("row_no").collect()], default=str, ensure_ascii=False))
 
 
@@ -165,7 +168,9 @@ def _score(arguments: argparse.Namespace) -> None:
     reports = read_bronze(spark, lake_bronze(arguments.lake))
     if arguments.since:
         reports = reports.where(reports["situation_date"] >= arguments.since)
-    score_reports(SeverityModel.load(spark, arguments.model), reports).write.parquet(arguments.output)
+    versions = ModelVersions(spark, arguments.model)
+    model = versions.load(live) if (live := versions.live()) else SeverityModel.load(spark, arguments.model)
+    score_reports(model, reports).write.parquet(arguments.output)
 
 
 def _query(arguments: argparse.Namespace) -> None:

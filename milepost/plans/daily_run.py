@@ -2,13 +2,14 @@
 
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.bronze.cumulative import ingest_cumulative, read_cumulative
-from milepost.bronze.ingest import ingest, read_bronze
+from milepost.bronze.ingest import ingest, read_as_delivered
+from milepost.bronze.load_log import LoadLog
 from milepost.gold.publish import FAILED, WRITTEN, Publication, publish_marts
 from milepost.ml.training import train_and_evaluate
 from milepost.plans.settings import RunSettings
@@ -19,6 +20,9 @@ from milepost.sources.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
+# For each complete day of Bronze, the number of the load that wrote it.
+Loads = dict[str, int]
+
 
 class Output(NamedTuple):
     """One thing that a step has written. ``path`` is set for the saved model."""
@@ -31,19 +35,27 @@ class Output(NamedTuple):
 
 
 class StepReport(NamedTuple):
-    """What a step wrote and how long it took. A skipped step reports its earlier, finished run."""
+    """What a step wrote, how long it took and what Bronze held. A skipped step reports its earlier run."""
 
     step: str
     outputs: list[Output]
     seconds: float
     skipped: bool = False
+    loads: Loads | None = None
 
 
 class StepError(RuntimeError):
     """A step could not start or did not finish."""
 
 
-def _bronze(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
+def bronze_loads(spark: SparkSession, settings: RunSettings) -> Loads | None:
+    """What Bronze holds now; the cumulative layout does not tell."""
+    if settings.cumulative_bronze:
+        return None
+    return {str(day.situation_date): day.run_no for day in LoadLog(spark, settings.bronze).days() if day.is_complete}
+
+
+def _bronze(spark: SparkSession, settings: RunSettings, _earlier: StepReport | None) -> Iterator[Output]:
     if settings.cumulative_bronze:
         ingest_cumulative(spark, settings.source, settings.bronze)
     else:
@@ -52,50 +64,45 @@ def _bronze(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
 
 
 def _bronze_rows(spark: SparkSession, settings: RunSettings) -> DataFrame:
-    read = read_cumulative if settings.cumulative_bronze else read_bronze
-    return read(spark, settings.bronze)
+    if settings.cumulative_bronze:
+        return read_cumulative(spark, settings.bronze, merge_schema=True)
+    return read_as_delivered(spark, settings.bronze)
 
 
-def _silver(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
+def rebuild_silver(spark: SparkSession, settings: RunSettings, _earlier: StepReport | None) -> Iterator[Output]:
+    """Overwrite both tables from all of Bronze; fails first if no day has brought a column that they need."""
     bronze_rows, location = _bronze_rows(spark, settings), f"{settings.lake}/silver"
-    for table in SILVER_TABLES:
-        (count,) = refresh_silver(bronze_rows, settings.silver_database, location, [table], settings.id_buckets)
-        yield Output(table.name, count.rows_kept)
+    for tables in [[table] for table in SILVER_TABLES] if settings.silver_in_turn else [SILVER_TABLES]:
+        for count in refresh_silver(bronze_rows, settings.silver_database, location, tables, settings.id_buckets):
+            yield Output(count.table.name, count.rows_kept)
 
 
-def _gold(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
+def _gold(spark: SparkSession, settings: RunSettings, _earlier: StepReport | None) -> Iterator[Output]:
     silver = Silver.from_catalog(spark, settings.silver_database)
-    outcomes = publish_marts(silver, settings.mart_target, numbered=settings.numbered_marts)
-    yield from (Output(done.mart, done.n_rows, done.nb_accidents) for done in outcomes if done.status == WRITTEN)
-    require_all_written(outcomes)
+    return published_outputs(publish_marts(silver, settings.mart_target, numbered=settings.numbered_marts))
 
 
-def require_all_written(outcomes: Sequence[Publication]) -> None:
-    """Fail the run if a mart could not be published."""
+def published_outputs(outcomes: Sequence[Publication]) -> Iterator[Output]:
+    """The marts that were written; then the step fails if any was not."""
+    yield from (Output(done.mart, done.n_rows, done.nb_accidents) for done in outcomes if done.status == WRITTEN)
     failed = [outcome.mart for outcome in outcomes if outcome.status == FAILED]
     if failed:
         raise StepError(f"could not publish {', '.join(failed)}")
 
 
-def _train(spark: SparkSession, settings: RunSettings) -> Iterator[Output]:
+def _train(spark: SparkSession, settings: RunSettings, _earlier: StepReport | None) -> Iterator[Output]:
     trained = train_and_evaluate(Silver.from_catalog(spark, settings.silver_database))
     path = f"{settings.lake}/models/{unique_name('severity')}"
     trained.model.save(path)
     yield Output("training_frame", trained.n_train + trained.n_test, f1=trained.f1, path=path)
 
 
-class _Step(NamedTuple):
-    reads: str | None
-    write: Callable[[SparkSession, RunSettings], Iterator[Output]]
-
+# A step also gets the report of its last run, if that finished.
+Step = Callable[[SparkSession, RunSettings, StepReport | None], Iterator[Output]]
 
-_STEPS = {
-    "bronze": _Step(None, _bronze),
-    "silver": _Step("bronze", _silver),
-    "gold": _Step("silver", _gold),
-    "train": _Step("silver", _train),
-}
-STEP_NAMES = tuple(_STEPS)
+STEPS: dict[str, Step] = {"bronze": _bronze, "silver": rebuild_silver, "gold": _gold, "train": _train}
+STEP_NAMES = tuple(STEPS)
+_READS = {"bronze": None, "silver": "bronze", "gold": "silver", "train": "silver"}
 
 
 class _Progress:
@@ -116,14 +123,15 @@ class _Progress:
 
     def is_up_to_date(self, step: str) -> bool:
         """Finished, and after all the layers below it."""
-        reads, order = _STEPS[step].reads, list(self._reports)
+        reads, order = _READS[step], list(self._reports)
         return self.is_finished(step) and (
             reads is None or (self.is_up_to_date(reads) and order.index(reads) < order.index(step))
         )
 
-    def earlier_report(self, step: str) -> StepReport:
-        report = self._reports[step]
-        return StepReport(step, [Output(*output) for output in report["outputs"]], report["seconds"], skipped=True)
+    def earlier_report(self, step: str) -> StepReport | None:
+        if not (report := self._reports.get(step)):
+            return None
+        return StepReport(**report)._replace(outputs=[Output(*output) for output in report["outputs"]], skipped=True)
 
 
 def run(
@@ -141,24 +149,34 @@ def run(
     unknown = set(steps) - set(STEP_NAMES)
     if unknown:
         raise ValueError(f"unknown steps {sorted(unknown)}; choose from {STEP_NAMES}")
+    return run_steps(spark, settings, {name: step for name, step in STEPS.items() if name in steps}, resume, on_output)
+
+
+def run_steps(
+    spark: SparkSession,
+    settings: RunSettings,
+    steps: Mapping[str, Step],
+    resume: bool = False,
+    on_output: Callable[[Output], None] | None = None,
+) -> list[StepReport]:
+    """Run the steps in the order given, and keep the lake's record of them."""
     progress = _Progress(spark, settings.lake)
     reports = []
-    for name, step in _STEPS.items():
-        if name not in steps:
-            continue
+    for name, step in steps.items():
+        earlier, reads = progress.earlier_report(name), _READS[name]
         if resume and progress.is_up_to_date(name):
-            reports.append(progress.earlier_report(name))
+            reports.append(earlier)
             continue
-        if step.reads and not progress.is_finished(step.reads):
-            raise StepError(f"cannot start {name}: {step.reads} is not finished")
+        if reads and not progress.is_finished(reads):
+            raise StepError(f"cannot start {name}: {reads} is not finished")
 
         progress.record(name, None)
         started, outputs = time.monotonic(), []
-        for output in step.write(spark, settings):
+        for output in step(spark, settings, earlier):
             outputs.append(output)
             if on_output:
                 on_output(output)
-        reports.append(StepReport(name, outputs, time.monotonic() - started))
+        reports.append(StepReport(name, outputs, time.monotonic() - started, loads=bronze_loads(spark, settings)))
         progress.record(name, reports[-1])
         log.info("step %s took %.1f s", name, reports[-1].seconds)
     return reports

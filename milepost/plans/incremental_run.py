@@ -1,37 +1,75 @@
 """Take only the new CSV drops through Bronze and Silver into the four marts.
 
-:mod:`milepost.plans.daily_run` refines and joins the whole history each time. Here every layer is a
-stream that handles what has arrived since the last run and then stops; of the history, only the
-totals per id are read again, to find the new rows' partners. The layers run one after another, so
-none reads what the one below has left half written, and a stopped run is healed by the next.
+:mod:`milepost.plans.daily_run` refines and joins the whole history each time. Here the new days are
+appended to the same Silver tables and added to the marts' stored totals. Both kinds of run share one
+record of steps, so they may alternate on a lake. Each layer knows which load of each day it holds, and
+is rebuilt if one of those days has been replaced since, or if its last write did not finish.
 """
 
-from pyspark.sql import SparkSession
+from collections.abc import Collection, Iterator
 
-from milepost.gold.marts import CALENDAR_MART, CITY_MART, HOURLY_MART, WEATHER_MART
-from milepost.gold.publish import Publication, publish
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from milepost.bronze.ingest import read_as_delivered
+from milepost.gold.incremental import MartTotals
+from milepost.gold.publish import publish
+from milepost.plans.daily_run import (
+    STEPS,
+    Loads,
+    Output,
+    StepReport,
+    bronze_loads,
+    published_outputs,
+    rebuild_silver,
+    run_steps,
+)
 from milepost.plans.settings import RunSettings
-from milepost.schemas import BRONZE
-from milepost.streaming import layers, marts
-from milepost.streaming.jobs import parquet_stream
-
-
-def catch_up(spark: SparkSession, settings: RunSettings) -> list[Publication]:
-    """Bring all layers up to date and publish the marts, which then equal those of a full run."""
-    if settings.cumulative_bronze or settings.replace_days:
-        raise ValueError("an incremental run only adds days; use a full run to rewrite them")
-    state = f"{settings.lake}/incremental"
-    layers.watch_source(spark, settings.source, settings.bronze).catch_up()
-    layers.feed_silver(parquet_stream(spark, settings.bronze, BRONZE), f"{state}/silver").catch_up()
-
-    silver = layers.stream_fed_silver(spark, f"{state}/silver")
-    jobs = {
-        CITY_MART: marts.keep_city_mart(silver, f"{state}/{CITY_MART.name}"),
-        HOURLY_MART: marts.keep_hourly_mart(silver.accidents, f"{state}/{HOURLY_MART.name}"),
-        CALENDAR_MART: marts.keep_calendar_mart(silver.accidents, f"{state}/{CALENDAR_MART.name}"),
-    }
-    for job in jobs.values():
-        job.catch_up()
-    rows = {mart: job.read() for mart, job in jobs.items()}
-    rows[WEATHER_MART] = marts.read_weather_mart(spark, jobs[CITY_MART].output)
-    return publish(rows.get, settings.mart_target, numbered=settings.numbered_marts)
+from milepost.silver.catalog import append_to_silver
+from milepost.silver.refine import SILVER_TABLES, Silver
+from milepost.sources.journal import Journal
+from milepost.sources.workspace import unique_name
+
+
+def catch_up(spark: SparkSession, settings: RunSettings) -> list[StepReport]:
+    """Bring Bronze, Silver and the marts up to date; they then equal those of a full run."""
+    if settings.cumulative_bronze:
+        raise ValueError("an incremental run only adds days; the cumulative layout needs a full run")
+    return run_steps(spark, settings, {"bronze": STEPS["bronze"], "silver": _extend_silver, "gold": _extend_gold})
+
+
+def _extend_silver(spark: SparkSession, settings: RunSettings, earlier: StepReport | None) -> Iterator[Output]:
+    loads, database = bronze_loads(spark, settings), settings.silver_database
+    is_stored = all(spark.catalog.tableExists(f"{database}.{table.name}") for table in SILVER_TABLES)
+    if not (is_stored and earlier and _only_grew(earlier.loads, loads)):
+        yield from rebuild_silver(spark, settings, earlier)
+    elif new_days := loads.keys() - earlier.loads.keys():
+        n_before = {output.name: output.n_rows for output in earlier.outputs}
+        for count in append_to_silver(_rows_of_days(spark, settings, new_days), database):
+            yield Output(count.table.name, n_before[count.table.name] + count.rows_kept)
+    else:
+        yield from earlier.outputs
+
+
+def _extend_gold(spark: SparkSession, settings: RunSettings, _earlier: StepReport | None) -> Iterator[Output]:
+    """A batch's days are noted before they are added, so that a stopped run repeats the very same batch."""
+    loads, batches = bronze_loads(spark, settings), Journal(spark, f"{settings.lake}/incremental/_batches")
+    batch = batches.last()
+    if not (batch and _only_grew(batch["loads"], loads)):
+        batch = {"folder": unique_name("totals"), "no": -1, "days": [], "loads": {}}
+    totals = MartTotals(spark, f"{settings.lake}/incremental/{batch['folder']}")
+    totals.add(Silver.from_bronze(_rows_of_days(spark, settings, batch["days"])), batch["no"])
+
+    if new_days := sorted(loads.keys() - batch["loads"].keys()):
+        batches.append(batch | {"no": batch["no"] + 1, "days": new_days, "loads": loads})
+        totals.add(Silver.from_bronze(_rows_of_days(spark, settings, new_days)), batch["no"] + 1)
+    yield from published_outputs(publish(totals.read, settings.mart_target, numbered=settings.numbered_marts))
+
+
+def _only_grew(held: Loads | None, now: Loads) -> bool:
+    return held is not None and held.items() <= now.items()
+
+
+def _rows_of_days(spark: SparkSession, settings: RunSettings, days: Collection[str]) -> DataFrame:
+    wanted = [F.lit(day).cast("date") for day in days]
+    return read_as_delivered(spark, settings.bronze).where(F.col("situation_date").isin(wanted))

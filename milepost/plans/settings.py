@@ -16,7 +16,8 @@ class RunSettings:
       gets every older day twice.
     - ``replace_days`` lets each file of the source folder replace its day even if that is loaded.
     - ``id_buckets`` buckets Silver by id; see :func:`milepost.silver.catalog.refresh_silver`.
-    - ``numbered_marts`` stores each mart row's place, so that reading a page needs no sort.
+    - ``numbered_marts`` stores each mart row's place in files too, as a SQL database always does.
+    - ``silver_in_turn`` writes the two Silver tables one after the other instead of side by side.
     """
 
     source: str
@@ -27,6 +28,7 @@ class RunSettings:
     replace_days: bool = False
     id_buckets: int | None = None
     numbered_marts: bool = False
+    silver_in_turn: bool = False
 
     def __post_init__(self):
         if self.cumulative_bronze and self.replace_days:

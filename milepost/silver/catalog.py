@@ -1,7 +1,7 @@
-"""Rebuild the Silver tables in the catalog."""
+"""Rebuild or extend the Silver tables in the catalog."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,26 +42,40 @@ def refresh_silver(
     With ``id_buckets`` both tables are bucketed by id. That costs a shuffle here and saves the
     marts and the training frame theirs, but puts all rows of one id into one task.
     """
+    _require_columns(bronze_rows)
+    folder = create_database(bronze_rows.sparkSession, database, location)
+
+    def overwrite(name: str, rows: DataFrame) -> None:
+        writer = rows.repartition(id_buckets, "id").write.bucketBy(id_buckets, "id") if id_buckets else rows.write
+        # With its path given, a table can be rewritten even by a session whose catalog is new.
+        writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=f"{folder}/{name}")
+
+    return in_parallel(bronze_rows.sparkSession, lambda table: _write(bronze_rows, table, overwrite), tables)
+
+
+def append_to_silver(bronze_rows: DataFrame, database: str) -> list[RefreshCount]:
+    """Add what these Bronze rows give to both existing tables."""
+
+    def append(name: str, rows: DataFrame) -> None:
+        rows.write.insertInto(f"{database}.{name}")
+
+    _require_columns(bronze_rows)
+    return in_parallel(bronze_rows.sparkSession, lambda table: _write(bronze_rows, table, append), SILVER_TABLES)
+
+
+def _require_columns(bronze_rows: DataFrame) -> None:
     present = {name.lower() for name in bronze_rows.columns}
     absent = sorted({name for table in SILVER_TABLES for name in table.bronze_columns} - present)
     if absent:
         raise ValueError(f"Bronze lacks columns that Silver needs: {', '.join(absent)}")
-    spark = bronze_rows.sparkSession
-    folder = create_database(spark, database, location)
-    return in_parallel(spark, lambda table: _overwrite(bronze_rows, table, database, folder, id_buckets), tables)
 
 
-def _overwrite(
-    bronze_rows: DataFrame, table: SilverTable, database: str, folder: str, id_buckets: int | None
-) -> RefreshCount:
+def _write(bronze_rows: DataFrame, table: SilverTable, write: Callable[[str, DataFrame], None]) -> RefreshCount:
     read, kept, row_count = Observation(), Observation(), F.count("*").alias("n")
     needed = bronze_rows.select(*table.bronze_columns)
-    rows = table.refine(needed.observe(read, row_count)).observe(kept, row_count)
-    writer = rows.repartition(id_buckets, "id").write.bucketBy(id_buckets, "id") if id_buckets else rows.write
-    # With its path given, a table can be rewritten even by a session whose catalog is new.
-    writer.saveAsTable(f"{database}.{table.name}", "parquet", "overwrite", path=f"{folder}/{table.name}")
+    write(table.name, table.refine(needed.observe(read, row_count)).observe(kept, row_count))
     count = RefreshCount(table, read.get["n"], kept.get["n"])
-    log.info("%s.%s: kept %d of %d rows", database, table.name, count.rows_kept, count.rows_in)
+    log.info("%s: kept %d of %d rows", table.name, count.rows_kept, count.rows_in)
     return count
 
 

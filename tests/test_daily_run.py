@@ -12,6 +12,7 @@ from milepost.ml.model import SeverityModel
 from milepost.plans.daily_run import StepError, run
 from milepost.plans.incremental_run import catch_up
 from milepost.plans.settings import RunSettings
+from milepost.silver.refine import Silver
 from milepost.sources.targets import ParquetFolders
 from milepost.sources.workspace import unique_name
 from tests.awkward_tables import USUAL_HEADER
@@ -60,24 +61,62 @@ def test_a_day_sent_again_is_taken_only_on_request(spark, tmp_path, settings):
     assert _outputs(run(spark, replace(settings, replace_days=True), ["bronze"]))["bronze"].n_rows == 31
 
 
+def _assert_equals_a_fresh_run(spark, settings: RunSettings) -> None:
+    fresh = replace(settings, lake=unique_name(settings.lake), silver_database=unique_name("silver"))
+    run(spark, fresh, LAYERS)
+    for tables in zip(*(Silver.from_catalog(spark, lake.silver_database) for lake in (settings, fresh))):
+        assert_same_rows(*tables)
+    for mart in MARTS:
+        assert_same_rows(settings.mart_target.read(spark, mart.name), fresh.mart_target.read(spark, mart.name))
+
+
 def test_catching_up_gives_the_marts_of_a_full_run_and_rewrites_no_layer(spark, tmp_path, settings):
-    main(["catch-up", "--source", settings.source, "--lake", settings.lake])
-    before = file_stamps(tmp_path / "lake" / "bronze") | file_stamps(tmp_path / "lake" / "incremental")
+    folders = ["--source", settings.source, "--lake", settings.lake]
+    main(["catch-up", *folders, "--silver-database", settings.silver_database])
+    before = file_stamps(tmp_path / "lake").items() - file_stamps(tmp_path / "lake" / "gold").items()
     _deliver(tmp_path / "source", 3)
     (tmp_path / "source" / "04-01-2024.csv").write_text((tmp_path / "source" / "01-01-2024.csv").read_text())
     catch_up(spark, settings)
-    assert before.items() <= file_stamps(tmp_path / "lake").items()
+    assert before <= file_stamps(tmp_path / "lake").items()
+    _assert_equals_a_fresh_run(spark, settings)
 
-    rebuilt = replace(settings, lake=str(tmp_path / "rebuilt"))
-    run(spark, rebuilt, LAYERS)
-    for mart in MARTS:
-        assert_same_rows(settings.mart_target.read(spark, mart.name), rebuilt.mart_target.read(spark, mart.name))
+
+def test_full_runs_and_catch_ups_may_alternate_on_one_lake(spark, tmp_path, settings):
+    run(spark, settings, LAYERS)
+    _deliver(tmp_path / "source", 3)
+    assert _outputs(catch_up(spark, settings))["silver_accidents"].n_rows == 90
+    _assert_equals_a_fresh_run(spark, settings)
+    assert _outputs(run(spark, settings, ["gold", "train"]))["training_frame"].n_rows == 90
+    _assert_equals_a_fresh_run(spark, settings)
+
+    (tmp_path / "source" / "01-01-2024.csv").write_text((tmp_path / "source" / "02-01-2024.csv").read_text())
+    run(spark, replace(settings, replace_days=True), ["bronze"])
+    for _ in range(2):
+        catch_up(spark, settings)
+    _assert_equals_a_fresh_run(spark, settings)
+
+
+def test_a_catch_up_that_stopped_between_two_marts_counts_its_days_once(spark, tmp_path, settings, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("milepost.gold.incremental.release", lambda *_: 1 / 0)
+        catch_up(spark, settings)
+    _deliver(tmp_path / "source", 3)
+    catch_up(spark, settings)
+    _assert_equals_a_fresh_run(spark, settings)
 
 
-@pytest.mark.parametrize("option", ["cumulative_bronze", "replace_days"])
-def test_catching_up_refuses_to_rewrite_days(spark, settings, option):
+def test_catching_up_refuses_the_cumulative_layout(spark, settings):
     with pytest.raises(ValueError, match="only adds days"):
-        catch_up(spark, replace(settings, **{option: True}))
+        catch_up(spark, replace(settings, cumulative_bronze=True))
+
+
+@pytest.mark.parametrize("cumulative", [False, True])
+def test_a_column_that_no_file_has_stops_the_run_before_silver(spark, tmp_path, settings, cumulative):
+    for file in (tmp_path / "source").iterdir():
+        file.write_text(file.read_text().replace("End_Time", "Cleared"))
+    with pytest.raises(ValueError, match="end_time"):
+        run(spark, replace(settings, cumulative_bronze=cumulative))
+    assert not (tmp_path / "lake" / "silver").exists()
 
 
 def test_a_cumulative_bronze_counts_the_older_day_twice_and_its_pairs_four_times(spark, settings):
@@ -91,7 +130,7 @@ def test_a_stopped_run_blocks_later_steps_and_resumes(spark, tmp_path, settings)
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        run(spark, settings, on_output=stop_in_silver)
+        run(spark, replace(settings, silver_in_turn=True), on_output=stop_in_silver)
     with pytest.raises(StepError, match="silver is not finished"):
         run(spark, settings, ["gold"])
     before = file_stamps(tmp_path / "lake" / "bronze")
