@@ -16,11 +16,14 @@ from milepost.functions.parsing import parse_number
 from milepost.functions.predicates import all_present
 from milepost.sources.workspace import materialize
 
-# A typing error lies within this distance of the name it garbles, and is this many times rarer.
+# A typing error lies within this distance of the name it garbles.
 SAME_PLACE_MI = 6.0
-RARER_BY = 1.5
-# Below this length, one keystroke too easily makes another real name.
-MIN_NAME_LENGTH = 5
+# How many times rarer than that name it must be: a name seen once, and one with hundreds of reports.
+RARER_BY_AT_LEAST = 1.5
+RARER_BY_AT_MOST = 50.0
+# One keystroke easily turns a short name into another real one, so it must be rarer still by this factor.
+SHORT_NAME_LENGTH = 4
+SHORT_NAME_CAUTION = 10
 
 _MEDIAN_ACCURACY = 100
 _NAME = ["state_key", "name"]
@@ -108,7 +111,7 @@ def _corrections(names: DataFrame) -> DataFrame:
     """
     places = F.sequence(F.lit(1), F.length("name") + 1)
     without_a_letter = F.transform(places, lambda place: F.overlay("name", F.lit(""), place, 1))
-    variants = names.where((F.length("name") >= MIN_NAME_LENGTH) & F.isnotnull("position.x")).withColumn(
+    variants = names.where(F.isnotnull("position.x")).withColumn(
         "variant", F.explode(F.array_distinct(without_a_letter))
     )
     neighbourhood = (F.floor(F.col("position")[axis] / (SAME_PLACE_MI / 2)) for axis in "xyz")
@@ -120,7 +123,8 @@ def _corrections(names: DataFrame) -> DataFrame:
     squared_distance = sum((F.col("position")[axis] - F.col("offer.position")[axis]) ** 2 for axis in "xyz")
     corrections = (
         variants.join(offers, ["state_key", "variant"])
-        .where(F.col("offer.n_rows") >= RARER_BY * F.col("n_rows"))
+        .where(F.col("offer.n_rows") >= _required_ratio() * F.col("n_rows"))
+        .where(_is_one_keystroke(F.col("name"), F.col("offer.name")))
         .where(squared_distance <= chord_of_arc(SAME_PLACE_MI) ** 2)
         .groupBy(*_NAME)
         .agg(F.max("offer").alias("offer"))
@@ -129,6 +133,22 @@ def _corrections(names: DataFrame) -> DataFrame:
     return _follow_chains(materialize(corrections)).drop("target")
 
 
+def _required_ratio() -> Column:
+    """The more reports agree on a name, the less likely they all made the same slip."""
+    ratio = F.least(RARER_BY_AT_LEAST * F.col("n_rows") ** 0.75, F.lit(RARER_BY_AT_MOST))
+    return ratio * F.when(F.length("name") <= SHORT_NAME_LENGTH, SHORT_NAME_CAUTION).otherwise(1)
+
+
+def _is_one_keystroke(name: Column, other: Column) -> Column:
+    """A shared variant does not prove this: Easton and Weston both leave "eston"."""
+
+    def swapped_at(place: Column) -> Column:
+        return F.overlay(name, F.reverse(F.substring(name, place, 2)), place)
+
+    is_swap = F.exists(F.sequence(F.lit(1), F.length(name)), lambda place: swapped_at(place) == other)
+    return (F.levenshtein(name, other, 1) == 1) | is_swap
+
+
 def _follow_chains(corrections: DataFrame) -> DataFrame:
     """Send an error of an error to the name at the end. Counts rise along a chain, so it is short."""
     while True:

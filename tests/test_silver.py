@@ -1,7 +1,7 @@
 """Building, merging and tidying Silver. The misspelled names are made up for the tests."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from milepost.gold.marts import weather_impact_on_severity
 from milepost.silver import incremental, queries
 from milepost.silver.catalog import refresh_silver
 from milepost.silver.city_names import reconcile_city_names, with_canonical_names
-from milepost.silver.refine import Silver
+from milepost.silver.monthly_table import MonthlyAccidents, compact_and_report
+from milepost.silver.refine import ACCIDENTS, Silver
 from milepost.silver.weather_match import borrow_missing_weather
+from milepost.sources.journal import Journal
 from milepost.sources.tables import read_table, table_path
 from milepost.sources.workspace import unique_name
 from tests.helpers import assert_same_rows, executed_plan, file_stamps, sql_rows, table_of
@@ -110,6 +112,12 @@ def test_spellings_and_typing_errors_merge_but_other_towns_do_not(spark):
         ("JF", "Élvertonn", here, 1, "JF", "Élverton", "typo"),
         ("JF", "Ulverton", far, 3, "JF", "Ulverton", "exact"),
         ("JF", "Riverside", here, 3, "JF", "Riverside", "exact"),
+        ("JF", "Easton", here, 300, "JF", "Easton", "exact"),
+        ("JF", "Weston", here, 2, "JF", "Weston", "exact"),
+        ("JF", "Gaston", here, 190, "JF", "Gaston", "exact"),
+        ("JF", "Dover", here, 40, "JF", "Dover", "exact"),
+        ("JF", "Dovr", here, 1, "JF", "Dover", "typo"),
+        ("JF", "Over", here, 4, "JF", "Over", "exact"),
         ("QB", "Elverton", here, 3, "QB", "Elverton", "exact"),
     ]
     rows = [
@@ -120,10 +128,48 @@ def test_spellings_and_typing_errors_merge_but_other_towns_do_not(spark):
     reports = table_of(spark, "silver_accidents", [*rows, {"city": "Stateless"}])
     mapping = reconcile_city_names(reports)
     assert_same_rows(mapping, [(state, city, *canonical, n_rows) for state, city, _, n_rows, *canonical in cases])
-    assert_same_rows(
-        with_canonical_names(reports, mapping).groupBy("city").count(),
-        [("Élverton", 70), ("Ulverton", 3), ("Riverside", 3), ("Elverton", 3), ("Stateless", 1)],
+    renamed = dict(with_canonical_names(reports, mapping).groupBy("city").count().collect())
+    assert renamed.items() >= {"Élverton": 70, "Ulverton": 3, "Riverside": 3, "Elverton": 3, "Stateless": 1}.items()
+    assert (len(renamed), renamed["Dover"], sum(renamed.values())) == (10, 41, len(rows) + 1)
+
+
+def test_typing_errors_planted_in_the_stored_names_are_undone(spark, large_sample_data):
+    accidents = read_table(spark, large_sample_data, "silver_accidents")
+    towns = reconcile_city_names(accidents).where("match = 'exact' AND n_rows >= 20").select("state", "city")
+    reports = accidents.join(towns, ["state", "city"]).withColumn("truth", F.col("city"))
+    slip = F.expr("overlay(city PLACING if(hash(id) > 0, 'q', '') FROM 2 + pmod(hash(id), 3) FOR 1)")
+    reports = reports.withColumn("city", F.when(F.xxhash64("id") % 200 == 0, slip).otherwise(F.col("city")))
+    outcome = reports.join(reconcile_city_names(reports), ["state", "city"]).selectExpr(
+        "avg(int(canonical_city = truth)) FILTER (WHERE match = 'typo') AS precision",
+        "avg(int(canonical_city = truth)) FILTER (WHERE city != truth) AS recall",
     )
+    precision, recall = outcome.first()
+    assert precision > 0.98 and recall > 0.85
+
+
+def test_compaction_merges_small_files_once_and_changes_no_row(spark, tmp_path, bronze, monkeypatch):
+    table = MonthlyAccidents(spark, str(tmp_path), retention=timedelta(0))
+    for rows in (bronze.where("day(situation_date) % 2 = 0"), bronze):
+        table.add_deliveries(rows)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "append", lambda *_: 1 / 0)
+        table.compact()
+    assert_same_rows(table.read(), ACCIDENTS.refine(bronze))
+
+    report = compact_and_report(table).collect()
+    assert all(month.files_before >= month.n_days >= month.files_after == 1 for month in report)
+    assert len(list(tmp_path.glob("*/load-*"))) == sum(month.files_before == 1 for month in report) < len(report)
+    assert_same_rows(table.read(), ACCIDENTS.refine(bronze))
+    before = file_stamps(tmp_path)
+    table.compact()
+    assert file_stamps(tmp_path) == before
+
+
+def test_a_month_far_above_the_target_size_keeps_several_files(spark, tmp_path, sample_data):
+    table = MonthlyAccidents(spark, str(tmp_path))
+    table.add_deliveries(read_table(spark, sample_data, "bronze_accidents").where("start_time LIKE '2023-08-1%'"))
+    (month,) = compact_and_report(table, target_bytes=20_000).where("month_start IS NOT NULL").collect()
+    assert 1 < month.files_after <= 1 + month.bytes_after / 10_000 and month.files_after < month.files_before
 
 
 def test_every_written_city_is_mapped_once(spark, any_data):
