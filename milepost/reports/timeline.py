@@ -1,11 +1,12 @@
 """Accidents along the calendar and the clock."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import weekday_name
 from milepost.functions.parsing import parse_time
 from milepost.functions.predicates import all_present
+from milepost.operators.totals import add_up, mean, totals
 from milepost.sources.tables import small_frame
 
 # A day is a spike with at least this many accidents and more than this multiple of its baseline.
@@ -24,15 +25,26 @@ def calendar_totals(accidents: DataFrame) -> DataFrame:
         .when(F.isnull("day_of_week"), "month")
         .otherwise("weekday")
     )
-    return (
-        dated.rollup("year", "month", "day_of_week")
-        .agg(
-            F.count("*").alias("nb_accidents"),
-            F.count_distinct("id").alias("n_ids"),
-            F.avg("severity").alias("avg_severity"),
-            F.sum("distance_mi_").alias("total_distance"),
-        )
-        .select(grain.alias("grain"), "*")
+    parts = ["year", "month", "day_of_week"]
+    sums = totals(dated, parts, ["severity", "distance_mi_"])
+    # Each id is shuffled once, with the few weekdays of months that it has.
+    weekdays = dated.where(F.isnotnull("id")).groupBy("id").agg(F.collect_set(F.struct(*parts)).alias("weekdays"))
+
+    def periods_around(weekday: Column) -> Column:
+        def period(depth: int) -> Column:
+            return F.struct(*(F.when(F.lit(no < depth), weekday[part]).alias(part) for no, part in enumerate(parts)))
+
+        return F.array(*map(period, range(len(parts) + 1)))
+
+    ids = weekdays.select(F.inline(F.array_distinct(F.flatten(F.transform("weekdays", periods_around)))))
+    shares = sums.select(F.inline(periods_around(F.struct(*parts))), *sums.drop(*parts).columns)
+    return add_up(shares.unionByName(ids.withColumn("id_count", F.lit(1)), allowMissingColumns=True), parts).select(
+        grain.alias("grain"),
+        *parts,
+        F.col("n_rows").alias("nb_accidents"),
+        F.zeroifnull("id_count").alias("n_ids"),
+        mean("severity").alias("avg_severity"),
+        F.col("distance_mi__sum").alias("total_distance"),
     )
 
 

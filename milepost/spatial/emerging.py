@@ -22,8 +22,9 @@ def classify_hotspots(accidents: DataFrame, recent_months: int = 6) -> DataFrame
 
     - ``new``: hot in at least half of the recent months, and in at most a tenth of the earlier ones;
     - ``growing``: hot in at least half of the recent months, with a rising trend;
-    - ``fading``: hot in at least a quarter of the earlier months, with a falling trend;
-    - ``lasting``: hot in at least half of all months;
+    - ``fading``: hot in at least a quarter of the earlier months, with a falling trend; or hot in at
+      least half of all months, but in less than half of the recent ones;
+    - ``lasting``: hot in at least half of all months and of the recent ones;
     - ``sporadic``: hot now and then.
     """
     dated = accidents.where(F.isnotnull("event_date")).withColumn("month", F.trunc("event_date", "month"))
@@ -111,6 +112,6 @@ def _pattern(recent_months: int) -> Column:
         F.when(is_hot_now & (earlier_share <= 0.1), "new")
         .when(is_hot_now & (F.col("trend_z") >= SIGNIFICANT_Z), "growing")
         .when((earlier_share >= 0.25) & (F.col("trend_z") <= -SIGNIFICANT_Z), "fading")
-        .when(2 * n_hot >= n_months, "lasting")
+        .when(2 * n_hot >= n_months, F.when(is_hot_now, "lasting").otherwise("fading"))
         .otherwise("sporadic")
     )

@@ -76,6 +76,16 @@ def test_planted_hotspots_get_their_pattern(spark):
     assert_same_rows(found, [(50 * lat, pattern) for lat, pattern in enumerate(planted)])
 
 
+def test_a_cell_that_has_gone_cold_is_not_lasting(spark):
+    rows = []
+    for month in range(24):
+        day = date(2021 + month // 12, 1 + month % 12, 15)
+        rows += [{"event_date": day, "start_lat": "0", "start_lng": "0"}] * (6 if 4 <= month < 19 else 0)
+        rows += [{"event_date": day, "start_lat": str(10 + month), "start_lng": str(lng)} for lng in range(40)]
+    (cell,) = classify_hotspots(table_of(spark, "silver_accidents", rows)).collect()
+    assert (cell.n_hot_months, cell.pattern) == (15, "fading") and abs(cell.trend_z) < 1.96
+
+
 def test_the_trend_is_that_of_a_cells_share_and_not_of_nationwide_growth(spark):
     accidents = []
     for month in range(1, 13):
