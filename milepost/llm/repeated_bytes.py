@@ -70,7 +70,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, shard_bytes: in
 
 def _pieces_with_company(texts: DataFrame, width: int) -> DataFrame:
     """The pieces whose anchor occurs twice. A batch sends one piece per anchor to the count and salts the rest."""
-    pieces = on_all_cores(texts).mapInArrow(
+    # Sorted, so that a retried task forms the same batches and routes every piece as before.
+    in_order = on_all_cores(texts).sortWithinPartitions(*ROW_KEY)
+    pieces = in_order.mapInArrow(
         partial(_cut_into_pieces, width),
         "anchor long, fingerprint long, id long, tag int, start int, end int, n_nearby int, is_envoy boolean",
     )
