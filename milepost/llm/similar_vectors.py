@@ -16,7 +16,6 @@ from milepost.llm.arrays import bounds_of, least_connected
 from milepost.llm.batches import columns
 from milepost.llm.frames import least_of_component, unused_name
 from milepost.llm.hnsw import CAPACITY, Graph, layer_sizes
-from milepost.operators.joins import look_up
 from milepost.operators.placement import full_width
 from milepost.sources.workspace import materialize
 

@@ -37,7 +37,8 @@ def test_languages_of_odd_rows(spark):
     known = [(prose(30, seed, letters), lang) for lang, letters in ALPHABETS.items() for seed in range(40)]
     labelled = small_frame(spark, [*known, (None, "aa"), ("", "aa"), ("text", None)], "text string, lang string")
     model = train_language_model(labelled)
-    assert np.count_nonzero(train_language_model(labelled, learner=Ftrl(l1=0.3)).weights) < np.count_nonzero(model.weights)
+    sparser = train_language_model(labelled, learner=Ftrl(l1=0.3))
+    assert np.count_nonzero(sparser.weights) < np.count_nonzero(model.weights)
 
     mostly_greek = prose(500, 1) + prose(60_000, 2, ALPHABETS["el"])
     cases = [(None, "und"), ("", "und"), ("12 ?! \U0001f6a7", "und"), ("XYZ WÜX", "bb"), ("XYZ WÜX", "bb")]

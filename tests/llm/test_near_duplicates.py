@@ -72,7 +72,8 @@ def test_vector_links_equal_those_of_all_pairs(spark, shard_size, beam):
     partners = singles[:150] + chance.uniform(0.1, 0.3, (150, 1)) * chance.standard_normal((150, 24))
     crowd = singles[200] + 0.12 * chance.standard_normal((400, 24))
     vectors = np.concatenate([singles, partners, crowd, [singles[300]] * 200, [1e-30 * singles[301]]]).tolist()
-    vectors += [None, [], [0.0] * 24, [0.0] * 24, [1.0, None], [1.0, None], [float("nan")], [float("inf")], [1.0], [2.0]]
+    vectors += [None, [], [0.0] * 24, [0.0] * 24, [1.0, None], [1.0, None]]
+    vectors += [[float("nan")], [float("inf")], [1.0], [2.0]]
     rows = [(key, vector, 7) for key, vector in enumerate(vectors)]
     rows += [(-1, vectors[0], None), (-2, vectors[0], None), (-3, vectors[0], 8)]
     classes = similar_vector_classes(small_frame(spark, rows, VECTORS), shard_size=shard_size, beam=beam, min_recall=1)

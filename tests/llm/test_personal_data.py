@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import collected, documents, odd_texts, stored
 
-PIECES = ["a", "_", "@", ".", "-", " ", "\n", "+", "(", "é", "0", "25", "256", "x@y.z", "1.2.3.4", "4242 4242", "+1 555"]
+PIECES = [*"a_@.- \n+(é0", "25", "256", "x@y.z", "1.2.3.4", "4242 4242", "+1 555"]
 
 
 @pytest.fixture(scope="module")
