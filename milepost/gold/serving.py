@@ -44,11 +44,15 @@ def read_page(
 
 
 def walk_through(spark: SparkSession, target: Target, mart: Mart, n_rows: int) -> DataFrame:
-    """What a client sees of a mart with so many rows: its first, middle and last page and the one after the middle."""
+    """The first, middle and last page of a mart with so many rows, and the next after the middle; each from row 1."""
+
+    def from_offset(offset: int, limit: int = DEFAULT_LIMIT) -> DataFrame:
+        return read_page(spark, target, mart.route, limit, offset).withColumn("row_no", F.col("row_no") - offset)
+
     pages = {
-        "first": read_page(spark, target, mart.route),
-        "middle": read_page(spark, target, mart.route, offset=n_rows // 2),
-        "last": read_page(spark, target, mart.route, MAX_LIMIT, offset=max(n_rows - MAX_LIMIT // 2, 0)),
+        "first": from_offset(0),
+        "middle": from_offset(n_rows // 2),
+        "last": from_offset(max(n_rows - MAX_LIMIT // 2, 0), MAX_LIMIT),
     }
     if last_key := pages["middle"].orderBy(F.desc("row_no")).select(*mart.keys).first():
         pages["next"] = read_page(spark, target, mart.route, MAX_LIMIT, last_key=last_key)
