@@ -19,6 +19,7 @@ from milepost.llm.batches import columns, pack, text_portions, unpack
 from milepost.llm.count_min import locate, merged_estimates, partition_sketch
 from milepost.llm.frames import ROW_KEY, attach, keyed_texts, per_text, settle, with_fields
 from milepost.llm.text import SPANS, Spans, Texts, Words
+from milepost.operators.placement import full_width
 
 # A block looks its suspects up in a table with this many flags, by the low bits of their cells.
 _FLAGS = 1 << 24
@@ -38,7 +39,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, block_bytes: int =
     texts = keyed_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks))).groupBy("block")
+    blocks = _dealt(texts.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks))), "block", n_blocks)
 
     answers = settle(_estimate(blocks, window, n_blocks))
     spans = settle(_later_occurrences(_suspects(blocks, answers, window, n_blocks), window, n_blocks))
@@ -60,8 +61,9 @@ def _estimate(blocks: GroupedData, window: int, n_shards: int) -> DataFrame:
         is_repeated = pa.ListArray.from_arrays(cells.bounds // 4, merged_estimates(cells.data.view(np.uint32)) > 1)
         return pa.table({"block": parcels["block"], "shard": parcels["address"], "is_repeated": is_repeated})
 
-    sketches = blocks.applyInArrow(sketch, "address long, cells binary, block long")
-    return sketches.groupBy("address").applyInArrow(merge, "block long, shard long, is_repeated array<boolean>")
+    sketches = blocks.applyInArrow(sketch, "address long, cells binary, block int")
+    shards = _dealt(sketches, "address", n_shards)
+    return shards.applyInArrow(merge, "block int, shard int, is_repeated array<boolean>")
 
 
 def _suspects(blocks: GroupedData, answers: DataFrame, window: int, n_shards: int) -> DataFrame:
@@ -91,7 +93,7 @@ def _suspects(blocks: GroupedData, answers: DataFrame, window: int, n_shards: in
         address = np.where(is_later, block["block"][0].as_py(), second_half[chosen] % n_shards)
         return pack(address, fingerprint=fingerprint, id=ids[row], place=place, is_later=is_later)
 
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.cogroup(_dealt(answers, "block", n_shards)).applyInArrow(
         select, "address long, fingerprint binary, id binary, place binary, is_later binary"
     )
 
@@ -112,8 +114,14 @@ def _later_occurrences(suspects: DataFrame, window: int, n_blocks: int) -> DataF
         spans = Spans(row, start, start + window).merged().to_arrow(len(keys))
         return pa.table({"id": keys[:, 0], "tag": keys[:, 1].astype(np.int32), "removed_spans": spans})
 
-    later = suspects.groupBy("address").applyInArrow(judge, "address long, id binary, place binary")
-    return later.groupBy("address").applyInArrow(gather, f"id long, tag int, removed_spans {SPANS}")
+    later = _dealt(suspects, "address", n_blocks).applyInArrow(judge, "address long, id binary, place binary")
+    return _dealt(later, "address", n_blocks).applyInArrow(gather, f"id long, tag int, removed_spans {SPANS}")
+
+
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a number from 0, dealt to the tasks in turn; hashing would pile several large groups on one."""
+    n_tasks = min(n_groups, 4 * full_width(rows.sparkSession))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(n_tasks, number).groupBy(number)
 
 
 def _words_of(block: pa.Table) -> Iterator[Words]:
