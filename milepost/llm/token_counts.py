@@ -5,34 +5,35 @@ once two chunks begin a word at the same place, away from where either was cut,
 The count is spliced at such a place. If the overlap has none, as inside a very long word, it is doubled.
 """
 
-from bisect import bisect_left
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from milepost.llm.arrays import bounds_of, group_sums
-from milepost.llm.batches import text_portions
 from milepost.llm.frames import annotate
 from milepost.llm.text import strings
 
 # How many characters from a cut its effect on normalisation and word breaks is taken to reach.
 _MARGIN = 16
+_MAX_REMEMBERED_WORDS = 800_000
+_MAX_REMEMBERED_CHARS = 64
 
 
 class Chunk(NamedTuple):
-    """An encoded stretch of text. Word ``i`` begins at character ``starts[i]`` with token ``firsts[i]``."""
+    """An encoded stretch of text. Only tokens in an overlap are asked for their character and their word."""
 
-    ids: list[int]
-    starts: list[int]
-    firsts: list[int]
+    ids: Sequence[int]
+    start_of: Callable[[int], int]
+    begins_word: Callable[[int], bool]
 
 
 class JsonEncoder:
@@ -57,14 +58,20 @@ class JsonEncoder:
     def count(self, text: str) -> int:
         return len(self._tokenizer.encode(text, add_special_tokens=False))
 
-    def count_each(self, words: list[str]) -> np.ndarray:
+    def ids_of_each(self, words: list[str]) -> list[list[int]]:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        ids = [[] for _ in words]
+        for word, token_id in zip(encoded.word_ids, encoded.ids):
+            ids[word].append(token_id)
+        return ids
 
     def encode(self, text: str, offset: int) -> Chunk:
         encoded = self._tokenizer.encode(text, add_special_tokens=False)
-        places, firsts = encoded.offsets, np.flatnonzero(np.diff(encoded.word_ids, prepend=-1)).tolist()
-        return Chunk(encoded.ids, [offset + places[first][0] for first in firsts], firsts)
+        return Chunk(
+            encoded.ids,
+            lambda token: offset + encoded.token_to_chars(token)[0],
+            lambda token: token > 0 and encoded.token_to_word(token) != encoded.token_to_word(token - 1),
+        )
 
 
 class PieceEncoder:
@@ -78,17 +85,61 @@ class PieceEncoder:
     def count(self, text: str) -> int:
         return len(self._model.encode(text))
 
-    def count_each(self, words: list[str]) -> np.ndarray:
-        return np.array([self.count(word) for word in words], np.int64)
+    def ids_of_each(self, words: list[str]) -> list[list[int]]:
+        return self._model.encode(words, num_threads=1)
 
     def encode(self, text: str, offset: int) -> Chunk:
         encoded = self._model.encode(text, return_type="offset_mapping")
         starts = [start for start, _ in encoded["offsets"]]
-        firsts = [i for i, at in enumerate(starts) if text.startswith(" ", at) and text[at - 1] != " "]
-        return Chunk(encoded["ids"], [offset + starts[first] for first in firsts], firsts)
+        return Chunk(
+            encoded["ids"],
+            lambda token: offset + starts[token],
+            lambda token: text.startswith(" ", starts[token]) and text[starts[token] - 1] != " ",
+        )
 
 
-Encoder = JsonEncoder | PieceEncoder
+class RememberingEncoder:
+    """Asks a tokenizer that drops white space and never looks across it about each distinct word only once."""
+
+    def __init__(self, encoder: JsonEncoder | PieceEncoder):
+        self._encoder = encoder
+        self._packed_ids: dict[str, bytes] = {}
+
+    @property
+    def margin(self) -> int:
+        return self._encoder.margin
+
+    def count(self, text: str) -> int:
+        if not (words := self._known_words(text)):
+            return self._encoder.count(text)
+        return len(array("I", b"".join(map(self._packed_ids.get, words))))
+
+    def encode(self, text: str, offset: int) -> Chunk:
+        if not (words := self._known_words(text)):
+            return self._encoder.encode(text, offset)
+        packed = list(map(self._packed_ids.get, words))
+        ids = array("I", b"".join(packed))
+        bytes_before, letters_before = (list(accumulate(map(len, parts), initial=0)) for parts in (packed, words))
+
+        def start_of(token: int) -> int:
+            word = bisect_right(bytes_before, token * ids.itemsize) - 1
+            return offset + letters_before[word] + word
+
+        return Chunk(ids, start_of, lambda token: token > 0 and start_of(token) != start_of(token - 1))
+
+    def _known_words(self, text: str) -> list[str] | None:
+        """The text's words, once all are remembered; None if one is too long to be worth it."""
+        words = text.replace("\n", " ").split(" ")
+        if len(self._packed_ids) > _MAX_REMEMBERED_WORDS:
+            self._packed_ids.clear()
+        if new := list(set(words).difference(self._packed_ids)):
+            if max(map(len, new)) > _MAX_REMEMBERED_CHARS:
+                return None
+            self._packed_ids.update(zip(new, (array("I", ids).tobytes() for ids in self._encoder.ids_of_each(new))))
+        return words
+
+
+Encoder = JsonEncoder | PieceEncoder | RememberingEncoder
 
 
 def load_encoder(path: str) -> Encoder:
@@ -104,8 +155,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` as the tokenizer gives for the whole text, and ``n_chunks``.
 
-    Set ``spaces_separate`` for a tokenizer that drops white space and never looks across it. Texts that
-    fit one chunk then share the work on their common words, which is several times faster.
+    Set ``spaces_separate`` for a tokenizer that drops white space and never looks across it. A task
+    then remembers the tokens of the words that it has seen, which is several times faster.
 
     A null text is empty and has no tokens. Each row is counted by itself, repeated or not, and nothing
     is shuffled. No rows in, no rows out.
@@ -113,19 +164,14 @@ def count_tokens(
     if not 0 < overlap < chunk_chars:
         raise ValueError("need 0 < overlap < chunk_chars")
     encoder = load_encoder(tokenizer_path)
+    if spaces_separate:
+        encoder = RememberingEncoder(encoder)
 
     def count(column: pa.Array) -> tuple:
-        column = column.fill_null("")
-        n_bytes = pc.binary_length(column).to_numpy()
-        n_tokens, n_chunks = np.zeros(len(column), np.int64), np.ones(len(column), np.int32)
-        by_words = (n_bytes <= chunk_chars) & spaces_separate
-        n_tokens[by_words] = _count_by_words(encoder, column.filter(by_words))
-        for row in np.flatnonzero(~by_words):
-            (text,) = strings(column[row : row + 1])
-            n_tokens[row], n_chunks[row] = count_in_chunks(encoder, text, chunk_chars, overlap)
-        return n_bytes, n_tokens, n_chunks
+        n_tokens, n_chunks = zip(*(count_in_chunks(encoder, text, chunk_chars, overlap) for text in strings(column)))
+        return pc.binary_length(column).fill_null(0), n_tokens, n_chunks
 
-    return annotate(docs, count, "n_bytes long, n_tokens long, n_chunks int", portion_bytes=1 << 24)
+    return annotate(docs, count, "n_bytes long, n_tokens long, n_chunks int")
 
 
 def count_in_chunks(encoder: Encoder, text: str, chunk_chars: int, overlap: int) -> tuple[int, int]:
@@ -153,21 +199,12 @@ def _splice(left: Chunk, right: Chunk, earliest: int, latest: int) -> tuple[int,
     """The start of a word that both chunks delimit and encode alike, and its first token's number in each."""
 
     def whole_words(chunk: Chunk) -> dict[tuple, int]:
-        inside = slice(bisect_left(chunk.starts, earliest), bisect_left(chunk.starts, latest))
+        ends = (bisect_left(range(len(chunk.ids)), at, key=chunk.start_of) for at in (earliest, latest))
         return {
-            (start, end, *chunk.ids[first:stop]): first
-            for (start, first), (end, stop) in pairwise(zip(chunk.starts[inside], chunk.firsts[inside]))
-            if start < end
+            (chunk.start_of(first), chunk.start_of(stop), *chunk.ids[first:stop]): first
+            for first, stop in pairwise(filter(chunk.begins_word, range(*ends)))
+            if chunk.start_of(first) < chunk.start_of(stop)
         }
 
     in_right = whole_words(right)
     return next(((word[0], at, in_right[word]) for word, at in whole_words(left).items() if word in in_right), None)
-
-
-def _count_by_words(encoder: Encoder, texts: pa.Array) -> np.ndarray:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    counts = np.zeros(len(words.dictionary), np.int32)
-    for portion in text_portions(words.dictionary):
-        counts[portion] = encoder.count_each(strings(words.dictionary[portion]))
-    return group_sums(counts[words.indices.to_numpy()], bounds_of(pc.list_value_length(split).to_numpy()))

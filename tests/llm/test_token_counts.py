@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from milepost.llm import queries
-from milepost.llm.token_counts import count_in_chunks, count_tokens, load_encoder
+from milepost.llm.token_counts import RememberingEncoder, count_in_chunks, count_tokens, load_encoder
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import collected, documents, odd_texts, stored
 
@@ -36,6 +36,16 @@ def test_splicing_chunks_gives_the_count_of_the_whole_text(name):
     assert n_splices > 300
 
 
+def test_remembering_and_forgetting_words_changes_no_count(monkeypatch):
+    monkeypatch.setattr("milepost.llm.token_counts._MAX_REMEMBERED_WORDS", 200)
+    plain = load_encoder(_path(queries.TOKENIZER_FILE))
+    remembering = RememberingEncoder(plain)
+    for seed in range(300):
+        text = _tricky(seed).replace("x" * 90, " x ", seed % 9)
+        assert count_in_chunks(remembering, text, 100 + seed, 1 + seed % 90)[0] == plain.count(text)
+        assert remembering.count(text) == plain.count(text)
+
+
 def test_an_overlap_without_a_word_break_grows_until_the_chunks_merge():
     encoder, text = load_encoder(_path(queries.TOKENIZER_FILE)), "abc" * 2000
     assert count_in_chunks(encoder, text, chunk_chars=200, overlap=50) == (encoder.count(text), 1)
