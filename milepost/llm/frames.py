@@ -5,8 +5,9 @@ repeated, so between the steps of an operator a row is known by its id and a has
 operator that adds columns replaces input columns of the same names and passes all others through.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,23 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return _unfold(joined, name, [column for column in findings.columns if column not in ROW_KEY])
 
 
+def summed_counters(docs: DataFrame, counters_of: Callable[[pa.Array], np.ndarray], n_counters: int) -> np.ndarray:
+    """How often ``counters_of`` names each of a fixed number of counters over all texts. A task sends each once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_counters, np.int64)
+        for batch in batches:
+            for portion in text_portions(batch["text"]):
+                np.add.at(counts, counters_of(batch["text"][portion]), 1)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"counter": seen, "n": counts[seen]})
+
+    per_task = docs.select("text").mapInArrow(count, "counter long, n long")
+    totals, counts = per_task.groupBy("counter").agg(F.sum("n").alias("n")).toArrow(), np.zeros(n_counters, np.int64)
+    counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
+    return counts
+
+
 def least_of_component(nodes: DataFrame, links: DataFrame, column: str) -> DataFrame:
     """Replace a column by its least value among all rows whose ``node`` the links ``(a, b)`` connect."""
     components = connected_components(links)

@@ -1,6 +1,5 @@
 """Identify languages with a calibrated linear model over TF-IDF weighted character n-grams."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import group_sums, run_bounds, softmax
 from milepost.llm.batches import text_portions
-from milepost.llm.frames import annotate
+from milepost.llm.frames import annotate, summed_counters
 from milepost.llm.ftrl import Ftrl, SparseRows, fit_temperature
 from milepost.llm.sampling import training_sample
 from milepost.llm.text import code_points, gram_hashes, strings
@@ -102,19 +101,10 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
 
 
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """Each task sends one count per hashed n-gram, and that of its texts under a number of its own."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_N_FEATURES + 1, np.int64)
-        for batch in batches:
-            counts[-1] += len(batch)
-            for portion in text_portions(batch["text"]):
-                np.add.at(counts, _gram_counts(batch["text"][portion]).feature, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"feature": seen, "n": counts[seen]})
-
-    per_task = on_all_cores(docs.select("text")).mapInArrow(count, "feature long, n long")
-    totals = per_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(_N_FEATURES + 1)
-    frequencies[totals["feature"].to_numpy()] = totals["n"].to_numpy()
+    """The texts themselves are counted under a number of their own, after those of the n-grams."""
+
+    def features_of(texts: pa.Array) -> np.ndarray:
+        return np.append(_gram_counts(texts).feature, np.full(len(texts), _N_FEATURES, np.uint32))
+
+    frequencies = summed_counters(on_all_cores(docs.select("text")), features_of, _N_FEATURES + 1)
     return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)

@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import bounds_of, run_bounds
 from milepost.llm.batches import columns
-from milepost.llm.minhash import SIGNATURE_LENGTH
-from milepost.llm.text import Texts
+from milepost.llm.minhash import SIGNATURE_LENGTH, signature_rows
 from milepost.operators.joins import look_up
 from milepost.operators.placement import full_width
 
+PROPOSALS = "region long, node long, partners array<long>"
+
 _ROOT_BYTES = 8
 _N_TREES = 2 * SIGNATURE_LENGTH // _ROOT_BYTES
 # A region also ends where its sets hold this many shingles, since one task confirms its links.
-_REGION_SHINGLES = 1 << 22
+REGION_SHINGLES = 1 << 22
 # So many neighbours on either side of a cut belong to both regions.
 _OVERLAP = 2
 # An estimate this many standard deviations below the threshold rules a pair out.
@@ -46,7 +47,7 @@ class Forest:
         """Let ``choose`` pick candidates from the nodes of each region and the agreements of their signatures."""
         for stretch in self._stretches(batches):
             root, node, component, size = columns(stretch, "root", "node", "component", "n_shingles")
-            paths = Texts.of(stretch["path"]).data.view(np.uint16).reshape(len(root), -1)
+            paths = signature_rows(stretch["path"])
             traits, found = [paths, component, size, *columns(stretch, "tree", "crowded")], []
             for region in self._regions(root, paths, component, size):
                 agreement = self._agreements(*(trait[region] for trait in traits))
@@ -56,6 +57,17 @@ class Forest:
             if found:
                 yield pa.concat_batches(found)
 
+    def plausible_agreements(self, signatures: np.ndarray) -> np.ndarray:
+        """How many values each two signatures share; zero where that is too few for a link."""
+        agreement = np.zeros((len(signatures), len(signatures)), np.uint8)
+        by_place, n_places = np.ascontiguousarray(signatures.T), max((1 << 18) // agreement.size, 1)
+        for at in range(0, SIGNATURE_LENGTH, n_places):
+            values = by_place[at : at + n_places]
+            agreement += (values[:, :, None] == values[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        share = self.min_percent / 100
+        least = SIGNATURE_LENGTH * share - _DEVIATIONS * sqrt(SIGNATURE_LENGTH * share * (1 - share))
+        return agreement * (agreement >= least)
+
     def _stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """Recut the batches so that each repeats up to a region of its predecessor's last root."""
         carried = []
@@ -74,7 +86,7 @@ class Forest:
             if n_changes[start] == n_changes[stop - 1]:
                 continue
             quarter = (stop - start) // 4
-            fits = stop - start <= self.region_size and shingles[stop] - shingles[start] <= _REGION_SHINGLES
+            fits = stop - start <= self.region_size and shingles[stop] - shingles[start] <= REGION_SHINGLES
             if fits or quarter <= _OVERLAP:
                 yield slice(start, stop)
             else:
@@ -87,15 +99,8 @@ class Forest:
         self, paths: np.ndarray, component: np.ndarray, size: np.ndarray, tree: np.ndarray, crowded: np.ndarray
     ) -> np.ndarray:
         """How many signature values each two members share; zero for a pair that is not this region's to propose."""
-        agreement = np.zeros((len(paths), len(paths)), np.uint8)
-        by_place, n_places = np.ascontiguousarray(paths.T), max((1 << 18) // agreement.size, 1)
-        for at in range(0, SIGNATURE_LENGTH, n_places):
-            values = by_place[at : at + n_places]
-            agreement += (values[:, :, None] == values[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-
-        share = self.min_percent / 100
-        is_open = agreement >= SIGNATURE_LENGTH * share - _DEVIATIONS * sqrt(SIGNATURE_LENGTH * share * (1 - share))
-        is_open &= component[:, None] != component
+        agreement = self.plausible_agreements(paths)
+        is_open = (agreement > 0) & (component[:, None] != component)
         is_large_enough = 100 * size[:, None] >= self.min_percent * size
         is_open &= is_large_enough & is_large_enough.T
         # A pair belongs to the first tree in which it shares a root that is searched uncut.
@@ -112,7 +117,7 @@ def shared_roots(sets: DataFrame, forest: Forest) -> DataFrame:
     """For each node that is not alone under all its roots: in which ``trees``, and a bit per ``crowded`` tree."""
     planted = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(_N_TREES - 1))))
     planted = planted.select("node", "tree", "n_shingles", _root().alias("root"))
-    is_crowded = (F.count("*") > forest.region_size) | (F.sum("n_shingles") > _REGION_SHINGLES)
+    is_crowded = (F.count("*") > forest.region_size) | (F.sum("n_shingles") > REGION_SHINGLES)
     roots = planted.groupBy("root").agg(F.count("*").alias("n"), is_crowded.cast("long").alias("is_crowded"))
     return (
         look_up(planted, roots.where("n > 1"), "root")
@@ -137,7 +142,15 @@ def nearest_neighbours(members: DataFrame, forest: Forest) -> DataFrame:
 
 def neighbours_across_components(members: DataFrame, forest: Forest) -> DataFrame:
     """``region``, ``node``, ``partners``: every plausible neighbour that lies in another ``component``."""
-    return _search(members, forest, _all_in, "region long, node long, partners array<long>")
+    return _search(members, forest, all_partners, PROPOSALS)
+
+
+def in_divided_crowds(members: DataFrame) -> DataFrame:
+    """The members under a crowded root that holds several components, between which a cut may have hidden a link."""
+    planted = members.withColumn("tree", F.explode("trees")).where(F.bit_get("crowded", "tree") == 1)
+    planted = planted.select("node", "component", _root().alias("root"))
+    roots = planted.groupBy("root").agg((F.min("component") < F.max("component")).alias("is_divided"))
+    return members.join(look_up(planted, roots.where("is_divided"), "root").select("node"), "node", "left_semi")
 
 
 def _search(members: DataFrame, forest: Forest, choose: Callable, schema: str) -> DataFrame:
@@ -159,7 +172,8 @@ def _nearest_in(node: np.ndarray, agreement: np.ndarray) -> dict:
     return {"node": node[rows % len(node)], "partner": node[by_side[rows].argmax(axis=1)], "agreement": best[rows]}
 
 
-def _all_in(node: np.ndarray, agreement: np.ndarray) -> dict:
+def all_partners(node: np.ndarray, agreement: np.ndarray) -> dict:
+    """Each node that agrees with any other, and its partners among the nodes before it."""
     is_needed = agreement.any(axis=1)
     proposed = np.tril(agreement)[is_needed] > 0
     partners = pa.ListArray.from_arrays(bounds_of(proposed.sum(axis=1)), node[proposed.nonzero()[1]])

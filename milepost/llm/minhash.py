@@ -38,6 +38,11 @@ def signature(shingles: np.ndarray) -> bytes:
     return (least >> 1).astype(np.uint16).tobytes()
 
 
+def signature_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of signatures as a matrix with a row for each."""
+    return Texts.of(column).data.view(np.uint16).reshape(-1, SIGNATURE_LENGTH)
+
+
 def is_similar(a: np.ndarray, b: np.ndarray, min_percent: int) -> bool:
     """Whether the intersection of two sets is at least this share of their union."""
     n_shared = np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a)

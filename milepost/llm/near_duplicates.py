@@ -2,7 +2,8 @@
 
 Equal sets are folded into one node first. Each node is then compared with its most promising
 neighbours in an LSH forest, which joins most of every group with a few links per document. A second
-search compares all plausible neighbours that are still apart. Links are confirmed on the full sets.
+search compares all plausible neighbours that are still apart, and a third those that the forest parted
+where it was crowded. Links are confirmed on the full sets.
 """
 
 from collections.abc import Iterator
@@ -17,8 +18,15 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import run_bounds
 from milepost.llm.batches import whole_groups
+from milepost.llm.crowds import neighbours_in_crowds
 from milepost.llm.frames import ROW_KEY, annotate, attach, keyed_texts, least_of_component, row_key, settle
-from milepost.llm.lsh_forest import Forest, nearest_neighbours, neighbours_across_components, shared_roots
+from milepost.llm.lsh_forest import (
+    Forest,
+    in_divided_crowds,
+    nearest_neighbours,
+    neighbours_across_components,
+    shared_roots,
+)
 from milepost.llm.minhash import is_similar, shingle_sets, signature
 from milepost.operators.components import connected_components
 from milepost.operators.joins import look_up
@@ -34,12 +42,14 @@ def near_duplicate_classes(
     Two documents are linked if the intersection of their sets is at least ``min_percent`` of the union.
     Words are separated by ASCII white space, A to Z count as lower case, and a text with too few words
     is one shingle. The document with the smallest id names its component and is kept. With the defaults,
-    a pair just at the threshold is missed about once in 100,000 times, unless more than ``region_size``
-    other sets resemble it too; it is then found if it stays together in any of the trees.
+    a pair just at the threshold is missed about once in 100,000 times, however many other sets resemble
+    it. ``region_size`` only bounds how many sets a task compares at once.
 
     A text that is null or has no words links with nothing. Null ids rank last, and name a component
     null. Texts under one id rank by their hash; repeated rows get the same result. No rows in, no rows out.
     """
+    if not 0 < min_percent <= 100:
+        raise ValueError("need 0 < min_percent <= 100")
     signed = annotate(
         docs.select("doc_id", *row_key(), "text"),
         partial(_sign, shingle_words),
@@ -91,10 +101,17 @@ def _links(sets: DataFrame, texts: DataFrame, shingle_words: int, forest: Forest
             .mapInArrow(partial(_confirm, shingle_words, forest.min_percent), "a long, b long")
         )
 
+    def labelled_by(components: DataFrame) -> DataFrame:
+        return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
     alone = members.withColumn("component", F.col("node"))
     components = connected_components(settle(confirmed(nearest_neighbours(alone, forest), alone)))
-    grouped = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return settle(confirmed(neighbours_across_components(grouped, forest), grouped).union(components))
+    grouped = labelled_by(components)
+    links = settle(confirmed(neighbours_across_components(grouped, forest), grouped).union(components))
+    if shared.where("crowded != 0").isEmpty():
+        return links
+    crowds = settle(in_divided_crowds(labelled_by(connected_components(links)).where("crowded != 0")))
+    return links.union(settle(confirmed(neighbours_in_crowds(crowds, shingle_words, forest), crowds)))
 
 
 def _confirm(shingle_words: int, min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

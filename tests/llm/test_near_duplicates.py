@@ -44,6 +44,18 @@ def test_a_group_far_larger_than_a_region_or_a_batch_stays_one_class(spark, set_
     assert_same_rows(classes.select("doc_id", "component_id"), expected)
 
 
+@pytest.mark.parametrize("region_size", [8, 64])
+def test_pairs_that_share_nothing_but_what_a_crowd_shares_are_found(spark, region_size):
+    """Of 120 common shingles and ``n`` of its own, a text links with those that have up to ``40 - n`` of their own."""
+    boilerplate = prose(124, seed=1)
+    own_words = [15] + [24 + seed % 4 for seed in range(500)]
+    texts = {key: f"{boilerplate} {prose(n, seed=key + 2)}" for key, n in enumerate(own_words)}
+    expected = brute_force.near_duplicate_classes(texts)
+    assert 200 < len({component for _, component in expected.values()}) < 300
+    classes = near_duplicate_classes(documents(spark, texts), region_size=region_size)
+    assert_same_rows(classes.select("doc_id", "n_shingles", "component_id", "kept"), _with_kept(expected))
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (prose(50, seed) for seed in range(3))
     rows = [(4, first), (4, first), (9, first.replace("a", "A")), (None, first), (4, second), (None, third)]
