@@ -106,3 +106,12 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], None]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as Spark does when their machine is lost."""
+    context = spark.sparkContext._jsc
+    blocks = context.sc().env().blockManager()
+    context.sc().env().mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+    for rdd_id in context.getPersistentRDDs():
+        blocks.removeRdd(rdd_id)

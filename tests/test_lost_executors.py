@@ -5,22 +5,13 @@ import pytest
 from milepost.gold.queries import mart_pages_serve
 from milepost.ml.queries import scaled_feature_vectors
 from milepost.spatial.queries import accident_chains
-from tests.helpers import assert_same_rows
-
-
-def _lose_executor_data(spark) -> None:
-    """Forget every shuffle output and cached block, as Spark does when their machine is lost."""
-    context = spark.sparkContext._jsc
-    blocks = context.sc().env().blockManager()
-    context.sc().env().mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
-    for rdd_id in context.getPersistentRDDs():
-        blocks.removeRdd(rdd_id)
+from tests.helpers import assert_same_rows, lose_executor_data
 
 
 @pytest.mark.parametrize("query", [accident_chains, mart_pages_serve, scaled_feature_vectors])
 def test_jobs_that_cut_their_lineage_survive_the_loss(spark, awkward_data, query):
     result = query(spark, awkward_data)
     before = result.collect()
-    _lose_executor_data(spark)
+    lose_executor_data(spark)
     assert before
     assert_same_rows(result.collect(), before)
