@@ -19,6 +19,7 @@ from milepost.sources.workspace import materialize
 
 _HASH_BITS = 60
 _BUCKET_BITS = 12
+_BOUNDARY = ["threshold", "n_tied", "n_taken"]
 
 
 def in_rotation(*pattern: float) -> Callable[[DataFrame], DataFrame]:
@@ -52,7 +53,8 @@ def plan_mix(
     gives miss its target by at most half a document, and the same rows always give the same mix.
 
     A null source is a source, and a null text has size 0. A source without words or weight gives
-    nothing. Repeated rows are taken or left together. No rows in, no rows out.
+    nothing. Of rows with the same id, text and source, as many are taken as the target needs, and it is
+    left open which. No rows in, no rows out.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS)
@@ -64,15 +66,19 @@ def plan_mix(
     targets = _with_targets(sources, share, max_repeats).withColumn("whole", whole)
     budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     thresholds = _thresholds(sized, budgets.where("budget > 0"))
-    plans = materialize(_join_source(targets, thresholds, ["threshold"], "left").fillna({"threshold": 0}))
+    plans = materialize(_join_source(targets, thresholds, _BOUNDARY, "left").fillna(0, _BOUNDARY))
 
     name = unused_name(docs)
     plan = F.col(name)
     planned = _join_source(docs, plans.select("source", F.struct("*").alias(name)), [name])
     copies = plan["whole"] + (position < plan["threshold"]).cast("long")
-    return planned.withColumns(
+    planned = planned.withColumns(
         {"size": size, "source_size": plan["source_size"], "target": plan["target"], "copies": copies}
-    ).drop(name)
+    )
+    if not plans.where("n_taken > 0").isEmpty():
+        is_tied = (plan["n_taken"] > 0) & (position == plan["threshold"])
+        planned = planned.where(~is_tied).union(_part_ties(planned.where(is_tied), name))
+    return planned.drop(name)
 
 
 def repeat_documents(planned: DataFrame) -> DataFrame:
@@ -87,6 +93,18 @@ def _join_source(rows: DataFrame, per_source: DataFrame, names: Sequence[str], h
     return rows.join(other, F.col("source").eqNullSafe(other[key]), how).drop(other[key])
 
 
+def _part_ties(tied: DataFrame, plan: str) -> DataFrame:
+    """Give one more copy to ``n_taken`` of each source's ``n_tied`` rows, which no hash tells apart.
+
+    A source's rows get consecutive numbers, so each remainder by ``n_tied`` occurs once.
+    """
+    stored = materialize(tied.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
+    row = F.col("row")
+    is_taken = F.col("row_no") % row[plan]["n_tied"] < row[plan]["n_taken"]
+    decided = row.withField("copies", row["copies"] + is_taken.cast("long")).alias("row")
+    return number_rows(stored, [row["source"], "serial"]).select(decided).select("row.*")
+
+
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limit make up for those at it."""
     limit, weight = max_repeats * F.col("source_size").cast("double"), F.col("weight").cast("double")
@@ -102,22 +120,30 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
 
 
 def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per source, the ``threshold`` below which the positions hold as nearly as possible ``budget`` words."""
+    """Per source, the ``threshold`` below which the positions hold as nearly as possible ``budget`` words.
+
+    Where the budget runs out among ``n_tied`` repeated rows at the threshold, ``n_taken`` of them fill it.
+    """
     boundaries, found = budgets.withColumn("bucket", F.lit(0)), []
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         inside = _join_source(sized, boundaries, ["bucket", "budget"]).where(
             F.shiftright("position", shift + _BUCKET_BITS) == F.col("bucket")
         )
         histogram = inside.groupBy("source", "budget", F.shiftright("position", shift).alias("bucket")).agg(
-            F.sum("size").alias("words"), F.min("position").alias("least"), F.max("position").alias("greatest")
+            F.sum("size").alias("words"),
+            F.count("*").alias("n_tied"),
+            F.min("position").alias("least"),
+            F.max("position").alias("greatest"),
         )
         before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
         boundaries = materialize(
             histogram.withColumn("budget", F.col("budget") - before).where("budget >= 0 AND budget < words")
         )
-        # A bucket with a single position cannot be divided: take it if that comes nearer to the budget.
-        threshold = F.col("least") + (2 * F.col("budget") >= F.col("words")).cast("long")
-        found.append(boundaries.where("least = greatest").select("source", threshold.alias("threshold")))
+        # Of a bucket with a single position, take as many rows as come nearest to the budget.
+        n_wanted = F.round(F.col("budget") * F.col("n_tied") / F.col("words")).cast("long")
+        threshold = F.col("least") + (n_wanted == F.col("n_tied")).cast("long")
+        decided = boundaries.withColumns({"threshold": threshold, "n_taken": n_wanted % F.col("n_tied")})
+        found.append(decided.where("least = greatest").select("source", *_BOUNDARY))
         boundaries = boundaries.where("least < greatest")
         if boundaries.isEmpty():
             break

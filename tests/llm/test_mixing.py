@@ -32,7 +32,16 @@ def test_budgets_are_met_to_the_word_and_nested_in_a_hot_source(spark):
     assert small.join(large.where("copy_no = 2"), "doc_id", "anti").isEmpty()
 
 
-def test_repeated_rows_go_together_and_a_very_long_one_counts_whole(spark):
+def test_a_budget_is_met_where_one_repeated_row_is_most_of_a_source(spark):
+    rows = [(None, "a b")] * 900 + [(key, "c d") for key in range(100)]
+    docs = documents(spark, rows).withColumn("source", F.explode(F.lit(["web", None]))).withColumn("row", F.lit(1))
+    taken = Counter()
+    for row in collected(plan_mix(docs, in_rotation(3, 1))):
+        taken[row.source, row.copies] += row.row
+    assert taken == {("web", 1): 500, ("web", 2): 500, (None, 0): 500, (None, 1): 500}
+
+
+def test_repeated_rows_within_the_budget_go_together_and_a_very_long_one_counts_whole(spark):
     docs = documents(spark, [(None, "a b")] * 3 + [(1, "long " * 100_000)]).withColumn("source", F.lit("web"))
     rows = collected(plan_mix(docs, in_rotation(1), share=0.9))
     assert len({row.copies for row in rows if row.size == 2}) == 1
