@@ -34,7 +34,7 @@ _LOOSE = [
     ("secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+={0,2}")),
 ]
 # Every pattern needs one of these marks, which most lines of prose lack.
-MARK = r"[0-9@]|[\[({][aA][tT][\])}]|[\[({ ](?:dot|DOT)[\])} ]|:[A-Fa-f]{0,4}:"
+MARK = r"[0-9@]|[\[({][aA][tT][\])}]| [aA][tT] [^ .\n]+\.[^ \n]|[\[({ ][dD][oO][tT][\])} ]|:[A-Fa-f]{0,4}:"
 _MARK = re.compile(MARK)
 
 

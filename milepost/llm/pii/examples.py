@@ -16,7 +16,10 @@ _ALPHABETS = {
 }
 # Forms that are personal data wherever they stand.
 _TELLING_FORMS = {
-    "email": ["~.~@~.com", "~ [at] ~ [dot] org", "~##(at)~.net", "~.~ at ~ dot com", "~ @ ~.de", "~ AT ~ DOT edu"],
+    "email": [
+        *("~.~@~.com", "~ [at] ~ [dot] org", "~##(at)~.net", "~ @ ~.de"),
+        *("~.~ at ~ dot com", "~ at ~ dot net", "~ AT ~ DOT edu", "~.~ at ~.com"),
+    ],
     "ip": ["2001:db8:%%%%:%%%%:%%%:%%%%:%%:%%%%", "fe80::%%%%:%%%:%%%%:%%%%", "2001:db8::%%%", "2a0#:%%%%:%%::!"],
     "card": ["4" + "#" * 15, "!" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "37## ###### #####"],
     "phone": ["(!##) 555-####", "!##-555-####", "!##.555.####", "0! ## ## ## ##", "0!# #### ####", "0!#/#######"],
@@ -26,6 +29,7 @@ _TELLING_FORMS = {
 }
 # Forms that are personal data only after a word that says so.
 _PLAIN_FORMS = {
+    "email": ["~ at ~.com", "~ at ~.~.org"],
     "phone": ["!#########", "555-####", "!## ### ###"],
     "national_id": ["#########", "### ## ####"],
     "secret": ["%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%"],
@@ -35,6 +39,7 @@ _HARMLESS_FORMS = [
     *("19## 19## 20## 20##", "! ### ###", "!#.###.###", "!#.######", "!####.##", "!######", "!#######"),
     *("!.#.#### (###)", "! ! !# !# !# !#", "978-#-###-#####-#", "%%:%%:%%:%%:%%:%%", "^^##^^^^####^^##"),
     *("~ at ~.com", "~ at ~.~.org", "~/~/~##/~/~_~", "~-~-~-~-20##", "~_~_~_~_v#", "1" + "#" * 12),
+    *("~ at 1#.##", "~ at !.##", "~ at !#.#", "~ @ !.##"),
 ]
 # Forms that are harmless only after a word that says so.
 _REFERENCE_FORMS = ["!" + "#" * 15, "####-####-####", "!##-###-####", "###-#######", "!" + "#" * 11]

@@ -57,6 +57,7 @@ def _format(value: str) -> list[float]:
         min(map(len, groups)),
         max(map(len, groups)),
         value[0] in "+0(",
+        value.split()[0].isalpha(),
         "dot" in value.lower(),
         13 <= len(digits) <= 19 and passes_luhn(digits),
         15 <= len(compact) <= 34 and compact.isascii() and iban_remainder(compact) == 1,

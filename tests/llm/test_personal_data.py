@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milepost.llm import queries
-from milepost.llm.pii.candidates import certain_spans, marked_lines
+from milepost.llm.pii.candidates import certain_spans, marked_lines, proposed_spans
 from milepost.llm.pii.detector import redact_personal_data, train_detector
 from milepost.llm.pii.examples import made_up_examples
 from tests.helpers import assert_same_rows
@@ -16,6 +16,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import collected, documents, odd_texts, stored
 
 PIECES = [*"a_@.- \n+(é0", "25", "256", "x@y.z", "1.2.3.4", "4242 4242", "+1 555"]
+SPELLED_PIECES = ["jo", "é", ".org", " at web", " At web", "[AT]", " dot com", " Dot com", "(dOt)", "::a", "\n"]
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,12 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert sorted(certain_spans(text, marked_lines(text))) == sorted(brute_force.base_personal_data(text))
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=1000)
+@given(st.lists(st.sampled_from(SPELLED_PIECES), min_size=3, max_size=12).map("".join))
+def test_skipping_unmarked_lines_loses_no_proposal(text):
+    assert sorted(proposed_spans(text, marked_lines(text))) == sorted(proposed_spans(text, [(0, len(text))]))
+
+
 def test_accuracy_on_examples_that_training_never_saw(detector):
     n_right = n_found = n_true = 0
     for text, truth in made_up_examples(1500, seed=1):
@@ -43,6 +50,11 @@ def test_accuracy_on_examples_that_training_never_saw(detector):
         ("Please call me on 212-555-0147 tonight.", ["phone"]),
         ("Your order number 212-555-0147 has shipped.", []),
         ("Write to jo.doe [at] example [dot] org for details.", ["email"]),
+        ("Write to jo.doe at example.com for details.", ["email"]),
+        ("Contact jo at example.com for details.", ["email"]),
+        ("Ask jo At example Dot com for details.", ["email"]),
+        ("All 12 manuals are at example.com now.", []),
+        ("The train leaves at 10.30 and tickets sell at 4.50 each.", []),
         ("Her SSN is 078-05-1120.", ["national_id"]),
         ('api_key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"', ["secret"]),
         ("Fixed in commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b last week.", []),
@@ -54,7 +66,7 @@ def test_context_decides_about_what_only_resembles_personal_data(detector, text,
     assert [kind for kind, *_ in detector.find(text)] == kinds
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a.", "1 ", "1.", "a@", "+1"])
+@pytest.mark.parametrize("unit", ["a", "7", "a.", "1 ", "1.", "a@", "+1", " at a"])
 def test_no_text_takes_quadratic_time(detector, unit):
     started = time.process_time()
     detector.find(unit * 60_000 + "@ 1.2.3." + "0" * 5000)
