@@ -14,13 +14,25 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal the rows of few files, or of a stream's batch, out ahead of work that dwarfs a shuffle."""
+    """Deal the rows of a few small files, or of a stream's batch, out ahead of work that dwarfs a shuffle.
+
+    Files that are many, or large enough to give every core a split, are left to the tasks that scan them.
+    """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     # Counted in the JVM, from where Python would fetch a large table's file names one by one.
-    is_spread = not rows.isStreaming and len(rows._jdf.inputFiles()) >= n_cores
+    is_spread = not rows.isStreaming and (len(rows._jdf.inputFiles()) >= n_cores or _n_full_splits(rows) >= n_cores)
     return rows if is_spread else rows.repartition(n_cores)
 
 
 def full_width(spark: SparkSession) -> int:
     """A number of partitions to insist on where few bytes make much work, and Spark would merge them."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _n_full_splits(rows: DataFrame) -> int:
+    """How often the scanned files fill ``spark.sql.files.maxPartitionBytes``, by the listing that Spark has made."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    tables = [scan.relation() for scan in scans]
+    n_bytes = sum(table.sizeInBytes() for table in tables if table.getClass().getSimpleName() == "HadoopFsRelation")
+    return n_bytes // rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -112,6 +112,13 @@ def test_only_the_rows_of_few_files_are_dealt_out(spark, tmp_path):
     assert on_all_cores(spark.read.parquet(spread.inputFiles()[0])).rdd.getNumPartitions() == n_cores
 
 
+def test_a_file_with_a_split_for_every_core_is_not_shuffled(spark, tmp_path, set_conf):
+    spark.range(100_000, numPartitions=1).selectExpr("xxhash64(id) AS noise").write.parquet(str(tmp_path / "large"))
+    set_conf("spark.sql.files.maxPartitionBytes", str(400_000 // spark.sparkContext.defaultParallelism))
+    large = spark.read.parquet(str(tmp_path / "large")).where("noise > 0")
+    assert on_all_cores(large) is large
+
+
 def test_many_copies_of_a_row_are_spelled_out_by_several_tasks(spark):
     counts = [("once", 1), (None, 10_000), ("just over", 10_001), ("hot", 345_678)]
     rows = spell_out(small_frame(spark, counts, "key string, n_rows long"))
