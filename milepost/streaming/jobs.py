@@ -1,7 +1,6 @@
 """What all streaming jobs share: the file source, the upsert sink, and how they are run."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from milepost.sources.keyed_table import KeyedTable
+from milepost.sources.workspace import unique_name
 
 Result = TypeVar("Result")
 
@@ -38,48 +38,44 @@ class StreamJob(Generic[Result]):
     """A stream that is ready to run and writes to ``output``; ``read()`` gives what it has written.
 
     Its checkpoint lives inside the output, so that the two are kept, moved or discarded together.
-    ``settings`` are Spark settings that hold for this stream alone.
+    ``spark`` is the session whose ``streams`` list it: the caller's, unless it has settings of its own.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     output: str
     read: Callable[[], Result]
-    settings: Mapping[str, str] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background. Takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.option("checkpointLocation", f"{self.output}/_checkpoint")
-        # A query copies the session's settings as it starts.
-        with _settings(self.spark, self.settings or {}):
-            return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def _with_settings(stream: DataFrame, settings: Mapping[str, str] | None) -> DataFrame:
+    """The stream in a copy of its session that also has these settings, so that no other query picks them up."""
+    if not settings:
+        return stream
+    spark, view = stream.sparkSession, unique_name("stream")
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def upsert_job(
     aggregated: DataFrame, keys: Sequence[str], path: str, settings: Mapping[str, str] | None = None
 ) -> StreamJob:
     """Upsert the groups that each batch changes into the :class:`KeyedTable` at ``path``."""
-    spark = aggregated.sparkSession
-    table = KeyedTable(spark, path).declare(keys, aggregated.schema)
+    table = KeyedTable(aggregated.sparkSession, path).declare(keys, aggregated.schema)
 
     def upsert(changed: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -88,11 +84,13 @@ def upsert_job(
         else:
             table.upsert(changed, batch)
 
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(spark, writer, path, table.read, settings)
+    stream = _with_settings(aggregated, settings)
+    writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
+    return StreamJob(stream.sparkSession, writer, path, table.read)
 
 
 def append_job(rows: DataFrame, path: str, settings: Mapping[str, str] | None = None) -> StreamJob:
     """Append the rows to a Parquet folder, whose log shows readers each batch exactly once."""
-    spark, writer = rows.sparkSession, rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, path, lambda: spark.read.schema(rows.schema).parquet(path), settings)
+    spark, stream = rows.sparkSession, _with_settings(rows, settings)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return StreamJob(stream.sparkSession, writer, path, lambda: spark.read.schema(rows.schema).parquet(path))

@@ -71,6 +71,18 @@ def test_a_small_mart_keeps_few_state_stores_on_a_wide_cluster(spark, tmp_path,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
+def test_a_stream_inherits_the_callers_settings_and_never_changes_them(spark, tmp_path, set_conf, monkeypatch):
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
+    inbox = Inbox(spark, tmp_path, "silver_accidents")
+    inbox.add(_accidents_at(spark, "01:00:00"))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda key, _value: pytest.fail(f"{key} was changed"))
+        job = marts.keep_hourly_mart(inbox.stream, str(tmp_path / "mart"))
+        job.catch_up()
+    assert job.spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert job.read().sparkSession is spark
+
+
 def test_either_side_of_a_pair_may_come_first(spark, tmp_path, awkward_data):
     silver = Silver.from_folder(spark, awkward_data)
     accidents, weather = (Inbox(spark, tmp_path, table.name) for table in (ACCIDENTS, WEATHER))
