@@ -21,7 +21,7 @@ from milepost.llm.batches import columns, text_portions, whole_groups
 from milepost.llm.frames import settle, summed_counters
 from milepost.llm.lsh_forest import PROPOSALS, REGION_SHINGLES, Forest, all_partners
 from milepost.llm.minhash import shingle_sets, signature_rows
-from milepost.operators.joins import look_up
+from milepost.operators.joins import look_up, never_broadcast
 from milepost.operators.placement import full_width, on_all_cores
 from milepost.sources.workspace import release
 
@@ -42,7 +42,7 @@ def neighbours_in_crowds(members: DataFrame, shingle_words: int, forest: Forest)
     contested = settle(_contested(openings, forest.region_size))
     release(openings)
     return (
-        _in_tiles(contested.join(members.select("node", "signature"), "node"))
+        _in_tiles(contested.join(never_broadcast(members.select("node", "signature")), "node"))
         .repartition(full_width(members.sparkSession), "tile")
         .sortWithinPartitions("tile", "node")
         .mapInArrow(partial(_propose, forest), PROPOSALS)
@@ -93,7 +93,7 @@ def _contested(openings: DataFrame, region_size: int) -> DataFrame:
         F.max("most_room").alias("most_room"),
     )
     return (
-        look_up(openings, shingles.where("n > largest.n AND smallest <= most_room"), "shingle")
+        look_up(never_broadcast(openings), shingles.where("n > largest.n AND smallest <= most_room"), "shingle")
         .where("n_shingles <= most_room AND smallest <= room")
         .select(
             *openings.columns,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import bounds_of, run_bounds
 from milepost.llm.batches import columns
 from milepost.llm.minhash import SIGNATURE_LENGTH, signature_rows
-from milepost.operators.joins import look_up
+from milepost.operators.joins import look_up, never_broadcast
 from milepost.operators.placement import full_width
 
 PROPOSALS = "region long, node long, partners array<long>"
@@ -120,7 +120,7 @@ def shared_roots(sets: DataFrame, forest: Forest) -> DataFrame:
     is_crowded = (F.count("*") > forest.region_size) | (F.sum("n_shingles") > REGION_SHINGLES)
     roots = planted.groupBy("root").agg(F.count("*").alias("n"), is_crowded.cast("long").alias("is_crowded"))
     return (
-        look_up(planted, roots.where("n > 1"), "root")
+        look_up(never_broadcast(planted), roots.where("n > 1"), "root")
         .groupBy("node")
         .agg(F.collect_list("tree").alias("trees"), F.expr("bit_or(shiftleft(is_crowded, tree))").alias("crowded"))
     )
@@ -150,7 +150,8 @@ def in_divided_crowds(members: DataFrame) -> DataFrame:
     planted = members.withColumn("tree", F.explode("trees")).where(F.bit_get("crowded", "tree") == 1)
     planted = planted.select("node", "component", _root().alias("root"))
     roots = planted.groupBy("root").agg((F.min("component") < F.max("component")).alias("is_divided"))
-    return members.join(look_up(planted, roots.where("is_divided"), "root").select("node"), "node", "left_semi")
+    divided = look_up(never_broadcast(planted), roots.where("is_divided"), "root").select("node")
+    return members.join(never_broadcast(divided), "node", "left_semi")
 
 
 def _search(members: DataFrame, forest: Forest, choose: Callable, schema: str) -> DataFrame:

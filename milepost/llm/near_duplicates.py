@@ -29,7 +29,7 @@ from milepost.llm.lsh_forest import (
 )
 from milepost.llm.minhash import is_similar, shingle_sets, signature
 from milepost.operators.components import connected_components
-from milepost.operators.joins import look_up
+from milepost.operators.joins import look_up, never_broadcast
 from milepost.operators.placement import full_width
 from milepost.sources.workspace import materialize
 
@@ -67,7 +67,7 @@ def near_duplicate_classes(
     itself = F.struct(*ROW_KEY, "doc_id")
     leaders = least_of_component(sets.select("digest", "node", itself.alias("leader")), links, "leader")
     leader = F.coalesce("leader", itself)
-    return look_up(signed.drop("node"), leaders, "digest", "left").select(
+    return look_up(never_broadcast(signed.drop("node")), leaders, "digest", "left").select(
         "doc_id", *ROW_KEY, "n_shingles", leader["doc_id"].alias("component_id"), (leader == itself).alias("kept")
     )
 
@@ -76,10 +76,11 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``, with all its columns; of repeated rows, one."""
     kept = materialize(near_duplicate_classes(docs, **options).where("kept").groupBy(*ROW_KEY).count())
     single, repeated = (kept.where(condition).drop("count") for condition in ("count = 1", "count > 1"))
-    survivors = attach(docs, single, "inner")
+    survivors = attach(docs, never_broadcast(single), "inner")
     if repeated.isEmpty():
         return survivors
-    return survivors.union(attach(docs, materialize(repeated), "inner").dropDuplicates(["doc_id", "text"]))
+    copies = attach(docs, never_broadcast(materialize(repeated)), "inner")
+    return survivors.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _sign(shingle_words: int, texts: pa.Array) -> tuple[list, list, list]:
@@ -90,19 +91,20 @@ def _sign(shingle_words: int, texts: pa.Array) -> tuple[list, list, list]:
 
 def _links(sets: DataFrame, texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """Enough confirmed links ``(a, b)`` between nodes to span every component."""
-    shared = settle(shared_roots(sets, forest).join(sets, "node"))
-    members = settle(texts.join(shared, ROW_KEY).dropDuplicates(["node"]))
+    shared = settle(shared_roots(sets, forest).join(never_broadcast(sets), "node"))
+    members = settle(texts.join(never_broadcast(shared), ROW_KEY).dropDuplicates(["node"]))
 
     def confirmed(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
         return (
-            candidates.join(labelled.select("node", "component", "text"), "node")
+            candidates.join(never_broadcast(labelled.select("node", "component", "text")), "node")
             .repartition(full_width(sets.sparkSession), "region")
             .sortWithinPartitions("region")
             .mapInArrow(partial(_confirm, shingle_words, forest.min_percent), "a long, b long")
         )
 
     def labelled_by(components: DataFrame) -> DataFrame:
-        return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        labelled = members.join(never_broadcast(components), "node", "left")
+        return labelled.withColumn("component", F.coalesce("component", "node"))
 
     alone = members.withColumn("component", F.col("node"))
     components = connected_components(settle(confirmed(nearest_neighbours(alone, forest), alone)))

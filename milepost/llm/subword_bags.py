@@ -4,6 +4,7 @@ A word's subwords are the word itself and its n-grams of three to six characters
 either end. A misspelling that training never saw still shares most of them with the proper word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import Self
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from milepost.llm.arrays import bounds_of, group_sums, owners, run_bounds, softmax
+from milepost.llm.arrays import bounds_of, group_sums, owners, portions, run_bounds, softmax
 from milepost.llm.batches import text_portions
 from milepost.llm.text import PUNCTUATION, Texts, code_points, gram_hashes, strings
 
@@ -23,6 +24,8 @@ _N_BUCKETS = 1 << _BUCKET_BITS
 _PADDING = 300
 # A smaller difference between the classes is taken for one of language or topic.
 _LEAST_LOG_RATIO = 0.7
+# Words and subwords are worked on so many at a time, so that no temporary array grows with the texts.
+_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -38,44 +41,75 @@ class Bags:
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> Self:
         """Words are in lower case and end at ASCII punctuation and white space; null has none."""
-        texts = Texts.of(column)
-        spaced = texts.data.tobytes().translate(bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION)))
-        split = pc.ascii_split_whitespace(Texts(np.frombuffer(spaced, np.uint8), texts.bounds).to_arrow().view("utf8"))
-        words = split.flatten().dictionary_encode()
+        words, text_bounds = _words(column)
         parts = [_subwords(words.dictionary[portion]) for portion in text_portions(words.dictionary)]
         bucket, n_subwords = map(np.concatenate, zip((np.empty(0, np.int32), np.empty(0, np.int64)), *parts))
-        word, text_bounds = words.indices.to_numpy(), bounds_of(pc.list_value_length(split).to_numpy())
-        sizes = group_sums(n_subwords[word], text_bounds) + _PADDING
-        return cls(word, text_bounds, bucket, bounds_of(n_subwords), sizes)
+        word = words.indices.to_numpy()
+        return cls(word, text_bounds, bucket, bounds_of(n_subwords), _sums(n_subwords, word, text_bounds) + _PADDING)
 
     def only(self, is_wanted: np.ndarray) -> Self:
         """Without the buckets whose vectors are zero anyway. Averages stay the same, and cost far less."""
-        keeps_subword = is_wanted[self.bucket]
-        n_subwords = group_sums(keeps_subword.astype(np.int32), self.word_bounds)
-        keeps_word = (n_subwords > 0)[self.word]
-        text_bounds = bounds_of(group_sums(keeps_word.astype(np.int32), self.text_bounds))
-        return Bags(self.word[keeps_word], text_bounds, self.bucket[keeps_subword], bounds_of(n_subwords), self.sizes)
+        n_subwords = _sums(is_wanted.astype(np.int32), self.bucket, self.word_bounds)
+        has_any = n_subwords > 0
+        text_bounds = bounds_of(_sums(has_any.astype(np.int32), self.word, self.text_bounds))
+        word, bucket = self.word[has_any[self.word]], self.bucket[is_wanted[self.bucket]]
+        return Bags(word, text_bounds, bucket, bounds_of(n_subwords), self.sizes)
 
     def distinct_words(self) -> Self:
         """With each word once per text, and averages that are sums."""
-        pairs = owners(self.text_bounds) << 32 | self.word
-        pairs.sort()
-        pairs = pairs[run_bounds(pairs)[:-1]]
-        text_bounds = np.searchsorted(pairs, np.arange(len(self.text_bounds)) << 32)
-        return Bags(pairs.astype(np.int32), text_bounds, self.bucket, self.word_bounds, np.ones_like(self.sizes))
+        word, text_bounds = np.empty_like(self.word), np.zeros_like(self.text_bounds)
+        for texts, uses, bounds in _in_portions(self.text_bounds):
+            pairs = np.sort(owners(bounds) << 32 | self.word[uses])
+            pairs, start = pairs[run_bounds(pairs)[:-1]], text_bounds[texts.start]
+            word[start : start + len(pairs)] = pairs.astype(np.int32)
+            text_bounds[1:][texts] = start + np.searchsorted(pairs, np.arange(1, len(bounds)) << 32)
+        return Bags(word[: text_bounds[-1]], text_bounds, self.bucket, self.word_bounds, np.ones_like(self.sizes))
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a number per bucket."""
-        per_word = group_sums(per_bucket[self.bucket], self.word_bounds)
-        return group_sums(per_word[self.word].astype(float), self.text_bounds) / self.sizes
+        per_word = _sums(per_bucket, self.bucket, self.word_bounds)
+        return _sums(per_word.astype(float), self.word, self.text_bounds) / self.sizes
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of ``average``, which carries gradients from the texts back to the buckets."""
-        per_use = np.repeat(per_text / self.sizes, np.diff(self.text_bounds))
-        per_word = np.bincount(self.word, per_use, len(self.word_bounds) - 1).astype(np.float32)
-        per_bucket = np.zeros(_N_BUCKETS, np.float32)
-        np.add.at(per_bucket, self.bucket, np.repeat(per_word, np.diff(self.word_bounds)))
-        return per_bucket
+        per_word = _deal(per_text / self.sizes, self.word, self.text_bounds, len(self.word_bounds) - 1)
+        return _deal(per_word.astype(np.float32), self.bucket, self.word_bounds, _N_BUCKETS)
+
+
+def _in_portions(bounds: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Consecutive groups, a few at a time: their numbers, their members' places, and their bounds from zero."""
+    for groups in portions(np.diff(bounds), _AT_ONCE):
+        own = bounds[groups.start : groups.stop + 1]
+        yield groups, slice(own[0], own[-1]), own - own[0]
+
+
+def _sums(per_key: np.ndarray, keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each consecutive group of keys, the sum of their numbers."""
+    per_group = np.empty(len(bounds) - 1, per_key.dtype)
+    for groups, members, own in _in_portions(bounds):
+        per_group[groups] = group_sums(per_key[keys[members]], own)
+    return per_group
+
+
+def _deal(per_group: np.ndarray, keys: np.ndarray, bounds: np.ndarray, n_keys: int) -> np.ndarray:
+    """The transpose of ``_sums``: each group adds its number to all its keys."""
+    per_key = np.zeros(n_keys, per_group.dtype)
+    for groups, members, own in _in_portions(bounds):
+        np.add.at(per_key, keys[members], np.repeat(per_group[groups], np.diff(own)))
+    return per_key
+
+
+def _words(column: pa.Array | pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, numbered by first occurrence, and where each text's words begin."""
+    splits = []
+    for portion in text_portions(column):
+        texts = Texts.of(column[portion])
+        spaced = texts.data.tobytes().translate(bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION)))
+        unpunctuated = Texts(np.frombuffer(spaced, np.uint8), texts.bounds).to_arrow().view("utf8")
+        splits.append(pc.ascii_split_whitespace(unpunctuated))
+    split = pa.chunked_array(splits, pa.list_(pa.utf8()))
+    words = pc.list_flatten(split).dictionary_encode()
+    return words.combine_chunks(), bounds_of(pc.list_value_length(split).to_numpy())
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,11 @@ def train_toxicity_model(
     # Drawn before the join and so few enough to broadcast: no text is shuffled to meet its label.
     drawn = union_all(by_chance.dropna().where(F.col("label") == label).limit(max_rows // 2) for label in (0, 1))
     sample = training_sample(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), max_rows, max_bytes)
-    return trainer.fit(Bags.of(sample["text"]), sample["label"].to_numpy())
+    bags, classes = Bags.of(sample["text"]), sample["label"].to_numpy()
+    # Arrow keeps freed memory for reuse, where it would count against the driver during the fit and all later jobs.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return trainer.fit(bags, classes)
 
 
 def score_toxicity(docs: DataFrame, model: BagClassifier) -> DataFrame:

@@ -22,6 +22,15 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return rows.join(per_key.hint("rebalance"), on, how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join so that both are shuffled, for tables that grow with the input.
+
+    Spark chooses a broadcast by compressed size, but builds it unpacked on the driver and keeps it there
+    until a garbage collection finds its plan unused. Over a chain of joins these tables add up.
+    """
+    return rows.hint("merge")
+
+
 def rows_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``other``; null equals null."""
     return _filter_by_keys(rows, other, keys, "left_semi")

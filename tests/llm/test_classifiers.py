@@ -1,14 +1,18 @@
 """The language and toxicity models, by their accuracy on held-out rows. The insults are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.llm import queries
+from milepost.llm import queries, subword_bags
 from milepost.llm.arrays import softmax
 from milepost.llm.ftrl import Ftrl, fit_temperature
 from milepost.llm.language_id import identify_language, train_language_model
 from milepost.llm.sampling import training_sample
+from milepost.llm.subword_bags import Bags, BagTrainer
 from milepost.llm.toxicity import score_toxicity, train_toxicity_model
 from milepost.sources.tables import small_frame
 from tests.helpers import assert_same_rows
@@ -66,6 +70,28 @@ def test_unseen_misspellings_are_toxic_and_odd_rows_are_not(spark):
     assert all(0.5 < row.toxicity <= 1 if row.doc_id is None else 0 <= row.toxicity < 0.5 for row in rows)
 
 
+def test_fitting_takes_less_than_three_times_the_memory_of_the_words():
+    labels, common = np.arange(4000) % 2, prose(1000, seed=1)
+    bags = Bags.of(pa.array([common + " you snorkwump" * label for label in labels.tolist()]))
+    tracemalloc.start()
+    try:
+        model = BagTrainer(steps=2).fit(bags, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for_all_buckets = 32 << 20
+    assert len(model.buckets) and peak < for_all_buckets + 3 * bags.word.nbytes
+
+
+def test_the_toxicity_model_does_not_depend_on_the_size_of_the_portions(monkeypatch):
+    texts = [None, "", *(prose(40, key) + " you snorkwump" * (key % 2) for key in range(200)), None, "?!"]
+    column, labels = pa.chunked_array([texts[:50], texts[50:]]), np.arange(len(texts)) % 2
+    at_once = BagTrainer(steps=5).fit(Bags.of(column), labels)
+    monkeypatch.setattr(subword_bags, "_AT_ONCE", 30)
+    in_portions = BagTrainer(steps=5).fit(Bags.of(column), labels)
+    assert at_once.embeddings.any() and np.array_equal(at_once.embeddings, in_portions.embeddings)
+
+
 def test_held_out_toxicity_of_the_large_sample(spark, large_sample_data):
     labels = queries.read_corpus_table(spark, large_sample_data, "labels")
     judged = queries.toxicity(spark, large_sample_data).where("held_out").join(labels, "doc_id")

@@ -8,8 +8,9 @@ from milepost.llm import queries
 from milepost.llm.hnsw import Graph
 from milepost.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from milepost.llm.similar_vectors import similar_vector_classes
-from milepost.sources.tables import small_frame
-from tests.helpers import assert_same_rows
+from milepost.sources import workspace
+from milepost.sources.tables import small_frame, store
+from tests.helpers import assert_same_rows, executed_plan
 from tests.llm import brute_force
 from tests.llm.corpora import collected, documents, edited, odd_texts, prose, stored
 
@@ -63,6 +64,20 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert_same_rows((row[:2] for row in kept), [(4, first), (4, second), (None, third), (1, None), (2, None)])
 
 
+def test_no_table_that_grows_with_the_texts_is_broadcast(spark, monkeypatch):
+    def store_and_note(rows, path):
+        plans.append(executed_plan(rows))
+        return store(rows, path)
+
+    plans, boilerplate = [], prose(124, seed=1)
+    monkeypatch.setattr(workspace, "store", store_and_note)
+    texts = {key: f"{boilerplate} {prose(25 if key > 1 else 1, seed=key + 2)}" for key in range(40)}
+    texts |= {key: f"{boilerplate} {prose(60, seed=key + 2)}" for key in range(40, 60)}
+    kept = drop_near_duplicates(documents(spark, [*texts.items(), (0, texts[0])]), region_size=8)
+    assert not any("BroadcastExchange" in plan for plan in [*plans, executed_plan(kept)])
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(40, 60)]
+
+
 def test_the_text_classes_of_the_sample(spark, sample_data):
     expected = brute_force.near_duplicate_classes(dict(stored(sample_data, "documents", "doc_id", "text")))
     assert_same_rows(queries.minhash_near_dedup(spark, sample_data), _with_kept(expected))
