@@ -18,6 +18,7 @@ from milepost.ml.duckdb_sql import LABELLED_ROWS
 from milepost.ml.evaluation import calibration, outcome_counts, weighted_f1
 from milepost.ml.examples import FEATURES, count_labelled_per_id, fold_no, labelled_rows, split_side, stored_examples
 from milepost.ml.explanations import explain
+from milepost.ml.layout import fixed_layout
 from milepost.ml.model import SeverityModel, TrainingSet
 from milepost.ml.promotion import ModelVersions, promote_if_better
 from milepost.schemas import MEASURES, PLACE_COLUMNS
@@ -218,6 +219,17 @@ def test_each_setting_is_scored_by_a_forest_of_its_own(spark, sample_data):
     assert len(report) == 4 and sum(setting.is_best for setting in report) == 1
 
 
+def test_tuning_lays_out_the_rows_once_per_fold_and_once_for_the_refit(examples, monkeypatch):
+    def lay_out_and_note(rows, n_rows, order):
+        sizes.append(n_rows)
+        return fixed_layout(rows, n_rows, order)
+
+    sizes = []
+    monkeypatch.setattr("milepost.ml.model.fixed_layout", lay_out_and_note)
+    experiments.tune(examples, depths=(1, 2), forest_sizes=(2,), n_folds=2)
+    assert len(sizes) == 3 and sum(sizes) == 2 * examples.count()
+
+
 def test_the_candidate_goes_live_only_if_it_scores_better(spark, tmp_path, any_data, is_informative):
     versions = ModelVersions(spark, str(tmp_path))
     silver, bronze = Silver.from_folder(spark, any_data), read_table(spark, any_data, "bronze_accidents")
