@@ -62,9 +62,14 @@ def count_labelled_per_id(
     return join_totals(Side(accidents, accident_keys).id_totals(), Side(weather, weather_keys).id_totals(), hot_ids)
 
 
+def examples_of(silver: Silver) -> DataFrame:
+    """The examples with ``id`` and ``event_date``."""
+    return count_labelled_per_id(silver, ["event_date", "severity", *PLACE_COLUMNS], MEASURES)
+
+
 def stored_examples(silver: Silver) -> DataFrame:
-    """The examples with ``id`` and ``event_date``, stored once for the many passes of a training run."""
-    return materialize(count_labelled_per_id(silver, ["event_date", "severity", *PLACE_COLUMNS], MEASURES))
+    """The examples, stored once for the many passes of a training run."""
+    return materialize(examples_of(silver))
 
 
 def split_side(seed: int = SEED, train_share: float = TRAIN_SHARE) -> Column:

@@ -24,8 +24,9 @@ from milepost.ml.promotion import ModelVersions, promote_if_better
 from milepost.schemas import MEASURES, PLACE_COLUMNS
 from milepost.silver.duckdb_sql import SILVER_ACCIDENTS_BUILD, SILVER_WEATHER_BUILD
 from milepost.silver.refine import Silver
+from milepost.sources import workspace
 from milepost.sources.journal import Journal
-from milepost.sources.tables import read_table, small_frame
+from milepost.sources.tables import read_table, small_frame, store
 from tests.helpers import assert_same_rows, executed_plan, rows_per_task, sql_rows
 
 EARLIER = f"(FROM {LABELLED_ROWS} WHERE event_date < DATE '2023-01-01')"
@@ -254,6 +255,17 @@ def test_the_candidate_goes_live_only_if_it_scores_better(spark, tmp_path, any_d
     assert record["f1"][versions.live()] == (candidate if candidate.is_live else current).f1
 
 
+def test_promotion_stores_the_old_and_the_new_examples_once_each(spark, awkward_data, examples, monkeypatch):
+    def store_and_note(rows, path):
+        tables.append(table := store(rows, path))
+        return table
+
+    tables, new = [], stored_examples(Silver.from_bronze(read_table(spark, awkward_data, "bronze_accidents")))
+    monkeypatch.setattr(workspace, "store", store_and_note)
+    queries.severity_model_promotion(spark, awkward_data)
+    assert [table.count() for table in tables if "severity" in table.columns] == [examples.count(), new.count()]
+
+
 def test_tuning_without_rows_prefers_the_smallest_forest(spark, empty_data):
     settings = queries.severity_model_tuning(spark, empty_data).select("max_depth", "num_trees", "mean_f1", "is_best")
     expected = [(5, 50, None, True), (5, 100, None, False), (8, 50, None, False), (8, 100, None, False)]
